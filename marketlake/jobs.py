@@ -1,15 +1,31 @@
 """Runnable jobs: each takes a session and the folder of raw extracts.
 
 Every job reads the whole raw tables (``<root>/<table>.parquet``) and
-returns a lazy DataFrame; nothing is collected to the driver.
+returns a DataFrame; nothing is collected to the driver except per-table
+row counts.  Jobs that store tables write them below a fresh folder in
+the session's shared checkpoint location (``spark.checkpoint.dir``).
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlake.plans import reports
+from marketlake.plans import (
+    approx, audit, baskets, customers, forecast, geo, orders, pipeline, profile, reports,
+)
 from marketlake.plans.lake import RawLake
+from marketlake.session import scratch_path
+from marketlake.sources import exports
+from marketlake.sources.layers import Lake
+from marketlake.sources.raw import ORDERED_TABLES, RAW_KEYS, RAW_TABLES, read_raw
+
+
+def _lake(spark: SparkSession) -> Lake:
+    return Lake(spark, scratch_path(spark, "lake"))
+
+
+def _raw_tables(spark: SparkSession, root: str, tables=RAW_TABLES) -> dict[str, DataFrame]:
+    return {t: read_raw(spark, root, t) for t in tables}
 
 
 # ---- clean layer ----
@@ -50,18 +66,54 @@ def clean_geolocation(spark: SparkSession, root: str) -> DataFrame:
     return RawLake(spark, root).geolocation()
 
 
-# ---- model layer ----
+def clean_layer(spark: SparkSession, root: str) -> DataFrame:
+    """Clean all nine raw tables and store them; rows per clean table."""
+    lake = _lake(spark)
+    rows = pipeline.clean_tables_from(spark, root, lake)
+    return spark.createDataFrame(rows, "table_name string, row_count bigint")
+
+
+# ---- model layer (stored) ----
+
+def _clean_lake(spark: SparkSession, root: str) -> Lake:
+    lake = _lake(spark)
+    pipeline.clean_tables_from(spark, root, lake)
+    return lake
+
+
+def build_model_layer(spark: SparkSession, root: str) -> DataFrame:
+    return pipeline.build_model_layer(spark, _clean_lake(spark, root).root)
+
+
+def build_reports_layer(spark: SparkSession, root: str) -> DataFrame:
+    lake = _clean_lake(spark, root)
+    pipeline.build_model_layer(spark, lake.root).collect()
+    return pipeline.build_reports_layer(spark, lake.root)
+
+
+def export_reports_json(spark: SparkSession, root: str) -> DataFrame:
+    lake = _clean_lake(spark, root)
+    pipeline.build_model_layer(spark, lake.root).collect()
+    pipeline.build_reports_layer(spark, lake.root).collect()
+    return pipeline.export_reports_json(spark, lake.root, lake.layer_root("exports"))
+
+
+def _stored(spark: SparkSession, table: str, df: DataFrame) -> DataFrame:
+    lake = _lake(spark)
+    lake.write("model", table, df)
+    return lake.read("model", table)
+
 
 def order_customers(spark: SparkSession, root: str) -> DataFrame:
-    return RawLake(spark, root).order_customers()
+    return _stored(spark, "order_customers", RawLake(spark, root).order_customers())
 
 
 def order_products(spark: SparkSession, root: str) -> DataFrame:
-    return RawLake(spark, root).order_products()
+    return _stored(spark, "order_products", RawLake(spark, root).order_products())
 
 
 def sales_fact(spark: SparkSession, root: str) -> DataFrame:
-    return RawLake(spark, root).sales()
+    return pipeline.read_model_sales(spark, root, _lake(spark))
 
 
 # ---- reports over sales ----
@@ -92,3 +144,149 @@ product_rank_in_category = _on_sales(reports.product_rank_in_category)
 seller_rank_in_state = _on_sales(reports.seller_rank_in_state)
 freight_share_by_category = _on_sales(reports.freight_share_by_category)
 basket_size_distribution = _on_sales(reports.basket_size_distribution)
+cohort_retention = _on_sales(customers.cohort_retention)
+customer_rfm = _on_sales(customers.customer_rfm)
+buyer_segments = _on_sales(customers.buyer_segments)
+product_pairs = _on_sales(baskets.product_pairs)
+product_copurchase_components = _on_sales(baskets.copurchase_components)
+product_recommendations = _on_sales(baskets.product_recommendations)
+approx_distinct_buyers_by_month = _on_sales(approx.approx_distinct_buyers_by_month)
+approx_order_value_quantiles = _on_sales(approx.approx_order_value_quantiles)
+approx_heavy_products = _on_sales(approx.approx_heavy_products)
+monthly_sales_forecast = _on_sales(forecast.monthly_sales_forecast)
+
+
+# ---- purchases, payments, reviews, geography ----
+
+def order_payment_totals(spark: SparkSession, root: str) -> DataFrame:
+    return orders.order_payment_totals(RawLake(spark, root).payments())
+
+
+def payment_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    lake = RawLake(spark, root)
+    return orders.payment_reconciliation(lake.sales(), lake.payments())
+
+
+def payment_type_summary(spark: SparkSession, root: str) -> DataFrame:
+    return orders.payment_type_summary(RawLake(spark, root).payments())
+
+
+def delivery_time_by_state(spark: SparkSession, root: str) -> DataFrame:
+    return orders.delivery_time_by_state(RawLake(spark, root).order_customers())
+
+
+def late_delivery_by_month(spark: SparkSession, root: str) -> DataFrame:
+    return orders.late_delivery_by_month(RawLake(spark, root).purchases())
+
+
+def order_status_by_month(spark: SparkSession, root: str) -> DataFrame:
+    return orders.order_status_by_month(RawLake(spark, root).purchases())
+
+
+def review_score_by_category(spark: SparkSession, root: str) -> DataFrame:
+    lake = RawLake(spark, root)
+    return orders.review_score_by_category(lake.reviews(), lake.sales())
+
+
+def review_score_by_seller(spark: SparkSession, root: str) -> DataFrame:
+    lake = RawLake(spark, root)
+    return orders.review_score_by_seller(lake.reviews(), lake.sales())
+
+
+def customer_geolocation(spark: SparkSession, root: str) -> DataFrame:
+    lake = RawLake(spark, root)
+    return geo.customer_geolocation(lake.buyers(), lake.geolocation())
+
+
+def seller_customer_distance(spark: SparkSession, root: str) -> DataFrame:
+    lake = RawLake(spark, root)
+    return geo.seller_customer_distance(lake.sales(), lake.order_customers(),
+                                        lake.merchants(), lake.geolocation())
+
+
+def geo_region_clusters(spark: SparkSession, root: str) -> DataFrame:
+    return geo.region_clusters(RawLake(spark, root).geolocation())
+
+
+def sample_orders_by_state(spark: SparkSession, root: str) -> DataFrame:
+    return approx.sample_orders_by_state(RawLake(spark, root).order_customers())
+
+
+# ---- data quality ----
+
+def orders_without_items(spark: SparkSession, root: str) -> DataFrame:
+    lake = RawLake(spark, root)
+    return audit.orders_without_items(lake.purchases(), lake.lines())
+
+
+def orphan_lines(spark: SparkSession, root: str) -> DataFrame:
+    lake = RawLake(spark, root)
+    return audit.orphan_lines(lake.lines(), lake.purchases(), lake.products(), lake.merchants())
+
+
+def untranslated_categories(spark: SparkSession, root: str) -> DataFrame:
+    return audit.untranslated_categories(RawLake(spark, root).products())
+
+
+def prefix_coverage(spark: SparkSession, root: str) -> DataFrame:
+    lake = RawLake(spark, root)
+    return audit.prefix_coverage(lake.buyers(), lake.merchants(), lake.geolocation())
+
+
+def cleaning_audit(spark: SparkSession, root: str) -> DataFrame:
+    return audit.cleaning_audit(_raw_tables(spark, root))
+
+
+def quarantine_rejected_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Store every rejected raw line with its reason and return the stored table."""
+    lake = _lake(spark)
+    lake.write("clean", "quarantine_lines",
+               audit.quarantine_lines(read_raw(spark, root, "purchase_lines")))
+    return lake.read("clean", "quarantine_lines")
+
+
+def duplicate_key_audit(spark: SparkSession, root: str) -> DataFrame:
+    return profile.duplicate_keys({t: (read_raw(spark, root, t), k) for t, k in RAW_KEYS.items()})
+
+
+# ---- raw-layer profiles and publishing ----
+
+def profile_row_counts(spark: SparkSession, root: str) -> DataFrame:
+    return profile.row_counts(_raw_tables(spark, root))
+
+
+def profile_null_counts(spark: SparkSession, root: str) -> DataFrame:
+    return profile.null_counts(_raw_tables(spark, root))
+
+
+def profile_order_preview(spark: SparkSession, root: str) -> DataFrame:
+    return profile.preview(read_raw(spark, root, "purchases"),
+                           ["load_seq", "order_id", "customer_id", "order_status",
+                            "order_purchase_timestamp"], 10)
+
+
+def profile_product_preview(spark: SparkSession, root: str) -> DataFrame:
+    return profile.preview(read_raw(spark, root, "products"),
+                           ["load_seq", "product_id", "product_category_name",
+                            "product_weight_g"], 5)
+
+
+def profile_order_statuses(spark: SparkSession, root: str) -> DataFrame:
+    return profile.distinct_values(read_raw(spark, root, "purchases"), "order_status")
+
+
+def profile_city_sample(spark: SparkSession, root: str) -> DataFrame:
+    return profile.distinct_sample(read_raw(spark, root, "buyers"), "customer_city", 10)
+
+
+def export_table_snapshots(spark: SparkSession, root: str) -> DataFrame:
+    out = scratch_path(spark, "snapshots")
+    return exports.table_snapshots(_raw_tables(spark, root, ORDERED_TABLES), out, 50)
+
+
+def ingest_capped_geolocation(spark: SparkSession, root: str, n: int = 20000) -> DataFrame:
+    """Replace the raw geo table with its first n rows in load order."""
+    lake = _lake(spark)
+    lake.write("raw", "geo_points",
+               read_raw(spark, root, "geo_points").orderBy("load_seq").limit(n))
+    return lake.read("raw", "geo_points")

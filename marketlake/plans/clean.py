@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Observation, functions as F
 
 from marketlake.functions import (
     DEFAULT_YEARS, INTEGER_STEPS, NUMBER_STEPS, fill_default, in_range, location_code,
@@ -93,14 +93,24 @@ def type_purchase_lines(df: DataFrame, years: tuple[int, int] = DEFAULT_YEARS) -
          "price": MONEY, "freight_value": MONEY})
 
 
-def clean_purchase_lines(raw: DataFrame, years: tuple[int, int] = DEFAULT_YEARS) -> DataFrame:
+def _drop_null_measure(df: DataFrame, measure: str,
+                       observation: Observation | None) -> DataFrame:
+    if observation is not None:
+        df = df.observe(observation, F.count_if(F.col(measure).isNull()).alias("dropped"))
+    return df.where(F.col(measure).isNotNull())
+
+
+def clean_purchase_lines(raw: DataFrame, years: tuple[int, int] = DEFAULT_YEARS,
+                         observation: Observation | None = None) -> DataFrame:
     """One row per surviving raw line: exact repeats once, ids present, a valid price.
 
     Repeat removal compares the raw text, so ``58.9`` and ``58.90`` both
-    stay.  A bad freight becomes null; a bad price drops the row.
+    stay.  A bad freight becomes null; a bad price drops the row.  When an
+    observation is given it receives ``dropped``, the rows removed for a
+    missing or bad price, counted on the same pass.
     """
     df = require_columns(dedup_exact(raw.select(*LINE_COLUMNS)), LINE_IDS)
-    return type_purchase_lines(df, years).where(F.col("price").isNotNull())
+    return _drop_null_measure(type_purchase_lines(df, years), "price", observation)
 
 
 PAYMENT_COLUMNS = ("order_id", "payment_sequential", "payment_type", "payment_installments",
@@ -115,10 +125,14 @@ def type_payments(df: DataFrame) -> DataFrame:
          "payment_installments": COUNT, "payment_value": MONEY})
 
 
-def clean_payments(raw: DataFrame) -> DataFrame:
-    """One row per surviving raw payment with typed sequence, instalments and value."""
+def clean_payments(raw: DataFrame, observation: Observation | None = None) -> DataFrame:
+    """One row per surviving raw payment with typed sequence, instalments and value.
+
+    A missing or bad value drops the row (counted as ``dropped`` in the
+    optional observation).
+    """
     df = require_columns(dedup_exact(raw.select(*PAYMENT_COLUMNS)), ["order_id"])
-    return type_payments(df).where(F.col("payment_value").isNotNull())
+    return _drop_null_measure(type_payments(df), "payment_value", observation)
 
 
 REVIEW_COLUMNS = ("review_id", "order_id", "review_score", "review_comment_title",
