@@ -19,6 +19,7 @@ from marketlake.functions import (
     lower_label, non_negative, timestamp_steps, title_words, transform_columns, trim_ws,
     upper_code,
 )
+from marketlake.functions import sql as S
 from marketlake.operators.quality import dedup_exact, keep_first, require_columns
 
 ORDER = "load_seq"
@@ -219,3 +220,126 @@ def clean_geolocation(raw: DataFrame, country_prefix: str = "BR-") -> DataFrame:
                    F.mode("geolocation_state", True).alias("geolocation_state"))
               .withColumn("geolocation_location_code",
                           location_code("geolocation_state", country_prefix)))
+
+
+# ---- SQL twins (DuckDB), over the raw tables registered as views ----
+
+def _raw(table: str) -> str:
+    from marketlake.sources.raw import RAW_COLUMNS
+    return S.raw_sql(table, RAW_COLUMNS[table], table not in ("purchase_lines", "payments"))
+
+
+def _keep_first_sql(table: str, key: str, required: list[str]) -> str:
+    cond = " AND ".join(f"{c} IS NOT NULL" for c in required)
+    return (f"SELECT * FROM ({_raw(table)}) WHERE {cond} "
+            f"QUALIFY row_number() OVER (PARTITION BY {key} ORDER BY load_seq) = 1")
+
+
+CLEAN_BUYERS_SQL = f"""
+SELECT customer_id, customer_unique_id,
+       {S.trim_sql('customer_zip_code_prefix')} AS customer_zip_code_prefix,
+       {S.title_sql('customer_city')} AS customer_city,
+       upper({S.trim_sql('customer_state')}) AS customer_state,
+       'BR-' || upper({S.trim_sql('customer_state')}) AS customer_location_code
+FROM ({_keep_first_sql('buyers', 'customer_id', ['customer_id'])})
+"""
+
+CLEAN_MERCHANTS_SQL = f"""
+SELECT seller_id,
+       {S.trim_sql('seller_zip_code_prefix')} AS seller_zip_code_prefix,
+       {S.title_sql('seller_city')} AS seller_city,
+       upper({S.trim_sql('seller_state')}) AS seller_state,
+       'BR-' || upper({S.trim_sql('seller_state')}) AS seller_location_code
+FROM ({_keep_first_sql('merchants', 'seller_id', ['seller_id'])})
+"""
+
+CLEAN_PURCHASES_SQL = f"""
+SELECT order_id, customer_id, lower({S.trim_sql('order_status')}) AS order_status,
+       {', '.join(f"{S.timestamp_sql(c)} AS {c}" for c in PURCHASE_TIMES)}
+FROM ({_keep_first_sql('purchases', 'order_id', ['order_id', 'customer_id'])})
+"""
+
+TYPED_LINES_SQL = f"""
+SELECT order_id, {S.integer_sql('order_item_id')} AS order_item_id, product_id, seller_id,
+       {S.timestamp_sql('shipping_limit_date')} AS shipping_limit_date,
+       {S.non_negative_sql(S.number_sql('price'))} AS price,
+       {S.non_negative_sql(S.number_sql('freight_value'))} AS freight_value
+FROM (SELECT DISTINCT * FROM ({_raw('purchase_lines')}))
+WHERE order_id IS NOT NULL AND product_id IS NOT NULL AND seller_id IS NOT NULL
+"""
+
+CLEAN_PURCHASE_LINES_SQL = f"SELECT * FROM ({TYPED_LINES_SQL}) WHERE price IS NOT NULL"
+
+CLEAN_PAYMENTS_SQL = f"""
+SELECT * FROM (
+  SELECT order_id, {S.integer_sql('payment_sequential')} AS payment_sequential,
+         lower({S.trim_sql('payment_type')}) AS payment_type,
+         {S.non_negative_sql(S.integer_sql('payment_installments'))} AS payment_installments,
+         {S.non_negative_sql(S.number_sql('payment_value'))} AS payment_value
+  FROM (SELECT DISTINCT * FROM ({_raw('payments')})) WHERE order_id IS NOT NULL)
+WHERE payment_value IS NOT NULL
+"""
+
+CLEAN_REVIEWS_SQL = f"""
+SELECT review_id, order_id,
+       CASE WHEN {S.integer_sql('review_score')} BETWEEN 1 AND 5
+            THEN {S.integer_sql('review_score')} END AS review_score,
+       {S.trim_sql('review_comment_title')} AS review_comment_title,
+       {S.trim_sql('review_comment_message')} AS review_comment_message,
+       {S.timestamp_sql('review_creation_date')} AS review_creation_date,
+       {S.timestamp_sql('review_answer_timestamp')} AS review_answer_timestamp
+FROM ({_keep_first_sql('reviews', 'review_id', ['review_id', 'order_id'])})
+"""
+
+CLEAN_CATEGORY_NAMES_SQL = f"""
+SELECT load_seq, {S.trim_sql('product_category_name')} AS product_category_name,
+       {S.trim_sql('product_category_name_english')} AS product_category_name_english
+FROM ({_raw('category_names')})
+QUALIFY row_number() OVER (PARTITION BY product_category_name, product_category_name_english
+                           ORDER BY load_seq) = 1
+"""
+
+CLEAN_PRODUCTS_SQL = f"""
+WITH names AS ({CLEAN_CATEGORY_NAMES_SQL}),
+lookup AS (
+  SELECT product_category_name, product_category_name_english AS label FROM names
+  WHERE product_category_name IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY product_category_name ORDER BY load_seq DESC) = 1),
+p AS (
+  SELECT product_id,
+         coalesce({S.trim_sql('product_category_name')}, 'sem_categoria') AS product_category_name,
+         {', '.join(f"{S.non_negative_sql(S.integer_sql(c))} AS {c}" for c in PRODUCT_SIZES)}
+  FROM ({_keep_first_sql('products', 'product_id', ['product_id'])}))
+SELECT p.*, coalesce(lookup.label, 'unknown') AS product_category_name_en
+FROM p LEFT JOIN lookup USING (product_category_name)
+"""
+
+TYPED_GEO_POINTS_SQL = f"""
+SELECT {S.trim_sql('geolocation_zip_code_prefix')} AS geolocation_zip_code_prefix,
+       {S.number_sql('geolocation_lat')} AS geolocation_lat,
+       {S.number_sql('geolocation_lng')} AS geolocation_lng,
+       {S.title_sql('geolocation_city')} AS geolocation_city,
+       upper({S.trim_sql('geolocation_state')}) AS geolocation_state
+FROM ({_raw('geo_points')})
+"""
+
+CLEAN_GEOLOCATION_SQL = f"""
+WITH g AS (SELECT * FROM ({TYPED_GEO_POINTS_SQL})
+           WHERE geolocation_zip_code_prefix IS NOT NULL AND geolocation_lat IS NOT NULL
+             AND geolocation_lng IS NOT NULL),
+c AS (SELECT geolocation_zip_code_prefix, geolocation_city AS v FROM g
+      WHERE geolocation_city IS NOT NULL GROUP BY 1, 2
+      QUALIFY row_number() OVER (PARTITION BY geolocation_zip_code_prefix
+                                 ORDER BY count(*) DESC, geolocation_city) = 1),
+s AS (SELECT geolocation_zip_code_prefix, geolocation_state AS v FROM g
+      WHERE geolocation_state IS NOT NULL GROUP BY 1, 2
+      QUALIFY row_number() OVER (PARTITION BY geolocation_zip_code_prefix
+                                 ORDER BY count(*) DESC, geolocation_state) = 1),
+m AS (SELECT geolocation_zip_code_prefix, avg(geolocation_lat) AS geolocation_lat,
+             avg(geolocation_lng) AS geolocation_lng FROM g GROUP BY 1)
+SELECT m.geolocation_zip_code_prefix, m.geolocation_lat, m.geolocation_lng,
+       c.v AS geolocation_city, s.v AS geolocation_state,
+       'BR-' || s.v AS geolocation_location_code
+FROM m LEFT JOIN c USING (geolocation_zip_code_prefix)
+       LEFT JOIN s USING (geolocation_zip_code_prefix)
+"""

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, functions as F
 
 from marketlake.functions import year_month
 from marketlake.operators.aggregate import sum0
+from marketlake.plans import clean
 from marketlake.plans.clean import PRODUCT_SIZES, PURCHASE_TIMES
 
 BUYER_COLUMNS = ("customer_unique_id", "customer_zip_code_prefix", "customer_city",
@@ -76,3 +77,32 @@ def sales_fact(products_by_order: DataFrame, customers_by_order: DataFrame,
             .join(merchant_side, "seller_id", "left")
             .withColumn("year_month", year_month("order_purchase_timestamp"))
             .select(*SALES_COLUMNS))
+
+
+# ---- SQL twins (DuckDB), over the raw tables registered as views ----
+
+ORDER_CUSTOMERS_SQL = f"""
+SELECT p.*, b.customer_unique_id, b.customer_zip_code_prefix, b.customer_city,
+       b.customer_state, b.customer_location_code
+FROM ({clean.CLEAN_PURCHASES_SQL}) p LEFT JOIN ({clean.CLEAN_BUYERS_SQL}) b USING (customer_id)
+"""
+
+ORDER_PRODUCTS_SQL = f"""
+WITH r AS (
+  SELECT order_id, product_id, seller_id, count(order_item_id) AS quantity,
+         avg(price) AS unit_price, coalesce(sum(freight_value), 0) AS freight_total,
+         sum(price) * count(order_item_id) / count(*) AS line_total
+  FROM ({clean.CLEAN_PURCHASE_LINES_SQL}) GROUP BY order_id, product_id, seller_id)
+SELECT r.*, {', '.join('p.' + c for c in PRODUCT_COLUMNS)}
+FROM r LEFT JOIN ({clean.CLEAN_PRODUCTS_SQL}) p USING (product_id)
+"""
+
+SALES_FACT_SQL = f"""
+SELECT op.*, oc.customer_id, oc.customer_unique_id, oc.customer_city, oc.customer_state,
+       oc.customer_location_code, oc.order_status, oc.order_purchase_timestamp,
+       m.seller_city, m.seller_state, m.seller_location_code,
+       strftime(oc.order_purchase_timestamp, '%Y-%m') AS year_month
+FROM ({ORDER_PRODUCTS_SQL}) op
+LEFT JOIN ({ORDER_CUSTOMERS_SQL}) oc USING (order_id)
+LEFT JOIN ({clean.CLEAN_MERCHANTS_SQL}) m USING (seller_id)
+"""

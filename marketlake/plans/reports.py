@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window, functions as F
 
 from marketlake.operators.aggregate import rank_within, sum0, top_k
+from marketlake.plans import model
 
 LINE_TOTAL = "line_total"
 
@@ -203,3 +204,117 @@ def basket_size_distribution(sales: DataFrame) -> DataFrame:
     return (order_totals(sales).groupBy("units")
             .agg(F.count(F.lit(1)).alias("order_count"))
             .orderBy("units"))
+
+
+# ---- SQL twins (DuckDB), over the raw tables registered as views ----
+
+_SALES = f"WITH sales AS ({model.SALES_FACT_SQL})"
+
+SALES_BY_CITY_SQL = f"""{_SALES}
+SELECT customer_city AS city, coalesce(sum(line_total), 0) AS total_sales,
+       count(DISTINCT order_id) AS order_count
+FROM sales GROUP BY 1 ORDER BY total_sales DESC, city ASC NULLS FIRST"""
+
+TOP_PRODUCTS_SQL = f"""{_SALES}
+SELECT product_id, product_category_name_en AS category,
+       CAST(coalesce(sum(quantity), 0) AS BIGINT) AS units,
+       coalesce(sum(line_total), 0) AS revenue
+FROM sales GROUP BY 1, 2
+ORDER BY units DESC, product_id ASC NULLS FIRST, category ASC NULLS FIRST LIMIT 20"""
+
+_CUSTOMER_TOTALS = """
+SELECT customer_unique_id, count(DISTINCT order_id) AS order_count,
+       coalesce(sum(line_total), 0) AS total_spent
+FROM sales GROUP BY 1"""
+
+TOP_CUSTOMERS_SQL = f"""{_SALES}
+SELECT * FROM ({_CUSTOMER_TOTALS})
+ORDER BY order_count DESC, total_spent DESC, customer_unique_id ASC NULLS FIRST LIMIT 20"""
+
+REPEAT_CUSTOMERS_SQL = f"""{_SALES}
+SELECT * FROM ({_CUSTOMER_TOTALS}) WHERE order_count >= 2
+ORDER BY order_count DESC, total_spent DESC, customer_unique_id ASC NULLS FIRST LIMIT 10"""
+
+SALES_BY_MONTH_SQL = f"""{_SALES}
+SELECT year_month, coalesce(sum(line_total), 0) AS total_sales,
+       count(DISTINCT order_id) AS order_count
+FROM sales GROUP BY 1 ORDER BY year_month ASC NULLS FIRST"""
+
+SALES_BY_CATEGORY_SQL = f"""{_SALES}
+SELECT product_category_name_en AS category, coalesce(sum(line_total), 0) AS total_sales,
+       CAST(coalesce(sum(quantity), 0) AS BIGINT) AS units
+FROM sales GROUP BY 1 ORDER BY total_sales DESC, category ASC NULLS FIRST"""
+
+AVERAGE_ORDER_VALUE_SQL = f"""{_SALES}
+SELECT avg(t) AS avg_order_value, count(*) AS order_count
+FROM (SELECT order_id, sum(line_total) AS t FROM sales GROUP BY 1) HAVING count(*) > 0"""
+
+TOP_SELLERS_SQL = f"""{_SALES}
+SELECT seller_id, coalesce(sum(line_total), 0) AS total_sales,
+       CAST(coalesce(sum(quantity), 0) AS BIGINT) AS units,
+       count(DISTINCT order_id) AS order_count
+FROM sales GROUP BY 1 ORDER BY total_sales DESC, seller_id ASC NULLS FIRST LIMIT 10"""
+
+SALES_BY_CUSTOMER_STATE_SQL = f"""{_SALES}
+SELECT customer_state AS state, coalesce(sum(line_total), 0) AS total_sales,
+       CAST(coalesce(sum(quantity), 0) AS BIGINT) AS units,
+       count(DISTINCT order_id) AS order_count
+FROM sales GROUP BY 1 ORDER BY total_sales DESC, state ASC NULLS FIRST"""
+
+SALES_BY_SELLER_STATE_SQL = f"""{_SALES}
+SELECT seller_state AS state, coalesce(sum(line_total), 0) AS total_sales,
+       CAST(coalesce(sum(quantity), 0) AS BIGINT) AS units,
+       count(DISTINCT order_id) AS order_count
+FROM sales GROUP BY 1 ORDER BY total_sales DESC, state ASC NULLS FIRST"""
+
+SALES_BY_STATE_MONTH_SQL = f"""{_SALES}
+SELECT customer_state AS state, year_month, coalesce(sum(line_total), 0) AS total_sales,
+       count(DISTINCT order_id) AS order_count
+FROM sales GROUP BY 1, 2"""
+
+SALES_BY_CATEGORY_MONTH_SQL = f"""{_SALES}
+SELECT product_category_name_en AS category, year_month,
+       coalesce(sum(line_total), 0) AS total_sales,
+       CAST(coalesce(sum(quantity), 0) AS BIGINT) AS units
+FROM sales GROUP BY 1, 2"""
+
+SELLER_MONTHLY_SALES_SQL = f"""{_SALES}
+SELECT seller_id, year_month, coalesce(sum(line_total), 0) AS total_sales,
+       CAST(coalesce(sum(quantity), 0) AS BIGINT) AS units,
+       count(DISTINCT order_id) AS order_count
+FROM sales GROUP BY 1, 2"""
+
+RUNNING_MONTHLY_SALES_SQL = f"""{_SALES}
+SELECT year_month, total_sales,
+       sum(total_sales) OVER (ORDER BY year_month ROWS UNBOUNDED PRECEDING) AS cumulative_sales
+FROM (SELECT year_month, coalesce(sum(line_total), 0) AS total_sales FROM sales
+      WHERE year_month IS NOT NULL GROUP BY 1)
+ORDER BY year_month"""
+
+PRODUCT_RANK_IN_CATEGORY_SQL = f"""{_SALES}
+SELECT * FROM (
+  SELECT product_category_name_en AS category, product_id,
+         CAST(coalesce(sum(quantity), 0) AS BIGINT) AS units,
+         coalesce(sum(line_total), 0) AS revenue,
+         row_number() OVER (PARTITION BY product_category_name_en
+                            ORDER BY coalesce(sum(quantity), 0) DESC, product_id) AS rank
+  FROM sales GROUP BY 1, 2) WHERE rank <= 5"""
+
+SELLER_RANK_IN_STATE_SQL = f"""{_SALES}
+SELECT * FROM (
+  SELECT seller_state AS state, seller_id, coalesce(sum(line_total), 0) AS total_sales,
+         row_number() OVER (PARTITION BY seller_state
+                            ORDER BY coalesce(sum(line_total), 0) DESC, seller_id) AS rank
+  FROM sales GROUP BY 1, 2) WHERE rank <= 3"""
+
+FREIGHT_SHARE_BY_CATEGORY_SQL = f"""{_SALES}
+SELECT category, revenue, freight,
+       CASE WHEN revenue <> 0 THEN freight / revenue END AS freight_share
+FROM (SELECT product_category_name_en AS category, coalesce(sum(line_total), 0) AS revenue,
+             coalesce(sum(freight_total), 0) AS freight FROM sales GROUP BY 1)"""
+
+BASKET_SIZE_DISTRIBUTION_SQL = f"""{_SALES}
+SELECT units, count(*) AS order_count
+FROM (SELECT order_id, CAST(coalesce(sum(quantity), 0) AS BIGINT) AS units
+      FROM sales GROUP BY 1)
+GROUP BY 1 ORDER BY 1"""
