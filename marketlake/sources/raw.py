@@ -11,7 +11,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StringType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from marketlake.functions.text import ident, null_tokens_to_null
 
@@ -70,9 +70,19 @@ def apply_null_tokens(df: DataFrame) -> DataFrame:
     ])
 
 
+def raw_schema(table: str) -> StructType:
+    """All-text source columns, plus load_seq where the extract has one."""
+    fields = [StructField(ORDER_COLUMN, LongType(), True)] if table in ORDERED_TABLES else []
+    return StructType(fields + [StructField(c, StringType(), True) for c in RAW_COLUMNS[table]])
+
+
 def read_raw(spark: SparkSession, root: str, table: str) -> DataFrame:
-    """Read one raw table with missing-value markers already null."""
-    return apply_null_tokens(spark.read.parquet(table_path(root, table)))
+    """Read one raw table with missing-value markers already null.
+
+    The schema is declared, so building a plan reads no file footers.
+    """
+    df = spark.read.schema(raw_schema(table)).parquet(table_path(root, table))
+    return apply_null_tokens(df)
 
 
 def read_raw_text(spark: SparkSession, root: str, table: str) -> DataFrame:
