@@ -290,3 +290,18 @@ def ingest_capped_geolocation(spark: SparkSession, root: str, n: int = 20000) ->
     lake.write("raw", "geo_points",
                read_raw(spark, root, "geo_points").orderBy("load_seq").limit(n))
     return lake.read("raw", "geo_points")
+
+
+# ---- learned models ----
+
+def late_delivery_classifier(spark: SparkSession, root: str) -> DataFrame:
+    from marketlake.plans import ml
+    lake = RawLake(spark, root)
+    return ml.late_delivery_classifier(lake.purchases(), lake.sales(), lake.order_customers(),
+                                       lake.merchants(), lake.geolocation())
+
+
+def review_score_classifier(spark: SparkSession, root: str) -> DataFrame:
+    from marketlake.plans import ml
+    lake = RawLake(spark, root)
+    return ml.review_score_classifier(lake.reviews(), lake.purchases(), lake.sales())
