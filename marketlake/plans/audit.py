@@ -174,3 +174,108 @@ def prefix_coverage(buyers: DataFrame, merchants: DataFrame, geo: DataFrame) ->
                         F.try_divide(F.col("matched"), F.col("rows")).alias("matched_share")))
     return coverage("buyers", buyers, "customer_zip_code_prefix").unionByName(
         coverage("merchants", merchants, "seller_zip_code_prefix"))
+
+
+# ---- SQL twins (DuckDB), over the raw tables registered as views ----
+
+ORDERS_WITHOUT_ITEMS_SQL = f"""
+SELECT order_id, order_status, order_purchase_timestamp FROM ({clean.CLEAN_PURCHASES_SQL}) p
+WHERE NOT EXISTS (SELECT 1 FROM ({clean.CLEAN_PURCHASE_LINES_SQL}) l
+                  WHERE l.order_id = p.order_id)"""
+
+ORPHAN_LINES_SQL = f"""
+WITH l AS ({clean.CLEAN_PURCHASE_LINES_SQL}),
+o AS (SELECT DISTINCT order_id FROM ({clean.CLEAN_PURCHASES_SQL})),
+p AS (SELECT DISTINCT product_id FROM ({clean.CLEAN_PRODUCTS_SQL})),
+m AS (SELECT DISTINCT seller_id FROM ({clean.CLEAN_MERCHANTS_SQL})),
+f AS (SELECT l.order_id, l.order_item_id, l.product_id, l.seller_id, l.price,
+             o.order_id IS NULL AS missing_order, p.product_id IS NULL AS missing_product,
+             m.seller_id IS NULL AS missing_seller
+      FROM l LEFT JOIN o ON l.order_id = o.order_id
+             LEFT JOIN p ON l.product_id = p.product_id
+             LEFT JOIN m ON l.seller_id = m.seller_id)
+SELECT * FROM f WHERE missing_order OR missing_product OR missing_seller"""
+
+UNTRANSLATED_CATEGORIES_SQL = f"""
+SELECT product_category_name AS category, count(*) AS product_count
+FROM ({clean.CLEAN_PRODUCTS_SQL}) WHERE product_category_name_en = 'unknown' GROUP BY 1"""
+
+PREFIX_COVERAGE_SQL = f"""
+WITH g AS (SELECT geolocation_zip_code_prefix AS z FROM ({clean.CLEAN_GEOLOCATION_SQL}))
+SELECT 'buyers' AS table_name, count(*) AS rows,
+       count(*) FILTER (WHERE customer_zip_code_prefix IS NULL) AS null_prefix,
+       count(*) FILTER (WHERE customer_zip_code_prefix IN (SELECT z FROM g)) AS matched,
+       count(*) FILTER (WHERE customer_zip_code_prefix IN (SELECT z FROM g)) / count(*)
+         AS matched_share
+FROM ({clean.CLEAN_BUYERS_SQL})
+UNION ALL
+SELECT 'merchants', count(*), count(*) FILTER (WHERE seller_zip_code_prefix IS NULL),
+       count(*) FILTER (WHERE seller_zip_code_prefix IN (SELECT z FROM g)),
+       count(*) FILTER (WHERE seller_zip_code_prefix IN (SELECT z FROM g)) / count(*)
+FROM ({clean.CLEAN_MERCHANTS_SQL})"""
+
+_RAW_LINES = clean.S.raw_sql("purchase_lines", clean.LINE_COLUMNS, False)
+
+QUARANTINE_REJECTED_LINES_SQL = f"""
+WITH r AS (SELECT *, row_number() OVER (PARTITION BY {', '.join(clean.LINE_COLUMNS)}) AS copy
+           FROM ({_RAW_LINES}))
+SELECT {', '.join(clean.LINE_COLUMNS)},
+       CASE WHEN copy > 1 THEN 'repeat'
+            WHEN order_id IS NULL OR product_id IS NULL OR seller_id IS NULL THEN 'missing_id'
+            ELSE 'bad_price' END AS reason
+FROM r
+WHERE copy > 1 OR order_id IS NULL OR product_id IS NULL OR seller_id IS NULL
+   OR {clean.S.non_negative_sql(clean.S.number_sql('price'))} IS NULL"""
+
+
+def _keep_first_audit_sql(table: str, keys: list[str], kept: str) -> str:
+    from marketlake.sources.raw import RAW_COLUMNS
+    null = " OR ".join(f"{k} IS NULL" for k in keys)
+    return f"""
+SELECT '{table}' AS table_name, count(*) AS rows_in, 0 AS exact_repeats,
+       count(*) FILTER (WHERE {null}) AS null_keys,
+       count(*) - count(*) FILTER (WHERE {null})
+         - count(DISTINCT CASE WHEN NOT ({null}) THEN {kept} END) AS later_repeats,
+       0 AS bad_measure, count(DISTINCT CASE WHEN NOT ({null}) THEN {kept} END) AS rows_out
+FROM ({clean.S.raw_sql(table, RAW_COLUMNS[table])})"""
+
+
+def _measured_audit_sql(table: str, cols, ids: list[str], measure: str) -> str:
+    null = " OR ".join(f"{k} IS NULL" for k in ids)
+    value = clean.S.non_negative_sql(clean.S.number_sql(measure))
+    return f"""
+SELECT '{table}' AS table_name, sum(copies) AS rows_in, sum(copies - 1) AS exact_repeats,
+       count(*) FILTER (WHERE {null}) AS null_keys, 0 AS later_repeats,
+       count(*) FILTER (WHERE NOT ({null}) AND {value} IS NULL) AS bad_measure,
+       count(*) FILTER (WHERE NOT ({null}) AND {value} IS NOT NULL) AS rows_out
+FROM (SELECT *, count(*) AS copies FROM ({clean.S.raw_sql(table, cols, False)})
+      GROUP BY ALL)"""
+
+
+CLEANING_AUDIT_SQL = " UNION ALL ".join([
+    _keep_first_audit_sql("buyers", ["customer_id"], "customer_id"),
+    _keep_first_audit_sql("merchants", ["seller_id"], "seller_id"),
+    _keep_first_audit_sql("purchases", ["order_id", "customer_id"], "order_id"),
+    _measured_audit_sql("purchase_lines", clean.LINE_COLUMNS, list(clean.LINE_IDS), "price"),
+    _measured_audit_sql("payments", clean.PAYMENT_COLUMNS, ["order_id"], "payment_value"),
+    _keep_first_audit_sql("reviews", ["review_id", "order_id"], "review_id"),
+    f"""
+SELECT 'category_names', count(*), count(*) - count(DISTINCT (product_category_name,
+       product_category_name_english)), 0, 0, 0,
+       count(DISTINCT (product_category_name, product_category_name_english))
+FROM ({clean.S.raw_sql('category_names', ['product_category_name',
+                                          'product_category_name_english'])})""",
+    _keep_first_audit_sql("products", ["product_id"], "product_id"),
+    f"""
+SELECT 'geo_points', count(*), 0,
+       count(*) FILTER (WHERE geolocation_zip_code_prefix IS NULL OR geolocation_lat IS NULL
+                        OR geolocation_lng IS NULL),
+       count(*) - count(*) FILTER (WHERE geolocation_zip_code_prefix IS NULL
+                                   OR geolocation_lat IS NULL OR geolocation_lng IS NULL)
+         - count(DISTINCT CASE WHEN geolocation_lat IS NOT NULL AND geolocation_lng IS NOT NULL
+                          THEN geolocation_zip_code_prefix END),
+       0,
+       count(DISTINCT CASE WHEN geolocation_lat IS NOT NULL AND geolocation_lng IS NOT NULL
+                      THEN geolocation_zip_code_prefix END)
+FROM ({clean.TYPED_GEO_POINTS_SQL})""",
+])

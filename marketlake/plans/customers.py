@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 
 from marketlake.operators.aggregate import sum0
+from marketlake.plans import model
 
 PERSON = "customer_unique_id"
 
@@ -90,3 +91,31 @@ def buyer_segments(sales: DataFrame, accuracy: int = 10000) -> DataFrame:
                         score("monetary", True).alias("m_score"))
     case = " ".join(f"WHEN {cond} THEN '{name}'" for name, cond in SEGMENT_RULES)
     return scored.withColumn("segment", F.expr(f"CASE {case} ELSE 'hibernating' END"))
+
+
+# ---- SQL twins (DuckDB), over the raw tables registered as views ----
+
+COHORT_RETENTION_SQL = f"""
+WITH pm AS (SELECT DISTINCT customer_unique_id AS p, year_month AS m
+            FROM ({model.SALES_FACT_SQL})
+            WHERE customer_unique_id IS NOT NULL AND year_month IS NOT NULL),
+c AS (SELECT p, min(m) AS cohort_month FROM pm GROUP BY 1),
+a AS (SELECT cohort_month,
+             (CAST(m[1:4] AS INT) * 12 + CAST(m[6:7] AS INT))
+             - (CAST(cohort_month[1:4] AS INT) * 12 + CAST(cohort_month[6:7] AS INT))
+               AS months_since, p
+      FROM pm JOIN c USING (p)),
+s AS (SELECT cohort_month, count(*) AS cohort_size FROM c GROUP BY 1)
+SELECT cohort_month, CAST(months_since AS BIGINT) AS months_since, cohort_size,
+       count(*) AS active_people
+FROM a JOIN s USING (cohort_month) GROUP BY 1, 2, 3"""
+
+CUSTOMER_RFM_SQL = f"""
+WITH sales AS ({model.SALES_FACT_SQL}),
+latest AS (SELECT max(order_purchase_timestamp) AS t FROM sales)
+SELECT customer_unique_id, max(order_purchase_timestamp) AS last_purchase,
+       CAST(floor(epoch((SELECT t FROM latest) - max(order_purchase_timestamp)) / 86400)
+            AS BIGINT) AS recency_days,
+       count(DISTINCT order_id) AS frequency, coalesce(sum(line_total), 0) AS monetary
+FROM sales WHERE customer_unique_id IS NOT NULL GROUP BY 1
+HAVING max(order_purchase_timestamp) IS NOT NULL"""

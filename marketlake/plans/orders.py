@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, functions as F
 
 from marketlake.functions import year_month
 from marketlake.operators.aggregate import sum0
+from marketlake.plans import clean, model
 
 DAY_SECONDS = 86400
 
@@ -121,3 +122,66 @@ def review_score_by_seller(reviews: DataFrame, sales: DataFrame) -> DataFrame:
                  F.avg("review_score").alias("avg_score"),
                  F.avg(F.when(F.col("review_score") <= 2, 1.0).otherwise(0.0))
                  .alias("low_share")))
+
+
+# ---- SQL twins (DuckDB), over the raw tables registered as views ----
+
+_PAY = f"WITH payments AS ({clean.CLEAN_PAYMENTS_SQL})"
+
+ORDER_PAYMENT_TOTALS_SQL = f"""{_PAY}
+SELECT order_id, count(*) AS payment_count, coalesce(sum(payment_value), 0) AS total_paid,
+       max(payment_installments) AS max_installments,
+       coalesce(list_sort(list_distinct(list(payment_type))), []) AS payment_types
+FROM payments GROUP BY 1"""
+
+PAYMENT_RECONCILIATION_SQL = f"""{_PAY}, sales AS ({model.SALES_FACT_SQL}),
+charged AS (SELECT order_id, coalesce(sum(line_total), 0) AS items_total,
+                   coalesce(sum(freight_total), 0) AS freight_total FROM sales GROUP BY 1),
+paid AS (SELECT order_id, coalesce(sum(payment_value), 0) AS paid_total FROM payments GROUP BY 1)
+SELECT order_id, coalesce(items_total, 0) AS items_total,
+       coalesce(freight_total, 0) AS freight_total, coalesce(paid_total, 0) AS paid_total,
+       coalesce(paid_total, 0) - coalesce(items_total, 0) - coalesce(freight_total, 0)
+         AS difference
+FROM charged FULL OUTER JOIN paid USING (order_id)"""
+
+PAYMENT_TYPE_SUMMARY_SQL = f"""{_PAY}
+SELECT payment_type, count(*) AS payment_count, coalesce(sum(payment_value), 0) AS total_value,
+       count(DISTINCT order_id) AS order_count, avg(payment_installments) AS avg_installments
+FROM payments GROUP BY 1 ORDER BY total_value DESC, payment_type ASC NULLS FIRST"""
+
+_DELIVERED = """order_status = 'delivered' AND order_purchase_timestamp IS NOT NULL
+  AND order_delivered_customer_date IS NOT NULL"""
+_LATE = """count(*) FILTER (WHERE order_estimated_delivery_date IS NOT NULL
+  AND order_estimated_delivery_date < order_delivered_customer_date)"""
+
+DELIVERY_TIME_BY_STATE_SQL = f"""
+SELECT customer_state AS state, count(*) AS delivered_orders,
+       avg(epoch(order_delivered_customer_date - order_purchase_timestamp) / 86400)
+         AS avg_days,
+       {_LATE} AS late_orders, {_LATE} / count(*) AS late_share
+FROM ({model.ORDER_CUSTOMERS_SQL}) WHERE {_DELIVERED} GROUP BY 1"""
+
+LATE_DELIVERY_BY_MONTH_SQL = f"""
+SELECT strftime(order_purchase_timestamp, '%Y-%m') AS year_month, count(*) AS delivered_orders,
+       {_LATE} AS late_orders, {_LATE} / count(*) AS late_share
+FROM ({clean.CLEAN_PURCHASES_SQL}) WHERE {_DELIVERED} GROUP BY 1"""
+
+ORDER_STATUS_BY_MONTH_SQL = f"""
+SELECT strftime(order_purchase_timestamp, '%Y-%m') AS year_month, order_status,
+       count(*) AS order_count
+FROM ({clean.CLEAN_PURCHASES_SQL}) GROUP BY 1, 2"""
+
+_SCORED = f"""(SELECT order_id, review_score FROM ({clean.CLEAN_REVIEWS_SQL})
+  WHERE review_score IS NOT NULL)"""
+
+REVIEW_SCORE_BY_CATEGORY_SQL = f"""
+WITH cats AS (SELECT DISTINCT order_id, product_category_name_en AS category
+              FROM ({model.SALES_FACT_SQL}))
+SELECT category, count(*) AS review_count, avg(review_score) AS avg_score
+FROM {_SCORED} r JOIN cats USING (order_id) GROUP BY 1"""
+
+REVIEW_SCORE_BY_SELLER_SQL = f"""
+WITH sellers AS (SELECT DISTINCT order_id, seller_id FROM ({model.SALES_FACT_SQL}))
+SELECT seller_id, count(*) AS review_count, avg(review_score) AS avg_score,
+       avg(CASE WHEN review_score <= 2 THEN 1.0 ELSE 0.0 END) AS low_share
+FROM {_SCORED} r JOIN sellers USING (order_id) GROUP BY 1"""

@@ -94,3 +94,62 @@ def _union(parts: list[DataFrame]) -> DataFrame:
 
 __all__ = ["row_counts", "preview", "distinct_values", "distinct_sample", "null_counts",
            "duplicate_keys", "ident"]
+
+
+# ---- SQL twins (DuckDB), over the raw tables registered as views ----
+
+def _raw_sql(table: str) -> str:
+    from marketlake.functions.sql import raw_sql
+    from marketlake.sources.raw import ORDERED_TABLES, RAW_COLUMNS
+    return raw_sql(table, RAW_COLUMNS[table], table in ORDERED_TABLES)
+
+
+def _raw_tables() -> tuple:
+    from marketlake.sources.raw import RAW_TABLES
+    return RAW_TABLES
+
+
+PROFILE_ROW_COUNTS_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, count(*) AS row_count FROM {t}" for t in _raw_tables())
+
+PROFILE_ORDER_PREVIEW_SQL = f"""
+SELECT load_seq, order_id, customer_id, order_status, order_purchase_timestamp
+FROM ({_raw_sql('purchases')}) ORDER BY load_seq LIMIT 10"""
+
+PROFILE_PRODUCT_PREVIEW_SQL = f"""
+SELECT load_seq, product_id, product_category_name, product_weight_g
+FROM ({_raw_sql('products')}) ORDER BY load_seq LIMIT 5"""
+
+PROFILE_ORDER_STATUSES_SQL = f"""
+SELECT order_status, count(*) AS row_count FROM ({_raw_sql('purchases')}) GROUP BY 1"""
+
+PROFILE_CITY_SAMPLE_SQL = f"""
+SELECT DISTINCT customer_city FROM ({_raw_sql('buyers')}) WHERE customer_city IS NOT NULL
+ORDER BY customer_city LIMIT 10"""
+
+
+def _null_counts_sql(table: str) -> str:
+    from marketlake.sources.raw import ORDERED_TABLES, RAW_COLUMNS
+    cols = (["load_seq"] if table in ORDERED_TABLES else []) + list(RAW_COLUMNS[table])
+    return " UNION ALL ".join(
+        f"SELECT '{table}' AS table_name, '{c}' AS column_name, "
+        f"count(*) FILTER (WHERE {c} IS NULL) AS null_count, count(*) AS row_count "
+        f"FROM ({_raw_sql(table)})" for c in cols)
+
+
+PROFILE_NULL_COUNTS_SQL = " UNION ALL ".join(_null_counts_sql(t) for t in _raw_tables())
+
+
+def _duplicate_keys_sql(table: str, key: str) -> str:
+    from marketlake.sources.raw import RAW_COLUMNS
+    cols = ", ".join(RAW_COLUMNS[table])
+    return f"""
+SELECT '{table}' AS table_name, {key} AS key_value, count(*) AS row_count,
+       count(DISTINCT ({cols})) AS versions, min(load_seq) AS first_load_seq
+FROM ({_raw_sql(table)}) WHERE {key} IS NOT NULL GROUP BY {key} HAVING count(*) >= 2"""
+
+
+DUPLICATE_KEY_AUDIT_SQL = " UNION ALL ".join(
+    _duplicate_keys_sql(t, k) for t, k in [
+        ("buyers", "customer_id"), ("merchants", "seller_id"), ("products", "product_id"),
+        ("purchases", "order_id"), ("reviews", "review_id")])

@@ -6,7 +6,7 @@ import duckdb
 import pytest
 
 from marketlake import jobs
-from marketlake.plans import clean, model, reports
+from marketlake.plans import audit, baskets, clean, customers, geo, model, orders, profile, reports
 from marketlake.sources.raw import RAW_TABLES
 
 TWINS = {
@@ -40,6 +40,32 @@ TWINS = {
     "seller_rank_in_state": reports.SELLER_RANK_IN_STATE_SQL,
     "freight_share_by_category": reports.FREIGHT_SHARE_BY_CATEGORY_SQL,
     "basket_size_distribution": reports.BASKET_SIZE_DISTRIBUTION_SQL,
+    "order_payment_totals": orders.ORDER_PAYMENT_TOTALS_SQL,
+    "payment_reconciliation": orders.PAYMENT_RECONCILIATION_SQL,
+    "payment_type_summary": orders.PAYMENT_TYPE_SUMMARY_SQL,
+    "delivery_time_by_state": orders.DELIVERY_TIME_BY_STATE_SQL,
+    "late_delivery_by_month": orders.LATE_DELIVERY_BY_MONTH_SQL,
+    "order_status_by_month": orders.ORDER_STATUS_BY_MONTH_SQL,
+    "review_score_by_category": orders.REVIEW_SCORE_BY_CATEGORY_SQL,
+    "review_score_by_seller": orders.REVIEW_SCORE_BY_SELLER_SQL,
+    "customer_geolocation": geo.CUSTOMER_GEOLOCATION_SQL,
+    "seller_customer_distance": geo.SELLER_CUSTOMER_DISTANCE_SQL,
+    "cohort_retention": customers.COHORT_RETENTION_SQL,
+    "customer_rfm": customers.CUSTOMER_RFM_SQL,
+    "product_pairs": baskets.PRODUCT_PAIRS_SQL,
+    "orders_without_items": audit.ORDERS_WITHOUT_ITEMS_SQL,
+    "orphan_lines": audit.ORPHAN_LINES_SQL,
+    "untranslated_categories": audit.UNTRANSLATED_CATEGORIES_SQL,
+    "prefix_coverage": audit.PREFIX_COVERAGE_SQL,
+    "quarantine_rejected_lines": audit.QUARANTINE_REJECTED_LINES_SQL,
+    "cleaning_audit": audit.CLEANING_AUDIT_SQL,
+    "profile_row_counts": profile.PROFILE_ROW_COUNTS_SQL,
+    "profile_order_preview": profile.PROFILE_ORDER_PREVIEW_SQL,
+    "profile_product_preview": profile.PROFILE_PRODUCT_PREVIEW_SQL,
+    "profile_order_statuses": profile.PROFILE_ORDER_STATUSES_SQL,
+    "profile_city_sample": profile.PROFILE_CITY_SAMPLE_SQL,
+    "profile_null_counts": profile.PROFILE_NULL_COUNTS_SQL,
+    "duplicate_key_audit": profile.DUPLICATE_KEY_AUDIT_SQL,
 }
 
 
@@ -78,10 +104,13 @@ def test_twin_small(spark, small, duck_small, name):
     assert _sorted(got) == _sorted(expected)
 
 
-@pytest.mark.parametrize("name", ["clean_buyers", "clean_purchases", "clean_purchase_lines",
-                                  "clean_payments", "clean_reviews", "clean_products",
+@pytest.mark.parametrize("name", ["clean_buyers", "clean_merchants", "clean_purchases",
+                                  "clean_purchase_lines", "clean_payments", "clean_reviews",
+                                  "clean_category_names", "clean_products",
                                   "clean_geolocation", "sales_fact", "sales_by_city",
-                                  "top_customers", "sales_by_month"])
+                                  "top_customers", "sales_by_month", "cleaning_audit",
+                                  "quarantine_rejected_lines", "duplicate_key_audit",
+                                  "profile_null_counts", "orphan_lines", "product_pairs"])
 def test_twin_odd(spark, odd, duck_odd, name):
     expected = duck_odd.execute(TWINS[name]).fetchall()
     got = getattr(jobs, name)(spark, odd).collect()
