@@ -7,8 +7,14 @@ from pyspark.sql import DataFrame, functions as F
 from marketlake.plans.reports import order_totals
 
 
-def approx_distinct_buyers_by_month(sales: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct people per month (relative sd ``rsd``)."""
+def approx_distinct_buyers_by_month(sales: DataFrame, rsd: float = 0.005) -> DataFrame:
+    """HyperLogLog++ estimate of distinct people per month (relative sd ``rsd``).
+
+    The default uses 2^16 registers (about 52 KB per month and task, fixed
+    however many rows the month has).  Large months sit far inside a
+    5 percent error; small months are counted by linear counting, which is
+    exact unless people share a register, rare at this width.
+    """
     return (sales.where(F.col("year_month").isNotNull())
             .groupBy("year_month")
             .agg(F.approx_count_distinct("customer_unique_id", rsd).cast("double")
