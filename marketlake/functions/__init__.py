@@ -11,11 +11,11 @@ from marketlake.functions.text import (
     upper_code, lower_label, location_code, fill_default,
 )
 from marketlake.functions.numeric import (
-    NUMBER_PATTERN, NUMBER_STEPS, INTEGER_STEPS, plain_number,
-    finite, truncate, non_negative, in_range,
+    NUMBER_PATTERN, NON_NEGATIVE_PATTERN, NUMBER_STEPS, INTEGER_STEPS, NON_NEGATIVE_STEPS,
+    COUNT_STEPS, plain_number, plain_non_negative, finite, truncate, non_negative, in_range,
 )
 from marketlake.functions.temporal import (
-    parse_timestamp, bound_years, timestamp_steps, year_month,
+    parse_timestamp, iso_form_for_years, timestamp_steps, year_month,
     DEFAULT_YEARS,
 )
 from marketlake.functions.columns import transform_columns
@@ -23,8 +23,8 @@ from marketlake.functions.columns import transform_columns
 __all__ = [
     "NULL_TOKENS", "null_tokens_to_null", "trim_ws", "collapse_ws", "title_words",
     "upper_code", "lower_label", "location_code", "fill_default",
-    "NUMBER_PATTERN", "NUMBER_STEPS", "INTEGER_STEPS",
-    "plain_number", "finite", "truncate", "non_negative", "in_range",
-    "parse_timestamp", "bound_years", "timestamp_steps",
+    "NUMBER_PATTERN", "NON_NEGATIVE_PATTERN", "NUMBER_STEPS", "INTEGER_STEPS",
+    "NON_NEGATIVE_STEPS", "COUNT_STEPS", "plain_number", "plain_non_negative", "finite", "truncate", "non_negative", "in_range",
+    "parse_timestamp", "iso_form_for_years", "timestamp_steps",
     "year_month", "DEFAULT_YEARS", "transform_columns",
 ]

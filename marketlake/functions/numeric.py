@@ -1,9 +1,12 @@
 """Lenient number parsing that never raises under ANSI mode.
 
-Parsing is split into steps (trim, parse, finite check, truncate) that
-the cleaners apply one after another with ``transform_columns``, so each
-step reads the previous step's column instead of re-evaluating its
-regular expressions.  Helpers take a column name.
+Every rule reads its input exactly once.  The optimizer may inline a rule
+into a pushed-down filter or merge it with the next rule; a rule that
+read its input twice would then evaluate the whole chain below it twice
+at each level.  Conditional rules are therefore written with
+``regexp_extract`` (no match gives '', which casts to null), ``nullif``
+(whose argument Spark evaluates once) and clamping.  Helpers take a
+column name.
 """
 
 from __future__ import annotations
@@ -12,21 +15,29 @@ from pyspark.sql import Column, functions as F
 
 from marketlake.functions.text import ident, sql_str, trim_ws
 
+_DECIMAL = r"([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?"
 # Plain decimal numbers with an optional exponent.  Spark's cast would also
-# accept suffixes such as ``1d`` or hex floats; the guard rejects them.
-NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+# accept suffixes such as ``1d``, hex floats, ``NaN`` or ``Infinity``.
+NUMBER_PATTERN = rf"^[+-]?{_DECIMAL}$"
+# The same, but only values that are not negative (a negative zero is zero).
+NON_NEGATIVE_PATTERN = (r"^(\+?" + _DECIMAL + r"|-(0+\.?0*|\.0+)([eE][+-]?[0-9]+)?)$")
 
 
 def plain_number(t: str) -> Column:
     """Trimmed text to double when it is a plain decimal number, else null."""
-    return F.expr(f"CASE WHEN {ident(t)} RLIKE {sql_str(NUMBER_PATTERN)} "
-                  f"THEN try_cast({ident(t)} AS double) END")
+    return F.expr(f"try_cast(regexp_extract({ident(t)}, {sql_str(NUMBER_PATTERN)}, 0) "
+                  f"AS double)")
+
+
+def plain_non_negative(t: str) -> Column:
+    """Trimmed text to double when it is a plain decimal number >= 0, else null."""
+    return F.expr(f"try_cast(regexp_extract({ident(t)}, {sql_str(NON_NEGATIVE_PATTERN)}, 0) "
+                  f"AS double)")
 
 
 def finite(v: str) -> Column:
-    """Null for NaN and infinities (``1e400`` parses to infinity)."""
-    return F.expr(f"CASE WHEN NOT isnan({ident(v)}) AND abs({ident(v)}) < double('inf') "
-                  f"THEN {ident(v)} END")
+    """Null for infinities (``1e400`` parses to infinity; the patterns exclude NaN)."""
+    return F.expr(f"nullif(nullif({ident(v)}, double('inf')), double('-inf'))")
 
 
 def truncate(v: str) -> Column:
@@ -35,15 +46,19 @@ def truncate(v: str) -> Column:
 
 
 def non_negative(c: str) -> Column:
-    """Null for a negative value; zero stays."""
-    return F.expr(f"CASE WHEN {ident(c)} >= 0 THEN {ident(c)} END")
+    """Null for a negative whole number; zero stays."""
+    return F.expr(f"nullif(greatest({ident(c)}, -1), -1)")
 
 
-def in_range(c: str, lo, hi) -> Column:
-    """Null unless ``lo <= value <= hi``."""
-    return F.expr(f"CASE WHEN {ident(c)} BETWEEN {lo} AND {hi} THEN {ident(c)} END")
+def in_range(c: str, lo: int, hi: int) -> Column:
+    """Null unless the whole number lies in ``lo..hi``."""
+    lo, hi = int(lo), int(hi)
+    return F.expr(f"nullif(nullif(least(greatest({ident(c)}, {lo - 1}), {hi + 1}), "
+                  f"{lo - 1}), {hi + 1})")
 
 
 # Ordered steps for ``transform_columns``.
 NUMBER_STEPS = (trim_ws, plain_number, finite)
 INTEGER_STEPS = (*NUMBER_STEPS, truncate)
+NON_NEGATIVE_STEPS = (trim_ws, plain_non_negative, finite)
+COUNT_STEPS = (*INTEGER_STEPS, non_negative)

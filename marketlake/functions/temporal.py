@@ -1,4 +1,10 @@
-"""Timestamp parsing for wall-clock text with no zone."""
+"""Timestamp parsing for wall-clock text with no zone.
+
+Like the number rules, each step reads its input once: the month-first
+form is rewritten to ISO text, an ISO pattern whose year part lists the
+allowed years extracts the value ('' when the text does not match), and
+``try_cast`` rejects impossible dates.
+"""
 
 from __future__ import annotations
 
@@ -12,33 +18,27 @@ from marketlake.functions.text import ident, sql_str, trim_ws
 # (midnight) and MM/dd/yyyy HH:mm.
 ISO_FORM = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}:[0-9]{2})?$"
 US_FORM = r"^([0-9]{2})/([0-9]{2})/([0-9]{4}) ([0-9]{2}):([0-9]{2})$"
+US_AS_ISO = "$3-$1-$2 $4:$5:00"
 
 DEFAULT_YEARS = (2000, 2025)
 
 
-def parse_timestamp(t: str) -> Column:
-    """Trimmed text in one of the accepted forms to ``timestamp_ntz``, else null.
-
-    The month-first form is rewritten to ISO text first; the cast then
-    rejects impossible dates (February 30, month 13, 0000-00-00).
-    """
-    c = ident(t)
-    return F.expr(
-        f"try_cast(CASE WHEN {c} RLIKE {sql_str(ISO_FORM)} THEN {c} "
-        f"WHEN {c} RLIKE {sql_str(US_FORM)} "
-        f"THEN regexp_replace({c}, {sql_str(US_FORM)}, '$3-$1-$2 $4:$5:00') END "
-        f"AS timestamp_ntz)")
+def iso_form_for_years(years: tuple[int, int]) -> str:
+    """ISO_FORM whose year must be one of the years in the inclusive range."""
+    listed = "|".join(f"{y:04d}" for y in range(int(years[0]), int(years[1]) + 1))
+    return ISO_FORM.replace("^[0-9]{4}", f"^({listed})", 1)
 
 
-def bound_years(c: str, years: tuple[int, int] = DEFAULT_YEARS) -> Column:
-    """Null a timestamp whose year lies outside ``years`` (inclusive)."""
-    return F.expr(f"CASE WHEN year({ident(c)}) BETWEEN {int(years[0])} AND {int(years[1])} "
-                  f"THEN {ident(c)} END")
+def parse_timestamp(t: str, years: tuple[int, int] = DEFAULT_YEARS) -> Column:
+    """Trimmed text in an accepted form with a year in ``years`` to ``timestamp_ntz``."""
+    rewritten = f"regexp_replace({ident(t)}, {sql_str(US_FORM)}, {sql_str(US_AS_ISO)})"
+    extracted = f"regexp_extract({rewritten}, {sql_str(iso_form_for_years(years))}, 0)"
+    return F.expr(f"try_cast({extracted} AS timestamp_ntz)")
 
 
 def timestamp_steps(years: tuple[int, int] = DEFAULT_YEARS) -> tuple:
-    """Ordered steps for ``transform_columns``: trim, parse, bound."""
-    return (trim_ws, parse_timestamp, partial(bound_years, years=years))
+    """Ordered steps for ``transform_columns``: trim, then parse within the years."""
+    return (trim_ws, partial(parse_timestamp, years=years))
 
 
 def year_month(c: str) -> Column:

@@ -48,3 +48,23 @@ def keep_first(df: DataFrame, key: str | Sequence[str], order_col: str) -> DataF
 def mark_exact_repeats(df: DataFrame, cols: Sequence[str], order_col: str) -> Column:
     """Rank of each row among its exact copies (1 for the first)."""
     return F.row_number().over(Window.partitionBy(*cols).orderBy(F.col(order_col)))
+
+
+def dedup_exact_typed(df: DataFrame, cols: Sequence[str], rules) -> DataFrame:
+    """Remove exact repeats of ``cols`` (raw text) and type some of them once per row.
+
+    ``rules`` maps a column to its typing steps (``transform_columns``);
+    the typed value must be fixed-width (number or time).  The typed values
+    are computed before the shuffle and travel through the de-duplication
+    as aggregate results (``first`` of identical values), so a later filter
+    on them stays above the aggregate.  Were they computed after it, the
+    optimizer would push such a filter below the aggregate and inline every
+    typing step into it, re-evaluating the regular expressions per raw row.
+    """
+    from marketlake.functions.columns import transform_columns
+    alias = {c: f"_typed_{c}" for c in rules}
+    staged = transform_columns(
+        df.select(*cols, *[F.col(c).alias(a) for c, a in alias.items()]),
+        {alias[c]: steps for c, steps in rules.items()})
+    deduped = staged.groupBy(*cols).agg(*[F.first(a).alias(a) for a in alias.values()])
+    return deduped.select(*[F.col(alias[c]).alias(c) if c in alias else F.col(c) for c in cols])

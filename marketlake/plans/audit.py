@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 
 from marketlake.functions import transform_columns
+from marketlake.operators.quality import dedup_exact_typed
 from marketlake.plans import clean
 from marketlake.plans.profile import _union
 
@@ -118,12 +119,11 @@ def quarantine_lines(raw_lines: DataFrame) -> DataFrame:
     """
     cols = list(clean.LINE_COLUMNS)
     raw = raw_lines.select(*cols)
-    distinct = raw.distinct()
-    repeats = raw.exceptAll(distinct).withColumn("reason", F.lit("repeat"))
+    repeats = raw.exceptAll(raw.distinct()).withColumn("reason", F.lit("repeat"))
+    priced = dedup_exact_typed(raw.withColumn("_price", F.col("price")), [*cols, "_price"],
+                               {"_price": clean.MONEY})
     id_null = (F.col("order_id").isNull() | F.col("product_id").isNull()
                | F.col("seller_id").isNull())
-    priced = distinct.withColumn("_price", F.col("price"))
-    priced = transform_columns(priced, {"_price": clean.MONEY})
     rejected = (priced.withColumn("reason", F.when(id_null, F.lit("missing_id"))
                                   .when(F.col("_price").isNull(), F.lit("bad_price")))
                 .where(F.col("reason").isNotNull()).select(*cols, "reason"))

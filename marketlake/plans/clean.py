@@ -15,12 +15,14 @@ from functools import partial
 from pyspark.sql import DataFrame, Observation, functions as F
 
 from marketlake.functions import (
-    DEFAULT_YEARS, INTEGER_STEPS, NUMBER_STEPS, fill_default, in_range, location_code,
-    lower_label, non_negative, timestamp_steps, title_words, transform_columns, trim_ws,
-    upper_code,
+    COUNT_STEPS, DEFAULT_YEARS, INTEGER_STEPS, NON_NEGATIVE_STEPS, NUMBER_STEPS, fill_default,
+    in_range, location_code, lower_label, timestamp_steps, title_words, transform_columns,
+    trim_ws, upper_code,
 )
 from marketlake.functions import sql as S
-from marketlake.operators.quality import dedup_exact, keep_first, require_columns
+from marketlake.operators.quality import (
+    dedup_exact, dedup_exact_typed, keep_first, require_columns,
+)
 
 ORDER = "load_seq"
 
@@ -40,8 +42,8 @@ TEXT = (trim_ws,)
 CITY = (title_words,)
 STATE = (upper_code,)
 LABEL = (lower_label,)
-MONEY = (*NUMBER_STEPS, non_negative)
-COUNT = (*INTEGER_STEPS, non_negative)
+MONEY = NON_NEGATIVE_STEPS
+COUNT = COUNT_STEPS
 
 
 def _place_rules(zip_col: str, city_col: str, state_col: str) -> dict:
@@ -86,12 +88,15 @@ LINE_COLUMNS = ("order_id", "order_item_id", "product_id", "seller_id",
 LINE_IDS = ("order_id", "product_id", "seller_id")
 
 
+def line_rules(years: tuple[int, int] = DEFAULT_YEARS) -> dict:
+    """Typing steps of the purchase-line columns."""
+    return {"order_item_id": INTEGER_STEPS, "shipping_limit_date": timestamp_steps(years),
+            "price": MONEY, "freight_value": MONEY}
+
+
 def type_purchase_lines(df: DataFrame, years: tuple[int, int] = DEFAULT_YEARS) -> DataFrame:
     """Typed columns of raw purchase lines (no rows removed)."""
-    return transform_columns(
-        df.select(*LINE_COLUMNS),
-        {"order_item_id": INTEGER_STEPS, "shipping_limit_date": timestamp_steps(years),
-         "price": MONEY, "freight_value": MONEY})
+    return transform_columns(df.select(*LINE_COLUMNS), line_rules(years))
 
 
 def _drop_null_measure(df: DataFrame, measure: str,
@@ -110,14 +115,18 @@ def clean_purchase_lines(raw: DataFrame, years: tuple[int, int] = DEFAULT_YEARS,
     observation is given it receives ``dropped``, the rows removed for a
     missing or bad price, counted on the same pass.
     """
-    df = require_columns(dedup_exact(raw.select(*LINE_COLUMNS)), LINE_IDS)
-    return _drop_null_measure(type_purchase_lines(df, years), "price", observation)
+    df = dedup_exact_typed(raw.select(*LINE_COLUMNS), LINE_COLUMNS, line_rules(years))
+    return _drop_null_measure(require_columns(df, LINE_IDS), "price", observation)
 
 
 PAYMENT_COLUMNS = ("order_id", "payment_sequential", "payment_type", "payment_installments",
                    "payment_value")
 
 
+PAYMENT_NUMBER_RULES = {"payment_sequential": INTEGER_STEPS, "payment_installments": COUNT,
+                        "payment_value": MONEY}
+
+
 def type_payments(df: DataFrame) -> DataFrame:
     """Typed columns of raw payments (no rows removed)."""
     return transform_columns(
@@ -132,8 +141,10 @@ def clean_payments(raw: DataFrame, observation: Observation | None = None) -> Da
     A missing or bad value drops the row (counted as ``dropped`` in the
     optional observation).
     """
-    df = require_columns(dedup_exact(raw.select(*PAYMENT_COLUMNS)), ["order_id"])
-    return _drop_null_measure(type_payments(df), "payment_value", observation)
+    df = dedup_exact_typed(raw.select(*PAYMENT_COLUMNS), PAYMENT_COLUMNS, PAYMENT_NUMBER_RULES)
+    df = require_columns(df, ["order_id"]).withColumn("payment_type",
+                                                      lower_label("payment_type"))
+    return _drop_null_measure(df, "payment_value", observation)
 
 
 REVIEW_COLUMNS = ("review_id", "order_id", "review_score", "review_comment_title",
@@ -207,17 +218,27 @@ GEO_REQUIRED = ("geolocation_zip_code_prefix", "geolocation_lat", "geolocation_l
 def clean_geolocation(raw: DataFrame, country_prefix: str = "BR-") -> DataFrame:
     """One row per postal prefix: mean coordinates, modal city and state.
 
-    Repeated points are not removed, so they weigh the result.  The mode
+    Repeated points are not removed, so they weigh the result.  Points
+    without both coordinates are left out of every aggregate (rather than
+    filtered, which would inline the number parsing into a pushed-down
+    condition), and a prefix with no such point gives no row.  The mode
     ignores nulls and breaks ties toward the smallest value; city and
     state are chosen independently.  Spark combines the per-prefix counts
     map-side, so a prefix with many points does not land whole on one task.
     """
-    df = require_columns(typed_geo_points(raw), GEO_REQUIRED)
-    return (df.groupBy("geolocation_zip_code_prefix")
-              .agg(F.avg("geolocation_lat").alias("geolocation_lat"),
-                   F.avg("geolocation_lng").alias("geolocation_lng"),
-                   F.mode("geolocation_city", True).alias("geolocation_city"),
-                   F.mode("geolocation_state", True).alias("geolocation_state"))
+    typed = typed_geo_points(raw).where(F.col("geolocation_zip_code_prefix").isNotNull())
+    valid = F.col("geolocation_lat").isNotNull() & F.col("geolocation_lng").isNotNull()
+
+    def when_valid(c: str) -> F.Column:
+        return F.when(valid, F.col(c))
+
+    return (typed.groupBy("geolocation_zip_code_prefix")
+              .agg(F.count_if(valid).alias("_points"),
+                   F.avg(when_valid("geolocation_lat")).alias("geolocation_lat"),
+                   F.avg(when_valid("geolocation_lng")).alias("geolocation_lng"),
+                   F.mode(when_valid("geolocation_city"), True).alias("geolocation_city"),
+                   F.mode(when_valid("geolocation_state"), True).alias("geolocation_state"))
+              .where(F.col("_points") > 0).drop("_points")
               .withColumn("geolocation_location_code",
                           location_code("geolocation_state", country_prefix)))
 
