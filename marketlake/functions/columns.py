@@ -1,32 +1,29 @@
-"""Apply per-column rules as ordered steps."""
+"""Apply per-column rules in one projection."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 
 from marketlake.functions.text import ident
 
-Step = Callable[[str], Column]
+Step = Callable[[str], str]
 
 
 def transform_columns(df: DataFrame, rules: Mapping[str, Sequence[Step]],
                       output: Sequence[str] | None = None) -> DataFrame:
-    """Rewrite named columns by applying their steps in order.
-
-    A step takes a column name and returns an expression.  Step k of every
-    column runs in the k-th projection and reads the column produced by
-    step k-1.  Spark merges adjacent projections only when that does not
-    repeat an expensive expression, so a parsed value used several times by
-    the next step (a range check, a null guard) is computed once per row.
-    Columns without rules pass through; ``output`` picks the final columns.
+    """Rewrite named columns by chaining their steps; other columns pass through.
+
+    A step maps the SQL text of its input to the SQL text of its output.
+    The chain for each column becomes one expression and all columns one
+    projection.  Steps read their input once, so chaining repeats no work.
+    ``output`` picks and orders the final columns.
     """
-    names = list(df.columns)
-    depth = max((len(s) for s in rules.values()), default=0)
-    for k in range(depth):
-        df = df.select([
-            rules[c][k](c).alias(c) if c in rules and k < len(rules[c]) else ident(c)
-            for c in names
-        ])
-    return df.select(*output) if output is not None else df
+    exprs = []
+    for c in (output if output is not None else df.columns):
+        e = ident(c)
+        for step in rules.get(c, ()):
+            e = step(e)
+        exprs.append(f"{e} AS {ident(c)}")
+    return df.selectExpr(*exprs)

@@ -1,8 +1,11 @@
-"""Text normalisation expressions.
-
-Helpers take a column name and return a ``Column`` parsed from one SQL
-expression, so building a plan with hundreds of them costs one JVM call
-each rather than one per literal.
+"""Text normalisation rules.
+
+Each rule is written twice: as ``*_sql(expr) -> str``, a function from the
+SQL text of its input to the SQL text of its output, and as a helper
+taking a column name and returning a ``Column``.  ``transform_columns``
+chains the text forms into one expression per column, so a whole cleaner
+costs one projection and a handful of JVM calls to plan.  Every rule
+reads its input once, so chaining never repeats work.
 """
 
 from __future__ import annotations
@@ -41,15 +44,47 @@ def sql_str(value: str) -> str:
     return "r'" + value + "'"
 
 
-def trim_sql(c: str) -> str:
-    """SQL text of ``trim_ws`` over the column named ``c``."""
-    return f"nullif(regexp_replace({ident(c)}, {sql_str(EDGE_WS)}, ''), '')"
+# ---- rules as SQL text ----
+
+def tokens_sql(e: str, tokens=NULL_TOKENS) -> str:
+    listed = ", ".join(sql_str(t) for t in tokens)
+    return f"CASE WHEN {e} IN ({listed}) THEN NULL ELSE {e} END"
+
+
+def trim_sql(e: str) -> str:
+    # nullif evaluates its first argument once
+    return f"nullif(regexp_replace({e}, {sql_str(EDGE_WS)}, ''), '')"
+
+
+def collapse_sql(e: str) -> str:
+    return f"regexp_replace({e}, {sql_str(ANY_WS)}, ' ')"
+
+
+def title_sql(e: str) -> str:
+    return f"initcap({collapse_sql(trim_sql(e))})"
+
 
+def upper_sql(e: str) -> str:
+    return f"upper({trim_sql(e)})"
+
+
+def lower_sql(e: str) -> str:
+    return f"lower({trim_sql(e)})"
+
+
+def location_code_sql(e: str, prefix: str = "BR-") -> str:
+    return f"concat({sql_str(prefix)}, {e})"
+
+
+def fill_default_sql(e: str, label: str) -> str:
+    return f"coalesce({e}, {sql_str(label)})"
+
+
+# ---- the same rules as Column helpers over a column name ----
 
 def null_tokens_to_null(c: str, tokens=NULL_TOKENS) -> Column:
     """Null when the value is exactly one of the missing-value markers."""
-    listed = ", ".join(sql_str(t) for t in tokens)
-    return F.expr(f"CASE WHEN {ident(c)} IN ({listed}) THEN NULL ELSE {ident(c)} END")
+    return F.expr(tokens_sql(ident(c), tokens))
 
 
 def trim_ws(c: str) -> Column:
@@ -58,12 +93,12 @@ def trim_ws(c: str) -> Column:
     Spark's ``trim`` removes only the space character, which leaves the
     tabs and CR/LF found around source values.
     """
-    return F.expr(trim_sql(c))
+    return F.expr(trim_sql(ident(c)))
 
 
 def collapse_ws(c: str) -> Column:
     """Replace every inner run of white space with one space."""
-    return F.expr(f"regexp_replace({ident(c)}, {sql_str(ANY_WS)}, ' ')")
+    return F.expr(collapse_sql(ident(c)))
 
 
 def title_words(c: str) -> Column:
@@ -72,17 +107,17 @@ def title_words(c: str) -> Column:
     Accents stay; hyphens and apostrophes start no word, so
     ``mogi-guacu d'oeste`` becomes ``Mogi-guacu D'oeste``.
     """
-    return F.expr(f"initcap(regexp_replace({trim_sql(c)}, {sql_str(ANY_WS)}, ' '))")
+    return F.expr(title_sql(ident(c)))
 
 
 def upper_code(c: str) -> Column:
     """Trim then upper-case (state codes)."""
-    return F.expr(f"upper({trim_sql(c)})")
+    return F.expr(upper_sql(ident(c)))
 
 
 def lower_label(c: str) -> Column:
     """Trim then lower-case (status and type labels)."""
-    return F.expr(f"lower({trim_sql(c)})")
+    return F.expr(lower_sql(ident(c)))
 
 
 def location_code(state: str, prefix: str = "BR-") -> Column:
@@ -90,9 +125,9 @@ def location_code(state: str, prefix: str = "BR-") -> Column:
 
     ``concat`` (not ``concat_ws``) keeps the null.
     """
-    return F.expr(f"concat({sql_str(prefix)}, {ident(state)})")
+    return F.expr(location_code_sql(ident(state), prefix))
 
 
 def fill_default(c: str, label: str) -> Column:
     """Replace null with a fixed label."""
-    return F.expr(f"coalesce({ident(c)}, {sql_str(label)})")
+    return F.expr(fill_default_sql(ident(c), label))

@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame, Observation, functions as F
 
 from marketlake.functions import (
     COUNT_STEPS, DEFAULT_YEARS, INTEGER_STEPS, NON_NEGATIVE_STEPS, NUMBER_STEPS, fill_default,
-    in_range, location_code, lower_label, timestamp_steps, title_words, transform_columns,
-    trim_ws, upper_code,
+    fill_default_sql, in_range_step, location_code, lower_label, lower_sql, timestamp_steps,
+    title_sql, transform_columns, trim_sql, trim_ws, upper_sql,
 )
 from marketlake.functions import sql as S
 from marketlake.operators.quality import (
@@ -38,10 +38,10 @@ NO_CATEGORY = "sem_categoria"
 NO_TRANSLATION = "unknown"
 
 # Column rules shared by the cleaners, as ordered steps.
-TEXT = (trim_ws,)
-CITY = (title_words,)
-STATE = (upper_code,)
-LABEL = (lower_label,)
+TEXT = (trim_sql,)
+CITY = (title_sql,)
+STATE = (upper_sql,)
+LABEL = (lower_sql,)
 MONEY = NON_NEGATIVE_STEPS
 COUNT = COUNT_STEPS
 
@@ -156,7 +156,7 @@ def clean_reviews(raw: DataFrame, years: tuple[int, int] = DEFAULT_YEARS) -> Dat
     df = keep_first(require_columns(raw, ["review_id", "order_id"]), "review_id", ORDER)
     times = timestamp_steps(years)
     return transform_columns(
-        df, {"review_score": (*INTEGER_STEPS, partial(in_range, lo=1, hi=5)),
+        df, {"review_score": (*INTEGER_STEPS, in_range_step(1, 5)),
              "review_comment_title": TEXT, "review_comment_message": TEXT,
              "review_creation_date": times, "review_answer_timestamp": times},
         output=list(REVIEW_COLUMNS))
@@ -190,7 +190,7 @@ def clean_products(raw: DataFrame, clean_names: DataFrame) -> DataFrame:
     df = keep_first(require_columns(raw, ["product_id"]), "product_id", ORDER)
     df = transform_columns(
         df.select("product_id", "product_category_name", *PRODUCT_SIZES),
-        {"product_category_name": (trim_ws, partial(fill_default, label=NO_CATEGORY)),
+        {"product_category_name": (trim_sql, partial(fill_default_sql, label=NO_CATEGORY)),
          **{c: COUNT for c in PRODUCT_SIZES}})
     return (df.join(category_lookup(clean_names), "product_category_name", "left")
               .withColumn("product_category_name_en",

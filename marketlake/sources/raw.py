@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from marketlake.functions.text import ident, null_tokens_to_null
+from marketlake.functions.text import ident, tokens_sql
 
 # Source columns of each extract, in file order (without load_seq).
 RAW_COLUMNS: dict[str, tuple[str, ...]] = {
@@ -63,8 +63,8 @@ def table_path(root: str, table: str) -> str:
 
 def apply_null_tokens(df: DataFrame) -> DataFrame:
     """Turn missing-value markers into null in every text column."""
-    return df.select([
-        null_tokens_to_null(f.name).alias(f.name)
+    return df.selectExpr(*[
+        f"{tokens_sql(ident(f.name))} AS {ident(f.name)}"
         if isinstance(f.dataType, StringType) else ident(f.name)
         for f in df.schema.fields
     ])

@@ -3,8 +3,8 @@
 from pyspark.sql import functions as F
 
 from marketlake.functions import (
-    INTEGER_STEPS, NUMBER_STEPS, location_code, timestamp_steps, title_words,
-    transform_columns, trim_ws, upper_code,
+    COUNT_STEPS, INTEGER_STEPS, NON_NEGATIVE_STEPS, NUMBER_STEPS, in_range_step, location_code,
+    timestamp_steps, title_sql, transform_columns, trim_sql, upper_sql,
 )
 from marketlake.sources.raw import apply_null_tokens
 
@@ -20,18 +20,18 @@ def test_null_tokens_exact_match(spark):
 
 
 def test_trim_unicode_whitespace(spark):
-    got = _one_col(spark, ["\tok\r\n", "  ", None, " a b　"], (trim_ws,))
+    got = _one_col(spark, ["\tok\r\n", "  ", None, " a b　"], (trim_sql,))
     assert got == ["ok", None, None, "a b"]
 
 
 def test_title_words(spark):
-    got = _one_col(spark, ["SÃO \t joão do  meriti", "mogi-guacu d'oeste", "  "], (title_words,))
+    got = _one_col(spark, ["SÃO \t joão do  meriti", "mogi-guacu d'oeste", "  "], (title_sql,))
     assert got == ["São João Do Meriti", "Mogi-guacu D'oeste", None]
 
 
 def test_location_code(spark):
     df = spark.createDataFrame([(" sp ",), ("BR-SP",), ("",)], "s string")
-    df = transform_columns(df, {"s": (upper_code,)})
+    df = transform_columns(df, {"s": (upper_sql,)})
     assert [r.c for r in df.select(location_code("s").alias("c")).collect()] == \
         ["BR-SP", "BR-BR-SP", None]
 
@@ -47,6 +47,14 @@ def test_integers_truncate_toward_zero(spark):
     assert got == [3, 0, None, 2, -3]
 
 
+def test_non_negative_and_counts(spark):
+    assert _one_col(spark, ["0", "-0", "-0.001", "12.5", "-3", "1e400"], NON_NEGATIVE_STEPS) \
+        == [0.0, -0.0, None, 12.5, None, None]
+    assert _one_col(spark, ["12.7", "-3", "-0.5", "0", "x"], COUNT_STEPS) == [12, None, 0, 0, None]
+    assert _one_col(spark, ["0", "1", "5.9", "6", "4.6", "cinco", "-1"],
+                    (*INTEGER_STEPS, in_range_step(1, 5))) == [None, 1, 5, None, 4, None, None]
+
+
 def test_timestamps_forms_and_year_window(spark):
     values = ["1999-12-31 23:59:59", "2000-01-01", "2025-12-31 23:59:59", "2026-01-01",
               "2017-02-30 10:00:00", "2021-13-01 00:00:00", "0000-00-00 00:00:00",
