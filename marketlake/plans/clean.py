@@ -26,6 +26,9 @@ from marketlake.operators.quality import (
 
 ORDER = "load_seq"
 
+RAW_PURCHASE_COLUMNS = ("order_id", "customer_id", "order_status", "order_purchase_timestamp",
+                        "order_approved_at", "order_delivered_carrier_date",
+                        "order_delivered_customer_date", "order_estimated_delivery_date")
 PURCHASE_TIMES = (
     "order_purchase_timestamp", "order_approved_at", "order_delivered_carrier_date",
     "order_delivered_customer_date", "order_estimated_delivery_date",

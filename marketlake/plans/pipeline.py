@@ -143,3 +143,45 @@ def refresh_lake(spark: SparkSession, sources: Mapping[str, str], lake_root: str
 
 __all__ = ["clean_layer", "build_model_layer", "build_reports_layer", "refresh_lake",
            "export_reports_json", "read_report", "RAW_TABLES"]
+
+
+# ---- SQL twins (DuckDB), over the raw tables registered as views ----
+
+def _counts_sql(label: str, parts: list[tuple[str, str]], extra: str = "") -> str:
+    return " UNION ALL ".join(
+        f"SELECT {extra}'{name}' AS {label}, count(*) AS row_count FROM ({sql})"
+        for name, sql in parts)
+
+
+_CLEAN_PARTS = [
+    ("buyers", clean.CLEAN_BUYERS_SQL), ("merchants", clean.CLEAN_MERCHANTS_SQL),
+    ("purchases", clean.CLEAN_PURCHASES_SQL), ("purchase_lines", clean.CLEAN_PURCHASE_LINES_SQL),
+    ("payments", clean.CLEAN_PAYMENTS_SQL), ("reviews", clean.CLEAN_REVIEWS_SQL),
+    ("category_names", clean.CLEAN_CATEGORY_NAMES_SQL), ("products", clean.CLEAN_PRODUCTS_SQL),
+    ("geo_points", clean.CLEAN_GEOLOCATION_SQL),
+]
+_MODEL_PARTS = [("order_customers", model.ORDER_CUSTOMERS_SQL),
+                ("order_products", model.ORDER_PRODUCTS_SQL), ("sales", model.SALES_FACT_SQL)]
+_REPORT_PARTS = [
+    ("sales_by_city", reports.SALES_BY_CITY_SQL), ("top_products", reports.TOP_PRODUCTS_SQL),
+    ("top_customers", reports.TOP_CUSTOMERS_SQL), ("sales_by_month", reports.SALES_BY_MONTH_SQL),
+    ("sales_by_category", reports.SALES_BY_CATEGORY_SQL),
+    ("average_order_value", reports.AVERAGE_ORDER_VALUE_SQL),
+    ("top_sellers", reports.TOP_SELLERS_SQL), ("repeat_customers", reports.REPEAT_CUSTOMERS_SQL),
+]
+_RAW_PARTS = [(t, f"SELECT * FROM {t}") for t in RAW_TABLES]
+
+CLEAN_LAYER_SQL = _counts_sql("table_name", _CLEAN_PARTS)
+BUILD_MODEL_LAYER_SQL = _counts_sql("table_name", _MODEL_PARTS)
+BUILD_REPORTS_LAYER_SQL = _counts_sql("report", _REPORT_PARTS)
+EXPORT_REPORTS_JSON_SQL = BUILD_REPORTS_LAYER_SQL
+INGEST_RAW_LAYER_SQL = _counts_sql("table_name", _RAW_PARTS)
+REFRESH_LAKE_SQL = " UNION ALL ".join([
+    _counts_sql("table_name", _RAW_PARTS, "'raw' AS layer, "),
+    _counts_sql("table_name", _CLEAN_PARTS, "'clean' AS layer, "),
+    _counts_sql("table_name", _MODEL_PARTS, "'model' AS layer, "),
+    _counts_sql("table_name", _REPORT_PARTS, "'reports' AS layer, "),
+])
+
+CAPPED_GEO_POINTS_SQL = f"""
+SELECT * FROM ({clean.S.raw_sql('geo_points', clean.GEO_COLUMNS)}) ORDER BY load_seq LIMIT 20000"""

@@ -18,7 +18,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from marketlake.functions import timestamp_steps, transform_columns
 from marketlake.plans import clean
 from marketlake.plans.model import rollup_lines
-from marketlake.plans.reports import sales_by_month
+from marketlake.plans.reports import SALES_BY_MONTH_SQL, sales_by_month
 from marketlake.sources.raw import RAW_COLUMNS
 from marketlake.streaming.late import late_arrivals
 from marketlake.streaming.source import raw_stream, run_to_end
@@ -228,3 +228,40 @@ def stream_hourly_orders_watermarked(spark: SparkSession, source: str, state: st
              .trigger(availableNow=True).start())
     run_to_end(query)
     return out.read("hour_start timestamp_ntz, order_count bigint")
+
+
+# ---- SQL twins (DuckDB): what each stream holds once every row has arrived ----
+
+INCREMENTAL_CLEAN_PURCHASES_SQL = clean.CLEAN_PURCHASES_SQL
+STREAM_DEDUP_REVIEWS_SQL = clean.CLEAN_REVIEWS_SQL
+
+STREAM_ORDER_STATUS_COUNTS_SQL = f"""
+SELECT order_status, count(*) AS order_count FROM ({clean.CLEAN_PURCHASES_SQL}) GROUP BY 1"""
+
+STREAM_DAILY_ORDERS_SQL = f"""
+SELECT CAST(order_purchase_timestamp AS DATE) AS purchase_date, count(*) AS order_count
+FROM ({clean.CLEAN_PURCHASES_SQL}) GROUP BY 1"""
+
+STREAM_REVIEW_SCORES_DAILY_SQL = f"""
+SELECT CAST(review_creation_date AS DATE) AS review_date, count(*) AS review_count,
+       count(review_score) AS scored, avg(review_score) AS avg_score,
+       count(*) FILTER (WHERE review_score <= 2) AS low_count
+FROM ({clean.CLEAN_REVIEWS_SQL}) GROUP BY 1"""
+
+STREAM_SELLER_TOTALS_SQL = f"""
+SELECT seller_id, count(order_item_id) AS units, sum(price) AS revenue, count(*) AS lines
+FROM ({clean.CLEAN_PURCHASE_LINES_SQL}) GROUP BY 1"""
+
+STREAM_SALES_BY_MONTH_SQL = SALES_BY_MONTH_SQL
+
+STREAM_LATE_ARRIVALS_SQL = f"""
+WITH t AS (
+  SELECT load_seq, order_id, {clean.S.timestamp_sql('order_purchase_timestamp')} AS ts
+  FROM ({clean.S.raw_sql('purchases', clean.RAW_PURCHASE_COLUMNS)})),
+s AS (SELECT load_seq, order_id, ts,
+             max(ts) OVER (ORDER BY load_seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+               AS seen
+      FROM t WHERE ts IS NOT NULL)
+SELECT load_seq, order_id, ts AS order_purchase_timestamp,
+       CAST(epoch(seen - ts) AS BIGINT) AS lag_seconds
+FROM s WHERE ts < seen - INTERVAL 3 DAY"""

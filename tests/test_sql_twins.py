@@ -6,7 +6,10 @@ import duckdb
 import pytest
 
 from marketlake import jobs
-from marketlake.plans import audit, baskets, clean, customers, geo, model, orders, profile, reports
+from marketlake.plans import (
+    audit, baskets, clean, customers, geo, model, orders, pipeline, profile, reports,
+)
+from marketlake.streaming import jobs as streaming
 from marketlake.sources.raw import RAW_TABLES
 
 TWINS = {
@@ -66,6 +69,16 @@ TWINS = {
     "profile_city_sample": profile.PROFILE_CITY_SAMPLE_SQL,
     "profile_null_counts": profile.PROFILE_NULL_COUNTS_SQL,
     "duplicate_key_audit": profile.DUPLICATE_KEY_AUDIT_SQL,
+    "clean_layer": pipeline.CLEAN_LAYER_SQL,
+    "build_model_layer": pipeline.BUILD_MODEL_LAYER_SQL,
+    "build_reports_layer": pipeline.BUILD_REPORTS_LAYER_SQL,
+    "ingest_capped_geolocation": pipeline.CAPPED_GEO_POINTS_SQL,
+}
+
+# Streaming jobs must end equal to these batch twins.
+STREAM_TWINS = {
+    "stream_order_status_counts": streaming.STREAM_ORDER_STATUS_COUNTS_SQL,
+    "stream_late_arrivals": streaming.STREAM_LATE_ARRIVALS_SQL,
 }
 
 
@@ -122,3 +135,16 @@ def test_sorted_reports_keep_order(spark, small, duck_small):
         expected = [tuple(_norm(v) for v in r) for r in duck_small.execute(TWINS[name]).fetchall()]
         got = [tuple(_norm(v) for v in r) for r in getattr(jobs, name)(spark, small).collect()]
         assert got == expected, name
+
+
+def test_late_arrivals_batch_twin(spark, small, duck_small):
+    from marketlake.functions import timestamp_steps, transform_columns
+    from marketlake.sources.raw import read_raw
+    from marketlake.streaming.late import late_arrivals
+    raw = transform_columns(
+        read_raw(spark, small, "purchases").select("load_seq", "order_id",
+                                                   "order_purchase_timestamp"),
+        {"order_purchase_timestamp": timestamp_steps()})
+    late, _ = late_arrivals(raw, 3 * 86400, block_rows=50)
+    expected = duck_small.execute(STREAM_TWINS["stream_late_arrivals"]).fetchall()
+    assert _sorted(late.collect()) == _sorted(expected)
