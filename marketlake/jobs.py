@@ -305,3 +305,19 @@ def review_score_classifier(spark: SparkSession, root: str) -> DataFrame:
     from marketlake.plans import ml
     lake = RawLake(spark, root)
     return ml.review_score_classifier(lake.reviews(), lake.purchases(), lake.sales())
+
+
+# ---- further analyses ----
+
+def seller_delivery_performance(spark: SparkSession, root: str) -> DataFrame:
+    lake = RawLake(spark, root)
+    return orders.seller_delivery_performance(lake.sales(), lake.purchases())
+
+
+def review_response_time(spark: SparkSession, root: str) -> DataFrame:
+    return orders.review_response_time(RawLake(spark, root).reviews())
+
+
+def category_price_bands(spark: SparkSession, root: str) -> DataFrame:
+    lake = RawLake(spark, root)
+    return reports.category_price_bands(lake.lines(), lake.products())

@@ -185,3 +185,53 @@ WITH sellers AS (SELECT DISTINCT order_id, seller_id FROM ({model.SALES_FACT_SQL
 SELECT seller_id, count(*) AS review_count, avg(review_score) AS avg_score,
        avg(CASE WHEN review_score <= 2 THEN 1.0 ELSE 0.0 END) AS low_share
 FROM {_SCORED} r JOIN sellers USING (order_id) GROUP BY 1"""
+
+
+# ---- further analyses ----
+
+def seller_delivery_performance(sales: DataFrame, purchases: DataFrame) -> DataFrame:
+    """Per merchant: delivered purchases, mean days to the carrier and to the buyer,
+    and the share delivered after the estimate.
+
+    A purchase counts once for each merchant with lines in it.
+    """
+    pairs = sales.select("order_id", "seller_id").distinct()
+    delivered = _delivered(purchases).select(
+        "order_id",
+        (F.expr("timestampdiff(SECOND, order_purchase_timestamp, order_delivered_carrier_date)")
+         / DAY_SECONDS).alias("_carrier_days"),
+        (F.expr("timestampdiff(SECOND, order_purchase_timestamp, "
+                "order_delivered_customer_date)") / DAY_SECONDS).alias("_days"),
+        _late().alias("_late"))
+    return (pairs.join(delivered, "order_id")
+            .groupBy("seller_id")
+            .agg(F.count(F.lit(1)).alias("delivered_orders"),
+                 F.avg("_carrier_days").alias("avg_days_to_carrier"),
+                 F.avg("_days").alias("avg_days_to_buyer"),
+                 F.avg(F.col("_late").cast("double")).alias("late_share")))
+
+
+def review_response_time(reviews: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Per review month: reviews answered, mean and approximate 90th percentile
+    hours from review creation to answer."""
+    hours = F.expr("timestampdiff(SECOND, review_creation_date, review_answer_timestamp)") / 3600
+    return (reviews.where(F.col("review_creation_date").isNotNull()
+                          & F.col("review_answer_timestamp").isNotNull())
+            .groupBy(year_month("review_creation_date").alias("year_month"))
+            .agg(F.count(F.lit(1)).alias("answered"),
+                 F.avg(hours).alias("avg_hours"),
+                 F.percentile_approx(hours, 0.9, accuracy).alias("p90_hours"))
+            .orderBy("year_month"))
+
+SELLER_DELIVERY_PERFORMANCE_SQL = f"""
+WITH pairs AS (SELECT DISTINCT order_id, seller_id FROM ({model.SALES_FACT_SQL})),
+d AS (SELECT order_id,
+             epoch(order_delivered_carrier_date - order_purchase_timestamp) / 86400 AS carrier_days,
+             epoch(order_delivered_customer_date - order_purchase_timestamp) / 86400 AS days,
+             CASE WHEN order_estimated_delivery_date IS NOT NULL
+                   AND order_estimated_delivery_date < order_delivered_customer_date
+                  THEN 1.0 ELSE 0.0 END AS late
+      FROM ({clean.CLEAN_PURCHASES_SQL}) WHERE {_DELIVERED})
+SELECT seller_id, count(*) AS delivered_orders, avg(carrier_days) AS avg_days_to_carrier,
+       avg(days) AS avg_days_to_buyer, avg(late) AS late_share
+FROM pairs JOIN d USING (order_id) GROUP BY 1"""

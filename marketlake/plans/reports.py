@@ -318,3 +318,20 @@ SELECT units, count(*) AS order_count
 FROM (SELECT order_id, CAST(coalesce(sum(quantity), 0) AS BIGINT) AS units
       FROM sales GROUP BY 1)
 GROUP BY 1 ORDER BY 1"""
+
+
+def category_price_bands(lines: DataFrame, products: DataFrame,
+                         accuracy: int = 10000) -> DataFrame:
+    """Per English category: sold lines and approximate quartiles of their price.
+
+    Quantiles come from a mergeable sketch per category, so a category
+    holding most lines costs one small buffer per task.
+    """
+    priced = lines.select("product_id", "price").join(
+        products.select("product_id", F.col("product_category_name_en").alias("category")),
+        "product_id", "left")
+    return (priced.groupBy("category")
+            .agg(F.count(F.lit(1)).alias("lines"),
+                 F.percentile_approx("price", [0.25, 0.5, 0.75], accuracy).alias("_q"))
+            .select("category", "lines", F.col("_q")[0].alias("p25_price"),
+                    F.col("_q")[1].alias("median_price"), F.col("_q")[2].alias("p75_price")))

@@ -139,3 +139,40 @@ def test_recommendations_exclude_owned(spark, small):
     owned = RawLake(spark, small).sales().select("customer_unique_id", "product_id")
     assert recs.join(owned, ["customer_unique_id", "product_id"]).count() == 0
     assert recs.groupBy("customer_unique_id").count().where("count > 5").count() == 0
+
+
+def _within_rank(values, q, got, n_tol):
+    values = sorted(values)
+    target = math.ceil(q * len(values))
+    ranks = [i + 1 for i, v in enumerate(values) if abs(v - got) < 1e-9]
+    return any(abs(k - target) <= n_tol for k in ranks)
+
+
+def test_category_price_bands(spark, small):
+    lake = RawLake(spark, small)
+    out = {r.category: r for r in jobs.category_price_bands(spark, small).collect()}
+    prices = defaultdict(list)
+    for r in lake.lines().join(lake.products(), "product_id", "left") \
+            .select("product_category_name_en", "price").collect():
+        prices[r.product_category_name_en].append(r.price)
+    assert set(out) == set(prices)
+    for cat, vals in prices.items():
+        row = out[cat]
+        assert row.lines == len(vals)
+        for q, got in ((0.25, row.p25_price), (0.5, row.median_price), (0.75, row.p75_price)):
+            assert _within_rank(vals, q, got, 0.01 * len(vals) + 1)
+
+
+def test_review_response_time(spark, small):
+    lake = RawLake(spark, small)
+    out = {r.year_month: r for r in jobs.review_response_time(spark, small).collect()}
+    hours = defaultdict(list)
+    for r in lake.reviews().collect():
+        if r.review_creation_date and r.review_answer_timestamp:
+            hours[r.review_creation_date.strftime("%Y-%m")].append(
+                (r.review_answer_timestamp - r.review_creation_date).total_seconds() / 3600)
+    assert set(out) == set(hours)
+    for m, hs in hours.items():
+        assert out[m].answered == len(hs)
+        assert out[m].avg_hours == pytest.approx(sum(hs) / len(hs))
+        assert _within_rank(hs, 0.9, out[m].p90_hours, 0.01 * len(hs) + 1)

@@ -73,6 +73,7 @@ TWINS = {
     "build_model_layer": pipeline.BUILD_MODEL_LAYER_SQL,
     "build_reports_layer": pipeline.BUILD_REPORTS_LAYER_SQL,
     "ingest_capped_geolocation": pipeline.CAPPED_GEO_POINTS_SQL,
+    "seller_delivery_performance": orders.SELLER_DELIVERY_PERFORMANCE_SQL,
 }
 
 # Streaming jobs must end equal to these batch twins.
