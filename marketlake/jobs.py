@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlake.plans import (
-    approx, audit, baskets, customers, forecast, geo, orders, pipeline, profile, reports,
+    approx, audit, baskets, customers, forecast, geo, ml, orders, pipeline, profile, reports,
 )
 from marketlake.plans.lake import RawLake
 from marketlake.session import scratch_path
@@ -295,14 +295,12 @@ def ingest_capped_geolocation(spark: SparkSession, root: str, n: int = 20000) ->
 # ---- learned models ----
 
 def late_delivery_classifier(spark: SparkSession, root: str) -> DataFrame:
-    from marketlake.plans import ml
     lake = RawLake(spark, root)
     return ml.late_delivery_classifier(lake.purchases(), lake.sales(), lake.order_customers(),
                                        lake.merchants(), lake.geolocation())
 
 
 def review_score_classifier(spark: SparkSession, root: str) -> DataFrame:
-    from marketlake.plans import ml
     lake = RawLake(spark, root)
     return ml.review_score_classifier(lake.reviews(), lake.purchases(), lake.sales())
 

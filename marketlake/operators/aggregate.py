@@ -37,3 +37,11 @@ def rank_within(df: DataFrame, partition: Sequence[str], order: Sequence[Column]
     w = Window.partitionBy(*partition).orderBy(*order)
     return (df.withColumn(rank_col, F.row_number().over(w).cast("long"))
               .where(F.col(rank_col) <= k))
+
+
+def union_all(parts: list[DataFrame]) -> DataFrame:
+    """Stack frames with the same columns (matched by name)."""
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

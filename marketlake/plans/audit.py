@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, functions as F
 from marketlake.functions import transform_columns
 from marketlake.operators.quality import dedup_exact_typed
 from marketlake.plans import clean
-from marketlake.plans.profile import _union
+from marketlake.operators.aggregate import union_all
+from marketlake.sources.raw import RAW_COLUMNS
 
 AUDIT_COLUMNS = ("table_name", "rows_in", "exact_repeats", "null_keys", "later_repeats",
                  "bad_measure", "rows_out")
@@ -95,7 +96,7 @@ def cleaning_audit(raw: dict[str, DataFrame]) -> DataFrame:
 
     rows_in minus the four removal counts equals rows_out.
     """
-    return _union([
+    return union_all([
         keep_first_audit("buyers", raw["buyers"], ["customer_id"], "customer_id"),
         keep_first_audit("merchants", raw["merchants"], ["seller_id"], "seller_id"),
         keep_first_audit("purchases", raw["purchases"], ["order_id", "customer_id"],
@@ -229,7 +230,6 @@ WHERE copy > 1 OR order_id IS NULL OR product_id IS NULL OR seller_id IS NULL
 
 
 def _keep_first_audit_sql(table: str, keys: list[str], kept: str) -> str:
-    from marketlake.sources.raw import RAW_COLUMNS
     null = " OR ".join(f"{k} IS NULL" for k in keys)
     return f"""
 SELECT '{table}' AS table_name, count(*) AS rows_in, 0 AS exact_repeats,

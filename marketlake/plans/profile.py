@@ -11,7 +11,9 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, functions as F
 
-from marketlake.functions.text import ident
+from marketlake.functions.sql import raw_sql
+from marketlake.operators.aggregate import union_all
+from marketlake.sources.raw import ORDERED_TABLES, RAW_COLUMNS, RAW_TABLES
 
 
 def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -19,7 +21,7 @@ def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     parts = [df.agg(F.count(F.lit(1)).alias("row_count"))
              .select(F.lit(name).alias("table_name"), "row_count")
              for name, df in tables.items()]
-    return _union(parts)
+    return union_all(parts)
 
 
 def preview(df: DataFrame, columns: Sequence[str], n: int,
@@ -59,7 +61,7 @@ def null_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
             F.lit(name).alias("table_name"),
             F.expr(f"stack({len(cols)}, {stack}) AS (column_name, null_count)"),
             F.col("_rows").alias("row_count")))
-    return _union(parts)
+    return union_all(parts)
 
 
 def duplicate_keys(tables: Mapping[str, tuple[DataFrame, str]],
@@ -82,35 +84,22 @@ def duplicate_keys(tables: Mapping[str, tuple[DataFrame, str]],
               .where(F.col("row_count") >= 2)
               .select(F.lit(name).alias("table_name"), "key_value", "row_count",
                       "versions", "first_load_seq"))
-    return _union(parts)
+    return union_all(parts)
 
 
-def _union(parts: list[DataFrame]) -> DataFrame:
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
 
 __all__ = ["row_counts", "preview", "distinct_values", "distinct_sample", "null_counts",
-           "duplicate_keys", "ident"]
+           "duplicate_keys"]
 
 
 # ---- SQL twins (DuckDB), over the raw tables registered as views ----
 
 def _raw_sql(table: str) -> str:
-    from marketlake.functions.sql import raw_sql
-    from marketlake.sources.raw import ORDERED_TABLES, RAW_COLUMNS
     return raw_sql(table, RAW_COLUMNS[table], table in ORDERED_TABLES)
 
 
-def _raw_tables() -> tuple:
-    from marketlake.sources.raw import RAW_TABLES
-    return RAW_TABLES
-
-
 PROFILE_ROW_COUNTS_SQL = " UNION ALL ".join(
-    f"SELECT '{t}' AS table_name, count(*) AS row_count FROM {t}" for t in _raw_tables())
+    f"SELECT '{t}' AS table_name, count(*) AS row_count FROM {t}" for t in RAW_TABLES)
 
 PROFILE_ORDER_PREVIEW_SQL = f"""
 SELECT load_seq, order_id, customer_id, order_status, order_purchase_timestamp
@@ -129,7 +118,6 @@ ORDER BY customer_city LIMIT 10"""
 
 
 def _null_counts_sql(table: str) -> str:
-    from marketlake.sources.raw import ORDERED_TABLES, RAW_COLUMNS
     cols = (["load_seq"] if table in ORDERED_TABLES else []) + list(RAW_COLUMNS[table])
     return " UNION ALL ".join(
         f"SELECT '{table}' AS table_name, '{c}' AS column_name, "
@@ -137,11 +125,10 @@ def _null_counts_sql(table: str) -> str:
         f"FROM ({_raw_sql(table)})" for c in cols)
 
 
-PROFILE_NULL_COUNTS_SQL = " UNION ALL ".join(_null_counts_sql(t) for t in _raw_tables())
+PROFILE_NULL_COUNTS_SQL = " UNION ALL ".join(_null_counts_sql(t) for t in RAW_TABLES)
 
 
 def _duplicate_keys_sql(table: str, key: str) -> str:
-    from marketlake.sources.raw import RAW_COLUMNS
     cols = ", ".join(RAW_COLUMNS[table])
     return f"""
 SELECT '{table}' AS table_name, {key} AS key_value, count(*) AS row_count,

@@ -7,7 +7,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, Window, functions as F
 
-from marketlake.plans.profile import _union
+from marketlake.operators.aggregate import union_all
 
 
 def write_json_lines(df: DataFrame, path: str) -> None:
@@ -45,4 +45,4 @@ def table_snapshots(tables: Mapping[str, DataFrame], out_root: str | None = None
             write_json_lines(snap, os.path.join(out_root, name))
             snap = snap.sparkSession.read.schema(snap.schema).json(os.path.join(out_root, name))
         parts.append(snap)
-    return _union(parts)
+    return union_all(parts)
