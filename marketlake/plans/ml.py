@@ -49,11 +49,11 @@ def _fit_and_score(train: DataFrame, test: DataFrame, numeric: list[str],
         inputs.append(f"_{c}_v")
     if text is not None:
         stages += [RegexTokenizer(inputCol=text, outputCol="_tokens", pattern="[^\\p{L}]+"),
-                   HashingTF(inputCol="_tokens", outputCol="_tf", numFeatures=1 << 16)]
+                   HashingTF(inputCol="_tokens", outputCol="_tf", numFeatures=1 << 14)]
         inputs.append("_tf")
     stages += [VectorAssembler(inputCols=inputs, outputCol="_features"),
                LogisticRegression(featuresCol="_features", labelCol=label, regParam=reg,
-                                  elasticNetParam=0.0, maxIter=50)]
+                                  elasticNetParam=0.0, maxIter=30)]
     model = Pipeline(stages=stages).fit(train)
     return model.transform(test).select(
         id_col, vector_to_array("probability")[1].alias(out_col))
