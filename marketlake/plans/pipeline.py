@@ -11,7 +11,8 @@ from __future__ import annotations
 
 import logging
 import os
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, Observation, SparkSession, functions as F
 
@@ -25,6 +26,22 @@ from marketlake.sources.raw import RAW_TABLES, read_raw
 
 log = logging.getLogger("marketlake")
 
+PARALLEL_WRITES = 4
+
+
+def run_concurrently(tasks: Mapping[str, Callable[[], int]],
+                     workers: int = PARALLEL_WRITES) -> list[tuple[str, int]]:
+    """Run independent table writes as concurrent Spark jobs; results in task order.
+
+    Small tables leave most of a cluster idle when written one after
+    another; submitting independent writes from a few threads lets Spark
+    schedule their tasks side by side.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, workers)) as pool:
+        futures = {name: pool.submit(task) for name, task in tasks.items()}
+        return [(name, futures[name].result()) for name in tasks]
+
+
 CLEAN_ORDER = ("buyers", "merchants", "purchases", "purchase_lines", "payments", "reviews",
                "category_names", "products", "geo_points")
 
@@ -55,7 +72,14 @@ def clean_tables_from(spark: SparkSession, raw_root: str, lake: Lake,
                                                  lake.read("clean", "category_names")),
         "geo_points": lambda: clean.clean_geolocation(raw("geo_points")),
     }
-    rows = [(table, lake.write("clean", table, cleaners[table]())) for table in CLEAN_ORDER]
+    # category names first: products read the stored copy
+    first = {"category_names": lambda: lake.write("clean", "category_names",
+                                                  cleaners["category_names"]())}
+    done = dict(run_concurrently(first, 1))
+    rest = {t: (lambda t=t: lake.write("clean", t, cleaners[t]()))
+            for t in CLEAN_ORDER if t != "category_names"}
+    done.update(run_concurrently(rest))
+    rows = [(table, done[table]) for table in CLEAN_ORDER]
     log.info("purchase lines dropped for a missing or bad price: %s",
              bad_price.get.get("dropped"))
     log.info("payments dropped for a missing or bad value: %s", bad_value.get.get("dropped"))
@@ -73,12 +97,12 @@ def clean_layer(spark: SparkSession, lake_root: str,
 def build_model_layer(spark: SparkSession, lake_root: str) -> DataFrame:
     """Store order_customers, order_products and sales from the clean layer."""
     lake = Lake(spark, lake_root)
-    rows = [
-        ("order_customers", lake.write("model", "order_customers", model.order_customers(
-            lake.read("clean", "purchases"), lake.read("clean", "buyers")))),
-        ("order_products", lake.write("model", "order_products", model.order_products(
-            lake.read("clean", "purchase_lines"), lake.read("clean", "products")))),
-    ]
+    rows = run_concurrently({
+        "order_customers": lambda: lake.write("model", "order_customers", model.order_customers(
+            lake.read("clean", "purchases"), lake.read("clean", "buyers"))),
+        "order_products": lambda: lake.write("model", "order_products", model.order_products(
+            lake.read("clean", "purchase_lines"), lake.read("clean", "products"))),
+    })
     sales = model.sales_fact(lake.read("model", "order_products"),
                              lake.read("model", "order_customers"),
                              lake.read("clean", "merchants"))
@@ -93,8 +117,10 @@ def read_model_sales(spark: SparkSession, raw_root: str, lake: Lake,
     Returns the stored sales table.
     """
     src = RawLake(spark, raw_root, years)
-    lake.write("model", "order_customers", src.order_customers())
-    lake.write("model", "order_products", src.order_products())
+    run_concurrently({
+        "order_customers": lambda: lake.write("model", "order_customers", src.order_customers()),
+        "order_products": lambda: lake.write("model", "order_products", src.order_products()),
+    })
     lake.write("model", "sales", model.sales_fact(lake.read("model", "order_products"),
                                                   lake.read("model", "order_customers"),
                                                   src.merchants()))
@@ -105,8 +131,9 @@ def build_reports_layer(spark: SparkSession, lake_root: str) -> DataFrame:
     """Compute the eight stored reports from the stored sales table."""
     lake = Lake(spark, lake_root)
     sales = lake.read("model", "sales")
-    rows = [(name, lake.write("reports", name, report(sales)))
-            for name, report in reports.STORED_REPORTS.items()]
+    rows = run_concurrently({
+        name: (lambda name=name, report=report: lake.write("reports", name, report(sales)))
+        for name, report in reports.STORED_REPORTS.items()})
     return counts_frame(spark, rows, "report string, row_count bigint")
 
 
@@ -119,11 +146,13 @@ def read_report(spark: SparkSession, lake_root: str, name: str) -> DataFrame:
 
 def export_reports_json(spark: SparkSession, lake_root: str, out_root: str) -> DataFrame:
     """Write each stored report as a JSON Lines folder; rows written per report."""
-    rows = []
-    for name in reports.STORED_REPORTS:
+    def export(name: str) -> int:
         path = os.path.join(out_root, name)
         write_json_lines(read_report(spark, lake_root, name), path)
-        rows.append((name, spark.read.text(path).count()))
+        return spark.read.text(path).count()
+
+    rows = run_concurrently({name: (lambda name=name: export(name))
+                             for name in reports.STORED_REPORTS})
     return counts_frame(spark, rows, "report string, row_count bigint")
 
 
