@@ -41,7 +41,7 @@ def cohort_retention(sales: DataFrame) -> DataFrame:
 def customer_rfm(sales: DataFrame) -> DataFrame:
     """Recency (whole days before the latest purchase in sales), frequency and spend.
 
-    The reference date is a scalar subquery, evaluated once and inlined.
+    The as-of time is a scalar subquery, evaluated once and inlined.
     """
     as_of = sales.agg(F.max("order_purchase_timestamp")).scalar()
     per_person = (sales.where(F.col(PERSON).isNotNull())
