@@ -16,6 +16,7 @@ from marketlake.plans import (
 from marketlake.plans.lake import RawLake
 from marketlake.session import scratch_path
 from marketlake.sources import exports
+from marketlake.sources.csv_ingest import first_rows
 from marketlake.sources.layers import Lake
 from marketlake.sources.raw import ORDERED_TABLES, RAW_KEYS, RAW_TABLES, read_raw
 
@@ -287,8 +288,7 @@ def export_table_snapshots(spark: SparkSession, root: str) -> DataFrame:
 def ingest_capped_geolocation(spark: SparkSession, root: str, n: int = 20000) -> DataFrame:
     """Replace the raw geo table with its first n rows in load order."""
     lake = _lake(spark)
-    lake.write("raw", "geo_points",
-               read_raw(spark, root, "geo_points").orderBy("load_seq").limit(n))
+    lake.write("raw", "geo_points", first_rows(read_raw(spark, root, "geo_points"), n))
     return lake.read("raw", "geo_points")
 
 

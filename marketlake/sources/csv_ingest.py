@@ -34,12 +34,22 @@ def read_source_csv(spark: SparkSession, path: str, multiline: bool = True) -> D
     return apply_null_tokens(df).withColumn(ORDER, F.monotonically_increasing_id())
 
 
+def first_rows(df: DataFrame, n: int) -> DataFrame:
+    """The first n rows in load order (all rows when fewer); not a sample.
+
+    Planned as a take-ordered step: each task keeps its own first n rows.
+    """
+    return df.orderBy(ORDER).limit(n)
+
+
 def ingest_raw_layer(spark: SparkSession, sources: Mapping[str, str], lake_root: str,
-                     multiline: bool = True) -> DataFrame:
+                     multiline: bool = True,
+                     row_caps: Mapping[str, int] | None = None) -> DataFrame:
     """Load each listed source file into the raw layer; report rows per table.
 
     A listed file that does not exist is skipped: it gives no row and its
-    old raw table stays as it was.
+    old raw table stays as it was.  ``row_caps`` optionally keeps only the
+    first n rows of a source (no cap by default).
     """
     lake = Lake(spark, lake_root)
     jvm = spark.sparkContext._jvm
@@ -50,6 +60,8 @@ def ingest_raw_layer(spark: SparkSession, sources: Mapping[str, str], lake_root:
         if not p.getFileSystem(conf).exists(p):
             continue
         df = read_source_csv(spark, path, multiline)
+        if row_caps and table in row_caps:
+            df = first_rows(df, row_caps[table])
         cols = [ORDER] + [c for c in df.columns if c != ORDER]
         rows.append((table, lake.write("raw", table, df.select(*cols))))
     return counts_frame(spark, rows, "table_name string, row_count bigint")

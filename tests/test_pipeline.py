@@ -9,7 +9,7 @@ from marketlake.plans import pipeline
 from marketlake.sources.csv_ingest import ingest_raw_layer, read_source_csv
 from marketlake.sources.exports import snapshot
 from marketlake.sources.layers import Lake
-from marketlake.sources.raw import RAW_COLUMNS, RAW_TABLES, table_path
+from marketlake.sources.raw import RAW_COLUMNS, RAW_TABLES, apply_null_tokens, table_path
 
 
 def test_csv_dialect(spark, tmp_path):
@@ -53,6 +53,18 @@ def test_ingest_skips_missing_file_and_keeps_old_table(spark, small, tmp_path):
     assert Lake(spark, lake_root).read("raw", "buyers").count() == 427
 
 
+def test_row_cap_keeps_first_rows(spark, small, tmp_path):
+    sources = _write_csvs(spark, small, str(tmp_path / "csv"), ["geo_points"])
+    lake_root = str(tmp_path / "lake")
+    counts = ingest_raw_layer(spark, sources, lake_root, row_caps={"geo_points": 100}).collect()
+    assert [(r.table_name, r.row_count) for r in counts] == [("geo_points", 100)]
+    capped = Lake(spark, lake_root).read("raw", "geo_points").orderBy("load_seq")
+    expected = apply_null_tokens(spark.read.parquet(table_path(small, "geo_points"))) \
+        .orderBy("load_seq").limit(100)
+    assert [r.geolocation_lat for r in capped.collect()] == \
+        [r.geolocation_lat for r in expected.collect()]
+
+
 def test_refresh_is_repeatable_and_matches_direct_cleaning(spark, small, tmp_path):
     from marketlake import jobs
     sources = _write_csvs(spark, small, str(tmp_path / "csv"))
