@@ -41,19 +41,21 @@ def cohort_retention(sales: DataFrame) -> DataFrame:
 def customer_rfm(sales: DataFrame) -> DataFrame:
     """Recency (whole days before the latest purchase in sales), frequency and spend.
 
-    The as-of time is a scalar subquery, evaluated once and inlined.
+    One aggregate per person (the null person included) serves both the
+    output and the as-of time, the latest purchase over all of sales, which
+    is a scalar subquery over that aggregate; Spark reuses the aggregate's
+    exchange for it instead of reading sales twice.
     """
-    as_of = sales.agg(F.max("order_purchase_timestamp")).scalar()
-    per_person = (sales.where(F.col(PERSON).isNotNull())
-                  .groupBy(PERSON)
+    per_person = (sales.groupBy(PERSON)
                   .agg(F.max("order_purchase_timestamp").alias("last_purchase"),
                        F.count_distinct("order_id").alias("frequency"),
-                       sum0("line_total").cast("double").alias("monetary"))
-                  .where(F.col("last_purchase").isNotNull()))
+                       sum0("line_total").cast("double").alias("monetary")))
+    as_of = per_person.agg(F.max("last_purchase")).scalar()
     seconds = F.timestamp_diff("SECOND", F.col("last_purchase"), as_of)
-    return per_person.select(PERSON, "last_purchase",
-                             F.floor(seconds / 86400).cast("long").alias("recency_days"),
-                             "frequency", "monetary")
+    return (per_person.where(F.col(PERSON).isNotNull() & F.col("last_purchase").isNotNull())
+            .select(PERSON, "last_purchase",
+                    F.floor(seconds / 86400).cast("long").alias("recency_days"),
+                    "frequency", "monetary"))
 
 
 SEGMENT_RULES = (

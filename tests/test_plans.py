@@ -43,3 +43,29 @@ def test_key_filter_runs_before_the_shuffle(spark, small):
                       if "Filter" in line and "atleastnnonnulls" in line)
     scan = next(i for i, line in enumerate(lines) if "FileScan parquet" in line)
     assert exchange < key_filter < scan
+
+
+def test_keep_first_limits_rows_on_both_sides_of_the_shuffle(spark, small):
+    plan = _plan(jobs.clean_buyers(spark, small))
+    lines = plan.splitlines()
+    limits = [i for i, line in enumerate(lines) if "WindowGroupLimit" in line]
+    exchange = next(i for i, line in enumerate(lines) if "Exchange hashpartitioning" in line)
+    assert len(limits) == 2 and limits[0] < exchange < limits[1]
+
+
+@pytest.mark.parametrize("name", ["sales_by_city", "top_sellers", "clean_geolocation",
+                                  "clean_purchase_lines", "cohort_retention"])
+def test_aggregates_combine_before_the_shuffle(spark, small, name):
+    plan = getattr(jobs, name)(spark, small)._jdf.queryExecution().sparkPlan().toString()
+    assert "partial_" in plan or "mode(" in plan
+
+
+def test_rfm_reads_sales_once(spark, small):
+    df = jobs.customer_rfm(spark, small)
+    df.collect()
+    assert "ReusedExchange" in _plan(df)
+
+
+def test_no_broadcast_hints(spark, small):
+    plan = jobs.sales_fact(spark, small)._jdf.queryExecution().logical().toString()
+    assert "broadcast" not in plan.lower()
