@@ -176,3 +176,34 @@ def test_review_response_time(spark, small):
         assert out[m].answered == len(hs)
         assert out[m].avg_hours == pytest.approx(sum(hs) / len(hs))
         assert _within_rank(hs, 0.9, out[m].p90_hours, 0.01 * len(hs) + 1)
+
+
+def test_forecast_matches_least_squares(sales):
+    import numpy as np
+    out = forecast.monthly_sales_forecast(sales, horizon=2).collect()
+    hist = [r for r in out if r.kind == "history"]
+
+    def feats(ym):
+        t = int(ym[:4]) * 12 + int(ym[5:7]) - 1
+        a = 2 * math.pi / 12 * (t % 12)
+        return [1.0, float(t), math.sin(a), math.cos(a)]
+
+    x = np.array([feats(r.year_month) for r in hist])
+    y = np.array([r.total_sales for r in hist])
+    coef, *_ = np.linalg.lstsq(x, y, rcond=None)
+    for r in out:
+        want = float(np.dot(feats(r.year_month), coef))
+        assert r.forecast_sales == pytest.approx(want, rel=1e-4, abs=1e-3)
+    months = [r.year_month for r in out]
+    assert months == sorted(months) and len(set(months)) == len(months)
+
+
+def test_region_clusters_assign_every_prefix_once(spark, small):
+    first = {r.geolocation_zip_code_prefix: r.region_id
+             for r in jobs.geo_region_clusters(spark, small).collect()}
+    again = {r.geolocation_zip_code_prefix: r.region_id
+             for r in jobs.geo_region_clusters(spark, small).collect()}
+    prefixes = {r.geolocation_zip_code_prefix for r in jobs.clean_geolocation(spark, small)
+                .collect()}
+    assert set(first) == prefixes and first == again
+    assert set(first.values()) <= set(range(8))
