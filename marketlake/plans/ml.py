@@ -8,14 +8,12 @@ output is a probability per row.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, functions as F
 
 from marketlake.plans.geo import haversine_km
 from marketlake.session import checkpoint_root
 
-CUT = dt.datetime(2024, 1, 1)
+CUT = "2024-01-01 00:00:00"
 DAY_HOURS = 24.0
 
 
@@ -108,14 +106,15 @@ def delivery_features(purchases: DataFrame, sales: DataFrame, order_customers: D
 
 def late_delivery_classifier(purchases: DataFrame, sales: DataFrame,
                              order_customers: DataFrame, merchants: DataFrame,
-                             geo: DataFrame, cut: dt.datetime = CUT) -> DataFrame:
+                             geo: DataFrame, cut: str = CUT) -> DataFrame:
     """Probability that each delivered purchase from ``cut`` on arrives late."""
     rows = delivery_features(purchases, sales, order_customers, merchants, geo)
     numeric = ["lead_days", "month", "weekday", "hour", "units", "items_total", "freight",
                "sellers", "weight", "distance_km"]
     rows = _materialize(rows.fillna(0.0, subset=numeric))
-    train = rows.where(F.col("order_purchase_timestamp") < F.lit(cut))
-    test = rows.where(F.col("order_purchase_timestamp") >= F.lit(cut))
+    cut_time = F.lit(cut).cast("timestamp_ntz")
+    train = rows.where(F.col("order_purchase_timestamp") < cut_time)
+    test = rows.where(F.col("order_purchase_timestamp") >= cut_time)
     return _fit_and_score(train, test, numeric, ["customer_state", "seller_state"], "late",
                           "order_id", "p_late")
 
@@ -150,12 +149,13 @@ def review_features(reviews: DataFrame, purchases: DataFrame, sales: DataFrame)
 
 
 def review_score_classifier(reviews: DataFrame, purchases: DataFrame, sales: DataFrame,
-                            cut: dt.datetime = CUT) -> DataFrame:
+                            cut: str = CUT) -> DataFrame:
     """Probability that each review created from ``cut`` on has a low score (1 or 2)."""
     rows = _materialize(review_features(reviews, purchases, sales))
     numeric = ["late_days", "late_pos", "undelivered", "wait_days", "has_message",
                "items_total", "freight", "units"]
-    train = rows.where(F.col("review_creation_date") < F.lit(cut))
-    test = rows.where(F.col("review_creation_date") >= F.lit(cut))
+    cut_time = F.lit(cut).cast("timestamp_ntz")
+    train = rows.where(F.col("review_creation_date") < cut_time)
+    test = rows.where(F.col("review_creation_date") >= cut_time)
     return _fit_and_score(train, test, numeric, ["order_status"], "low", "review_id", "p_low",
                           text="text")

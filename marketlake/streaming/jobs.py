@@ -214,13 +214,17 @@ def stream_hourly_orders_watermarked(spark: SparkSession, source: str, state: st
     stream = raw_stream(spark, source, raw_schema("purchases"), files_per_batch)
     parsed = transform_columns(stream.select("order_purchase_timestamp"),
                                {"order_purchase_timestamp": timestamp_steps()})
+    # Event time as an instant at the same wall-clock reading in UTC, so the
+    # windows do not depend on the session's time zone.
+    epoch = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
     timed = (parsed.where(F.col("order_purchase_timestamp").isNotNull())
-             .select(F.col("order_purchase_timestamp").cast("timestamp").alias("ts")))
+             .select(F.expr(f"timestamp_seconds(timestampdiff(SECOND, {epoch}, "
+                            "order_purchase_timestamp))").alias("ts")))
     hourly = (timed.withWatermark("ts", watermark)
               .groupBy(F.window("ts", "1 hour").alias("w"))
               .agg(F.count(F.lit(1)).alias("order_count"))
-              .select(F.col("w.start").cast("timestamp_ntz").alias("hour_start"),
-                      "order_count"))
+              .select(F.expr(f"timestampadd(SECOND, unix_seconds(w.start), {epoch})")
+                      .alias("hour_start"), "order_count"))
     out = DeltaTotals(spark, os.path.join(state, "hourly", "rows"), [], [])
     query = (hourly.writeStream.outputMode("append")
              .foreachBatch(lambda df, bid: out.write_batch(df, bid))

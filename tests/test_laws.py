@@ -90,3 +90,17 @@ def test_partitioning_does_not_change_results(spark, lake):
         assert results[0] == results[1]
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def test_results_do_not_depend_on_session_zone(spark, small):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    results = []
+    try:
+        for zone in ("UTC", "America/Sao_Paulo"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            results.append([sorted(tuple(r) for r in getattr(jobs, name)(spark, small).collect())
+                            for name in ("clean_purchases", "sales_by_month", "customer_rfm",
+                                         "delivery_time_by_state")])
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert results[0] == results[1]

@@ -141,3 +141,21 @@ def test_hourly_watermarked_counts_are_bounded(spark, small, tmp_path, watermark
     raw_rows = spark.read.parquet(table_path(small, "purchases")).count()
     assert 0 < total <= raw_rows
     assert out.groupBy("hour_start").count().where("count > 1").count() == 0
+
+
+def test_hourly_counts_do_not_depend_on_session_zone(spark, small, tmp_path):
+    src = tmp_path / "src"
+    for w in _write_batches(spark, small, "purchases", src, 2):
+        w()
+    before = spark.conf.get("spark.sql.session.timeZone")
+    results = []
+    try:
+        for i, zone in enumerate(["UTC", "America/Sao_Paulo", "Asia/Kolkata"]):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            out = streaming.stream_hourly_orders_watermarked(spark, str(src),
+                                                             str(tmp_path / f"s{i}"))
+            results.append(sorted(tuple(r) for r in out.collect()))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert results[0] == results[1] == results[2]
+    assert all(r[0].minute == 0 and r[0].second == 0 for r in results[0])
