@@ -98,7 +98,8 @@ def test_results_do_not_depend_on_session_zone(spark, small):
     try:
         for zone in ("UTC", "America/Sao_Paulo"):
             spark.conf.set("spark.sql.session.timeZone", zone)
-            results.append([sorted(tuple(r) for r in getattr(jobs, name)(spark, small).collect())
+            results.append([sorted((tuple(r) for r in getattr(jobs, name)(spark, small).collect()),
+                                   key=lambda r: tuple((x is None, str(x)) for x in r))
                             for name in ("clean_purchases", "sales_by_month", "customer_rfm",
                                          "delivery_time_by_state")])
     finally:
