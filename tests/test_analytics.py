@@ -207,3 +207,15 @@ def test_region_clusters_assign_every_prefix_once(spark, small):
                 .collect()}
     assert set(first) == prefixes and first == again
     assert set(first.values()) <= set(range(8))
+
+
+def test_components_on_a_long_chain(spark):
+    # made-up purchases forming one chain p00-p01-...-p39 plus a separate pair
+    rows = [(f"o{i}", f"p{i:02d}") for i in range(40)] + \
+           [(f"o{i}", f"p{i + 1:02d}") for i in range(39)] + [("x", "q1"), ("x", "q2")]
+    sales = spark.createDataFrame(rows, "order_id string, product_id string")
+    got = {r.product_id: r.component_id
+           for r in baskets.copurchase_components(sales).collect()}
+    assert {p: c for p, c in got.items() if p.startswith("p")} == \
+        {f"p{i:02d}": "p00" for i in range(40)}
+    assert got["q1"] == got["q2"] == "q1"
