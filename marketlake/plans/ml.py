@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 
 from marketlake.plans.geo import haversine_km
-from marketlake.session import checkpoint_root
+from marketlake.session import materialize
 
 CUT = "2024-01-01 00:00:00"
 DAY_HOURS = 24.0
@@ -24,8 +24,7 @@ def _materialize(rows: DataFrame) -> DataFrame:
     then reads the stored features instead of re-running the joins, and a
     lost executor re-reads them instead of recomputing the lineage.
     """
-    checkpoint_root(rows.sparkSession)
-    return rows.checkpoint()
+    return materialize(rows, "model-features")
 
 
 def _fit_and_score(train: DataFrame, test: DataFrame, numeric: list[str],

@@ -14,10 +14,11 @@ import os
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, Observation, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from marketlake.functions import DEFAULT_YEARS
-from marketlake.plans import clean, model, reports
+from marketlake.functions import transform_columns
+from marketlake.plans import audit, clean, model, reports
 from marketlake.plans.lake import RawLake
 from marketlake.sources.csv_ingest import ingest_raw_layer
 from marketlake.sources.exports import write_json_lines
@@ -51,21 +52,18 @@ def clean_tables_from(spark: SparkSession, raw_root: str, lake: Lake,
     """Run the nine cleaners on a raw folder and store each clean table.
 
     Category names are cleaned and stored before products, which read the
-    stored copy.  Rows dropped for a bad price or payment value are
-    counted by observations on the same pass and logged.
+    stored copy.  Rows dropped for a missing or bad price or payment value
+    are counted by the cleaning audit's aggregates and logged.
     """
     def raw(t: str) -> DataFrame:
         return read_raw(spark, raw_root, t)
 
-    bad_price = Observation("lines_bad_price")
-    bad_value = Observation("payments_bad_value")
     cleaners = {
         "buyers": lambda: clean.clean_buyers(raw("buyers")),
         "merchants": lambda: clean.clean_merchants(raw("merchants")),
         "purchases": lambda: clean.clean_purchases(raw("purchases"), years),
-        "purchase_lines": lambda: clean.clean_purchase_lines(raw("purchase_lines"), years,
-                                                             bad_price),
-        "payments": lambda: clean.clean_payments(raw("payments"), bad_value),
+        "purchase_lines": lambda: clean.clean_purchase_lines(raw("purchase_lines"), years),
+        "payments": lambda: clean.clean_payments(raw("payments")),
         "reviews": lambda: clean.clean_reviews(raw("reviews"), years),
         "category_names": lambda: clean.clean_category_names(raw("category_names")),
         "products": lambda: clean.clean_products(raw("products"),
@@ -80,9 +78,14 @@ def clean_tables_from(spark: SparkSession, raw_root: str, lake: Lake,
             for t in CLEAN_ORDER if t != "category_names"}
     done.update(run_concurrently(rest))
     rows = [(table, done[table]) for table in CLEAN_ORDER]
-    log.info("purchase lines dropped for a missing or bad price: %s",
-             bad_price.get.get("dropped"))
-    log.info("payments dropped for a missing or bad value: %s", bad_value.get.get("dropped"))
+    for table, measure, what in (("purchase_lines", "price", "price"),
+                                 ("payments", "payment_value", "value")):
+        cols = clean.LINE_COLUMNS if table == "purchase_lines" else clean.PAYMENT_COLUMNS
+        ids = list(clean.LINE_IDS) if table == "purchase_lines" else ["order_id"]
+        dropped = audit.measured_audit(
+            table, raw(table), list(cols), ids,
+            lambda df, m=measure: transform_columns(df, {m: clean.MONEY}), measure).first()
+        log.info("%s dropped for a missing or bad %s: %s", table, what, dropped.bad_measure)
     return rows
 
 

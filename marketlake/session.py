@@ -58,3 +58,17 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unique folder below the checkpoint root for one run's output."""
     return os.path.join(checkpoint_root(spark), f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def materialize(df, name: str):
+    """Write a frame to a new folder in the shared checkpoint location and read it back.
+
+    This cuts the lineage like a reliable checkpoint: later passes read the
+    stored rows, and a lost executor re-reads them instead of recomputing
+    the plan.  (A written table also works in sessions where an
+    ``Observation`` has been used, where RDD checkpoints fail.)
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)

@@ -1,7 +1,8 @@
 """Layer storage: one Parquet folder per table under ``<root>/<layer>/``.
 
-Every write replaces the table and reports the rows written, counted by
-an observation on the write itself rather than a second pass.
+Every write replaces the table and reports the rows written, counted from
+the written files (Parquet footers hold the row counts, so this reads no
+data pages).
 """
 
 from __future__ import annotations
@@ -9,7 +10,7 @@ from __future__ import annotations
 import os
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, Observation, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 LAYERS = ("raw", "clean", "model", "reports")
 
@@ -29,10 +30,8 @@ class Lake:
 
     def write(self, layer: str, table: str, df: DataFrame) -> int:
         """Replace a table and return the rows written (0 leaves an empty table)."""
-        obs = Observation(f"{layer}_{table}")
-        (df.observe(obs, F.count(F.lit(1)).alias("rows"))
-           .write.mode("overwrite").parquet(self.path(layer, table)))
-        return int(obs.get["rows"])
+        df.write.mode("overwrite").parquet(self.path(layer, table))
+        return self.read(layer, table).count()
 
     def read(self, layer: str, table: str) -> DataFrame:
         return self.spark.read.parquet(self.path(layer, table))

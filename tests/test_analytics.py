@@ -219,3 +219,10 @@ def test_components_on_a_long_chain(spark):
     assert {p: c for p, c in got.items() if p.startswith("p")} == \
         {f"p{i:02d}": "p00" for i in range(40)}
     assert got["q1"] == got["q2"] == "q1"
+
+
+def test_components_after_an_observed_write(spark, sales, tmp_path):
+    from marketlake.sources.layers import Lake
+    assert Lake(spark, str(tmp_path)).write("model", "sales", sales) == sales.count()
+    assert baskets.copurchase_components(sales).count() == \
+        sales.select("product_id").distinct().count()

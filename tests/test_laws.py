@@ -84,7 +84,8 @@ def test_partitioning_does_not_change_results(spark, lake):
         results = []
         for n in ("3", "17"):
             spark.conf.set("spark.sql.shuffle.partitions", n)
-            results.append([tuple(r) for r in jobs.top_customers(spark, lake.root).collect()]
+            results.append([tuple(round(x, 6) if isinstance(x, float) else x for x in r)
+                            for r in jobs.top_customers(spark, lake.root).collect()]
                            + [tuple(r) for r in jobs.clean_purchases(spark, lake.root)
                               .orderBy("order_id").collect()])
         assert results[0] == results[1]
@@ -98,7 +99,9 @@ def test_results_do_not_depend_on_session_zone(spark, small):
     try:
         for zone in ("UTC", "America/Sao_Paulo"):
             spark.conf.set("spark.sql.session.timeZone", zone)
-            results.append([sorted((tuple(r) for r in getattr(jobs, name)(spark, small).collect()),
+            # double sums may differ in the last bits with summation order
+            results.append([sorted((tuple(round(x, 6) if isinstance(x, float) else x for x in r)
+                                    for r in getattr(jobs, name)(spark, small).collect()),
                                    key=lambda r: tuple((x is None, str(x)) for x in r))
                             for name in ("clean_purchases", "sales_by_month", "customer_rfm",
                                          "delivery_time_by_state")])

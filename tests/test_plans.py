@@ -61,9 +61,12 @@ def test_aggregates_combine_before_the_shuffle(spark, small, name):
 
 
 def test_rfm_reads_sales_once(spark, small):
-    df = jobs.customer_rfm(spark, small)
-    df.collect()
-    assert "ReusedExchange" in _plan(df)
+    before = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        assert "ReusedExchange" in _plan(jobs.customer_rfm(spark, small))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", before)
 
 
 def test_no_broadcast_hints(spark, small):
