@@ -60,13 +60,9 @@ def test_aggregates_combine_before_the_shuffle(spark, small, name):
     assert "partial_" in plan or "mode(" in plan
 
 
-def test_rfm_reads_sales_once(spark, small):
-    before = spark.conf.get("spark.sql.adaptive.enabled")
-    spark.conf.set("spark.sql.adaptive.enabled", "false")
-    try:
-        assert "ReusedExchange" in _plan(jobs.customer_rfm(spark, small))
-    finally:
-        spark.conf.set("spark.sql.adaptive.enabled", before)
+def test_rfm_as_of_comes_from_the_per_person_aggregate(spark, small):
+    plan = jobs.customer_rfm(spark, small)._jdf.queryExecution().optimizedPlan().toString()
+    assert "scalar-subquery" in plan and "max(last_purchase" in plan
 
 
 def test_no_broadcast_hints(spark, small):
