@@ -40,9 +40,10 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder where the cluster keeps checkpoints.
 
     On a cluster ``spark.checkpoint.dir`` names a shared file system and
-    Spark registers it when the context starts.  Only when nothing is set
-    (a local run or a test) is a fresh local folder created and
-    registered, so every later call in the session agrees on it.
+    Spark registers it when the context starts.  Only a session with a
+    ``local`` master and nothing set (a laptop, a test) gets a fresh local
+    folder, registered so that every later call agrees on it; on a cluster
+    executors would each write to their own disk, so an unset folder raises.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -50,6 +51,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         return current
     root = sc.getConf().get("spark.checkpoint.dir", None)
     if not root:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="marketlake-")
     sc.setCheckpointDir(root)
     return sc.getCheckpointDir() or root
