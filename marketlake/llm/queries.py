@@ -10,7 +10,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from marketlake.llm import bpe, simhash
+from marketlake.llm import bpe, repeats, simhash
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -39,3 +39,13 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     return found.select(F.col("id").alias("doc_id"),
                         F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"),
                         "component_id")
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What stays of each document once 50-byte strings of documents with smaller ids go."""
+    cut = repeats.remove_repeats(read(spark, folder, "documents").select("doc_id", "text"), length=50)
+    removed = F.aggregate(F.transform("removed", lambda x, i: F.when(i % 2 == 0, -x).otherwise(x)),
+                          F.lit(0).cast("long"), lambda total, x: total + x)
+    return cut.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
+                      removed.alias("n_removed"), (F.size("removed") / 2).cast("long").alias("n_spans"),
+                      F.sha2("kept", 256).alias("kept_sha256"))
