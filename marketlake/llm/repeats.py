@@ -124,12 +124,18 @@ def _numbers(data: pa.Scalar | bytes, kind: str) -> np.ndarray:
 def _shared_fragments(table: pa.Table) -> pa.Table:
     """Of one share of the fragments: those that two documents hold, for each batch."""
     own = [_numbers(b, "<u4") for b in table.column("fragments").to_pylist()]
-    values, counts = np.unique(np.concatenate(own), return_counts=True)
-    values = values[counts > 1]
-    kept = [np.unique(o[np.isin(o, values)]) for o in own]
-    return table.set_column(table.schema.get_field_index("fragments"), "fragments",
-                            pa.array([k.astype("<u4").tobytes() for k in kept], pa.binary())).select(
-        ["batch", "share", "fragments"])
+    source = np.repeat(np.arange(len(own), dtype=np.int32), [len(o) for o in own])
+    value = np.concatenate(own)
+    order = np.argsort(value)
+    value, source = value[order], source[order]
+    equal = value[1:] == value[:-1]
+    shared = np.r_[equal, False] | np.r_[False, equal]
+    value, source = value[shared], source[shared]
+    order = np.argsort(source, kind="stable")
+    cuts = np.r_[0, np.cumsum(np.bincount(source, minlength=len(own)))].tolist()
+    data = value[order].tobytes()
+    return table.set_column(table.schema.get_field_index("fragments"), "fragments", pa.array(
+        [data[4 * a:4 * b] for a, b in zip(cuts, cuts[1:])], pa.binary())).select(["batch", "share", "fragments"])
 
 
 def _owners_of_pieces(table: pa.Table, length: int) -> pa.Table:
