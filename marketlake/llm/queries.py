@@ -8,9 +8,9 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from marketlake.llm import bpe, repeats, simhash
+from marketlake.llm import bpe, repeats, simhash, toxicity
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -49,3 +49,25 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     return cut.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
                       removed.alias("n_removed"), (F.size("removed") / 2).cast("long").alias("n_spans"),
                       F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def held_out(doc_id: Column) -> Column:
+    """A third of all documents, whose labels no model here learns from."""
+    return F.coalesce(F.crc32(doc_id.cast("string")) % 3 == 1, F.lit(False))
+
+
+TOXIC_FROM = 0.7
+
+
+def toxicity_lexicon(docs: DataFrame, labels: DataFrame) -> toxicity.Lexicon:
+    """Lexicon learned from the labels of documents that aren't held out."""
+    return toxicity.learn(docs, labels.where(~held_out(F.col("doc_id"))))
+
+
+def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity score of each document; predicted is 1 from a score of 0.7 on."""
+    docs = read(spark, folder, "documents")
+    lexicon = toxicity_lexicon(docs, read(spark, folder, "labels"))
+    scored = docs.select("doc_id", held_out(F.col("doc_id")).alias("held_out"),
+                         toxicity.score(F.col("text"), lexicon).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= TOXIC_FROM).cast("int"))
