@@ -10,7 +10,7 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from marketlake.llm import bpe, repeats, simhash, toxicity
+from marketlake.llm import bpe, quality, repeats, simhash, toxicity, urls
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -71,3 +71,21 @@ def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
     scored = docs.select("doc_id", held_out(F.col("doc_id")).alias("held_out"),
                          toxicity.score(F.col("text"), lexicon).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= TOXIC_FROM).cast("int"))
+
+
+def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents pass the quality rules, with cutoffs certified for each language."""
+    judged = quality.judge(read(spark, folder, "documents"), read(spark, folder, "labels"))
+    return judged.withColumnRenamed("id", "doc_id").withColumnRenamed("stratum", "lang")
+
+
+# Domain rules in order of their length; the longest that fits decides.
+URL_RULES = (
+    urls.Rule("com", "/", True), urls.Rule("net", "/es/", False), urls.Rule("net", "/fr/", False),
+    urls.Rule("example.com", "/en/", False), urls.Rule("www.example.com", "/en/", True))
+
+
+def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page's url is allowed: by a domain rule, else by the words of its host and path."""
+    judged = urls.judge(read(spark, folder, "pages"), URL_RULES)
+    return judged.withColumnRenamed("id", "page_id")

@@ -147,7 +147,7 @@ def _owners_of_pieces(table: pa.Table, length: int) -> pa.Table:
     slots, sources, owners = {}, [], []
     for row in table.select(["text", "sizes", "owners"]).to_pylist():
         cuts = np.r_[0, np.cumsum(_numbers(row["sizes"], "<u4"), dtype=np.int64)].tolist()
-        text = row["text"]
+        text = pa.decompress(row["text"], cuts[-1], "zstd", asbytes=True)
         sources.append(np.array([slots.setdefault(text[a:b], len(slots)) for a, b in zip(cuts, cuts[1:])]))
         owners.append(_numbers(row["owners"], "<i8"))
     own = np.full(len(slots), np.iinfo(np.int64).max)
@@ -254,7 +254,7 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
                     some = [texts[p] for p in part.tolist()]
                     yield pa.RecordBatch.from_pydict({
                         "share": pa.array([number], pa.int64()), "batch": [row["batch"]],
-                        "text": pa.array([b"".join(some)], pa.binary()),
+                        "text": pa.array([pa.compress(b"".join(some), "zstd", asbytes=True)], pa.binary()),
                         "sizes": pa.array([np.array([len(s) for s in some], "<u4").tobytes()], pa.binary()),
                         "slots": pa.array([part.astype("<u4").tobytes()], pa.binary()),
                         "owners": pa.array([low[part].astype("<i8").tobytes()], pa.binary()),
