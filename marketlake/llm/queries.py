@@ -10,27 +10,29 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from marketlake.llm import bpe, quality, repeats, simhash, toxicity, urls
+from marketlake.llm import bpe, mixing, quality, repeats, simhash, toxicity, urls, warc
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{table}.parquet")
 
 
-def bpe_tokens(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
-    """Token count of each document with digests of its ids and of the text they decode to.
+def vocabulary(path: str | None = None) -> bpe.Vocabulary:
+    """A byte-level BPE file; by default byte_bpe_50k.json in the folder that TOKENIZER_DIR names."""
+    return bpe.Vocabulary.read(path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
 
-    tokenizer is a byte-level BPE file; by default byte_bpe_50k.json in the
-    folder that TOKENIZER_DIR names.
-    """
-    vocabulary = bpe.Vocabulary.read(
-        tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    encoded = read(spark, folder, "documents").select(
-        "doc_id", bpe.encode(F.col("text"), vocabulary).alias("ids"))
+
+def token_ids(text: Column, path: str | None = None) -> Column:
+    return bpe.encode(text, vocabulary(path))
+
+
+def bpe_tokens(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """Token count of each document with digests of its ids and of the text they decode to."""
+    encoded = read(spark, folder, "documents").select("doc_id", token_ids(F.col("text"), path).alias("ids"))
     return encoded.select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"),
-        F.sha2(bpe.decode(F.col("ids"), vocabulary), 256).alias("decoded_sha256"))
+        F.sha2(bpe.decode(F.col("ids"), vocabulary(path)), 256).alias("decoded_sha256"))
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -89,3 +91,18 @@ def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each page's url is allowed: by a domain rule, else by the words of its host and path."""
     judged = urls.judge(read(spark, folder, "pages"), URL_RULES)
     return judged.withColumnRenamed("id", "page_id")
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all pages as WARC archives and read the records back."""
+    archives = warc.archive_pages(read(spark, folder, "pages"), min_bytes=0)
+    records = warc.read_archives(archives, payload=False)
+    page = lambda c: F.expr(f"try_cast({c} AS BIGINT)")
+    return records.select(page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+                          page("refers_to").alias("refers_to"), "url")
+
+
+def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Place of each document in a mix of all sources, weighted by the square roots of their sizes."""
+    docs = read(spark, folder, "documents").select("doc_id", "source", F.length("text").alias("size"))
+    return mixing.mix(docs, size=F.col("size"))

@@ -17,7 +17,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 from pyspark.sql.types import LongType
 
 from marketlake.llm.components import connected_components
@@ -125,6 +125,19 @@ def link_fingerprints(prints: DataFrame, column: str, max_bits: int) -> DataFram
     return files.mapInArrow(run, "a long, b long")
 
 
+def _named_components(stored: DataFrame, max_bits: int) -> DataFrame:
+    """Columns fingerprint and component_id (the smallest id reached) of stored ids and fingerprints."""
+    firsts = stored.groupBy("fingerprint").agg(F.min("id").alias("first"))
+    links = link_fingerprints(stored, "fingerprint", max_bits)
+    roots = connected_components(links, "a", "b").withColumnRenamed("node", "fingerprint")
+    rooted = materialize(roots.join(firsts, "fingerprint"), "roots")
+    components = rooted.groupBy("root").agg(F.min("first").alias("reached"))
+    reached = rooted.join(components, "root").select("fingerprint", "root", "reached")
+    return firsts.join(reached, "fingerprint", "left").select(
+        "fingerprint", F.coalesce("root", "fingerprint").alias("root"),
+        F.coalesce("reached", "first").alias("component_id"))
+
+
 def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                     shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
     """Columns id, fingerprint (long) and component_id, one row per document.
@@ -139,12 +152,24 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     stored = materialize(docs.select(
         F.col(id_column).alias("id"),
         fingerprint(F.col(text_column), shingle_words).alias("fingerprint")), "fingerprints")
-    firsts = stored.groupBy("fingerprint").agg(F.min("id").alias("first"))
-    links = link_fingerprints(stored, "fingerprint", max_bits)
-    roots = connected_components(links, "a", "b").withColumnRenamed("node", "fingerprint")
-    rooted = materialize(roots.join(firsts, "fingerprint"), "roots")
-    components = rooted.groupBy("root").agg(F.min("first").alias("reached"))
-    reached = rooted.join(components, "root").select("fingerprint", "reached")
-    named = firsts.join(reached, "fingerprint", "left").select(
-        "fingerprint", F.coalesce("reached", "first").alias("component_id"))
-    return stored.join(named, "fingerprint").select("id", "fingerprint", "component_id")
+    return stored.join(_named_components(stored, max_bits), "fingerprint").select("id", "fingerprint", "component_id")
+
+
+def keep_one_of_each(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
+                     shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
+    """The rows of docs without near-duplicates: of each component the row with the smallest id.
+
+    Rows with a null id only stay where their component has no other; of rows
+    that are equal in every column one stays.
+    """
+    row = F.xxhash64(*docs.columns)
+    stored = materialize(docs.select(
+        F.col(id_column).alias("id"), row.alias("row"),
+        fingerprint(F.col(text_column), shingle_words).alias("fingerprint")), "fingerprints")
+    kept = (stored.join(_named_components(stored, max_bits), "fingerprint").groupBy("root")
+            .agg(F.min(F.struct(F.col("id").isNull(), "id", "row")).alias("kept"))
+            .select(F.col("kept.id").alias("_kept_id"), F.col("kept.row").alias("_kept_row")))
+    found = docs.withColumn("_row", row).join(
+        kept, (F.col("_row") == F.col("_kept_row")) & F.col(id_column).eqNullSafe(F.col("_kept_id")))
+    equal = Window.partitionBy("_row", id_column).orderBy("_row")
+    return found.withColumn("_copy", F.row_number().over(equal)).where("_copy = 1").select(*docs.columns)
