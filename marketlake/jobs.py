@@ -78,7 +78,7 @@ def clean_layer(spark: SparkSession, root: str) -> DataFrame:
 
 def _clean_lake(spark: SparkSession, root: str) -> Lake:
     lake = _lake(spark)
-    pipeline.clean_tables_from(spark, root, lake)
+    pipeline.clean_tables_from(spark, root, lake, tables=pipeline.MODEL_SOURCES)
     return lake
 
 

@@ -9,24 +9,20 @@ recomputation from the source files.
 
 from __future__ import annotations
 
-import logging
 import os
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, Observation, SparkSession
 
 from marketlake.functions import DEFAULT_YEARS
-from marketlake.functions import transform_columns
-from marketlake.plans import audit, clean, model, reports
+from marketlake.plans import clean, model, reports
 from marketlake.plans.lake import RawLake
 from marketlake.sources.csv_ingest import ingest_raw_layer
 from marketlake.sources.exports import write_json_lines
 from marketlake.sources.layers import Lake, counts_frame
 from marketlake.sources.raw import RAW_TABLES, read_raw
 
-log = logging.getLogger("marketlake")
-
 PARALLEL_WRITES = 4
 
 
@@ -47,14 +43,23 @@ CLEAN_ORDER = ("buyers", "merchants", "purchases", "purchase_lines", "payments",
                "category_names", "products", "geo_points")
 
 
+# The clean tables that the model layer and the reports are built from.
+MODEL_SOURCES = ("buyers", "merchants", "purchases", "purchase_lines", "category_names", "products")
+DROPPED = "dropped_rows"
+
+
 def clean_tables_from(spark: SparkSession, raw_root: str, lake: Lake,
-                      years: tuple[int, int] = DEFAULT_YEARS) -> list[tuple[str, int]]:
-    """Run the nine cleaners on a raw folder and store each clean table.
+                      years: tuple[int, int] = DEFAULT_YEARS,
+                      tables: Sequence[str] = CLEAN_ORDER) -> list[tuple[str, int]]:
+    """Run the cleaners of the given tables on a raw folder and store each clean table.
 
     Category names are cleaned and stored before products, which read the
     stored copy.  Rows dropped for a missing or bad price or payment value
-    are counted by the cleaning audit's aggregates and logged.
+    are counted while their table is written and stored as ``dropped_rows``
+    in the clean layer.
     """
+    dropped = {t: Observation(f"{t}_dropped") for t in ("purchase_lines", "payments") if t in tables}
+
     def raw(t: str) -> DataFrame:
         return read_raw(spark, raw_root, t)
 
@@ -62,8 +67,9 @@ def clean_tables_from(spark: SparkSession, raw_root: str, lake: Lake,
         "buyers": lambda: clean.clean_buyers(raw("buyers")),
         "merchants": lambda: clean.clean_merchants(raw("merchants")),
         "purchases": lambda: clean.clean_purchases(raw("purchases"), years),
-        "purchase_lines": lambda: clean.clean_purchase_lines(raw("purchase_lines"), years),
-        "payments": lambda: clean.clean_payments(raw("payments")),
+        "purchase_lines": lambda: clean.clean_purchase_lines(raw("purchase_lines"), years,
+                                                             dropped["purchase_lines"]),
+        "payments": lambda: clean.clean_payments(raw("payments"), dropped["payments"]),
         "reviews": lambda: clean.clean_reviews(raw("reviews"), years),
         "category_names": lambda: clean.clean_category_names(raw("category_names")),
         "products": lambda: clean.clean_products(raw("products"),
@@ -75,18 +81,12 @@ def clean_tables_from(spark: SparkSession, raw_root: str, lake: Lake,
                                                   cleaners["category_names"]())}
     done = dict(run_concurrently(first, 1))
     rest = {t: (lambda t=t: lake.write("clean", t, cleaners[t]()))
-            for t in CLEAN_ORDER if t != "category_names"}
+            for t in tables if t != "category_names"}
     done.update(run_concurrently(rest))
-    rows = [(table, done[table]) for table in CLEAN_ORDER]
-    for table, measure, what in (("purchase_lines", "price", "price"),
-                                 ("payments", "payment_value", "value")):
-        cols = clean.LINE_COLUMNS if table == "purchase_lines" else clean.PAYMENT_COLUMNS
-        ids = list(clean.LINE_IDS) if table == "purchase_lines" else ["order_id"]
-        dropped = audit.measured_audit(
-            table, raw(table), list(cols), ids,
-            lambda df, m=measure: transform_columns(df, {m: clean.MONEY}), measure).first()
-        log.info("%s dropped for a missing or bad %s: %s", table, what, dropped.bad_measure)
-    return rows
+    if dropped:
+        counts = [(t, int(seen.get["dropped"])) for t, seen in dropped.items()]
+        lake.write("clean", DROPPED, counts_frame(spark, counts, "table_name string, dropped bigint"))
+    return [(table, done[table]) for table in CLEAN_ORDER if table in tables]
 
 
 def clean_layer(spark: SparkSession, lake_root: str,

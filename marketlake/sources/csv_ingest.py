@@ -3,8 +3,9 @@
 A source file is read with a header as all-text columns; quoted fields may
 hold commas, doubled quotes and line breaks.  Such a file is not
 splittable, so Spark reads each file in one task; large sources should be
-delivered as many files.  The row's position in its file is kept as
-``load_seq`` so that "first" keeps its meaning after any shuffle.
+delivered as many files, named in load order.  The row's position, by file
+name and then within the file, is kept as ``load_seq`` so that "first" keeps
+its meaning after any shuffle.
 """
 
 from __future__ import annotations
@@ -18,20 +19,33 @@ from marketlake.sources.layers import Lake, counts_frame
 from marketlake.sources.raw import apply_null_tokens
 
 ORDER = "load_seq"
+ROWS_PER_SPLIT = 1 << 33    # generated ids count a task's rows in their lower 33 bits
 
 
 def read_source_csv(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
     """One CSV file (or folder of them) as all-text rows with a load position.
 
-    Within a file the position follows file order: with ``multiline`` the
-    file is one input split, so the generated ids increase with the row.
+    The position follows the files in the order of their paths, whatever
+    tasks read them, and the rows within each: a split of a file comes after
+    the splits that begin before it, and generated ids increase within one.
     """
     header = spark.read.csv(path, header=True, inferSchema=False, multiLine=multiline,
                             escape='"').schema
     schema = StructType([StructField(f.name, StringType(), True) for f in header.fields])
     df = spark.read.csv(path, header=True, schema=schema, multiLine=multiline, escape='"',
                         mode="PERMISSIVE", enforceSchema=False)
-    return apply_null_tokens(df).withColumn(ORDER, F.monotonically_increasing_id())
+    row = F.monotonically_increasing_id()
+    if multiline and len(df.inputFiles()) < 2:     # one file in one split
+        return apply_null_tokens(df).withColumn(ORDER, row)
+    located = df.select("*", F.col("_metadata.file_path").alias("_file"),
+                        F.col("_metadata.file_block_start").alias("_block"))
+    splits = located.select("_file", "_block").distinct().orderBy("_file", "_block").collect()
+    ranks = spark.createDataFrame([(*s, i) for i, s in enumerate(splits)],
+                                  "_file string, _block long, _split long")
+    placed = (located.withColumn("_row", row.bitwiseAND(F.lit(ROWS_PER_SPLIT - 1)))
+              .join(F.broadcast(ranks), ["_file", "_block"])
+              .withColumn(ORDER, F.col("_split") * ROWS_PER_SPLIT + F.col("_row")))
+    return apply_null_tokens(placed.select(*df.columns, ORDER))
 
 
 def first_rows(df: DataFrame, n: int) -> DataFrame:

@@ -139,6 +139,19 @@ def test_recommendations_exclude_owned(spark, small):
     owned = RawLake(spark, small).sales().select("customer_unique_id", "product_id")
     assert recs.join(owned, ["customer_unique_id", "product_id"]).count() == 0
     assert recs.groupBy("customer_unique_id").count().where("count > 5").count() == 0
+    people = owned.where("customer_unique_id IS NOT NULL").select("customer_unique_id").distinct()
+    assert people.join(recs, "customer_unique_id", "left_anti").count() == 0
+
+
+def test_recommendations_use_links_of_one_purchase(spark):
+    """Made-up purchases: x and y were bought together once; z only alone."""
+    sales = spark.createDataFrame(
+        [("o1", "x", "ann"), ("o1", "y", "ann"), ("o2", "x", "bob"), ("o3", "z", "cy")],
+        "order_id string, product_id string, customer_unique_id string")
+    got = {(r.customer_unique_id, r["rank"]): (r.product_id, r.score)
+           for r in baskets.product_recommendations(sales, k=2).collect()}
+    assert got["bob", 1] == ("y", 1)
+    assert [got["cy", i] for i in (1, 2)] == [("x", 0), ("y", 0)]
 
 
 def _within_rank(values, q, got, n_tol):

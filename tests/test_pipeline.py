@@ -36,7 +36,9 @@ def _write_csvs(spark, root, folder, tables=RAW_TABLES):
         order = "load_seq" if "load_seq" in df.columns else F.monotonically_increasing_id()
         out = os.path.join(folder, t)
         (df.orderBy(order).coalesce(1).select(*RAW_COLUMNS[t])
-         .write.option("header", True).option("escape", '"').mode("overwrite").csv(out))
+         .write.option("header", True).option("escape", '"')
+         .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+         .mode("overwrite").csv(out))
         sources[t] = out
     return sources
 
@@ -109,3 +111,29 @@ def test_snapshot_first_rows_in_load_order(spark, small):
     assert seqs == sorted(seqs) == [r.load_seq for r in df.orderBy("load_seq").limit(50)
                                     .collect()]
     assert any(v is None for r in rows for v in json.loads(r.row_json).values())
+
+
+def test_load_position_follows_file_order(spark, tmp_path):
+    """A short first file and a long second one, read by one task or by many."""
+    (tmp_path / "part-0.csv").write_text("seller_id,seller_city\ns1,first\n")
+    (tmp_path / "part-1.csv").write_text(
+        "seller_id,seller_city\n" + "".join(f"s1,later {i}\n" for i in range(5000)))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        for multiline in (True, False):
+            rows = [r.seller_city for r in read_source_csv(spark, str(tmp_path), multiline)
+                    .orderBy("load_seq").collect()]
+            assert rows == ["first", *(f"later {i}" for i in range(5000))]
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+def test_dropped_rows_are_stored_with_the_clean_layer(spark, odd, tmp_path):
+    from marketlake import jobs
+    from marketlake.plans.pipeline import clean_tables_from
+    lake = Lake(spark, str(tmp_path / "lake"))
+    clean_tables_from(spark, odd, lake)
+    got = {r.table_name: r.dropped for r in lake.read("clean", "dropped_rows").collect()}
+    audit = {r.table_name: r.bad_measure for r in jobs.cleaning_audit(spark, odd).collect()}
+    assert got == {t: audit[t] for t in ("purchase_lines", "payments")}
+    assert min(got.values()) > 0
