@@ -83,15 +83,13 @@ def link_conversations(messages: DataFrame, id_column: str = "id", text_column:
     links = latest_earlier(quotes, originals).groupBy("id").agg(F.min_by("origin", "level").alias("reply_to"))
     up = materialize(known.select("id").join(links, "id", "left").select(
         "id", "reply_to", F.coalesce("reply_to", "id").alias("top"),
-        F.col("reply_to").isNotNull().cast("long").alias("depth")), "replies")
-    while True:   # each round doubles how far up a message sees
+        F.col("reply_to").isNotNull().cast("long").alias("depth"), F.col("reply_to").isNotNull().alias("open")), "replies")
+    while not up.where("open").isEmpty():   # each round doubles how far up a message sees; those at the top rest
         above = up.select(F.col("id").alias("top"), F.col("top").alias("next"), F.col("depth").alias("more"))
-        higher = materialize(up.join(above, "top").select(
+        higher = up.where("open").join(above, "top").select(
             "id", "reply_to", F.col("next").alias("top"), (F.col("depth") + F.col("more")).alias("depth"),
-            (F.col("more") > 0).alias("moved")), "replies")
-        up = higher.drop("moved")
-        if higher.where("moved").isEmpty():
-            break
+            (F.col("more") > 0).alias("open"))
+        up = materialize(up.where("NOT open").unionByName(higher), "replies")
     return parsed.join(up, "id", "left").select(
         "id", F.coalesce("top", "id").alias("conversation_id"), "reply_to",
         F.coalesce("depth", F.lit(0)).alias("depth"), "sent", "body")
