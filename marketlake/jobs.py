@@ -119,42 +119,47 @@ def sales_fact(spark: SparkSession, root: str) -> DataFrame:
 
 # ---- reports over sales ----
 
-def _on_sales(report):
+def _on_sales(report, *columns: str):
+    """A job for a report over sales that needs, beside the line columns, ``columns``."""
     def job(spark: SparkSession, root: str) -> DataFrame:
-        return report(RawLake(spark, root).sales())
+        return report(RawLake(spark, root).sales(*columns))
     job.__name__ = report.__name__
     job.__doc__ = report.__doc__
     return job
 
 
-sales_by_city = _on_sales(reports.sales_by_city)
-top_products = _on_sales(reports.top_products)
-top_customers = _on_sales(reports.top_customers)
-sales_by_month = _on_sales(reports.sales_by_month)
-sales_by_category = _on_sales(reports.sales_by_category)
-average_order_value = _on_sales(reports.average_order_value)
-top_sellers = _on_sales(reports.top_sellers)
-repeat_customers = _on_sales(reports.repeat_customers)
-sales_by_customer_state = _on_sales(reports.sales_by_customer_state)
-sales_by_seller_state = _on_sales(reports.sales_by_seller_state)
-sales_by_state_month = _on_sales(reports.sales_by_state_month)
-sales_by_category_month = _on_sales(reports.sales_by_category_month)
-seller_monthly_sales = _on_sales(reports.seller_monthly_sales)
-running_monthly_sales = _on_sales(reports.running_monthly_sales)
-product_rank_in_category = _on_sales(reports.product_rank_in_category)
-seller_rank_in_state = _on_sales(reports.seller_rank_in_state)
-freight_share_by_category = _on_sales(reports.freight_share_by_category)
-basket_size_distribution = _on_sales(reports.basket_size_distribution)
-cohort_retention = _on_sales(customers.cohort_retention)
-customer_rfm = _on_sales(customers.customer_rfm)
-buyer_segments = _on_sales(customers.buyer_segments)
-product_pairs = _on_sales(baskets.product_pairs)
-product_copurchase_components = _on_sales(baskets.copurchase_components)
-product_recommendations = _on_sales(baskets.product_recommendations)
-approx_distinct_buyers_by_month = _on_sales(approx.approx_distinct_buyers_by_month)
-approx_order_value_quantiles = _on_sales(approx.approx_order_value_quantiles)
-approx_heavy_products = _on_sales(approx.approx_heavy_products)
-monthly_sales_forecast = _on_sales(forecast.monthly_sales_forecast)
+sales_by_city = _on_sales(reports.sales_by_city, "customer_city")
+top_products = _on_sales(reports.top_products, "product_category_name_en")
+top_customers = _on_sales(reports.top_customers, "customer_unique_id")
+sales_by_month = _on_sales(reports.sales_by_month, "year_month")
+sales_by_category = _on_sales(reports.sales_by_category, "product_category_name_en")
+average_order_value = _on_sales(reports.average_order_value, "order_id")
+top_sellers = _on_sales(reports.top_sellers, "seller_id")
+repeat_customers = _on_sales(reports.repeat_customers, "customer_unique_id")
+sales_by_customer_state = _on_sales(reports.sales_by_customer_state, "customer_state")
+sales_by_seller_state = _on_sales(reports.sales_by_seller_state, "seller_state")
+sales_by_state_month = _on_sales(reports.sales_by_state_month, "customer_state", "year_month")
+sales_by_category_month = _on_sales(reports.sales_by_category_month, "product_category_name_en", "year_month")
+seller_monthly_sales = _on_sales(reports.seller_monthly_sales, "year_month")
+running_monthly_sales = _on_sales(reports.running_monthly_sales, "year_month")
+product_rank_in_category = _on_sales(reports.product_rank_in_category, "product_category_name_en")
+freight_share_by_category = _on_sales(reports.freight_share_by_category, "product_category_name_en")
+basket_size_distribution = _on_sales(reports.basket_size_distribution, "order_id")
+cohort_retention = _on_sales(customers.cohort_retention, "customer_unique_id", "year_month")
+customer_rfm = _on_sales(customers.customer_rfm, "customer_unique_id", "order_purchase_timestamp")
+buyer_segments = _on_sales(customers.buyer_segments, "customer_unique_id", "order_purchase_timestamp")
+product_pairs = _on_sales(baskets.product_pairs, "product_id")
+product_copurchase_components = _on_sales(baskets.copurchase_components, "product_id")
+product_recommendations = _on_sales(baskets.product_recommendations, "customer_unique_id")
+approx_distinct_buyers_by_month = _on_sales(approx.approx_distinct_buyers_by_month, "customer_unique_id", "year_month")
+approx_order_value_quantiles = _on_sales(approx.approx_order_value_quantiles, "order_id")
+approx_heavy_products = _on_sales(approx.approx_heavy_products, "product_id")
+monthly_sales_forecast = _on_sales(forecast.monthly_sales_forecast, "year_month")
+
+
+def seller_rank_in_state(spark: SparkSession, root: str) -> DataFrame:
+    lake = RawLake(spark, root)
+    return reports.seller_rank_in_state(lake.sales("seller_id"), lake.merchants())
 
 
 # ---- purchases, payments, reviews, geography ----
@@ -165,7 +170,7 @@ def order_payment_totals(spark: SparkSession, root: str) -> DataFrame:
 
 def payment_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     lake = RawLake(spark, root)
-    return orders.payment_reconciliation(lake.sales(), lake.payments())
+    return orders.payment_reconciliation(lake.sales("order_id"), lake.payments())
 
 
 def payment_type_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -186,12 +191,13 @@ def order_status_by_month(spark: SparkSession, root: str) -> DataFrame:
 
 def review_score_by_category(spark: SparkSession, root: str) -> DataFrame:
     lake = RawLake(spark, root)
-    return orders.review_score_by_category(lake.reviews(), lake.sales())
+    return orders.review_score_by_category(lake.reviews(),
+                                           lake.sales("product_category_name_en"))
 
 
 def review_score_by_seller(spark: SparkSession, root: str) -> DataFrame:
     lake = RawLake(spark, root)
-    return orders.review_score_by_seller(lake.reviews(), lake.sales())
+    return orders.review_score_by_seller(lake.reviews(), lake.sales("seller_id"))
 
 
 def customer_geolocation(spark: SparkSession, root: str) -> DataFrame:
@@ -201,7 +207,7 @@ def customer_geolocation(spark: SparkSession, root: str) -> DataFrame:
 
 def seller_customer_distance(spark: SparkSession, root: str) -> DataFrame:
     lake = RawLake(spark, root)
-    return geo.seller_customer_distance(lake.sales(), lake.order_customers(),
+    return geo.seller_customer_distance(lake.sales("order_id"), lake.order_customers(),
                                         lake.merchants(), lake.geolocation())
 
 
@@ -296,20 +302,21 @@ def ingest_capped_geolocation(spark: SparkSession, root: str, n: int = 20000) ->
 
 def late_delivery_classifier(spark: SparkSession, root: str) -> DataFrame:
     lake = RawLake(spark, root)
-    return ml.late_delivery_classifier(lake.purchases(), lake.sales(), lake.order_customers(),
-                                       lake.merchants(), lake.geolocation())
+    return ml.late_delivery_classifier(lake.purchases(),
+                                       lake.sales("product_weight_g", "seller_state"),
+                                       lake.order_customers())
 
 
 def review_score_classifier(spark: SparkSession, root: str) -> DataFrame:
     lake = RawLake(spark, root)
-    return ml.review_score_classifier(lake.reviews(), lake.purchases(), lake.sales())
+    return ml.review_score_classifier(lake.reviews(), lake.purchases(), lake.sales("order_id"))
 
 
 # ---- further analyses ----
 
 def seller_delivery_performance(spark: SparkSession, root: str) -> DataFrame:
     lake = RawLake(spark, root)
-    return orders.seller_delivery_performance(lake.sales(), lake.purchases())
+    return orders.seller_delivery_performance(lake.sales("seller_id"), lake.purchases())
 
 
 def review_response_time(spark: SparkSession, root: str) -> DataFrame:

@@ -17,11 +17,6 @@ def sum0(c: Column | str) -> Column:
     return F.coalesce(F.sum(c), F.lit(0))
 
 
-def distinct_count(c: str) -> Column:
-    """Exact count of distinct values, a null value counting as one."""
-    return F.count_distinct(F.struct(F.col(c)))
-
-
 def top_k(df: DataFrame, order: Sequence[Column], k: int) -> DataFrame:
     """First ``k`` rows in the given order; ties at rank ``k`` add none.
 

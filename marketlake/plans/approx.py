@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 
 from marketlake.plans.reports import order_totals
+from marketlake.session import materialize
 
 
 def approx_distinct_buyers_by_month(sales: DataFrame, rsd: float = 0.005) -> DataFrame:
@@ -36,10 +37,12 @@ def approx_heavy_products(sales: DataFrame, share: float = 0.01) -> DataFrame:
     """Products each selling at least ``share`` of all units, with their units.
 
     Per-product units come from a partial (map-side) aggregate, which is
-    exact and as cheap as a sketch here; the total is a scalar subquery.
+    exact and as cheap as a sketch here; they are stored once and their total
+    is a scalar subquery over the stored rows.
     """
-    units = sales.groupBy("product_id").agg(F.sum("quantity").alias("_units"))
-    total = sales.agg(F.sum("quantity")).scalar()
+    units = materialize(sales.groupBy("product_id").agg(F.sum("quantity").alias("_units")),
+                        "product-units")
+    total = units.agg(F.sum("_units")).scalar()
     return (units.where(F.col("_units") >= F.lit(share) * total)
             .select("product_id", F.col("_units").cast("double").alias("est_units")))
 

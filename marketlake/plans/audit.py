@@ -2,8 +2,7 @@
 
 Counts come from one aggregate per table over flags, not from a chain of
 separate count jobs.  Removed rows are re-created without collecting
-groups: exact repeats come from ``exceptAll``, which pre-aggregates copies
-map-side and replays them with a generator.
+groups: exact repeats are counted map-side and replayed with a generator.
 """
 
 from __future__ import annotations
@@ -11,11 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 
 from marketlake.functions import transform_columns
-from marketlake.operators.quality import dedup_exact_typed
 from marketlake.plans import clean
 from marketlake.operators.aggregate import union_all
 from marketlake.sources.raw import RAW_COLUMNS
 
+COPY_BLOCK = 100_000  # copies of one rejected line that a task writes out at a time
+
 AUDIT_COLUMNS = ("table_name", "rows_in", "exact_repeats", "null_keys", "later_repeats",
                  "bad_measure", "rows_out")
 
@@ -116,19 +116,28 @@ def quarantine_lines(raw_lines: DataFrame) -> DataFrame:
     """Every raw line the cleaner does not pass on, once per occurrence, with a reason.
 
     'repeat' for each extra copy of an exact repeat, else 'missing_id' for
-    a null order, product or merchant id, else 'bad_price'.
+    a null order, product or merchant id, else 'bad_price'.  Equal lines are
+    counted in one aggregate and only the rejected ones written out again,
+    in blocks of copies that different tasks expand.
     """
     cols = list(clean.LINE_COLUMNS)
-    raw = raw_lines.select(*cols)
-    repeats = raw.exceptAll(raw.distinct()).withColumn("reason", F.lit("repeat"))
-    priced = dedup_exact_typed(raw.withColumn("_price", F.col("price")), [*cols, "_price"],
+    priced = transform_columns(raw_lines.select(*cols, F.col("price").alias("_price")),
                                {"_price": clean.MONEY})
-    id_null = (F.col("order_id").isNull() | F.col("product_id").isNull()
-               | F.col("seller_id").isNull())
-    rejected = (priced.withColumn("reason", F.when(id_null, F.lit("missing_id"))
-                                  .when(F.col("_price").isNull(), F.lit("bad_price")))
-                .where(F.col("reason").isNotNull()).select(*cols, "reason"))
-    return repeats.unionByName(rejected)
+    counted = priced.groupBy(*cols).agg(F.first("_price").alias("_price"),
+                                        F.count(F.lit(1)).alias("_copies"))
+    id_null = F.greatest(*[F.col(c).isNull() for c in clean.LINE_IDS])
+    first_reason = (F.when(id_null, F.lit("missing_id"))
+                    .when(F.col("_price").isNull(), F.lit("bad_price")))
+    # the first copy is rejected only if it has a reason of its own
+    rejected = (counted.withColumn("_reason", first_reason)
+                .withColumn("_from", F.when(F.col("_reason").isNull(), 2).otherwise(1).cast("long"))
+                .where(F.col("_from") <= F.col("_copies")))
+    blocks = rejected.withColumn("_block", F.explode(F.sequence(
+        F.col("_from"), F.col("_copies"), F.lit(COPY_BLOCK).cast("long")))).repartition("order_id", "product_id", "_block")
+    copies = blocks.withColumn("_copy", F.explode(F.sequence(
+        F.col("_block"), F.least(F.col("_block") + (COPY_BLOCK - 1), F.col("_copies")))))
+    return copies.select(*cols, F.when(F.col("_copy") > 1, F.lit("repeat"))
+                         .otherwise(F.col("_reason")).alias("reason"))
 
 
 def orphan_lines(lines: DataFrame, purchases: DataFrame, products: DataFrame,

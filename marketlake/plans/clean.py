@@ -131,14 +131,6 @@ PAYMENT_NUMBER_RULES = {"payment_sequential": INTEGER_STEPS, "payment_installmen
                         "payment_value": MONEY}
 
 
-def type_payments(df: DataFrame) -> DataFrame:
-    """Typed columns of raw payments (no rows removed)."""
-    return transform_columns(
-        df.select(*PAYMENT_COLUMNS),
-        {"payment_sequential": INTEGER_STEPS, "payment_type": LABEL,
-         "payment_installments": COUNT, "payment_value": MONEY})
-
-
 def clean_payments(raw: DataFrame, observation: Observation | None = None) -> DataFrame:
     """One row per surviving raw payment with typed sequence, instalments and value.
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, functions as F
 
 from marketlake.operators.aggregate import sum0
 from marketlake.plans import model
+from marketlake.session import materialize
 
 PERSON = "customer_unique_id"
 
@@ -41,15 +42,15 @@ def cohort_retention(sales: DataFrame) -> DataFrame:
 def customer_rfm(sales: DataFrame) -> DataFrame:
     """Recency (whole days before the latest purchase in sales), frequency and spend.
 
-    One aggregate per person (the null person included) serves both the
-    output and the as-of time, the latest purchase over all of sales, which
-    is a scalar subquery over that aggregate; Spark reuses the aggregate's
-    exchange for it instead of reading sales twice.
+    One row per person (the null person included) is stored once; the output
+    and the as-of time, the latest purchase over all of sales, both read it,
+    so sales is built once.
     """
-    per_person = (sales.groupBy(PERSON)
-                  .agg(F.max("order_purchase_timestamp").alias("last_purchase"),
-                       F.count_distinct("order_id").alias("frequency"),
-                       sum0("line_total").cast("double").alias("monetary")))
+    per_person = materialize(
+        sales.groupBy(PERSON).agg(F.max("order_purchase_timestamp").alias("last_purchase"),
+                                  F.count_distinct("order_id").alias("frequency"),
+                                  sum0("line_total").cast("double").alias("monetary")),
+        "people")
     as_of = per_person.agg(F.max("last_purchase")).scalar()
     seconds = F.timestamp_diff("SECOND", F.col("last_purchase"), as_of)
     return (per_person.where(F.col(PERSON).isNotNull() & F.col("last_purchase").isNotNull())
@@ -78,11 +79,11 @@ def buyer_segments(sales: DataFrame, accuracy: int = 10000) -> DataFrame:
     matching rule, 'hibernating' when none matches.
     """
     rfm = customer_rfm(sales)
-    cuts = rfm.agg(*[F.percentile_approx(c, [0.25, 0.5, 0.75], accuracy).alias(c)
-                     for c in ("recency_days", "frequency", "monetary")])
+    cuts = rfm.agg(F.struct(*[F.percentile_approx(c, [0.25, 0.5, 0.75], accuracy).alias(c)
+                              for c in ("recency_days", "frequency", "monetary")])).scalar()
 
     def score(c: str, higher_is_better: bool) -> F.Column:
-        q = cuts.select(c).scalar()
+        q = cuts[c]
         bucket = (F.when(F.col(c) <= q[0], 1).when(F.col(c) <= q[1], 2)
                   .when(F.col(c) <= q[2], 3).otherwise(4))
         return bucket if higher_is_better else (5 - bucket)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 
 from marketlake.plans.reports import sales_by_month
+from marketlake.session import materialize
 
 
 def _features(df: DataFrame) -> DataFrame:
@@ -17,15 +18,16 @@ def _features(df: DataFrame) -> DataFrame:
 def monthly_sales_forecast(sales: DataFrame, horizon: int = 3) -> DataFrame:
     """Fit trend plus yearly seasonality to monthly sales and extend it.
 
-    The monthly table has one row per month, so fitting it is cheap at any
-    data size.  Output: every history month with its actual and fitted
+    The monthly table has one row per month and is stored before fitting, so
+    the fit is cheap at any data size and sales is built once.  Output: every history month with its actual and fitted
     sales, then ``horizon`` future months with the forecast only.
     """
     from pyspark.ml.feature import VectorAssembler
     from pyspark.ml.regression import LinearRegression
 
-    history = _features(sales_by_month(sales).where(F.col("year_month").isNotNull())
-                        .select("year_month", "total_sales"))
+    history = _features(materialize(
+        sales_by_month(sales).where(F.col("year_month").isNotNull())
+        .select("year_month", "total_sales"), "monthly-sales"))
     assembler = VectorAssembler(inputCols=["t", "s1", "c1"], outputCol="_x")
     model = LinearRegression(featuresCol="_x", labelCol="total_sales",
                              predictionCol="forecast_sales").fit(assembler.transform(history))

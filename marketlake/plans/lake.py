@@ -91,5 +91,24 @@ class RawLake:
         return model.order_products(self.lines(), self.products())
 
     @_memo
-    def sales(self) -> DataFrame:
+    def full_sales(self) -> DataFrame:
         return model.sales_fact(self.order_products(), self.order_customers(), self.merchants())
+
+    def sales(self, *columns: str) -> DataFrame:
+        """Sales with at least the named columns, or with all of them if none is named.
+
+        Only the tables that add a named column are joined.  Each has one row
+        per key, so leaving a table out keeps the rows as they are.
+        """
+        if not columns:
+            return self.full_sales()
+        wanted = set(columns)
+        sold = (self.order_products() if wanted & set(model.PRODUCT_COLUMNS)
+                else model.rollup_lines(self.lines()))
+        if wanted & set(model.SALES_BUYER_COLUMNS):
+            sold = model.with_purchases(sold, self.order_customers())
+        elif wanted & {*model.PURCHASE_COLUMNS, "year_month"}:
+            sold = model.with_purchases(sold, self.purchases())
+        if wanted & set(model.MERCHANT_COLUMNS):
+            sold = model.with_merchants(sold, self.merchants())
+        return sold

@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
-from marketlake.plans.geo import haversine_km
 from marketlake.session import materialize
 
 CUT = "2024-01-01 00:00:00"
@@ -56,12 +55,12 @@ def _fit_and_score(train: DataFrame, test: DataFrame, numeric: list[str],
         id_col, vector_to_array("probability")[1].alias(out_col))
 
 
-def delivery_features(purchases: DataFrame, sales: DataFrame, order_customers: DataFrame,
-                      merchants: DataFrame, geo: DataFrame) -> DataFrame:
+def delivery_features(purchases: DataFrame, sales: DataFrame,
+                      order_customers: DataFrame) -> DataFrame:
     """Facts known when a delivered purchase is placed, with its late label.
 
     Promised lead time, calendar position, basket size and value, freight,
-    merchants, buyer and merchant states and the buyer-merchant distance;
+    merchants, buyer and merchant states and whether they are the same;
     never carrier or delivery times.
     """
     delivered = purchases.where(
@@ -75,20 +74,8 @@ def delivery_features(purchases: DataFrame, sales: DataFrame, order_customers: D
         F.count_distinct("seller_id").cast("double").alias("sellers"),
         F.max("product_weight_g").cast("double").alias("weight"),
         F.min("seller_state").alias("seller_state"))
-    places = order_customers.select("order_id", "customer_state", "customer_zip_code_prefix")
-    first_seller = sales.groupBy("order_id").agg(F.min("seller_id").alias("seller_id"))
-    pts = geo.select("geolocation_zip_code_prefix", "geolocation_lat", "geolocation_lng")
-    located = (places.join(first_seller, "order_id", "left")
-               .join(merchants.select("seller_id", "seller_zip_code_prefix"), "seller_id", "left")
-               .join(pts.withColumnsRenamed({"geolocation_zip_code_prefix": "customer_zip_code_prefix",
-                                             "geolocation_lat": "_blat", "geolocation_lng": "_blng"}),
-                     "customer_zip_code_prefix", "left")
-               .join(pts.withColumnsRenamed({"geolocation_zip_code_prefix": "seller_zip_code_prefix",
-                                             "geolocation_lat": "_slat", "geolocation_lng": "_slng"}),
-                     "seller_zip_code_prefix", "left")
-               .select("order_id", "customer_state",
-                       haversine_km("_blat", "_blng", "_slat", "_slng").alias("distance_km")))
-    return (delivered.join(basket, "order_id", "left").join(located, "order_id", "left")
+    places = order_customers.select("order_id", "customer_state")
+    return (delivered.join(basket, "order_id", "left").join(places, "order_id", "left")
             .select(
                 "order_id", "order_purchase_timestamp",
                 (F.expr("timestampdiff(HOUR, order_purchase_timestamp, "
@@ -96,7 +83,9 @@ def delivery_features(purchases: DataFrame, sales: DataFrame, order_customers: D
                 F.month("order_purchase_timestamp").cast("double").alias("month"),
                 F.dayofweek("order_purchase_timestamp").cast("double").alias("weekday"),
                 F.hour("order_purchase_timestamp").cast("double").alias("hour"),
-                "units", "items_total", "freight", "sellers", "weight", "distance_km",
+                "units", "items_total", "freight", "sellers", "weight",
+                F.col("customer_state").eqNullSafe(F.col("seller_state")).cast("double")
+                .alias("same_state"),
                 F.coalesce("customer_state", F.lit("?")).alias("customer_state"),
                 F.coalesce("seller_state", F.lit("?")).alias("seller_state"),
                 (F.col("order_delivered_customer_date") > F.col("order_estimated_delivery_date"))
@@ -104,12 +93,11 @@ def delivery_features(purchases: DataFrame, sales: DataFrame, order_customers: D
 
 
 def late_delivery_classifier(purchases: DataFrame, sales: DataFrame,
-                             order_customers: DataFrame, merchants: DataFrame,
-                             geo: DataFrame, cut: str = CUT) -> DataFrame:
+                             order_customers: DataFrame, cut: str = CUT) -> DataFrame:
     """Probability that each delivered purchase from ``cut`` on arrives late."""
-    rows = delivery_features(purchases, sales, order_customers, merchants, geo)
+    rows = delivery_features(purchases, sales, order_customers)
     numeric = ["lead_days", "month", "weekday", "hour", "units", "items_total", "freight",
-               "sellers", "weight", "distance_km"]
+               "sellers", "weight", "same_state"]
     rows = _materialize(rows.fillna(0.0, subset=numeric))
     cut_time = F.lit(cut).cast("timestamp_ntz")
     train = rows.where(F.col("order_purchase_timestamp") < cut_time)

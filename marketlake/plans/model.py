@@ -21,6 +21,11 @@ BUYER_COLUMNS = ("customer_unique_id", "customer_zip_code_prefix", "customer_cit
                  "customer_state", "customer_location_code")
 PRODUCT_COLUMNS = ("product_category_name", *PRODUCT_SIZES, "product_category_name_en")
 LINE_KEY = ("order_id", "product_id", "seller_id")
+# What purchases, buyers and merchants add to sales.
+PURCHASE_COLUMNS = ("customer_id", "order_status", "order_purchase_timestamp")
+SALES_BUYER_COLUMNS = ("customer_unique_id", "customer_city", "customer_state",
+                       "customer_location_code")
+MERCHANT_COLUMNS = ("seller_city", "seller_state", "seller_location_code")
 
 ORDER_CUSTOMERS_COLUMNS = ("order_id", "customer_id", "order_status", *PURCHASE_TIMES,
                            *BUYER_COLUMNS)
@@ -60,6 +65,18 @@ def order_products(lines: DataFrame, products: DataFrame) -> DataFrame:
             .select(*ORDER_PRODUCTS_COLUMNS))
 
 
+def with_purchases(sold: DataFrame, purchases: DataFrame) -> DataFrame:
+    """Add each purchase's sales columns, as far as ``purchases`` holds them, and its month."""
+    held = [c for c in (*PURCHASE_COLUMNS, *SALES_BUYER_COLUMNS) if c in purchases.columns]
+    return (sold.join(purchases.select("order_id", *held), "order_id", "left")
+            .withColumn("year_month", year_month("order_purchase_timestamp")))
+
+
+def with_merchants(sold: DataFrame, merchants: DataFrame) -> DataFrame:
+    """Add each merchant's place."""
+    return sold.join(merchants.select("seller_id", *MERCHANT_COLUMNS), "seller_id", "left")
+
+
 def sales_fact(products_by_order: DataFrame, customers_by_order: DataFrame,
                merchants: DataFrame) -> DataFrame:
     """The 27-column sales table: one row per order_products row.
@@ -67,15 +84,7 @@ def sales_fact(products_by_order: DataFrame, customers_by_order: DataFrame,
     No status filter: cancelled purchases stay; purchases without lines
     are absent.  Freight is kept apart from line_total.
     """
-    purchase_side = customers_by_order.select(
-        "order_id", "customer_id", "customer_unique_id", "customer_city", "customer_state",
-        "customer_location_code", "order_status", "order_purchase_timestamp")
-    merchant_side = merchants.select("seller_id", "seller_city", "seller_state",
-                                     "seller_location_code")
-    return (products_by_order
-            .join(purchase_side, "order_id", "left")
-            .join(merchant_side, "seller_id", "left")
-            .withColumn("year_month", year_month("order_purchase_timestamp"))
+    return (with_merchants(with_purchases(products_by_order, customers_by_order), merchants)
             .select(*SALES_COLUMNS))
 
 

@@ -183,10 +183,15 @@ def product_rank_in_category(sales: DataFrame, k: int = 5) -> DataFrame:
     return rank_within(agg, ["category"], [F.desc("units"), F.asc_nulls_first("product_id")], k)
 
 
-def seller_rank_in_state(sales: DataFrame, k: int = 3) -> DataFrame:
-    """The k merchants with the highest sales within each merchant state."""
-    agg = (sales.groupBy(F.col("seller_state").alias("state"), "seller_id")
-           .agg(_sales_total()))
+def seller_rank_in_state(sales: DataFrame, merchants: DataFrame, k: int = 3) -> DataFrame:
+    """The k merchants with the highest sales within each merchant state.
+
+    Sales are totalled per merchant before merchants are joined, so a
+    merchant with many sales meets the join as one row.
+    """
+    places = merchants.select("seller_id", F.col("seller_state").alias("state"))
+    agg = (sales.groupBy("seller_id").agg(_sales_total()).join(places, "seller_id", "left")
+           .select("state", "seller_id", "total_sales"))
     return rank_within(agg, ["state"], [F.desc("total_sales"), F.asc_nulls_first("seller_id")], k)
 
 

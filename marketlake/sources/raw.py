@@ -83,8 +83,3 @@ def read_raw(spark: SparkSession, root: str, table: str) -> DataFrame:
     """
     df = spark.read.schema(raw_schema(table)).parquet(table_path(root, table))
     return apply_null_tokens(df)
-
-
-def read_raw_text(spark: SparkSession, root: str, table: str) -> DataFrame:
-    """Read one raw table exactly as stored, markers untouched."""
-    return spark.read.parquet(table_path(root, table))

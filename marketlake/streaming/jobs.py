@@ -13,53 +13,56 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from marketlake.functions import timestamp_steps, transform_columns
 from marketlake.plans import clean
 from marketlake.plans.model import rollup_lines
 from marketlake.plans.reports import SALES_BY_MONTH_SQL, sales_by_month
-from marketlake.sources.raw import RAW_COLUMNS
+from marketlake.sources.raw import raw_schema
 from marketlake.streaming.late import late_arrivals
 from marketlake.streaming.source import raw_stream, run_to_end
-from marketlake.streaming.tables import DeltaTotals, DistinctRowTable, FirstRowTable
+from marketlake.streaming.tables import BatchTable, DeltaTotals, FirstRowTable
 
 ORDER = "load_seq"
 
 
-def raw_schema(table: str, with_order: bool = True) -> StructType:
-    fields = [StructField(ORDER, LongType(), True)] if with_order else []
-    return StructType(fields + [StructField(c, StringType(), True) for c in RAW_COLUMNS[table]])
-
-
-def _run(stream: DataFrame, state: str, name: str, handler) -> None:
-    query = (stream.writeStream.foreachBatch(handler)
+def _run(stream: DataFrame, state: str, name: str, handler, mode: str = "append") -> None:
+    query = (stream.writeStream.outputMode(mode).foreachBatch(handler)
              .option("checkpointLocation", os.path.join(state, "checkpoints", name))
              .trigger(availableNow=True).start())
     run_to_end(query)
 
 
 def _purchases_table(spark: SparkSession, state: str) -> FirstRowTable:
-    return FirstRowTable(spark, os.path.join(state, "tables", "purchases"), "order_id",
-                         clean.clean_purchases)
+    return FirstRowTable(spark, os.path.join(state, "tables", "purchases"),
+                         ["order_id", "customer_id"], ORDER, clean.clean_purchases)
+
+
+def _reviews_table(spark: SparkSession, state: str) -> FirstRowTable:
+    return FirstRowTable(spark, os.path.join(state, "tables", "reviews"),
+                         ["review_id", "order_id"], ORDER, clean.clean_reviews)
+
+
+def _keep_first(spark: SparkSession, table: FirstRowTable, raw_table: str, source: str,
+                state: str, name: str, files_per_batch: int | None, handler=None) -> None:
+    """Feed a keep-first table from its raw stream; ``handler`` replaces the plain merge."""
+    stream = raw_stream(spark, source, raw_schema(raw_table), files_per_batch)
+    _run(table.first_rows(stream), state, name, handler or table.merge, "update")
 
 
 def incremental_clean_purchases(spark: SparkSession, source: str, state: str,
                                 files_per_batch: int | None = 1) -> DataFrame:
     """Keep the clean purchases table current by upsert from the raw stream."""
     table = _purchases_table(spark, state)
-    stream = raw_stream(spark, source, raw_schema("purchases"), files_per_batch)
-    _run(stream, state, "purchases", lambda df, bid: table.merge(df, bid))
+    _keep_first(spark, table, "purchases", source, state, "purchases", files_per_batch)
     return table.read()
 
 
 def stream_dedup_reviews(spark: SparkSession, source: str, state: str,
                          files_per_batch: int | None = 1) -> DataFrame:
     """Maintain clean reviews from the raw stream, first row per review kept."""
-    table = FirstRowTable(spark, os.path.join(state, "tables", "reviews"), "review_id",
-                          clean.clean_reviews)
-    stream = raw_stream(spark, source, raw_schema("reviews"), files_per_batch)
-    _run(stream, state, "reviews", lambda df, bid: table.merge(df, bid))
+    table = _reviews_table(spark, state)
+    _keep_first(spark, table, "reviews", source, state, "reviews", files_per_batch)
     return table.read()
 
 
@@ -74,8 +77,7 @@ def _counted_purchases(spark: SparkSession, source: str, state: str, name: str,
         deltas.write_batch(new.groupBy(group.alias("_g"))
                            .agg(F.count(F.lit(1)).alias("order_count")), bid)
 
-    _run(raw_stream(spark, source, raw_schema("purchases"), files_per_batch),
-         state, name, handle)
+    _keep_first(spark, table, "purchases", source, state, name, files_per_batch, handle)
     return deltas.totals()
 
 
@@ -98,8 +100,7 @@ def stream_daily_orders(spark: SparkSession, source: str, state: str,
 def stream_review_scores_daily(spark: SparkSession, source: str, state: str,
                                files_per_batch: int | None = 1) -> DataFrame:
     """Daily review counts and mean scores, each review counted once."""
-    table = FirstRowTable(spark, os.path.join(state, "scores", "reviews"), "review_id",
-                          clean.clean_reviews)
+    table = _reviews_table(spark, os.path.join(state, "scores"))
     deltas = DeltaTotals(spark, os.path.join(state, "scores", "deltas"), ["review_date"],
                          ["review_count", "scored", "score_sum", "low_count"])
 
@@ -112,8 +113,7 @@ def stream_review_scores_daily(spark: SparkSession, source: str, state: str,
                  F.coalesce(F.sum("review_score"), F.lit(0)).alias("score_sum"),
                  F.count_if(F.col("review_score") <= 2).alias("low_count")), bid)
 
-    _run(raw_stream(spark, source, raw_schema("reviews"), files_per_batch), state,
-         "review_scores", handle)
+    _keep_first(spark, table, "reviews", source, state, "review_scores", files_per_batch, handle)
     t = deltas.totals()
     return t.select("review_date", F.col("review_count").cast("long"),
                     F.col("scored").cast("long"),
@@ -131,7 +131,7 @@ def stream_seller_totals(spark: SparkSession, source: str, state: str,
     arriving batches later still counts once.  The per-merchant totals are
     a streaming aggregate; each trigger replaces the stored result.
     """
-    lines = raw_stream(spark, source, raw_schema("purchase_lines", with_order=False),
+    lines = raw_stream(spark, source, raw_schema("purchase_lines"),
                        files_per_batch)
     distinct = lines.dropDuplicates(list(clean.LINE_COLUMNS))
     cleaned = clean.type_purchase_lines(
@@ -160,13 +160,12 @@ def stream_sales_by_month(spark: SparkSession, purchases_source: str, lines_sour
     change these totals.
     """
     purchases = _purchases_table(spark, os.path.join(state, "sales"))
-    lines = DistinctRowTable(spark, os.path.join(state, "sales", "lines"),
-                             clean.LINE_COLUMNS)
-    _run(raw_stream(spark, purchases_source, raw_schema("purchases"), files_per_batch),
-         state, "sales_purchases", lambda df, bid: purchases.merge(df, bid))
-    _run(raw_stream(spark, lines_source, raw_schema("purchase_lines", with_order=False),
-                    files_per_batch),
-         state, "sales_lines", lambda df, bid: lines.merge(df, bid))
+    lines = BatchTable(spark, os.path.join(state, "sales", "lines"))
+    _keep_first(spark, purchases, "purchases", purchases_source, state, "sales_purchases",
+                files_per_batch)
+    distinct = raw_stream(spark, lines_source, raw_schema("purchase_lines"),
+                          files_per_batch).dropDuplicates(list(clean.LINE_COLUMNS))
+    _run(distinct, state, "sales_lines", lines.write_batch)
     typed = clean.type_purchase_lines(
         clean.require_columns(lines.read(), clean.LINE_IDS)).where(F.col("price").isNotNull())
     bought = rollup_lines(typed).join(
@@ -184,8 +183,8 @@ def stream_late_arrivals(spark: SparkSession, source: str, state: str,
     The latest time seen so far is carried from batch to batch in a small
     state table; late rows are written to a side table.
     """
-    side = DeltaTotals(spark, os.path.join(state, "late", "rows"), [], [])
-    high = DeltaTotals(spark, os.path.join(state, "late", "high_water"), [], [])
+    side = BatchTable(spark, os.path.join(state, "late", "rows"))
+    high = BatchTable(spark, os.path.join(state, "late", "high_water"))
 
     def handle(df: DataFrame, bid: int) -> None:
         earlier = high.before(bid)
@@ -206,32 +205,34 @@ def stream_late_arrivals(spark: SparkSession, source: str, state: str,
 def stream_hourly_orders_watermarked(spark: SparkSession, source: str, state: str,
                                      watermark: str = "2 days",
                                      files_per_batch: int | None = 1) -> DataFrame:
-    """Raw purchase rows per purchase hour, closing hours behind a watermark.
+    """Purchases per purchase hour, leaving out those that arrive too late.
 
-    Rows arriving more than ``watermark`` behind the latest purchase time
-    seen are dropped, and each hour is written once when it closes.
+    Rows more than ``watermark`` behind the latest purchase time of earlier
+    batches are dropped.  A purchase repeated within the watermark counts once,
+    and rows without a purchase or buyer id don't count.  Every batch writes
+    the counts of the hours it changed, so hours still open when the input
+    ends are part of the result.
     """
     stream = raw_stream(spark, source, raw_schema("purchases"), files_per_batch)
-    parsed = transform_columns(stream.select("order_purchase_timestamp"),
+    parsed = transform_columns(clean.require_columns(stream, ["order_id", "customer_id"])
+                               .select("order_id", "order_purchase_timestamp"),
                                {"order_purchase_timestamp": timestamp_steps()})
     # Event time as an instant at the same wall-clock reading in UTC, so the
     # windows do not depend on the session's time zone.
     epoch = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
     timed = (parsed.where(F.col("order_purchase_timestamp").isNotNull())
-             .select(F.expr(f"timestamp_seconds(timestampdiff(SECOND, {epoch}, "
+             .select("order_id", F.expr(f"timestamp_seconds(timestampdiff(SECOND, {epoch}, "
                             "order_purchase_timestamp))").alias("ts")))
-    hourly = (timed.withWatermark("ts", watermark)
+    hourly = (timed.withWatermark("ts", watermark).dropDuplicatesWithinWatermark(["order_id"])
               .groupBy(F.window("ts", "1 hour").alias("w"))
               .agg(F.count(F.lit(1)).alias("order_count"))
               .select(F.expr(f"timestampadd(SECOND, unix_seconds(w.start), {epoch})")
                       .alias("hour_start"), "order_count"))
-    out = DeltaTotals(spark, os.path.join(state, "hourly", "rows"), [], [])
-    query = (hourly.writeStream.outputMode("append")
-             .foreachBatch(lambda df, bid: out.write_batch(df, bid))
-             .option("checkpointLocation", os.path.join(state, "checkpoints", "hourly"))
-             .trigger(availableNow=True).start())
-    run_to_end(query)
-    return out.read("hour_start timestamp_ntz, order_count bigint")
+    out = BatchTable(spark, os.path.join(state, "hourly", "rows"))
+    _run(hourly, state, "hourly", out.write_batch, "update")
+    # counts only grow, so the largest one written for an hour is its latest
+    return (out.read("hour_start timestamp_ntz, order_count bigint")
+            .groupBy("hour_start").agg(F.max("order_count").alias("order_count")))
 
 
 # ---- SQL twins (DuckDB): what each stream holds once every row has arrived ----

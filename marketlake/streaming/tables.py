@@ -1,8 +1,9 @@
 """Tables maintained micro-batch by micro-batch with ``foreachBatch``.
 
 Each batch writes only to ``<path>/batch_id=<n>``, replacing that folder,
-so running a batch again after a failure gives the same table.  Rows of a
-batch are compared only with earlier batches (``batch_id < n``).
+so running a batch again after a failure gives the same table.  What a batch
+needs to know of the past comes from Spark's streaming state or from one
+small row per earlier batch.
 """
 
 from __future__ import annotations
@@ -12,6 +13,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.utils import AnalysisException
 
+from marketlake.operators.quality import require_columns
+
 BATCH = "batch_id"
 
 
@@ -49,44 +52,36 @@ class BatchTable:
 class FirstRowTable(BatchTable):
     """Keeps the first row per key across a stream that arrives in load order.
 
-    ``clean`` turns one batch of raw rows into clean rows, one per key
-    (the batch's first valid row).  A key already stored by an earlier
-    batch is ignored, since everything stored arrived earlier.
+    Spark's streaming state holds the first valid raw row of every key
+    (``first_rows``), and each batch hands over the first rows of the keys
+    it met.  A key is new when its first row lies behind every position
+    stored by earlier batches, of which only the highest is kept, so no batch
+    reads the stored history.  ``clean`` turns the new raw rows into clean ones.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: str,
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], order: str,
                  clean: Callable[[DataFrame], DataFrame]):
         super().__init__(spark, path)
-        self.key = key
+        self.keys = list(keys)
+        self.order = order
         self.clean = clean
+        self.reached = BatchTable(spark, f"{path}_reached")
 
-    def new_rows(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        rows = self.clean(batch)
-        earlier = self.before(batch_id)
-        if earlier is not None:
-            rows = rows.join(earlier.select(self.key), self.key, "left_anti")
-        return rows
-
-    def merge(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """Store the batch's new rows and return them as stored."""
-        self.write_batch(self.new_rows(batch, batch_id), batch_id)
-        return self.spark.read.parquet(f"{self.path}/{BATCH}={batch_id}")
-
-
-class DistinctRowTable(BatchTable):
-    """Keeps each distinct row once across batches (nulls compare equal)."""
-
-    def __init__(self, spark: SparkSession, path: str, columns: Sequence[str]):
-        super().__init__(spark, path)
-        self.columns = list(columns)
+    def first_rows(self, stream: DataFrame) -> DataFrame:
+        """The first row so far of each ``keys[0]`` among rows that hold every key."""
+        return (require_columns(stream, self.keys).groupBy(self.keys[0])
+                .agg(F.min_by(F.struct(*stream.columns), self.order).alias("_first"))
+                .select("_first.*"))
 
     def merge(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        rows = batch.select(*self.columns).distinct()
-        earlier = self.before(batch_id)
-        if earlier is not None:
-            cond = [rows[c].eqNullSafe(earlier[c]) for c in self.columns]
-            rows = rows.join(earlier, cond, "left_anti")
-        self.write_batch(rows, batch_id)
+        """Store the clean rows of the batch's new keys and return them as stored."""
+        batch = batch.persist()
+        earlier = self.reached.before(batch_id)
+        highest = None if earlier is None else earlier.agg(F.max(self.order)).first()[0]
+        new = batch if highest is None else batch.where(F.col(self.order) > highest)
+        self.write_batch(self.clean(new), batch_id)
+        self.reached.write_batch(new.agg(F.max(self.order).alias(self.order)), batch_id)
+        batch.unpersist()
         return self.spark.read.parquet(f"{self.path}/{BATCH}={batch_id}")
 
 

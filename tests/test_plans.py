@@ -3,6 +3,8 @@
 import pytest
 
 from marketlake import jobs
+from marketlake.plans import audit
+from marketlake.sources.raw import read_raw
 
 NO_SLOW_PATH = ["sales_fact", "sales_by_month", "top_products", "top_customers",
                 "clean_purchase_lines", "clean_geolocation", "cleaning_audit",
@@ -60,9 +62,30 @@ def test_aggregates_combine_before_the_shuffle(spark, small, name):
     assert "partial_" in plan or "mode(" in plan
 
 
-def test_rfm_as_of_comes_from_the_per_person_aggregate(spark, small):
-    plan = jobs.customer_rfm(spark, small)._jdf.queryExecution().optimizedPlan().toString()
-    assert "scalar-subquery" in plan and "max(last_purchase" in plan
+@pytest.mark.parametrize("name", ["customer_rfm", "buyer_segments"])
+def test_sales_is_built_once_for_people(spark, small, name):
+    plan = _plan(getattr(jobs, name)(spark, small))
+    assert "people-" in plan and "purchase_lines" not in plan
+
+
+@pytest.mark.parametrize("name, joins", [
+    ("average_order_value", 0), ("basket_size_distribution", 0), ("top_sellers", 0),
+    ("approx_order_value_quantiles", 0), ("sales_by_month", 1), ("seller_monthly_sales", 1),
+    ("top_customers", 2)])
+def test_reports_join_only_tables_whose_columns_they_use(spark, small, name, joins):
+    plan = getattr(jobs, name)(spark, small)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join ") == joins
+
+
+@pytest.mark.parametrize("name", ["top_sellers", "seller_monthly_sales"])
+def test_merchant_totals_are_shuffled_after_combining(spark, small, name):
+    plan = _plan(getattr(jobs, name)(spark, small))
+    assert "Exchange hashpartitioning(seller_id" in plan
+
+
+def test_quarantine_scans_the_lines_once(spark, small):
+    plan = _plan(audit.quarantine_lines(read_raw(spark, small, "purchase_lines")))
+    assert plan.count("FileScan parquet") == 1
 
 
 def test_no_broadcast_hints(spark, small):

@@ -1,11 +1,11 @@
 """Streaming jobs: results equal the batch jobs, across stops and restarts."""
 
-import pytest
 from pyspark.sql import Window, functions as F
 
 from marketlake import jobs
 from marketlake.sources.raw import RAW_COLUMNS, table_path
 from marketlake.streaming import jobs as streaming
+from marketlake.streaming.tables import FirstRowTable
 
 
 def _write_batches(spark, root, table, folder, batches):
@@ -130,17 +130,39 @@ def test_late_arrivals_stream_matches_batch(spark, small, tmp_path):
     assert out.count() > 0
 
 
-@pytest.mark.parametrize("watermark", ["2 days"])
-def test_hourly_watermarked_counts_are_bounded(spark, small, tmp_path, watermark):
-    src = tmp_path / "src"
-    for w in _write_batches(spark, small, "purchases", src, 3):
-        w()
-    out = streaming.stream_hourly_orders_watermarked(spark, str(src), str(tmp_path / "s"),
-                                                     watermark)
-    total = out.agg(F.sum("order_count")).first()[0]
-    raw_rows = spark.read.parquet(table_path(small, "purchases")).count()
-    assert 0 < total <= raw_rows
-    assert out.groupBy("hour_start").count().where("count > 1").count() == 0
+def test_hourly_counts_leave_out_repeats_and_late_rows_and_keep_the_last_hours(spark, tmp_path):
+    # Purchases made up for this test.
+    batches = [
+        [("a", "c1", "2024-05-01 10:05:00"), ("b", "c2", "2024-05-01 10:50:00"),
+         ("a", "c1", "2024-05-01 10:05:00"), (None, "c3", "2024-05-01 10:10:00")],
+        [("b", "c2", "2024-05-01 10:50:00"), ("c", "c4", "2024-05-01 10:59:00"),
+         ("d", "c5", "2024-05-09 08:00:00")],
+        [("e", "c6", "2024-05-01 10:30:00"),  # eight days behind
+         ("f", "c7", "2024-05-09 08:30:00"), ("g", None, "2024-05-09 08:31:00"),
+         ("h", "c8", "not a time")],
+    ]
+    src, state = str(tmp_path / "src"), str(tmp_path / "state")
+    names = ["load_seq", *RAW_COLUMNS["purchases"]]
+    for i, rows in enumerate(batches):
+        full = [{"load_seq": 10 * i + j, "order_id": o, "customer_id": c,
+                 "order_purchase_timestamp": t} for j, (o, c, t) in enumerate(rows)]
+        schema = ", ".join(f"{n} {'bigint' if n == 'load_seq' else 'string'}" for n in names)
+        frame = spark.createDataFrame([tuple(r.get(n) for n in names) for r in full], schema)
+        frame.coalesce(1).write.mode("append").parquet(src)
+        out = streaming.stream_hourly_orders_watermarked(spark, src, state)
+    got = {str(r.hour_start): r.order_count for r in out.collect()}
+    assert got == {"2024-05-01 10:00:00": 3, "2024-05-09 08:00:00": 2}
+
+
+def test_keep_first_batches_do_not_read_stored_rows(spark, tmp_path):
+    # A key that comes back in a later batch keeps its first row, also when that batch is rerun.
+    table = FirstRowTable(spark, str(tmp_path / "t"), ["id"], "load_seq", lambda df: df)
+    first = spark.createDataFrame([("a", 0), ("b", 1)], "id string, load_seq bigint")
+    again = spark.createDataFrame([("a", 0), ("c", 2)], "id string, load_seq bigint")
+    table.merge(first, 0)
+    for _ in range(2):
+        assert [r.id for r in table.merge(again, 1).collect()] == ["c"]
+    assert sorted(r.id for r in table.read().collect()) == ["a", "b", "c"]
 
 
 def test_hourly_counts_do_not_depend_on_session_zone(spark, small, tmp_path):
