@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
-from marketlake.session import materialize
+from marketlake.session import materialize, stored_model
 
 CUT = "2024-01-01 00:00:00"
 DAY_HOURS = 24.0
@@ -50,7 +50,7 @@ def _fit_and_score(train: DataFrame, test: DataFrame, numeric: list[str],
     stages += [VectorAssembler(inputCols=inputs, outputCol="_features"),
                LogisticRegression(featuresCol="_features", labelCol=label, regParam=reg,
                                   elasticNetParam=0.0, maxIter=30)]
-    model = Pipeline(stages=stages).fit(train)
+    model = stored_model(train.sparkSession, Pipeline(stages=stages).fit(train), "classifier")
     return model.transform(test).select(
         id_col, vector_to_array("probability")[1].alias(out_col))
 

@@ -68,10 +68,21 @@ def materialize(df, name: str):
 
     This cuts the lineage like a reliable checkpoint: later passes read the
     stored rows, and a lost executor re-reads them instead of recomputing
-    the plan.  (A written table also works in sessions where an
-    ``Observation`` has been used, where RDD checkpoints fail.)
+    the plan.
     """
     spark = df.sparkSession
     path = scratch_path(spark, name)
     df.write.parquet(path)
     return spark.read.parquet(path)
+
+
+def stored_model(spark: SparkSession, model, name: str):
+    """Save a fitted Spark ML model in the shared checkpoint location and load it back.
+
+    A freshly fitted model carries a training summary that holds the session,
+    which can't be sent to executors once the session has used an
+    ``Observation``.  The loaded model has none.
+    """
+    path = scratch_path(spark, name)
+    model.write().save(path)
+    return type(model).load(path)

@@ -46,3 +46,8 @@ def test_low_review_auc(spark, medium):
     scored = jobs.review_score_classifier(spark, medium)
     assert scored.count() == truth.count()
     assert _auc(scored, truth, "p_low", "review_id") >= 0.75
+
+
+def test_classifier_scores_in_a_session_that_observed_a_write(spark, small):
+    jobs.clean_layer(spark, small).collect()  # counts dropped rows with observations
+    assert jobs.late_delivery_classifier(spark, small).collect()
