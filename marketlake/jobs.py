@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlake.plans import (
-    approx, audit, baskets, customers, forecast, geo, ml, orders, pipeline, profile, reports,
+    approx, audit, baskets, customers, forecast, geo, ml, orders, pipeline, profile, publish, reports,
 )
 from marketlake.plans.lake import RawLake
 from marketlake.session import scratch_path
@@ -154,6 +154,7 @@ product_recommendations = _on_sales(baskets.product_recommendations, "customer_u
 approx_distinct_buyers_by_month = _on_sales(approx.approx_distinct_buyers_by_month, "customer_unique_id", "year_month")
 approx_order_value_quantiles = _on_sales(approx.approx_order_value_quantiles, "order_id")
 approx_heavy_products = _on_sales(approx.approx_heavy_products, "product_id")
+product_abc_classes = _on_sales(reports.product_abc_classes, "product_id")
 monthly_sales_forecast = _on_sales(forecast.monthly_sales_forecast, "year_month")
 
 
@@ -219,6 +220,29 @@ def sample_orders_by_state(spark: SparkSession, root: str) -> DataFrame:
     return approx.sample_orders_by_state(RawLake(spark, root).order_customers())
 
 
+def city_spelling_map(spark: SparkSession, root: str) -> DataFrame:
+    lake = RawLake(spark, root)
+    return geo.city_spelling_map(lake.buyers(), lake.merchants())
+
+
+def daily_open_purchases(spark: SparkSession, root: str) -> DataFrame:
+    return orders.daily_open_purchases(RawLake(spark, root).purchases())
+
+
+def person_address_history(spark: SparkSession, root: str) -> DataFrame:
+    return customers.person_address_history(RawLake(spark, root).order_customers())
+
+
+def review_terms(spark: SparkSession, root: str) -> DataFrame:
+    return orders.review_terms(RawLake(spark, root).reviews())
+
+
+def publishable_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Store the sales table for outside readers and return the stored table."""
+    sales = RawLake(spark, root).sales("customer_unique_id", "year_month", "product_category_name_en")
+    return _stored(spark, "publishable_sales", publish.publishable_sales(sales))
+
+
 # ---- data quality ----
 
 def orders_without_items(spark: SparkSession, root: str) -> DataFrame:
@@ -312,6 +336,11 @@ def review_score_classifier(spark: SparkSession, root: str) -> DataFrame:
     return ml.review_score_classifier(lake.reviews(), lake.purchases(), lake.sales("order_id"))
 
 
+def freight_quotes(spark: SparkSession, root: str) -> DataFrame:
+    lake = RawLake(spark, root)
+    return ml.freight_quotes(lake.sales(), lake.order_customers(), lake.merchants(), lake.geolocation())
+
+
 # ---- further analyses ----
 
 def seller_delivery_performance(spark: SparkSession, root: str) -> DataFrame:

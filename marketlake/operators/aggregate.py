@@ -10,6 +10,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
+from marketlake.session import materialize
+
 
 def sum0(c: Column | str) -> Column:
     """Sum where an empty or all-null group gives 0 instead of null."""
@@ -34,6 +36,26 @@ def rank_within(df: DataFrame, partition: Sequence[str], order: Sequence[Column]
               .where(F.col(rank_col) <= k))
 
 
+def ranked_totals(df: DataFrame, order: Sequence[Column], value: str) -> DataFrame:
+    """All rows with ``rank`` (1, 2, ... in the given order) and ``before``, the sum of
+    ``value`` over the rows ranked above.
+
+    Rows are stored in ranges of the order; ranks and sums run within each range,
+    in parallel, and start from the totals of the ranges before it.
+    """
+    ranges = materialize(df.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()), "ranges")
+    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)   # one row per range
+    starts = (ranges.groupBy("_range").agg(F.count(F.lit(1)).alias("_rows"), F.sum(value).alias("_sum"))
+              .select("_range", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_rows"),
+                      F.coalesce(F.sum("_sum").over(earlier), F.lit(0)).alias("_sum")))
+    within = Window.partitionBy("_range").orderBy(*order)
+    before = F.coalesce(F.sum(value).over(within.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    return (ranges.withColumn("_rank", F.row_number().over(within)).withColumn("_before", before)
+            .join(starts, "_range")
+            .select(*df.columns, (F.col("_rows") + F.col("_rank")).alias("rank"),
+                    (F.col("_sum") + F.col("_before")).alias("before")))
+
+
 def union_all(parts: list[DataFrame]) -> DataFrame:
     """Stack frames with the same columns (matched by name)."""
     out = parts[0]

@@ -7,7 +7,7 @@ person has, and is combined map-side before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from marketlake.operators.aggregate import sum0
 from marketlake.plans import model
@@ -96,6 +96,24 @@ def buyer_segments(sales: DataFrame, accuracy: int = 10000) -> DataFrame:
     return scored.withColumn("segment", F.expr(f"CASE {case} ELSE 'hibernating' END"))
 
 
+def person_address_history(order_customers: DataFrame) -> DataFrame:
+    """The postal prefixes a person ordered to, as periods of successive purchases.
+
+    A period lasts until the next one begins; the latest has no end.
+    """
+    prefix, time = "customer_zip_code_prefix", "order_purchase_timestamp"
+    in_order = Window.partitionBy(PERSON).orderBy(time, "order_id")
+    known = order_customers.where(F.col(PERSON).isNotNull() & F.col(prefix).isNotNull() & F.col(time).isNotNull())
+    moved = F.coalesce((F.lag(prefix).over(in_order) != F.col(prefix)).cast("int"), F.lit(1))
+    periods = (known.select(PERSON, "order_id", prefix, time).withColumn("_moved", moved)
+               .withColumn("period", F.sum("_moved").over(in_order))
+               .groupBy(PERSON, "period", prefix)
+               .agg(F.min(time).alias("valid_from"), F.count(F.lit(1)).alias("order_count")))
+    following = Window.partitionBy(PERSON).orderBy("period")
+    return periods.select(PERSON, "period", prefix, "valid_from",
+                          F.lead("valid_from").over(following).alias("valid_to"), "order_count")
+
+
 # ---- SQL twins (DuckDB), over the raw tables registered as views ----
 
 COHORT_RETENTION_SQL = f"""
@@ -122,3 +140,19 @@ SELECT customer_unique_id, max(order_purchase_timestamp) AS last_purchase,
        count(DISTINCT order_id) AS frequency, coalesce(sum(line_total), 0) AS monetary
 FROM sales WHERE customer_unique_id IS NOT NULL GROUP BY 1
 HAVING max(order_purchase_timestamp) IS NOT NULL"""
+
+PERSON_ADDRESS_HISTORY_SQL = f"""
+WITH o AS (
+  SELECT customer_unique_id, customer_zip_code_prefix, order_purchase_timestamp AS t,
+         row_number() OVER (PARTITION BY customer_unique_id ORDER BY order_purchase_timestamp, order_id)
+         - row_number() OVER (PARTITION BY customer_unique_id, customer_zip_code_prefix
+                              ORDER BY order_purchase_timestamp, order_id) AS run, order_id
+  FROM ({model.ORDER_CUSTOMERS_SQL})
+  WHERE customer_unique_id IS NOT NULL AND customer_zip_code_prefix IS NOT NULL
+    AND order_purchase_timestamp IS NOT NULL),
+p AS (SELECT customer_unique_id, customer_zip_code_prefix, min(t) AS valid_from, count(*) AS order_count,
+             min((t, order_id)) AS first_order
+      FROM o GROUP BY customer_unique_id, customer_zip_code_prefix, run)
+SELECT customer_unique_id, row_number() OVER w AS period, customer_zip_code_prefix, valid_from,
+       lead(valid_from) OVER w AS valid_to, order_count
+FROM p WINDOW w AS (PARTITION BY customer_unique_id ORDER BY first_order)"""

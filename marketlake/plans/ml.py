@@ -1,15 +1,15 @@
-"""Two classifiers trained with Spark ML on the clean tables.
+"""Models trained with Spark ML on the clean tables: two classifiers and freight quotes.
 
-Both split by time (train before a cut date, score from it on), build
-their features with DataFrame expressions and fit a logistic regression,
-which Spark trains with distributed passes over the data.  The scored
-output is a probability per row.
+All split by time (train before a cut date, score from it on), build their
+features with DataFrame expressions and are trained with distributed passes
+over the data.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
+from marketlake.plans.geo import haversine_km
 from marketlake.session import materialize, stored_model
 
 CUT = "2024-01-01 00:00:00"
@@ -146,3 +146,53 @@ def review_score_classifier(reviews: DataFrame, purchases: DataFrame, sales: Dat
     test = rows.where(F.col("review_creation_date") >= cut_time)
     return _fit_and_score(train, test, numeric, ["order_status"], "low", "review_id", "p_low",
                           text="text")
+
+
+def freight_features(sales: DataFrame, order_customers: DataFrame, merchants: DataFrame, geo: DataFrame) -> DataFrame:
+    """What is known of a sold line before checkout, beside the freight to learn.
+
+    Sizes and distances enter as logarithms, as freight follows their ratios;
+    missing ones become 0, which no real size has.
+    """
+    def point(prefix: str, name: str) -> DataFrame:
+        return geo.select(F.col("geolocation_zip_code_prefix").alias(prefix), F.col("geolocation_lat").alias(f"{name}_lat"),
+                          F.col("geolocation_lng").alias(f"{name}_lng"))
+
+    buyers = (order_customers.select("order_id", "customer_zip_code_prefix")
+              .join(point("customer_zip_code_prefix", "buyer"), "customer_zip_code_prefix", "left"))
+    sellers = (merchants.select("seller_id", "seller_zip_code_prefix")
+               .join(point("seller_zip_code_prefix", "seller"), "seller_zip_code_prefix", "left"))
+    rows = (sales.where(F.col("order_purchase_timestamp").isNotNull() & (F.col("freight_total") > 0))
+            .join(buyers, "order_id", "left").join(sellers, "seller_id", "left"))
+    log = lambda c: F.coalesce(F.log1p(F.greatest(c, F.lit(0)).cast("double")), F.lit(0.0))
+    volume = F.col("product_length_cm") * F.col("product_height_cm") * F.col("product_width_cm")
+    return rows.select(
+        "order_id", "product_id", "seller_id", "order_purchase_timestamp", "freight_total",
+        F.log("freight_total").alias("log_freight"), log(F.greatest("quantity", F.lit(1))).alias("units"),
+        log(F.col("unit_price")).alias("price"), log(F.col("product_weight_g")).alias("weight"), log(volume).alias("volume"),
+        log(haversine_km("buyer_lat", "buyer_lng", "seller_lat", "seller_lng")).alias("distance"),
+        F.col("customer_state").eqNullSafe(F.col("seller_state")).cast("double").alias("same_state"),
+        F.coalesce("buyer_lat", F.lit(0.0)).alias("buyer_lat"), F.coalesce("buyer_lng", F.lit(0.0)).alias("buyer_lng"))
+
+
+def freight_quotes(sales: DataFrame, order_customers: DataFrame, merchants: DataFrame, geo: DataFrame,
+                   cut: str = CUT) -> DataFrame:
+    """A quote for the freight of each line sold from ``cut`` on, learned from the lines before it.
+
+    Boosted trees learn the logarithm of the freight, so a quote is never
+    negative and lies near the middle of comparable freights, not at their
+    mean, which few dear ones lift.
+    """
+    from pyspark.ml import Pipeline
+    from pyspark.ml.feature import VectorAssembler
+    from pyspark.ml.regression import GBTRegressor
+
+    rows = _materialize(freight_features(sales, order_customers, merchants, geo))
+    inputs = ["units", "price", "weight", "volume", "distance", "same_state", "buyer_lat", "buyer_lng"]
+    before = F.col("order_purchase_timestamp") < F.lit(cut).cast("timestamp_ntz")
+    train, test = rows.where(before), rows.where(~before)
+    trees = GBTRegressor(featuresCol="_features", labelCol="log_freight", predictionCol="_log", maxIter=20, maxDepth=4,
+                         stepSize=0.2, seed=7, cacheNodeIds=False)
+    stages = Pipeline(stages=[VectorAssembler(inputCols=inputs, outputCol="_features"), trees])
+    model = stored_model(rows.sparkSession, stages.fit(train), "freight-model")
+    return model.transform(test).select("order_id", "product_id", "seller_id", F.exp("_log").alias("freight_quote"))

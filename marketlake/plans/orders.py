@@ -6,11 +6,12 @@ at most one row per purchase on either side.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from marketlake.functions import year_month
 from marketlake.operators.aggregate import sum0
 from marketlake.plans import clean, model
+from marketlake.session import materialize
 
 DAY_SECONDS = 86400
 
@@ -124,6 +125,55 @@ def review_score_by_seller(reviews: DataFrame, sales: DataFrame) -> DataFrame:
                  .alias("low_share")))
 
 
+def daily_open_purchases(purchases: DataFrame) -> DataFrame:
+    """For each calendar day the purchases placed, delivered and open at its end.
+
+    Cancelled and unavailable purchases are left out, and so are delivered ones
+    without a delivery date.  Days without any purchase are listed too.
+    """
+    placed, delivered = F.to_date("order_purchase_timestamp"), F.to_date("order_delivered_customer_date")
+    status = F.coalesce("order_status", F.lit(""))
+    counted = purchases.where(
+        F.col("order_purchase_timestamp").isNotNull() & ~status.isin("canceled", "unavailable")
+        & ((status != "delivered") | F.col("order_delivered_customer_date").isNotNull()))
+    events = counted.select(F.explode(F.array(
+        F.struct(placed.alias("day"), F.lit(1).alias("placed"), F.lit(0).alias("delivered")),
+        F.struct(delivered.alias("day"), F.lit(0).alias("placed"), F.lit(1).alias("delivered")))).alias("event"))
+    days = (events.select("event.*").where(F.col("day").isNotNull())
+            .groupBy("day").agg(F.sum("placed").alias("placed"), F.sum("delivered").alias("delivered")))
+    calendar = days.agg(F.explode(F.sequence(F.min("day"), F.max("day"))).alias("day"))
+    so_far = Window.orderBy("day")     # one row per day
+    return (calendar.join(days, "day", "left").fillna(0, ["placed", "delivered"])
+            .select("day", "placed", "delivered",
+                    F.sum(F.col("placed") - F.col("delivered")).over(so_far).alias("open_at_end")))
+
+
+WORD = r"[\p{L}\p{M}\p{N}]+"
+
+
+def review_terms(reviews: DataFrame) -> DataFrame:
+    """For each word the scored reviews that hold it, the low ones (1 or 2) and their lift.
+
+    Lift is the word's share of low reviews over that of all reviews with a word.
+    Those totals are counted in the same pass, as the null word that every
+    review with a word also gets.
+    """
+    def words(column: str) -> F.Column:
+        return F.regexp_extract_all(F.lower(F.coalesce(column, F.lit(""))), F.lit(WORD), 0)
+
+    held = F.array_distinct(F.concat(words("review_comment_title"), words("review_comment_message")))
+    low = (F.col("review_score") <= 2).cast("int")
+    counted = materialize(
+        reviews.where(F.col("review_score").isNotNull()).select(low.alias("low"), held.alias("held"))
+        .where(F.size("held") > 0)
+        .select("low", F.explode(F.array_append("held", F.lit(None).cast("string"))).alias("word"))
+        .groupBy("word").agg(F.count(F.lit(1)).alias("review_count"), F.sum("low").alias("low_count")), "review-words")
+    overall = counted.where(F.col("word").isNull()).select(
+        F.when(F.col("low_count") > 0, F.col("low_count") / F.col("review_count"))).scalar()
+    return counted.where(F.col("word").isNotNull()).select(
+        "word", "review_count", "low_count", (F.col("low_count") / F.col("review_count") / overall).alias("lift"))
+
+
 # ---- SQL twins (DuckDB), over the raw tables registered as views ----
 
 _PAY = f"WITH payments AS ({clean.CLEAN_PAYMENTS_SQL})"
@@ -235,3 +285,26 @@ d AS (SELECT order_id,
 SELECT seller_id, count(*) AS delivered_orders, avg(carrier_days) AS avg_days_to_carrier,
        avg(days) AS avg_days_to_buyer, avg(late) AS late_share
 FROM pairs JOIN d USING (order_id) GROUP BY 1"""
+
+DAILY_OPEN_PURCHASES_SQL = f"""
+WITH counted AS (
+  SELECT order_purchase_timestamp::DATE AS placed, order_delivered_customer_date::DATE AS delivered
+  FROM ({clean.CLEAN_PURCHASES_SQL})
+  WHERE order_purchase_timestamp IS NOT NULL AND coalesce(order_status, '') NOT IN ('canceled', 'unavailable')
+    AND (coalesce(order_status, '') <> 'delivered' OR order_delivered_customer_date IS NOT NULL)),
+days AS (SELECT unnest(generate_series(
+           (SELECT least(min(placed), min(delivered)) FROM counted),
+           (SELECT greatest(max(placed), max(delivered)) FROM counted), INTERVAL 1 DAY))::DATE AS day),
+per_day AS (SELECT day, (SELECT count(*) FROM counted WHERE placed = day) AS placed,
+                   (SELECT count(*) FROM counted WHERE delivered = day) AS delivered FROM days)
+SELECT *, (sum(placed - delivered) OVER (ORDER BY day))::BIGINT AS open_at_end FROM per_day"""
+
+REVIEW_TERMS_SQL = f"""
+WITH r AS (SELECT review_score <= 2 AS low, list_distinct(
+             regexp_extract_all(lower(coalesce(review_comment_title, '')), '{WORD}')
+             || regexp_extract_all(lower(coalesce(review_comment_message, '')), '{WORD}')) AS words
+           FROM ({clean.CLEAN_REVIEWS_SQL}) WHERE review_score IS NOT NULL),
+w AS (SELECT unnest(words) AS word, low FROM r)
+SELECT word, count(*) AS review_count, count(*) FILTER (WHERE low) AS low_count,
+       low_count / review_count / nullif((SELECT avg(low::INT) FROM r WHERE len(words) > 0), 0) AS lift
+FROM w GROUP BY word"""

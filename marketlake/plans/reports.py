@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window, functions as F
 
-from marketlake.operators.aggregate import rank_within, sum0, top_k
+from marketlake.operators.aggregate import rank_within, ranked_totals, sum0, top_k
 from marketlake.plans import model
 
 LINE_TOTAL = "line_total"
@@ -211,6 +211,21 @@ def basket_size_distribution(sales: DataFrame) -> DataFrame:
             .orderBy("units"))
 
 
+def product_abc_classes(sales: DataFrame, a: float = 0.8, b: float = 0.95) -> DataFrame:
+    """Each product's revenue, rank and class by the share of revenue of the products above it.
+
+    Class A begins at the top and ends where that share reaches ``a``, class B
+    where it reaches ``b``; the long tail is C.
+    """
+    products = sales.groupBy("product_id").agg(sum0("line_total").cast("double").alias("revenue"))
+    ranked = ranked_totals(products, [F.desc(F.round("revenue", 2)), F.asc("product_id")], "revenue")
+    share = F.when(F.col("_total") != 0, F.col("before") / F.col("_total")).otherwise(0.0)
+    return (ranked.withColumn("_total", ranked.agg(F.sum("revenue")).scalar())
+            .select("product_id", "revenue", F.col("rank").alias("revenue_rank"), share.alias("share_before"))
+            .withColumn("abc_class", F.when(F.col("share_before") < a, "A")
+                        .when(F.col("share_before") < b, "B").otherwise("C")))
+
+
 # ---- SQL twins (DuckDB), over the raw tables registered as views ----
 
 _SALES = f"WITH sales AS ({model.SALES_FACT_SQL})"
@@ -340,3 +355,12 @@ def category_price_bands(lines: DataFrame, products: DataFrame,
                  F.percentile_approx("price", [0.25, 0.5, 0.75], accuracy).alias("_q"))
             .select("category", "lines", F.col("_q")[0].alias("p25_price"),
                     F.col("_q")[1].alias("median_price"), F.col("_q")[2].alias("p75_price")))
+
+PRODUCT_ABC_CLASSES_SQL = f"""
+WITH p AS (SELECT product_id, sum(line_total) AS revenue FROM ({model.SALES_FACT_SQL}) GROUP BY 1),
+r AS (SELECT *, row_number() OVER w AS revenue_rank,
+             coalesce(sum(revenue) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0)
+             / sum(revenue) OVER () AS share_before
+      FROM p WINDOW w AS (ORDER BY round(revenue, 2) DESC, product_id))
+SELECT *, CASE WHEN share_before < 0.8 THEN 'A' WHEN share_before < 0.95 THEN 'B' ELSE 'C' END AS abc_class
+FROM r"""

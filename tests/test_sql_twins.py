@@ -74,6 +74,11 @@ TWINS = {
     "build_model_layer": pipeline.BUILD_MODEL_LAYER_SQL,
     "build_reports_layer": pipeline.BUILD_REPORTS_LAYER_SQL,
     "ingest_capped_geolocation": pipeline.CAPPED_GEO_POINTS_SQL,
+    "city_spelling_map": geo.CITY_SPELLING_MAP_SQL,
+    "daily_open_purchases": orders.DAILY_OPEN_PURCHASES_SQL,
+    "review_terms": orders.REVIEW_TERMS_SQL,
+    "person_address_history": customers.PERSON_ADDRESS_HISTORY_SQL,
+    "product_abc_classes": reports.PRODUCT_ABC_CLASSES_SQL,
     "seller_delivery_performance": orders.SELLER_DELIVERY_PERFORMANCE_SQL,
 }
 
@@ -125,7 +130,9 @@ def test_twin_small(spark, small, duck_small, name):
                                   "clean_geolocation", "sales_fact", "sales_by_city",
                                   "top_customers", "sales_by_month", "cleaning_audit",
                                   "quarantine_rejected_lines", "duplicate_key_audit",
-                                  "profile_null_counts", "orphan_lines", "product_pairs"])
+                                  "profile_null_counts", "orphan_lines", "product_pairs",
+                                  "city_spelling_map", "daily_open_purchases", "review_terms",
+                                  "person_address_history", "product_abc_classes"])
 def test_twin_odd(spark, odd, duck_odd, name):
     expected = duck_odd.execute(TWINS[name]).fetchall()
     got = getattr(jobs, name)(spark, odd).collect()
