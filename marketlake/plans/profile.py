@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, functions as F
 
 from marketlake.functions.sql import raw_sql
 from marketlake.operators.aggregate import union_all
+from marketlake.operators.quality import require_columns
 from marketlake.sources.raw import ORDERED_TABLES, RAW_COLUMNS, RAW_TABLES
 
 
@@ -69,12 +70,13 @@ def duplicate_keys(tables: Mapping[str, tuple[DataFrame, str]],
     """Raw keys found on two or more rows, with rows, versions and first position.
 
     versions counts distinct rows among a key's rows, ignoring the load
-    position (1 means exact repeats only).
+    position (1 means exact repeats only).  Rows are compared by the digests of
+    their JSON text, so long texts aren't shuffled.
     """
     parts = []
     for name, (df, key) in tables.items():
         data_cols = [c for c in df.columns if c != order_col]
-        version = F.struct(*[F.col(c) for c in data_cols])
+        version = F.unhex(F.sha2(F.to_json(F.struct(*data_cols), {"ignoreNullFields": "false"}), 256))
         parts.append(
             df.where(F.col(key).isNotNull())
               .groupBy(F.col(key).alias("key_value"))
@@ -87,9 +89,21 @@ def duplicate_keys(tables: Mapping[str, tuple[DataFrame, str]],
     return union_all(parts)
 
 
+# Columns that cleaning requires of a row beside its key.
+ALSO_REQUIRED = {"purchases": ("customer_id",), "reviews": ("order_id",)}
+
+
+def kept_positions(tables: Mapping[str, tuple[DataFrame, str]], order_col: str = "load_seq") -> DataFrame:
+    """For each raw key the position of the row that cleaning keeps: its first valid one."""
+    return union_all([
+        require_columns(df, (key, *ALSO_REQUIRED.get(name, ())))
+        .groupBy(F.col(key).alias("key_value")).agg(F.min(order_col).alias("position"))
+        .select(F.lit(name).alias("table_name"), "key_value", "position")
+        for name, (df, key) in tables.items()])
+
 
 __all__ = ["row_counts", "preview", "distinct_values", "distinct_sample", "null_counts",
-           "duplicate_keys"]
+           "duplicate_keys", "kept_positions"]
 
 
 # ---- SQL twins (DuckDB), over the raw tables registered as views ----

@@ -1,34 +1,59 @@
 """CSV ingestion into the raw layer.
 
 A source file is read with a header as all-text columns; quoted fields may
-hold commas, doubled quotes and line breaks.  Such a file is not
-splittable, so Spark reads each file in one task; large sources should be
-delivered as many files, named in load order.  The row's position, by file
-name and then within the file, is kept as ``load_seq`` so that "first" keeps
-its meaning after any shuffle.
+hold commas, doubled quotes and line breaks.  A file with quoted line breaks
+can't be split, so one task reads it; a parallel look at the lines of large
+sources finds those without any, which are read in splits.  The row's position
+in its source, by file name and then within the file, is kept as ``load_seq``
+so that "first" keeps its meaning after any shuffle.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from marketlake.session import materialize
 from marketlake.sources.layers import Lake, counts_frame
 from marketlake.sources.raw import apply_null_tokens
 
 ORDER = "load_seq"
-ROWS_PER_SPLIT = 1 << 33    # generated ids count a task's rows in their lower 33 bits
+ROWS_PER_TASK = 1 << 33     # generated ids count a task's rows in their lower 33 bits
+ONE_TASK_BYTES = 128 << 20  # sources up to this size are read whole, without a look at their lines
 
 
-def read_source_csv(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
+def _file_system(spark: SparkSession, path: str):
+    """The Hadoop path and its file system."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def one_record_a_line(spark: SparkSession, path: str) -> bool:
+    """Whether every line of the files holds a whole record.
+
+    Doubled quotes and then whole quoted fields are taken away; a quotation mark
+    that is left may open a field that ends on another line.  Blank lines and
+    stray carriage returns also count as doubtful.
+    """
+    line = F.regexp_replace("value", '""|\r$', "")
+    rest = F.regexp_replace(line, '(^|,)"[^"]*"(?=,|$)', "$1")
+    doubtful = rest.contains('"') | line.contains("\r") | (F.trim(line) == "")
+    return spark.read.text(path, lineSep="\n").where(doubtful).isEmpty()
+
+
+def read_source_csv(spark: SparkSession, path: str, multiline: bool | None = None) -> DataFrame:
     """One CSV file (or folder of them) as all-text rows with a load position.
 
-    The position follows the files in the order of their paths, whatever
-    tasks read them, and the rows within each: a split of a file comes after
-    the splits that begin before it, and generated ids increase within one.
+    The position counts the records before a row in the whole source: files in
+    the order of their paths, whatever tasks read them.  ``multiline`` says
+    whether records may go on over several lines; by default large sources are
+    looked at to find out.
     """
+    if multiline is None:
+        p, files = _file_system(spark, path)
+        multiline = files.getContentSummary(p).getLength() <= ONE_TASK_BYTES or not one_record_a_line(spark, path)
     header = spark.read.csv(path, header=True, inferSchema=False, multiLine=multiline,
                             escape='"').schema
     schema = StructType([StructField(f.name, StringType(), True) for f in header.fields])
@@ -37,14 +62,15 @@ def read_source_csv(spark: SparkSession, path: str, multiline: bool = True) -> D
     row = F.monotonically_increasing_id()
     if multiline and len(df.inputFiles()) < 2:     # one file in one split
         return apply_null_tokens(df).withColumn(ORDER, row)
-    located = df.select("*", F.col("_metadata.file_path").alias("_file"),
-                        F.col("_metadata.file_block_start").alias("_block"))
-    splits = located.select("_file", "_block").distinct().orderBy("_file", "_block").collect()
-    ranks = spark.createDataFrame([(*s, i) for i, s in enumerate(splits)],
-                                  "_file string, _block long, _split long")
-    placed = (located.withColumn("_row", row.bitwiseAND(F.lit(ROWS_PER_SPLIT - 1)))
-              .join(F.broadcast(ranks), ["_file", "_block"])
-              .withColumn(ORDER, F.col("_split") * ROWS_PER_SPLIT + F.col("_row")))
+    # stored first: another reading might cut the files into other splits
+    located = materialize(df.select("*", F.col("_metadata.file_path").alias("_file"),
+                                    F.col("_metadata.file_block_start").alias("_block"),
+                                    row.bitwiseAND(F.lit(ROWS_PER_TASK - 1)).alias("_row")), "located-rows")
+    earlier = Window.orderBy("_file", "_block").rowsBetween(Window.unboundedPreceding, -1)   # one row per split
+    splits = (located.groupBy("_file", "_block").agg(F.min("_row").alias("_first"), F.count(F.lit(1)).alias("_rows"))
+              .select("_file", "_block", "_first", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_before")))
+    placed = located.join(splits, ["_file", "_block"]).withColumn(
+        ORDER, F.col("_before") + F.col("_row") - F.col("_first"))
     return apply_null_tokens(placed.select(*df.columns, ORDER))
 
 
@@ -57,7 +83,7 @@ def first_rows(df: DataFrame, n: int) -> DataFrame:
 
 
 def ingest_raw_layer(spark: SparkSession, sources: Mapping[str, str], lake_root: str,
-                     multiline: bool = True,
+                     multiline: bool | None = None,
                      row_caps: Mapping[str, int] | None = None) -> DataFrame:
     """Load each listed source file into the raw layer; report rows per table.
 
@@ -66,12 +92,10 @@ def ingest_raw_layer(spark: SparkSession, sources: Mapping[str, str], lake_root:
     first n rows of a source (no cap by default).
     """
     lake = Lake(spark, lake_root)
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
     rows = []
     for table, path in sources.items():
-        p = jvm.org.apache.hadoop.fs.Path(path)
-        if not p.getFileSystem(conf).exists(p):
+        p, files = _file_system(spark, path)
+        if not files.exists(p):
             continue
         df = read_source_csv(spark, path, multiline)
         if row_caps and table in row_caps:

@@ -6,7 +6,8 @@ import os
 from pyspark.sql import functions as F
 
 from marketlake.plans import pipeline
-from marketlake.sources.csv_ingest import ingest_raw_layer, read_source_csv
+from marketlake.sources import csv_ingest
+from marketlake.sources.csv_ingest import ingest_raw_layer, one_record_a_line, read_source_csv
 from marketlake.sources.exports import snapshot
 from marketlake.sources.layers import Lake
 from marketlake.sources.raw import RAW_COLUMNS, RAW_TABLES, apply_null_tokens, table_path
@@ -121,9 +122,9 @@ def test_load_position_follows_file_order(spark, tmp_path):
     spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
     try:
         for multiline in (True, False):
-            rows = [r.seller_city for r in read_source_csv(spark, str(tmp_path), multiline)
-                    .orderBy("load_seq").collect()]
-            assert rows == ["first", *(f"later {i}" for i in range(5000))]
+            rows = read_source_csv(spark, str(tmp_path), multiline).orderBy("load_seq").collect()
+            assert [r.seller_city for r in rows] == ["first", *(f"later {i}" for i in range(5000))]
+            assert [r.load_seq for r in rows] == list(range(5001))
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
 
@@ -137,3 +138,23 @@ def test_dropped_rows_are_stored_with_the_clean_layer(spark, odd, tmp_path):
     audit = {r.table_name: r.bad_measure for r in jobs.cleaning_audit(spark, odd).collect()}
     assert got == {t: audit[t] for t in ("purchase_lines", "payments")}
     assert min(got.values()) > 0
+
+
+def test_only_whole_lines_allow_splits(spark, tmp_path):
+    """Made-up lines: quoted commas and doubled quotes stay on a line, quoted breaks don't."""
+    whole = ['a,b', 'x,"1, 2"', '"say ""hi""",y', '"""","",z', ',', '"a","b"']
+    for i, (lines, expected) in enumerate([
+            (whole, True), ([*whole, 'p,"two', 'lines"'], False), ([*whole, '5" pipe,"open', 'end"'], False),
+            ([*whole, 'x,"ends in quotes""', '"'], False), ([*whole, "", "c,d"], False)]):
+        for end in ("\n", "\r\n"):
+            path = tmp_path / f"{i}-{len(end)}.csv"
+            path.write_bytes((end.join(lines) + end).encode())
+            assert one_record_a_line(spark, str(path)) is expected, (lines, end)
+
+
+def test_large_sources_are_split_and_give_the_same_rows(spark, odd, tmp_path, monkeypatch):
+    for table, source in _write_csvs(spark, odd, str(tmp_path), ["buyers", "reviews"]).items():
+        whole = sorted(map(str, read_source_csv(spark, source).collect()))
+        monkeypatch.setattr(csv_ingest, "ONE_TASK_BYTES", 0)
+        assert sorted(map(str, read_source_csv(spark, source).collect())) == whole
+        monkeypatch.undo()
