@@ -74,10 +74,12 @@ def link_conversations(messages: DataFrame, id_column: str = "id", text_column:
     Messages that quote nothing known begin conversations.  ids are whole numbers
     and sent is a number or time that orders messages.  Rows with a null id or
     time neither quote nor are quoted; repeated rows are returned as often as
-    they occur.  Null texts are empty.
+    they occur, and of different messages with one id the earliest is linked.
+    Null texts are empty.
     """
     parsed = materialize(parse(messages, id_column, text_column, sent_column), "messages")
-    known = parsed.where("id IS NOT NULL AND sent IS NOT NULL").dropDuplicates(["id"])
+    known = (parsed.where("id IS NOT NULL AND sent IS NOT NULL").groupBy("id")
+             .agg(F.min(F.struct("sent", "own", "quoted")).alias("first")).select("id", "first.*"))
     quotes = known.select("id", "sent", F.explode("quoted").alias("q")).select("id", "sent", "q.level", "q.hash")
     originals = known.where("own IS NOT NULL").select("id", "sent", F.col("own").alias("hash"))
     links = latest_earlier(quotes, originals).groupBy("id").agg(F.min_by("origin", "level").alias("reply_to"))

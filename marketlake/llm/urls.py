@@ -70,11 +70,10 @@ def segment(name: str, counts: dict[str, int], total: int) -> list[str]:
     """
     best, cut = [0.0] + [-np.inf] * len(name), [0] * (len(name) + 1)
     for end in range(1, len(name) + 1):
-        for start in range(end):
+        starts = range(max(0, end - LONGEST_WORD), end)
+        for start in starts if end < len(name) or 0 in starts else (0, *starts):   # the whole name may be one word
             word = name[start:end]
             size = end - start
-            if size > LONGEST_WORD and word != name:
-                continue
             known = counts.get(word, 0)
             chance = np.log(known / total) if known else -np.log(total) - size * np.log(10)
             if best[start] + chance > best[end]:

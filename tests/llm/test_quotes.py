@@ -21,6 +21,12 @@ def test_conversations(spark):
     assert quotes.link_conversations(mails.limit(0)).count() == 0
 
 
+def test_one_id_with_different_messages(spark):
+    rows = [(1, 10, "first"), (1, 20, "second"), (2, 30, "> first"), (3, 40, "> second")]
+    got = quotes.link_conversations(spark.createDataFrame(rows, "id long, sent long, text string")).collect()
+    assert len(got) == 4 and {r.id: r.reply_to for r in got} == {1: None, 2: 1, 3: None}
+
+
 def test_long_chain(spark):
     rows = [(i, i, f"mail {i}\n> mail {i - 1}") for i in range(1, 60)]
     got = quotes.link_conversations(spark.createDataFrame(rows, "id long, sent long, text string")).collect()

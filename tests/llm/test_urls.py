@@ -12,6 +12,7 @@ def test_segment():
     assert urls.segment("therapist", counts, 10_000) == ["therapist"]
     assert urls.segment("zqxv", counts, 10_000) == ["zqxv"]
     assert urls.segment("", counts, 10_000) == []
+    assert urls.segment("zq" * 20_000, counts, 10_000) == ["zq" * 20_000]     # unknown, however long
 
 
 def test_parts_and_rules(spark):
