@@ -43,12 +43,21 @@ def clean_purchases(spark: SparkSession, root: str) -> DataFrame:
     return RawLake(spark, root).purchases()
 
 
+def _cleaned(spark: SparkSession, root: str, table: str) -> DataFrame:
+    """Store one clean table, with its ``cleaning_counts`` beside it, and return it."""
+    lake = _lake(spark)
+    pipeline.clean_tables_from(spark, root, lake, tables=(table,))
+    return lake.read("clean", table)
+
+
 def clean_purchase_lines(spark: SparkSession, root: str) -> DataFrame:
-    return RawLake(spark, root).lines()
+    """Clean lines; logs and stores how many rows a missing or bad price dropped."""
+    return _cleaned(spark, root, "purchase_lines")
 
 
 def clean_payments(spark: SparkSession, root: str) -> DataFrame:
-    return RawLake(spark, root).payments()
+    """Clean payments; logs and stores how many rows a missing or bad value dropped."""
+    return _cleaned(spark, root, "payments")
 
 
 def clean_reviews(spark: SparkSession, root: str) -> DataFrame:
@@ -64,7 +73,8 @@ def clean_products(spark: SparkSession, root: str) -> DataFrame:
 
 
 def clean_geolocation(spark: SparkSession, root: str) -> DataFrame:
-    return RawLake(spark, root).geolocation()
+    """Clean geo points; logs and stores the rows read and the prefixes written."""
+    return _cleaned(spark, root, "geo_points")
 
 
 def clean_layer(spark: SparkSession, root: str) -> DataFrame:

@@ -9,11 +9,12 @@ recomputation from the source files.
 
 from __future__ import annotations
 
+import logging
 import os
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, functions as F
 
 from marketlake.functions import DEFAULT_YEARS
 from marketlake.plans import clean, model, reports
@@ -45,7 +46,11 @@ CLEAN_ORDER = ("buyers", "merchants", "purchases", "purchase_lines", "payments",
 
 # The clean tables that the model layer and the reports are built from.
 MODEL_SOURCES = ("buyers", "merchants", "purchases", "purchase_lines", "category_names", "products")
-DROPPED = "dropped_rows"
+# Tables whose cleaning drops or merges rows for their values, and the stored table of their counts.
+COUNTED = ("purchase_lines", "payments", "geo_points")
+COUNTS = "cleaning_counts"
+
+log = logging.getLogger(__name__)
 
 
 def clean_tables_from(spark: SparkSession, raw_root: str, lake: Lake,
@@ -54,14 +59,16 @@ def clean_tables_from(spark: SparkSession, raw_root: str, lake: Lake,
     """Run the cleaners of the given tables on a raw folder and store each clean table.
 
     Category names are cleaned and stored before products, which read the
-    stored copy.  Rows dropped for a missing or bad price or payment value
-    are counted while their table is written and stored as ``dropped_rows``
-    in the clean layer.
+    stored copy.  For lines, payments and geo points the rows read, dropped for
+    a missing or bad price or value, and written are counted while the table is
+    written; they are logged, and stored as ``cleaning_counts`` in the clean layer.
     """
-    dropped = {t: Observation(f"{t}_dropped") for t in ("purchase_lines", "payments") if t in tables}
+    dropped = {t: Observation(f"{t}_dropped") for t in ("purchase_lines", "payments")}
+    read = {t: Observation(f"{t}_read") for t in COUNTED}
 
     def raw(t: str) -> DataFrame:
-        return read_raw(spark, raw_root, t)
+        df = read_raw(spark, raw_root, t)
+        return df.observe(read[t], F.count(F.lit(1)).alias("rows")) if t in read else df
 
     cleaners = {
         "buyers": lambda: clean.clean_buyers(raw("buyers")),
@@ -76,16 +83,20 @@ def clean_tables_from(spark: SparkSession, raw_root: str, lake: Lake,
                                                  lake.read("clean", "category_names")),
         "geo_points": lambda: clean.clean_geolocation(raw("geo_points")),
     }
-    # category names first: products read the stored copy
-    first = {"category_names": lambda: lake.write("clean", "category_names",
-                                                  cleaners["category_names"]())}
-    done = dict(run_concurrently(first, 1))
+    done = {}
+    if "category_names" in tables:    # first, as products read the stored copy
+        done["category_names"] = lake.write("clean", "category_names", cleaners["category_names"]())
     rest = {t: (lambda t=t: lake.write("clean", t, cleaners[t]()))
             for t in tables if t != "category_names"}
     done.update(run_concurrently(rest))
-    if dropped:
-        counts = [(t, int(seen.get["dropped"])) for t, seen in dropped.items()]
-        lake.write("clean", DROPPED, counts_frame(spark, counts, "table_name string, dropped bigint"))
+    counts = [(t, read[t].get["rows"], dropped[t].get["dropped"] if t in dropped else None, done[t])
+              for t in COUNTED if t in tables]
+    if counts:
+        lake.write("clean", COUNTS, counts_frame(
+            spark, counts, "table_name string, rows_read bigint, rows_dropped bigint, rows_written bigint"))
+    for table, rows, bad, written in counts:
+        log.warning("%s: %d rows read, %s%d written", table, rows,
+                    "" if bad is None else f"{bad} dropped for a missing or bad amount, ", written)
     return [(table, done[table]) for table in CLEAN_ORDER if table in tables]
 
 

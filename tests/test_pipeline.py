@@ -129,15 +129,19 @@ def test_load_position_follows_file_order(spark, tmp_path):
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
 
 
-def test_dropped_rows_are_stored_with_the_clean_layer(spark, odd, tmp_path):
+def test_counts_of_cleaning_are_stored_and_logged(spark, odd, tmp_path, caplog):
     from marketlake import jobs
-    from marketlake.plans.pipeline import clean_tables_from
     lake = Lake(spark, str(tmp_path / "lake"))
-    clean_tables_from(spark, odd, lake)
-    got = {r.table_name: r.dropped for r in lake.read("clean", "dropped_rows").collect()}
+    tables = ("purchase_lines", "payments", "geo_points")
+    pipeline.clean_tables_from(spark, odd, lake, tables=tables)
+    got = {r.table_name: r for r in lake.read("clean", "cleaning_counts").collect()}
     audit = {r.table_name: r.bad_measure for r in jobs.cleaning_audit(spark, odd).collect()}
-    assert got == {t: audit[t] for t in ("purchase_lines", "payments")}
-    assert min(got.values()) > 0
+    for t in tables:
+        assert got[t].rows_read == spark.read.parquet(table_path(odd, t)).count()
+        assert got[t].rows_written == lake.read("clean", t).count()
+    assert {t: got[t].rows_dropped for t in tables} == {
+        "purchase_lines": audit["purchase_lines"], "payments": audit["payments"], "geo_points": None}
+    assert got["payments"].rows_dropped > 0 and f"{got['payments'].rows_dropped} dropped" in caplog.text
 
 
 def test_only_whole_lines_allow_splits(spark, tmp_path):
