@@ -4,6 +4,7 @@ import pytest
 
 from marketlake import jobs
 from marketlake.plans import audit
+from marketlake.plans.lake import RawLake
 from marketlake.sources.raw import read_raw
 
 NO_SLOW_PATH = ["sales_fact", "sales_by_month", "top_products", "top_customers",
@@ -58,7 +59,10 @@ def test_keep_first_limits_rows_on_both_sides_of_the_shuffle(spark, small):
 @pytest.mark.parametrize("name", ["sales_by_city", "top_sellers", "clean_geolocation",
                                   "clean_purchase_lines", "cohort_retention"])
 def test_aggregates_combine_before_the_shuffle(spark, small, name):
-    plan = getattr(jobs, name)(spark, small)._jdf.queryExecution().sparkPlan().toString()
+    # the cleaning jobs return stored tables, so the plan that fills them is read instead
+    cleaners = {"clean_geolocation": RawLake.geolocation, "clean_purchase_lines": RawLake.lines}
+    df = cleaners[name](RawLake(spark, small)) if name in cleaners else getattr(jobs, name)(spark, small)
+    plan = df._jdf.queryExecution().sparkPlan().toString()
     assert "partial_" in plan or "mode(" in plan
 
 
