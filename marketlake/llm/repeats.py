@@ -8,6 +8,10 @@ suffix array with its Burrows-Wheeler transform finds which pieces share
 strings of that length and the smallest document that holds them.  A last pass
 over the batches removes the covered bytes.  Popular passages travel once per
 batch, not once per document.
+
+Fragments that a sample finds very often rank last when the smallest is chosen.
+A string at the edge of a popular passage is so filed under the text beside the
+passage, which differs between documents, and not with all other such edges.
 """
 
 from __future__ import annotations
@@ -30,6 +34,9 @@ from marketlake.session import materialize
 BATCH_BYTES = 4 << 20     # text packed into one batch
 DEAL_BYTES = 8 << 20      # text that a share of the fragments stands for
 HASHED_AT_ONCE = 1 << 16
+SAMPLED = 1 << 12         # one of so many fragments is sampled
+OFTEN = 8                 # times that a frequent fragment is in the sample
+FILTER_BITS = 22          # frequent fragments are known by so many bits of their hash
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -44,23 +51,50 @@ def _unpack(data: bytes) -> pa.RecordBatch:
     return pa.ipc.open_stream(data).read_next_batch()
 
 
-def _window_minima(text: np.ndarray, length: int) -> np.ndarray:
-    """Smallest fragment hash within each string of ``length`` bytes, by its first place."""
+def _fragment_hashes(text: np.ndarray, fragment: int) -> np.ndarray:
+    """Hash of the ``fragment`` bytes from each place on."""
+    part = text.astype(np.uint64) + np.uint64(1)
+    count = len(part) - fragment + 1
+    power, width, hashed, done = np.full(1, MIX), 1, np.zeros(count, np.uint64), 0
+    while width <= fragment:        # a polynomial hash, assembled from powers of two
+        if fragment & width:
+            hashed = hashed * power + part[done:done + count]
+            done += width
+        if 2 * width <= fragment:
+            part = part[:-width] * power + part[width:]
+        power, width = power * power, 2 * width
+    hashed = (hashed ^ (hashed >> np.uint64(31))) * MIX
+    hashed ^= hashed >> np.uint64(32)
+    return hashed
+
+
+def _filed(hashed: np.ndarray) -> np.ndarray:
+    """Place of each hash in the filter of frequent fragments."""
+    return (hashed & np.uint64((1 << FILTER_BITS) - 1)).astype(np.int64)
+
+
+def _sample(text: np.ndarray, length: int, one_of: int) -> np.ndarray:
+    """Filter places of fragments drawn evenly from the text."""
     fragment = length // 2 - 1
+    places = len(text) - fragment + 1
+    if places < 1:
+        return np.zeros(0, np.int64)
+    rng = np.random.default_rng()
+    at = rng.integers(0, places, rng.poisson(places / one_of))
+    drawn = text[at[:, None] + np.arange(fragment)].ravel()
+    return _filed(_fragment_hashes(drawn, fragment)[::fragment]) if len(at) else at
+
+
+def _window_minima(text: np.ndarray, length: int, frequent: np.ndarray) -> np.ndarray:
+    """Smallest fragment hash within each string of ``length`` bytes; those of frequent fragments rank last."""
+    fragment = length // 2 - 1
+    last = np.zeros(1 << FILTER_BITS if len(frequent) else 0, np.uint64)
+    last[frequent] = np.uint64(1 << 63)
     found = []
     for at in range(0, len(text) - length + 1, HASHED_AT_ONCE):
-        part = text[at:at + HASHED_AT_ONCE + length - 1].astype(np.uint64) + np.uint64(1)
-        count = len(part) - fragment + 1
-        power, width, hashed, done = np.full(1, MIX), 1, np.zeros(count, np.uint64), 0
-        while width <= fragment:        # a polynomial hash, assembled from powers of two
-            if fragment & width:
-                hashed = hashed * power + part[done:done + count]
-                done += width
-            if 2 * width <= fragment:
-                part = part[:-width] * power + part[width:]
-            power, width = power * power, 2 * width
-        hashed = (hashed ^ (hashed >> np.uint64(31))) * MIX
-        hashed ^= hashed >> np.uint64(32)
+        hashed = _fragment_hashes(text[at:at + HASHED_AT_ONCE + length - 1], fragment)
+        if len(frequent):
+            hashed = (hashed >> np.uint64(1)) | last[_filed(hashed)]
         window, width = length - fragment + 1, 1
         low = hashed
         while 2 * width <= window:
@@ -70,20 +104,25 @@ def _window_minima(text: np.ndarray, length: int) -> np.ndarray:
     return np.concatenate(found) if found else np.zeros(0, np.uint64)
 
 
+def _text_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """All bytes of the texts, and where each text starts and the last ends."""
+    texts = texts.cast(pa.large_binary()).fill_null(b"")
+    ends = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1]
+    return np.frombuffer(texts.buffers()[2] or b"", np.uint8)[ends[0]:ends[-1]], ends - ends[0]
+
+
 class _Batch:
     """A packed batch with its pieces: runs of strings that share their smallest fragment."""
 
-    def __init__(self, data: bytes, id_column: str, text_column: str, length: int, shares: int):
+    def __init__(self, data: bytes, id_column: str, text_column: str, length: int, shares: int,
+                 frequent: np.ndarray):
         self.rows = _unpack(data)
-        texts = self.rows.column(text_column).cast(pa.large_binary()).fill_null(b"")
-        ends = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1]
-        self.offsets = ends - ends[0]
-        self.text = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[ends[0]:ends[-1]]
+        self.text, self.offsets = _text_of(self.rows.column(text_column))
         ids = self.rows.column(id_column)
         self.ids = ids.cast(pa.int64()).fill_null(0).to_numpy(zero_copy_only=False)
         sizes = np.diff(self.offsets)
         document = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)
-        low = _window_minima(self.text, length)
+        low = _window_minima(self.text, length, frequent)
         named = ids.is_valid().to_numpy(zero_copy_only=False)
         whole = document[:len(low)] == document[length - 1:]
         whole &= named[document[:len(low)]]
@@ -200,16 +239,21 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
             sizes = sizes.fill_null(0).to_pylist()
             for part in slices(sizes, BATCH_BYTES):
                 some = batch.slice(part.start, part.stop - part.start)
+                text, _ = _text_of(some.column(some.schema.get_field_index(text_column)))
                 yield pa.RecordBatch.from_pydict({
                     "batch": [uuid.uuid4().hex], "bytes": pa.array([sum(sizes[part])], pa.int64()),
+                    "sample": pa.array([_sample(text, length, SAMPLED)], pa.list_(pa.int64())),
                     "data": pa.array([_pack(some)], pa.binary())})
 
-    packed = materialize(docs.mapInArrow(pack, "batch string, bytes long, data binary"), "packed")
+    packed = materialize(docs.mapInArrow(pack, "batch string, bytes long, sample array<long>, data binary"), "packed")
     total = packed.agg(F.sum("bytes")).first()[0] or 0
     shares = 1 + total // DEAL_BYTES
+    often = (packed.select(F.explode("sample").alias("place")).groupBy("place").count()
+             .where(F.col("count") >= OFTEN).select("place").toPandas())
+    frequent = often["place"].to_numpy(np.int64)
 
     def opened(row: dict) -> _Batch:
-        return _Batch(row["data"], id_column, text_column, length, shares)
+        return _Batch(row["data"], id_column, text_column, length, shares, frequent)
 
     def fragments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -260,7 +304,7 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
                         "owners": pa.array([low[part].astype("<i8").tobytes()], pa.binary()),
                         "single": pa.array([(low == high)[part].tobytes()], pa.binary())})
 
-    answers = (packed.join(searched, "batch")
+    answers = (packed.select("batch", "data").join(searched, "batch")
                .mapInArrow(pieces, "share long, batch string, text binary, sizes binary, slots binary, "
                                    "owners binary, single binary")
                .groupBy("share").applyInArrow(lambda table: _owners_of_pieces(table, length),
@@ -276,7 +320,7 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
                 yield _without(own, _covered(own, wanted(row), row["answers"] or [], length), as_text, out_schema)
 
     out_schema = to_arrow_schema(schema)
-    return (packed.join(searched, "batch", "left").join(answers, "batch", "left")
+    return (packed.select("batch", "data").join(searched, "batch", "left").join(answers, "batch", "left")
             .mapInArrow(cut, schema))
 
 

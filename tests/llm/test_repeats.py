@@ -1,8 +1,11 @@
 """Removed passages against a direct search over all strings."""
 
 import random
+from collections import Counter
 
 import numpy as np
+import pyarrow as pa
+import pytest
 from hypothesis import given, settings, strategies as st
 
 from marketlake.llm import repeats, suffixes
@@ -29,7 +32,9 @@ def direct(rows, length):
     return out
 
 
-def test_against_direct_search(spark, monkeypatch):
+@pytest.mark.parametrize("sampled", [repeats.SAMPLED, 4])     # without and with frequent fragments
+def test_against_direct_search(spark, monkeypatch, sampled):
+    monkeypatch.setattr(repeats, "SAMPLED", sampled)
     monkeypatch.setattr(repeats, "BATCH_BYTES", 3000)
     monkeypatch.setattr(repeats, "DEAL_BYTES", 3000)
     rng = random.Random(2)
@@ -50,6 +55,26 @@ def test_against_direct_search(spark, monkeypatch):
         assert got[k] == (kept, edges), k
 
 
+def test_edges_of_a_popular_passage_stay_apart():
+    """What is dealt out for one popular passage does not grow with the documents around it."""
+    rng = random.Random(5)
+    some = lambda letters, size: "".join(rng.choice(letters) for _ in range(size))
+    passage = some("abcdefgh ", 90)
+    texts = [some("abcdefghijklmnopqrstuvwxyz ", 60) + passage + some("abcdefghijklmnopqrstuvwxyz ", 60) for _ in range(3000)]
+    batch = repeats._pack(pa.RecordBatch.from_pydict({"doc_id": list(range(3000)), "text": texts}))
+    places, counts = np.unique(repeats._sample(np.frombuffer("".join(texts).encode(), np.uint8), 50, 16), return_counts=True)
+
+    def largest_group(frequent):
+        own = repeats._Batch(batch, "doc_id", "text", 50, 1, frequent)
+        keys, counts = np.unique(own.key, return_counts=True)
+        first, _, slot, pieces, _ = own.repeated(keys[counts > 1], 50)
+        key = dict(zip(own.first.tolist(), own.key.tolist()))
+        return max(Counter(dict(zip(slot.tolist(), (key[f] for f in first.tolist()))).values()).values())
+
+    assert largest_group(places[:0]) > 2000
+    assert largest_group(places[counts >= repeats.OFTEN]) < 300
+
+
 def test_text_drops_only_cut_characters(spark):
     shared = "x" * 60
     rows = spark.createDataFrame([(1, shared + "é"), (2, shared + "è end")], "doc_id long, text string")
