@@ -1,8 +1,8 @@
-"""URL filter: host names cut into words, then a naive Bayes verdict on the words.
+"""URL filter: names in urls cut into words, then a naive Bayes verdict on the words.
 
-Host labels such as ``freebets`` join words without a mark.  A unigram model of
-the pages' own words finds the likeliest cut of each different host by Viterbi
-search; the candidates of a host meet the word counts in a join, so the
+Names in hosts and paths, such as ``freebets``, join words without a mark.  A unigram
+model of the pages' own words finds the likeliest cut of each different name by Viterbi
+search; the candidates of a name meet the word counts in a join, so the
 vocabulary is never held in one place.  Multinomial naive Bayes then scores the
 words of host and path.  It learns from all urls: those whose words name an
 unwanted topic are its examples to block, so that words which keep such company
@@ -92,12 +92,12 @@ def word_counts(pages: DataFrame, html_column: str) -> DataFrame:
                .groupBy("word").agg(F.count(F.lit(1)).alias("n")))
 
 
-def segment_hosts(hosts: DataFrame, words: DataFrame) -> DataFrame:
-    """Columns host and words (array) of different hosts, given a table of word counts."""
+def segment_texts(texts: DataFrame, words: DataFrame) -> DataFrame:
+    """Columns text and words (array) of different texts with their names, given a table of word counts."""
     words = materialize(words, "words")
     total = 1 + (words.agg(F.sum("n")).first()[0] or 0)
     given = {w: max(2, total // 10_000) for w in (*UNWANTED, *EVERYDAY)}
-    names = hosts.select("host", F.explode(F.array_distinct(F.regexp_extract_all("host", F.lit("[a-z]{2,}"), 0))).alias("name"))
+    names = texts.select("text", F.posexplode("names").alias("at", "name"))
     size = F.length("name")
     starts = F.sequence(F.lit(1), size - 1)
     parts = F.flatten(F.transform(starts, lambda i: F.transform(
@@ -114,8 +114,9 @@ def segment_hosts(hosts: DataFrame, words: DataFrame) -> DataFrame:
 
     cuts = (names.select("name").distinct().join(known, "name", "left")
             .mapInPandas(cut, "name string, words array<string>"))
-    found = names.join(cuts, "name").groupBy("host").agg(F.flatten(F.collect_list("words")).alias("words"))
-    return hosts.join(found, "host", "left").select("host", F.coalesce("words", F.array().cast("array<string>")).alias("words"))
+    found = names.join(cuts, "name").groupBy("text").agg(F.flatten(F.transform(
+        F.array_sort(F.collect_list(F.struct("at", "words"))), lambda part: part["words"])).alias("words"))
+    return texts.join(found, "text", "left").select("text", F.coalesce("words", F.array().cast("array<string>")).alias("words"))
 
 
 def _bucket(word: Column) -> Column:
@@ -133,11 +134,17 @@ def judge(pages: DataFrame, rules: Sequence[Rule], id_column: str = "page_id", u
     """
     pages = pages.select(F.col(id_column).alias("id"), host_of(F.col(url_column)).alias("host"),
                          path_of(F.col(url_column)).alias("path"), F.col(html_column).alias("html"))
-    hosts = materialize(segment_hosts(pages.select("host").distinct(), word_counts(pages, "html")), "hosts")
-    path_words = F.regexp_extract_all(F.lower("path"), F.lit("[a-z]{2,}"), 0)
-    tokens = (pages.drop("html").join(hosts, "host")
-              .withColumn("words", F.concat("words", F.transform(path_words, lambda w: F.concat(F.lit("/"), w)))))
-    named = F.arrays_overlap("words", F.array(*map(F.lit, UNWANTED)))
+    names = F.regexp_extract_all("text", F.lit("[a-z]{2,}"), 0)
+    hosts = pages.select(F.col("host").alias("text")).distinct().withColumn("names", F.array_distinct(names))
+    paths = pages.select(F.lower("path").alias("text")).where("text != ''").distinct().withColumn("names", names)
+    # a path starts with a slash, which no host has
+    texts = materialize(segment_texts(hosts.unionByName(paths), word_counts(pages, "html")), "url-words")
+    of_host = texts.select(F.col("text").alias("host"), F.col("words").alias("host_words"))
+    of_path = texts.select(F.col("text").alias("_path"), F.transform(
+        "words", lambda w: F.concat(F.lit("/"), w)).alias("path_words"))
+    tokens = (pages.drop("html").withColumn("_path", F.lower("path")).join(of_host, "host").join(of_path, "_path", "left")
+              .withColumn("words", F.concat("host_words", F.coalesce("path_words", F.array().cast("array<string>")))))
+    named = F.arrays_overlap("words", F.array(*(F.lit(mark + word) for word in UNWANTED for mark in ("", "/"))))
     counts = (tokens.select(named.alias("block"), F.explode("words").alias("word"))
               .groupBy(_bucket(F.col("word")).alias("bucket"))
               .agg(F.count_if("block").alias("block"), F.count_if(~F.col("block")).alias("allow")).toPandas())

@@ -38,3 +38,13 @@ def test_words_in_the_company_of_unwanted_ones_block(spark):
     got = {r.host: r for r in urls.judge(rows, ()).collect()}
     assert got["luckybonus.org"].words[:2] == ["lucky", "bonus"] and got["luckybonus.org"].verdict == "block"
     assert got["luckycasino.org"].verdict == "block" and got["rosegarden.org"].verdict == "allow"
+
+
+def test_unwanted_topics_in_paths_block(spark):
+    html = "<p>garden rose online recipe</p>" * 5
+    paths = ["casino/poker", "onlinecasino", "Casino"] * 10 + ["recipe", "garden/rose", "rosegarden"] * 20
+    rows = spark.createDataFrame([(i, f"http://site.net/{p}", html) for i, p in enumerate(paths)],
+                                 "page_id long, url string, html string")
+    got = {r.path: r for r in urls.judge(rows, ()).collect()}
+    assert got["/onlinecasino"].words == ["site", "net", "/online", "/casino"]
+    assert {p for p, r in got.items() if r.verdict == "block"} == {"/casino/poker", "/onlinecasino", "/Casino"}
