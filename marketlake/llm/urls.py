@@ -11,6 +11,7 @@ count too.  Allow and block rules for domains come before the model.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -27,7 +28,6 @@ UNWANTED = ("casino", "bet", "bets", "betting", "poker", "slots", "jackpot", "ga
 EVERYDAY = ("www", "blog", "shop", "news", "free", "win", "cheap", "track", "farm", "online", "store", "best", "my",
             "the", "web", "info", "home", "forum", "wiki", "mail", "cdn", "img", "app", "example", "com", "net", "org")
 LONGEST_WORD = 20
-BUCKETS = 1 << 16     # word counts of the classes are kept by hash, in tables of this fixed size
 
 
 @dataclass(frozen=True)
@@ -119,8 +119,13 @@ def segment_texts(texts: DataFrame, words: DataFrame) -> DataFrame:
     return texts.join(found, "text", "left").select("text", F.coalesce("words", F.array().cast("array<string>")).alias("words"))
 
 
-def _bucket(word: Column) -> Column:
-    return F.pmod(F.xxhash64(word), F.lit(BUCKETS)).cast("int")
+def word_odds(words: DataFrame) -> DataFrame:
+    """Columns word and odds, the log-odds for blocking, given how often each class has a word."""
+    counts = materialize(words.groupBy("word").agg(F.sum("block").alias("block"), F.sum("allow").alias("allow")), "word-classes")
+    total = counts.agg(F.coalesce(F.sum("block"), F.lit(0)).alias("block"), F.coalesce(F.sum("allow"), F.lit(0)).alias("allow"),
+                       F.greatest(F.count(F.lit(1)), F.lit(1)).alias("used")).first()
+    chance = lambda name: F.log((F.col(name) + 1) / F.lit(float(total[name] + total["used"])))
+    return counts.select("word", (chance("block") - chance("allow")).alias("odds"))
 
 
 def judge(pages: DataFrame, rules: Sequence[Rule], id_column: str = "page_id", url_column: str = "url",
@@ -137,30 +142,33 @@ def judge(pages: DataFrame, rules: Sequence[Rule], id_column: str = "page_id", u
     names = F.regexp_extract_all("text", F.lit("[a-z]{2,}"), 0)
     hosts = pages.select(F.col("host").alias("text")).distinct().withColumn("names", F.array_distinct(names))
     paths = pages.select(F.lower("path").alias("text")).where("text != ''").distinct().withColumn("names", names)
-    # a path starts with a slash, which no host has
-    texts = materialize(segment_texts(hosts.unionByName(paths), word_counts(pages, "html")), "url-words")
-    of_host = texts.select(F.col("text").alias("host"), F.col("words").alias("host_words"))
-    of_path = texts.select(F.col("text").alias("_path"), F.transform(
-        "words", lambda w: F.concat(F.lit("/"), w)).alias("path_words"))
-    tokens = (pages.drop("html").withColumn("_path", F.lower("path")).join(of_host, "host").join(of_path, "_path", "left")
-              .withColumn("words", F.concat("host_words", F.coalesce("path_words", F.array().cast("array<string>")))))
-    named = F.arrays_overlap("words", F.array(*(F.lit(mark + word) for word in UNWANTED for mark in ("", "/"))))
-    counts = (tokens.select(named.alias("block"), F.explode("words").alias("word"))
-              .groupBy(_bucket(F.col("word")).alias("bucket"))
-              .agg(F.count_if("block").alias("block"), F.count_if(~F.col("block")).alias("allow")).toPandas())
-    classes = tokens.agg(F.count_if(named), F.count_if(~named)).first()
-    block, allow = (np.bincount(counts["bucket"], counts[c], BUCKETS) for c in ("block", "allow"))
-    used = max(1, len(counts))
-    odds = np.log((block + 1) / (block.sum() + used)) - np.log((allow + 1) / (allow.sum() + used))
-    odds[block + allow == 0] = 0.0
-    prior = float(np.log((classes[0] + 1) / (classes[1] + 1)))
-    model = {int(b): float(odds[b]) for b in np.flatnonzero(odds)}
-
-    @F.pandas_udf("double")
-    def score(buckets: pd.Series) -> pd.Series:
-        return buckets.map(lambda own: prior + sum(model.get(b, 0.0) for b in own))
-
-    scored = tokens.withColumn("score", score(F.transform("words", _bucket)))
+    texts = segment_texts(hosts.unionByName(paths), word_counts(pages, "html"))
+    mark = F.when(F.col("text").startswith("/"), "/").otherwise("")     # starts every path but no host
+    texts = materialize(texts.select("text", F.transform("words", lambda w: F.concat(mark, w)).alias("words")), "url-words")
+    unwanted = F.array(*(F.lit(slash + word) for word in UNWANTED for slash in ("", "/")))
+    pages = pages.drop("html").withColumn("_path", F.lower("path"))
+
+    def with_texts(found: DataFrame, *columns: str) -> DataFrame:
+        """pages with the given columns of their host, and of their path after ``path_``."""
+        of_host = found.select(F.col("text").alias("host"), *columns)
+        of_path = found.select(F.col("text").alias("_path"), *(F.col(c).alias(f"path_{c}") for c in columns))
+        return pages.join(of_host, "host").join(of_path, "_path", "left")
+
+    named = with_texts(texts.select("text", F.arrays_overlap("words", unwanted).alias("named")), "named").select(
+        "host", "_path", (F.col("named") | F.coalesce("path_named", F.lit(False))).alias("block"))
+    classes = named.agg(F.count_if("block"), F.count_if(~F.col("block"))).first()
+    prior = math.log((classes[0] + 1) / (classes[1] + 1))
+    held = (named.select("block", F.explode(F.array("host", "_path")).alias("text")).where("text != ''").groupBy("text")
+            .agg(F.count_if("block").alias("block"), F.count_if(~F.col("block")).alias("allow")))
+    words = texts.select("text", F.explode("words").alias("word"))
+    odds = word_odds(held.join(words, "text").select("word", "block", "allow"))
+    sums = words.join(odds, "word").groupBy("text").agg(F.aggregate(     # sorted, so that equal words have equal sums
+        F.array_sort(F.collect_list("odds")), F.lit(0.0), lambda total, x: total + x).alias("odds"))
+    judged = materialize(texts.join(sums, "text", "left").select("text", "words", F.coalesce("odds", F.lit(0.0)).alias("odds")),
+                         "url-odds")
+    scored = with_texts(judged, "words", "odds").select(
+        "id", "host", "path", F.concat("words", F.coalesce("path_words", F.array().cast("array<string>"))).alias("words"),
+        (F.lit(prior) + F.col("odds") + F.coalesce("path_odds", F.lit(0.0))).alias("score"))
     ruled = scored.withColumn("match", match_rules(F.col("host"), F.col("path"), rules))
     allowed = F.coalesce("match.allow", F.col("score") <= 0)
     return ruled.select("id", "host", "path", F.col("match.rule").alias("rule"),

@@ -48,3 +48,12 @@ def test_unwanted_topics_in_paths_block(spark):
     got = {r.path: r for r in urls.judge(rows, ()).collect()}
     assert got["/onlinecasino"].words == ["site", "net", "/online", "/casino"]
     assert {p for p, r in got.items() if r.verdict == "block"} == {"/casino/poker", "/onlinecasino", "/Casino"}
+
+
+def test_each_word_has_its_own_counts(spark):
+    """The made-up names baba and rafe have equal xxhash64 values modulo 65,536."""
+    hosts = ["baba-casino"] * 10 + ["rafe", "garden"] * 50 + ["baba"]
+    rows = spark.createDataFrame([(i, f"http://{h}.org", "<p>garden</p>") for i, h in enumerate(hosts)],
+                                 "page_id long, url string, html string")
+    got = {r.host: r.verdict for r in urls.judge(rows, ()).collect()}
+    assert got == {"baba-casino.org": "block", "baba.org": "block", "rafe.org": "allow", "garden.org": "allow"}
