@@ -3,16 +3,18 @@
 Each source's documents form blocks of equal size.  Block i of a source with
 weight w is released at time (i - 1) / w and due at i / w, in slots of one block;
 the earliest deadline goes first.  At any time every source then lies less than
-one block off its target.  The schedule repeats after a fixed period, so a
-block's slot follows from one period's table by arithmetic.  When a source runs
-out, the others share its weight and a new schedule starts.
+one block off its target.  Times follow from the exact weights in whole numbers,
+so no error builds up however long the mix is.  When a source runs out, the
+others share its weight and a new schedule starts.
 """
 
 from __future__ import annotations
 
 import heapq
+import itertools
 import math
-from dataclasses import dataclass
+from collections import defaultdict
+from fractions import Fraction
 
 import numpy as np
 import pandas as pd
@@ -20,71 +22,48 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from marketlake.session import materialize
 
-PERIOD = 4096           # slots after which the schedule repeats; weights are multiples of 1 / PERIOD
 PART_SIZE = 32 << 20    # summed size of the documents that are ordered in one task
 
 
-def whole_shares(weights: dict, period: int = PERIOD) -> dict:
-    """Slots of a period for each weight: at least one each, by largest remainder."""
-    if len(weights) > period:
-        raise ValueError(f"{len(weights)} sources need a period of as many slots")
-    total, spare = sum(weights.values()), period - len(weights)
-    exact = {s: spare * w / total for s, w in weights.items()}
-    shares = {s: 1 + math.floor(x) for s, x in exact.items()}
-    behind = sorted(exact, key=lambda s: (math.floor(exact[s]) - exact[s], str(s)))
-    for s in behind[:period - sum(shares.values())]:
-        shares[s] += 1
-    return shares
-
-
-def one_period(shares: dict) -> dict:
-    """Slots of each source's blocks: earliest deadline first among the released ones."""
-    period = sum(shares.values())
-    released = [(0, str(s), s, 1) for s in shares]
-    heapq.heapify(released)
-    due: list[tuple] = []
-    slots: dict = {s: [] for s in shares}
-    for now in range(period):
-        while released and released[0][0] <= now:
-            _, name, source, i = heapq.heappop(released)
-            heapq.heappush(due, (-(-i * period // shares[source]), name, source, i))
-        _, name, source, i = heapq.heappop(due)
-        slots[source].append(now)
-        if i < shares[source]:
-            heapq.heappush(released, (i * period // shares[source], name, source, i + 1))
-    return {s: np.array(x, np.int64) for s, x in slots.items()}
-
-
-@dataclass(frozen=True)
-class Stretch:
-    """Part of one source's schedule: from a block and a slot on, its slots in each period."""
-
-    block: int
-    slot: int
-    slots: np.ndarray
-    period: int
-
-    def slot_of(self, block: np.ndarray) -> np.ndarray:
-        turn, place = np.divmod(block - self.block, len(self.slots))
-        return self.slot + turn * self.period + self.slots[place]
-
-
-def schedule(blocks: dict, weights: dict, period: int = PERIOD) -> dict:
-    """Stretches of every source, until all blocks have a slot."""
-    stretches: dict = {s: [] for s in blocks}
-    left, start = {s: n for s, n in blocks.items() if n}, 0
-    while left:
-        slots = one_period(whole_shares({s: weights[s] for s in left}, period))
-        now = {s: Stretch(blocks[s] - n, start, slots[s], period) for s, n in left.items()}
-        end = min(int(now[s].slot_of(np.array(blocks[s] - 1))) for s in left) + 1
-        for s in list(left):
-            stretches[s].append(now[s])
-            turns, rest = divmod(end - start, period)
-            left[s] -= turns * len(slots[s]) + int(np.searchsorted(slots[s], rest))
-            if left[s] <= 0:
-                del left[s]
-        start = end
-    return stretches
+def schedule(blocks: dict, weights: dict) -> dict:
+    """Slots of each source's blocks: earliest deadline first among the released ones.
+
+    Sources of weight 0 follow when all others have run out.
+    """
+    exact = {s: Fraction(weights[s]) for s in blocks}
+    scale = math.lcm(*(w.denominator for w in exact.values()))
+    whole = {s: int(w * scale) for s, w in exact.items()}
+    sources = sorted(blocks, key=lambda s: (-whole[s], s is not None, str(s)))
+    slots = {s: np.zeros(blocks[s], np.int64) for s in sources}
+    shares = [whole[s] for s in sources]
+    placed = [0] * len(sources)
+    left, start = [k for k, s in enumerate(sources) if blocks[s]], 0
+    total = sum(shares[k] for k in left)
+    while left and total:
+        # first blocks are released at once and due by falling weight, which is the order of left
+        taken, released, due, first = defaultdict(int), [], [], 0
+        for now in itertools.count():
+            while released and released[0][0] <= now:
+                _, k = heapq.heappop(released)
+                heapq.heappush(due, (-(-(taken[k] + 1) * total // shares[k]), k))
+            k = left[first] if first < len(left) else None
+            if k is not None and shares[k] and (not due or (-(-total // shares[k]), k) < due[0]):
+                first += 1
+            else:
+                _, k = heapq.heappop(due)
+            slots[sources[k]][placed[k]] = start + now
+            placed[k] += 1
+            taken[k] += 1
+            if placed[k] == blocks[sources[k]]:
+                left.remove(k)
+                total -= shares[k]
+                start += now + 1
+                break
+            heapq.heappush(released, (taken[k] * total // shares[k], k))
+    if left:
+        rest = schedule({sources[k]: blocks[sources[k]] for k in left}, {sources[k]: 1 for k in left})
+        slots |= {s: start + own for s, own in rest.items()}
+    return slots
 
 
 def tempered(sizes: dict, power: float = 0.5) -> dict:
@@ -120,18 +99,14 @@ def mix(docs: DataFrame, weights: dict | None = None, id_column: str = "doc_id",
              sums.groupBy("_source", "_none").agg(F.sum("_sum").alias("size")).collect()}
     blocks = {s: max(1, -(-n // block_size)) for s, n in sizes.items()}
     targets = weights or tempered(sizes)
-    stretches = schedule(blocks, {s: targets[s] for s in blocks})
+    slots = schedule(blocks, {s: targets[s] for s in blocks})
     last = {s: n - 1 for s, n in blocks.items()}
 
     @F.pandas_udf("long")
     def slot(source: pd.Series, none: pd.Series, block: pd.Series) -> pd.Series:
         out = np.zeros(len(block), np.int64)
         for (name, missing), rows in block.groupby([source, none]).indices.items():
-            own = stretches[None if missing else name]
-            at = block.to_numpy()[rows]
-            which = np.searchsorted([x.block for x in own], at, side="right") - 1
-            for k in np.unique(which):
-                out[rows[which == k]] = own[k].slot_of(at[which == k])
+            out[rows] = slots[None if missing else name][block.to_numpy()[rows]]
         return pd.Series(out)
 
     within = Window.partitionBy(*of_part).orderBy("_order").rowsBetween(Window.unboundedPreceding, -1)

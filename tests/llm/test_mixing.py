@@ -6,32 +6,37 @@ import pytest
 from marketlake.llm import mixing
 
 
-@pytest.mark.parametrize("weights", [{"a": 1, "b": 1, "c": 1}, {"a": 70, "b": 20, "c": 9, None: 1}, {"a": 1}])
-def test_deviation_within_a_period(weights):
-    shares = mixing.whole_shares(weights, 360)
-    slots = mixing.one_period(shares)
-    assert sorted(np.concatenate(list(slots.values())).tolist()) == list(range(360))
+@pytest.mark.parametrize("weights", [
+    {"a": 1, "b": 1, "c": 1}, {"a": 70, "b": 20, "c": 9, None: 1}, {"a": 1}, {"a": 0.3, "b": 2 ** 0.5},
+    {"large": 10 ** 0.5} | {i: 1 for i in range(20)}, {"large": 20} | {i: 1 for i in range(20)}])
+def test_deviation_from_exact_weights(weights):
+    total = sum(weights.values())
+    slots = mixing.schedule({s: 1 + int(50_000 * w / total) for s, w in weights.items()}, weights)
+    placed = np.sort(np.concatenate(list(slots.values())))
+    assert (placed == np.arange(len(placed))).all()
+    end = min(own[-1] for own in slots.values()) + 1      # until the first source runs out
+    assert end > 45_000
     for source, own in slots.items():
-        given = np.searchsorted(own, np.arange(361))
-        assert np.abs(given - np.arange(361) * shares[source] / 360).max() < 1
+        given = np.searchsorted(own, np.arange(end + 1))
+        assert np.abs(given - np.arange(end + 1) * weights[source] / total).max() < 1
 
 
 def test_sources_run_out_one_after_another():
     blocks, weights = {"a": 700, "b": 40, "c": 5}, {"a": 1, "b": 2, "c": 3}
-    stretches = mixing.schedule(blocks, weights, 60)
-    slots = {}
-    for source, own in stretches.items():
-        for block in range(blocks[source]):
-            part = [s for s in own if s.block <= block][-1]
-            slots[int(part.slot_of(np.array(block)))] = source
+    slots = {int(slot): source for source, own in mixing.schedule(blocks, weights).items() for slot in own}
     assert sorted(slots) == list(range(745))
     order = [slots[i] for i in range(745)]
     assert order[:10].count("c") in (4, 5) and order[-600:] == ["a"] * 600
 
 
-def test_too_many_sources():
-    with pytest.raises(ValueError):
-        mixing.whole_shares({i: 1 for i in range(9)}, 8)
+def test_thousands_of_sources():
+    slots = mixing.schedule({i: 1 for i in range(5000)}, {i: 1 + i % 3 for i in range(5000)})
+    assert sorted(int(own[0]) for own in slots.values()) == list(range(5000))
+
+
+def test_no_weight_comes_last():
+    slots = mixing.schedule({"a": 3, "b": 2, None: 2, "None": 2}, {"a": 0, "b": 1, None: 1, "None": 1})
+    assert slots["a"].tolist() == [6, 7, 8]
 
 
 def test_mix_keeps_all_rows_in_proportion(spark, monkeypatch):
