@@ -34,14 +34,15 @@ def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 
 def mixed_by_source(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents in mixing order: read file by file, sources keep to their target weights."""
+    """The documents with their mix_slot: read in its order, sources keep to their target weights."""
     mixed = mixing.mix(docs)
-    return mixed.repartitionByRange("mix_slot").sortWithinPartitions("mix_slot").select(*docs.columns)
+    return mixed.repartitionByRange("mix_slot").sortWithinPartitions("mix_slot").select(
+        *(c for c in docs.columns if c != "mix_slot"), "mix_slot")
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """doc_id, source and token ids of each document."""
-    return docs.select("doc_id", "source", queries.token_ids(F.col("text")).alias("ids"))
+    """doc_id, source, mix_slot and token ids of each document; mix_slot restores the mix from files in any order."""
+    return docs.select("doc_id", "source", "mix_slot", queries.token_ids(F.col("text")).alias("ids"))
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [
