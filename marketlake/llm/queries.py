@@ -10,7 +10,7 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from marketlake.llm import bpe, mixing, quality, repeats, simhash, toxicity, urls, warc
+from marketlake.llm import bpe, mixing, quality, repeats, sentencepiece_bpe, simhash, toxicity, urls, warc
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -35,6 +35,20 @@ def bpe_tokens(spark: SparkSession, folder: str, path: str | None = None) -> Dat
         F.sha2(bpe.decode(F.col("ids"), vocabulary(path)), 256).alias("decoded_sha256"))
 
 
+def sentencepiece_tokens(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """Token count of each document under a SentencePiece model, with digests of ids and decoded text.
+
+    The model is piece_bpe_32k.model in the folder that TOKENIZER_DIR names, unless a path is given.
+    """
+    model = sentencepiece_bpe.Model.read(path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    encoded = read(spark, folder, "documents").select(
+        "doc_id", sentencepiece_bpe.encode(F.col("text"), model).alias("pieces"))
+    return encoded.select(
+        "doc_id", F.size("pieces.ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join("pieces.ids", ","), 256).alias("ids_sha256"),
+        F.sha2(sentencepiece_bpe.decode(F.col("pieces.ids"), model), 256).alias("decoded_sha256"))
+
+
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """SimHash of each document and the smallest doc_id that near-duplicate links reach."""
     found = simhash.near_duplicates(read(spark, folder, "documents"), shingle_words=3, max_bits=2)
