@@ -33,6 +33,8 @@ from marketlake.session import materialize
 
 BATCH_BYTES = 4 << 20     # text packed into one batch
 DEAL_BYTES = 8 << 20      # text that a share of the fragments stands for
+SEARCHED_BYTES = 1 << 20  # pieces in one suffix array; each byte takes about 75 bytes of memory
+PARTS = 256               # a share's pieces lie in so many parts, by their fragment
 HASHED_AT_ONCE = 1 << 16
 SAMPLED = 1 << 12         # one of so many fragments is sampled
 OFTEN = 8                 # times that a frequent fragment is in the sample
@@ -146,7 +148,7 @@ class _Batch:
         data, slots = self.text.tobytes(), {}
         slot = np.array([slots.setdefault(data[a:b], len(slots)) for a, b in zip(
             first.tolist(), (first + self.count[chosen] + length - 1).tolist())], np.int64)
-        return first, document, slot, list(slots), self.share[chosen]
+        return first, document, slot, list(slots), self.key[chosen]
 
 
 def _by_share(share: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
@@ -177,23 +179,33 @@ def _shared_fragments(table: pa.Table) -> pa.Table:
         [data[4 * a:4 * b] for a, b in zip(cuts, cuts[1:])], pa.binary())).select(["batch", "share", "fragments"])
 
 
-def _owners_of_pieces(table: pa.Table, length: int) -> pa.Table:
-    """Of one share of the pieces: who first holds each string, told to every batch that asked.
-
-    The answer for a piece is a list of runs: from which string on, and the
-    smallest document id that holds the strings of the run.
-    """
-    slots, sources, owners = {}, [], []
-    for row in table.select(["text", "sizes", "owners"]).to_pylist():
-        cuts = np.r_[0, np.cumsum(_numbers(row["sizes"], "<u4"), dtype=np.int64)].tolist()
-        text = pa.decompress(row["text"], cuts[-1], "zstd", asbytes=True)
-        sources.append(np.array([slots.setdefault(text[a:b], len(slots)) for a, b in zip(cuts, cuts[1:])]))
-        owners.append(_numbers(row["owners"], "<i8"))
-    own = np.full(len(slots), np.iinfo(np.int64).max)
-    for source, owner in zip(sources, owners):
-        np.minimum.at(own, source, owner)
+class _Pieces:
+    """Different pieces that one batch sent to a share, sorted by part, and the answers to them."""
+
+    def __init__(self, row: dict):
+        self.batch = row["batch"]
+        self.slots, self.owners = _numbers(row["slots"], "<u4"), _numbers(row["owners"], "<i8")
+        self.single = _numbers(row["single"], "?")
+        self.cuts = np.r_[0, np.cumsum(_numbers(row["sizes"], "<u4"), dtype=np.int64)]
+        self.text = pa.decompress(row["text"], int(self.cuts[-1]), "zstd", asbytes=True)
+        self.ends = np.r_[0, np.cumsum(np.bincount(_numbers(row["parts"], np.uint8), minlength=PARTS))]
+        self.answers: list[tuple[np.ndarray, ...]] = []
+
+
+def _search(batches: list[_Pieces], parts: slice, length: int) -> None:
+    """Find who first holds each string of the pieces in some parts, and note it for their batches."""
+    slots, own = {}, []
+    chosen = [slice(int(b.ends[parts.start]), int(b.ends[parts.stop])) for b in batches]
+    for batch, some in zip(batches, chosen):
+        cuts = batch.cuts[some.start:some.stop + 1].tolist()
+        own.append(np.array([slots.setdefault(batch.text[a:b], len(slots)) for a, b in zip(cuts, cuts[1:])], np.int64))
+    if not slots:
+        return
+    first = np.full(len(slots), np.iinfo(np.int64).max)
+    for batch, some, source in zip(batches, chosen, own):
+        np.minimum.at(first, source, batch.owners[some])
     pieces = list(slots)
-    smallest, starts = smallest_owner(pieces, own, length)
+    smallest, starts = smallest_owner(pieces, first, length)
     counts = np.array([len(p) for p in pieces], np.int64) - length + 1
     value = smallest[spans(starts, counts)]
     piece = np.repeat(np.arange(len(pieces)), counts)
@@ -202,17 +214,30 @@ def _owners_of_pieces(table: pa.Table, length: int) -> pa.Table:
     value, step = value[run], step[run]
     runs = np.bincount(piece[run], minlength=len(pieces))
     first_run = np.cumsum(runs) - runs
-    answers = defaultdict(list)
-    for row, source, owner in zip(table.select(["batch", "slots", "single"]).to_pylist(), sources, owners):
+    for batch, some, source in zip(batches, chosen, own):
         # a piece that one document of the batch holds, and no smaller one elsewhere, stays
-        idle = _numbers(row["single"], "?") & (runs[source] == 1) & (value[first_run[source]] == owner)
+        idle = batch.single[some] & (runs[source] == 1) & (value[first_run[source]] == batch.owners[some])
         source = source[~idle]
         at = spans(first_run[source], runs[source])
-        answers["batch"].append(row["batch"])
-        answers["slots"].append(_numbers(row["slots"], "<u4")[~idle].tobytes())
-        answers["runs"].append(runs[source].astype("<u4").tobytes())
-        answers["steps"].append(step[at].astype("<u4").tobytes())
-        answers["owners"].append(value[at].astype("<i8").tobytes())
+        batch.answers.append((batch.slots[some][~idle], runs[source].astype("<u4"), step[at].astype("<u4"), value[at]))
+
+
+def _owners_of_pieces(table: pa.Table, length: int) -> pa.Table:
+    """Of one share of the pieces: who first holds each string, told to every batch that asked.
+
+    The answer for a piece is a list of runs: from which string on, and the
+    smallest document id that holds the strings of the run.  Equal strings lie in one
+    part, so parts are searched one after another, a bounded number of bytes at a time.
+    """
+    batches = [_Pieces(table.slice(i, 1).to_pylist()[0]) for i in range(len(table))]
+    sizes = sum(np.diff(b.cuts[b.ends]) for b in batches)
+    for parts in slices(sizes.tolist(), SEARCHED_BYTES):
+        _search(batches, parts, length)
+    answers = defaultdict(list)
+    for batch in batches:
+        answers["batch"].append(batch.batch)
+        for name, found in zip(("slots", "runs", "steps", "owners"), zip(*batch.answers)):
+            answers[name].append(np.concatenate(found).tobytes())
     return pa.table({k: pa.array(v, pa.string() if k == "batch" else pa.binary()) for k, v in answers.items()})
 
 
@@ -287,26 +312,28 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
             for i in range(len(batch)):
                 row = batch.slice(i, 1).to_pylist()[0]
                 own = opened(row)
-                _, document, slot, texts, share = own.repeated(wanted(row), length)
+                _, document, slot, texts, key = own.repeated(wanted(row), length)
                 low = np.full(len(texts), np.iinfo(np.int64).max)
                 high = np.full(len(texts), np.iinfo(np.int64).min)
                 np.minimum.at(low, slot, own.ids[document])
                 np.maximum.at(high, slot, own.ids[document])
                 of = np.zeros(len(texts), np.int64)
-                of[slot] = share
-                for number, part in _by_share(of):
+                of[slot] = key
+                for number, part in _by_share(of >> 32):
+                    part = part[np.argsort(of[part] % PARTS, kind="stable")]
                     some = [texts[p] for p in part.tolist()]
                     yield pa.RecordBatch.from_pydict({
                         "share": pa.array([number], pa.int64()), "batch": [row["batch"]],
                         "text": pa.array([pa.compress(b"".join(some), "zstd", asbytes=True)], pa.binary()),
                         "sizes": pa.array([np.array([len(s) for s in some], "<u4").tobytes()], pa.binary()),
                         "slots": pa.array([part.astype("<u4").tobytes()], pa.binary()),
+                        "parts": pa.array([(of[part] % PARTS).astype(np.uint8).tobytes()], pa.binary()),
                         "owners": pa.array([low[part].astype("<i8").tobytes()], pa.binary()),
                         "single": pa.array([(low == high)[part].tobytes()], pa.binary())})
 
     answers = (packed.select("batch", "data").join(searched, "batch")
                .mapInArrow(pieces, "share long, batch string, text binary, sizes binary, slots binary, "
-                                   "owners binary, single binary")
+                                   "parts binary, owners binary, single binary")
                .groupBy("share").applyInArrow(lambda table: _owners_of_pieces(table, length),
                                               "batch string, slots binary, runs binary, steps binary, owners binary")
                .where(F.length("slots") > 0)

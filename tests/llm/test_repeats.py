@@ -37,6 +37,7 @@ def test_against_direct_search(spark, monkeypatch, sampled):
     monkeypatch.setattr(repeats, "SAMPLED", sampled)
     monkeypatch.setattr(repeats, "BATCH_BYTES", 3000)
     monkeypatch.setattr(repeats, "DEAL_BYTES", 3000)
+    monkeypatch.setattr(repeats, "SEARCHED_BYTES", 500)
     rng = random.Random(2)
     passages = ["".join(rng.choice("abé ") for _ in range(rng.randrange(40, 160))) for _ in range(6)]
     rows = []
@@ -87,6 +88,30 @@ def test_empty_table(spark):
     assert repeats.remove_repeats(rows).count() == 0
 
 
+def test_suffix_arrays_stay_small(monkeypatch):
+    """However much text a share holds, one suffix array takes a bounded number of bytes."""
+    sizes, search = [], repeats.smallest_owner
+    monkeypatch.setattr(repeats, "SEARCHED_BYTES", 20_000)
+    monkeypatch.setattr(repeats, "smallest_owner", lambda pieces, *rest: (
+        sizes.append(sum(map(len, pieces))), search(pieces, *rest))[1])
+    rng = random.Random(6)
+    texts = ["".join(rng.choice("abcdefgh ") for _ in range(50_000)) for _ in range(3)] * 2
+    batch = pa.RecordBatch.from_pydict({"doc_id": list(range(6)), "text": texts})
+    own = repeats._Batch(repeats._pack(batch), "doc_id", "text", 50, 1, np.zeros(0, np.int64))
+    _, document, slot, pieces, key = own.repeated(np.unique(own.key), 50)
+    of = np.zeros(len(pieces), np.int64)
+    of[slot] = key % repeats.PARTS
+    order = np.argsort(of, kind="stable")
+    some = [pieces[i] for i in order]
+    packed = lambda values, kind: pa.array([np.array(values, kind).tobytes()], pa.binary())
+    answers = repeats._owners_of_pieces(pa.table({
+        "share": [0], "batch": ["b"], "text": pa.array([pa.compress(b"".join(some), "zstd", asbytes=True)], pa.binary()),
+        "sizes": packed(list(map(len, some)), "<u4"), "slots": packed(order, "<u4"), "parts": packed(of[order], np.uint8),
+        "owners": packed([0] * len(some), "<i8"), "single": packed([False] * len(some), "?")}), 50)
+    assert len(np.frombuffer(answers["slots"][0].as_py(), "<u4")) == len(pieces)
+    assert sum(sizes) > 150_000 and max(sizes) < 30_000
+
+
 @settings(max_examples=100, deadline=None)
 @given(st.lists(st.binary(min_size=1, max_size=30).map(lambda b: bytes(97 + x % 3 for x in b)),
                 min_size=1, max_size=8, unique=True), st.integers(1, 6))
