@@ -12,12 +12,13 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from heapq import heapify, heappop, heappush
 from itertools import islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 from sentencepiece import sentencepiece_model_pb2
@@ -26,7 +27,10 @@ from marketlake.llm.arrays import slices, spans
 
 SPACE = "▁"          # stands for a space in pieces
 WORDS_KEPT = 400_000      # a worker forgets its encoded words beyond this many
-TEXT_AT_ONCE = 1 << 20    # characters encoded together
+TEXT_AT_ONCE = 1 << 20    # characters or pieces handled together
+LONG = 48                 # longer words merge one by one
+NO_PAIR = np.iinfo(np.int64).max
+LETTER = r"[^\W\d_%s]"
 NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = range(1, 7)    # kinds of pieces in a model file
 PIECES = StructType([StructField(name, ArrayType(IntegerType())) for name in ("ids", "starts", "ends")])
 
@@ -74,7 +78,7 @@ class Model:
     add_prefix: bool                        # a space goes before the text
     trim: bool                              # spaces at the ends go, and runs become one
     compiled_map: bytes
-    words_part: bool = field(default=True)  # no piece has a space after another character
+    word: str                               # pattern of the words that no piece reaches across
 
     @classmethod
     def read(cls, path: str) -> Model:
@@ -95,7 +99,21 @@ class Model:
             byte_ids=[ids[f"<0x{b:02X}>"] for b in range(256)] if trainer.byte_fallback else [],
             unknown_text=trainer.unk_surface, add_prefix=normalizer.add_dummy_prefix,
             trim=normalizer.remove_extra_whitespaces, compiled_map=normalizer.precompiled_charsmap,
-            words_part=not any(re.search(f"[^{SPACE}]{SPACE}", p) for p in pieces))
+            word=word_pattern(pieces))
+
+
+def word_pattern(pieces: list[str]) -> str:
+    """Pattern that cuts a text where no piece has such neighbours: before spaces, and
+    between letters and other characters."""
+    if any(re.search(f"[^{SPACE}]{SPACE}", p) for p in pieces):
+        return "(?s:.+)"
+    letter = re.compile(LETTER % "")
+    joined = {pair for p in pieces for pair in zip(p, p[1:]) if pair[0] != SPACE}
+    mixed = {c for pair in joined for c in pair if not letter.match(c)}
+    while touching := {c for pair in joined if mixed & set(pair) for c in pair} - mixed:
+        mixed |= touching      # letters that pieces join to other characters count as such
+    odd = re.escape("".join(sorted(c for c in mixed if letter.match(c))))
+    return f"{SPACE}*(?:{LETTER % odd}+|(?:(?!{LETTER % odd})[^{SPACE}])+)|{SPACE}+"
 
 
 def merge(word: str, scores: dict[str, tuple[float, int]]) -> list[str]:
@@ -125,13 +143,72 @@ def merge(word: str, scores: dict[str, tuple[float, int]]) -> list[str]:
     return [s for s in symbols if s]
 
 
+class Merger:
+    """Merges many words at once: in each round, the best pair of every word, the leftmost of equals."""
+
+    def __init__(self, model: Model):
+        self.scores = model.scores
+        self.of_character = np.full(0x110000, -1, np.int64)
+        for piece, (_, i) in model.scores.items():
+            if len(piece) == 1:
+                self.of_character[ord(piece)] = i
+        pairs = [(model.scores[p[:cut]][1] << 32 | model.scores[p[cut:]][1], -score, i)
+                 for p, (score, i) in model.scores.items() for cut in range(1, len(p))
+                 if p[:cut] in model.scores and p[cut:] in model.scores]
+        keys, costs, ids = (np.array(column) for column in zip(*pairs))
+        order = np.argsort(keys)
+        self.keys, self.ids = keys[order], ids[order]
+        self.ranks = np.unique(costs, return_inverse=True)[1][order]
+
+    def __call__(self, words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Id (-1: an unknown character) and width of each symbol, and its word."""
+        symbols = self.of_character[np.frombuffer("".join(words).encode("utf-32-le"), "<u4")]
+        owner = np.repeat(np.arange(len(words)), [len(w) for w in words])
+        width = np.ones(len(symbols), np.int64)
+        merged = np.zeros(len(symbols), np.int64)
+        done = []
+
+        def rank(at: np.ndarray) -> np.ndarray:
+            right = np.minimum(at + 1, len(symbols) - 1)
+            key = symbols[at] << 32 | symbols[right]
+            place = np.minimum(np.searchsorted(self.keys, key), len(self.keys) - 1)
+            merged[at] = self.ids[place]
+            fits = (self.keys[place] == key) & (owner[at] == owner[right]) & (right > at)
+            return np.where(fits, self.ranks[place], NO_PAIR)
+
+        ranks = rank(np.arange(len(symbols))) if len(symbols) else symbols
+        while len(symbols):
+            first = np.flatnonzero(np.r_[True, owner[1:] != owner[:-1]])
+            lengths = np.diff(np.r_[first, len(symbols)])
+            best = np.minimum.reduceat(ranks, first)
+            over = np.repeat(best == NO_PAIR, lengths)
+            if over.any():     # words without a pair to merge leave the arrays
+                done.append((symbols[over], width[over], owner[over]))
+                symbols, width, owner, ranks, merged = (x[~over] for x in (symbols, width, owner, ranks, merged))
+                continue
+            equal = np.flatnonzero(ranks == np.repeat(best, lengths))
+            at = equal[np.r_[True, owner[equal[1:]] != owner[equal[:-1]]]]
+            symbols[at] = merged[at]
+            width[at] += width[at + 1]
+            keep = np.ones(len(symbols), bool)
+            keep[at + 1] = False
+            symbols, width, owner, ranks, merged = (x[keep] for x in (symbols, width, owner, ranks, merged))
+            at -= np.arange(len(at))      # one symbol went before each later place
+            before = at[at > 0] - 1
+            ranks[at], ranks[before] = rank(at), rank(before)
+        symbols, width, owner = map(np.concatenate, zip(*done)) if done else (symbols, width, owner)
+        order = np.argsort(owner, kind="stable")
+        return symbols[order], width[order], owner[order]
+
+
 class Encoder:
     """Encodes texts, remembering the words met before (a bounded number of them)."""
 
     def __init__(self, model: Model):
         self.model = model
         self.map = CharacterMap(model.compiled_map) if model.compiled_map else None
-        self.words = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+" if model.words_part else "(?s:.+)")
+        self.words = re.compile(model.word if model.byte_ids else "(?s:.+)")
+        self.merger = Merger(model)
         self._forget()
 
     def _forget(self) -> None:
@@ -179,26 +256,37 @@ class Encoder:
 
     def _learn(self, words: list[str]) -> None:
         """Add the pieces of new words: their ids, and how many characters each covers."""
-        model, ids, widths, counts = self.model, [], [], []
-        for word in words:
-            known = len(ids)
-            for piece in merge(word, model.scores):
-                if piece in model.scores:
-                    ids.append(model.scores[piece][1])
-                elif model.byte_ids:    # the last byte of an unknown character covers it
-                    own = [model.byte_ids[b] for b in piece.encode("utf-8", "surrogatepass")]
-                    ids += own
-                    widths += [0] * (len(own) - 1)
-                elif len(ids) > known and ids[-1] == model.unknown:
-                    widths[-1] += 1     # unknown characters in a row are one piece
-                    continue
-                else:
-                    ids.append(model.unknown)
-                widths.append(len(piece))
-            counts.append(len(ids) - known)
-        self.ids = np.concatenate([self.ids, np.array(ids, np.int32)])
-        self.widths = np.concatenate([self.widths, np.array(widths, np.int32)])
-        self.counts = np.concatenate([self.counts, np.array(counts, np.int64)])
+        model, scores = self.model, self.model.scores
+        short = [i for i, w in enumerate(words) if len(w) <= LONG]
+        symbols, width, owner = self.merger([words[i] for i in short])
+        parts = [(symbols, width, np.array(short, np.int64)[owner])]
+        for i, word in enumerate(words):
+            if len(word) > LONG:
+                pieces = merge(word, scores)
+                parts.append((np.array([scores[p][1] if p in scores else -1 for p in pieces]),
+                              np.array(list(map(len, pieces))), np.full(len(pieces), i)))
+        symbols, width, owner = map(np.concatenate, zip(*parts))
+        order = np.argsort(owner, kind="stable")
+        symbols, width, owner = symbols[order], width[order], owner[order]
+        unknown = symbols < 0
+        if model.byte_ids:       # an unknown character becomes its bytes, of which the last covers it
+            text = "".join(words)
+            data = "".join([text[i] for i in (np.cumsum(width) - width)[unknown].tolist()]).encode()
+            lead = np.flatnonzero(np.frombuffer(data, np.uint8) & 0xC0 != 0x80)
+            copies = np.ones(len(symbols), np.int64)
+            copies[unknown] = np.diff(np.r_[lead, len(data)])
+            last = np.cumsum(copies) - 1
+            symbols, owner = np.repeat(symbols, copies), np.repeat(owner, copies)
+            symbols[symbols < 0] = np.array(model.byte_ids)[np.frombuffer(data, np.uint8)]
+            covered, width = width, np.zeros(len(symbols), np.int64)
+            width[last] = covered
+        elif unknown.any():      # unknown characters in a row are one piece
+            follows = unknown & np.r_[False, unknown[:-1] & (owner[1:] == owner[:-1])]
+            width = np.add.reduceat(width, np.flatnonzero(~follows))
+            symbols, owner = np.where(unknown, model.unknown, symbols)[~follows], owner[~follows]
+        self.ids = np.concatenate([self.ids, symbols.astype(np.int32)])
+        self.widths = np.concatenate([self.widths, width.astype(np.int32)])
+        self.counts = np.concatenate([self.counts, np.bincount(owner, minlength=len(words))])
         self.starts = np.cumsum(self.counts) - self.counts
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -239,8 +327,8 @@ def encode(text: Column, model: Model) -> Column:
     def run(texts: pa.Array) -> pa.Array:
         nonlocal encoder
         encoder = encoder or Encoder(model)
-        values = [t or "" for t in texts.to_pylist()]
-        parts = [encoder.encode(values[part]) for part in slices([len(v) for v in values], TEXT_AT_ONCE)]
+        sizes = pc.binary_length(texts).fill_null(0).to_pylist()
+        parts = [encoder.encode([t or "" for t in texts[part].to_pylist()]) for part in slices(sizes, TEXT_AT_ONCE)]
         if not parts:
             return pa.array([], pa.struct([(name, pa.list_(pa.int32())) for name in PIECES.names]))
         *columns, counts = map(np.concatenate, zip(*parts))
@@ -310,6 +398,9 @@ def decode(ids: Column, model: Model) -> Column:
         return decode_ids(some, model)
 
     def run(lists: pa.Array) -> pa.Array:
-        return pa.array([text_of(some or []) for some in lists.to_pylist()], pa.string())
+        texts = []
+        for part in slices(lists.value_lengths().fill_null(0).to_pylist(), TEXT_AT_ONCE):
+            texts += [text_of(some or []) for some in lists[part].to_pylist()]
+        return pa.array(texts, pa.string())
 
     return F.arrow_udf(run, StringType())(ids)
