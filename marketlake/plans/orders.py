@@ -125,6 +125,14 @@ def review_score_by_seller(reviews: DataFrame, sales: DataFrame) -> DataFrame:
                  .alias("low_share")))
 
 
+def under_way(purchases: DataFrame) -> DataFrame:
+    """Purchases that were delivered at a known time or can still be."""
+    status = F.coalesce("order_status", F.lit(""))
+    return purchases.where(
+        F.col("order_purchase_timestamp").isNotNull() & ~status.isin("canceled", "unavailable")
+        & ((status != "delivered") | F.col("order_delivered_customer_date").isNotNull()))
+
+
 def daily_open_purchases(purchases: DataFrame) -> DataFrame:
     """For each calendar day the purchases placed, delivered and open at its end.
 
@@ -132,11 +140,7 @@ def daily_open_purchases(purchases: DataFrame) -> DataFrame:
     without a delivery date.  Days without any purchase are listed too.
     """
     placed, delivered = F.to_date("order_purchase_timestamp"), F.to_date("order_delivered_customer_date")
-    status = F.coalesce("order_status", F.lit(""))
-    counted = purchases.where(
-        F.col("order_purchase_timestamp").isNotNull() & ~status.isin("canceled", "unavailable")
-        & ((status != "delivered") | F.col("order_delivered_customer_date").isNotNull()))
-    events = counted.select(F.explode(F.array(
+    events = under_way(purchases).select(F.explode(F.array(
         F.struct(placed.alias("day"), F.lit(1).alias("placed"), F.lit(0).alias("delivered")),
         F.struct(delivered.alias("day"), F.lit(0).alias("placed"), F.lit(1).alias("delivered")))).alias("event"))
     days = (events.select("event.*").where(F.col("day").isNotNull())
@@ -248,16 +252,15 @@ def seller_delivery_performance(sales: DataFrame, purchases: DataFrame) -> DataF
     pairs = sales.select("order_id", "seller_id").distinct()
     delivered = _delivered(purchases).select(
         "order_id",
-        (F.expr("timestampdiff(SECOND, order_purchase_timestamp, order_delivered_carrier_date)")
-         / DAY_SECONDS).alias("_carrier_days"),
-        (F.expr("timestampdiff(SECOND, order_purchase_timestamp, "
-                "order_delivered_customer_date)") / DAY_SECONDS).alias("_days"),
+        F.expr("timestampdiff(SECOND, order_purchase_timestamp, order_delivered_carrier_date)").alias("_to_carrier"),
+        F.expr("timestampdiff(SECOND, order_purchase_timestamp, order_delivered_customer_date)").alias("_to_buyer"),
         _late().alias("_late"))
+    # whole seconds add up exactly, so the order of rows can't change a mean
     return (pairs.join(delivered, "order_id")
             .groupBy("seller_id")
             .agg(F.count(F.lit(1)).alias("delivered_orders"),
-                 F.avg("_carrier_days").alias("avg_days_to_carrier"),
-                 F.avg("_days").alias("avg_days_to_buyer"),
+                 (F.avg("_to_carrier") / DAY_SECONDS).alias("avg_days_to_carrier"),
+                 (F.avg("_to_buyer") / DAY_SECONDS).alias("avg_days_to_buyer"),
                  F.avg(F.col("_late").cast("double")).alias("late_share")))
 
 

@@ -100,6 +100,18 @@ def _sorted(rows):
                   key=lambda r: tuple((x is None, str(x)) for x in r))
 
 
+def _assert_same(got, expected):
+    """Equal rows; numbers may differ by what rounding to six places hides, on either side of its edges."""
+    exact = lambda row: [v for v in row if not isinstance(v, float)]
+    order = lambda rows: sorted((tuple(tuple(v) if isinstance(v, list) else v for v in r) for r in rows), key=lambda r: (
+        [(x is None, str(x)) for x in exact(r)], [str(_norm(x)) for x in r if isinstance(x, float)]))
+    got, expected = order(got), order(expected)
+    assert len(got) == len(expected)
+    for own, other in zip(got, expected):
+        for a, b in zip(own, other, strict=True):
+            assert _norm(a) == _norm(b) or (isinstance(a, float) and b is not None and abs(a - b) < 1e-6), (own, other)
+
+
 def _duck(folder):
     con = duckdb.connect()
     for t in RAW_TABLES:
@@ -121,7 +133,7 @@ def duck_odd(odd):
 def test_twin_small(spark, small, duck_small, name):
     expected = duck_small.execute(TWINS[name]).fetchall()
     got = getattr(jobs, name)(spark, small).collect()
-    assert _sorted(got) == _sorted(expected)
+    _assert_same(got, expected)
 
 
 @pytest.mark.parametrize("name", ["clean_buyers", "clean_merchants", "clean_purchases",
@@ -136,7 +148,7 @@ def test_twin_small(spark, small, duck_small, name):
 def test_twin_odd(spark, odd, duck_odd, name):
     expected = duck_odd.execute(TWINS[name]).fetchall()
     got = getattr(jobs, name)(spark, odd).collect()
-    assert _sorted(got) == _sorted(expected)
+    _assert_same(got, expected)
 
 
 def test_sorted_reports_keep_order(spark, small, duck_small):
