@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlake.plans import (
-    approx, audit, baskets, customers, forecast, geo, ml, orders, pipeline, profile, publish, reports,
+    approx, audit, baskets, customers, forecast, geo, influence, ml, nearest, orders, periods, pipeline, profile,
+    publish, reports, trends,
 )
 from marketlake.plans.lake import RawLake
 from marketlake.session import scratch_path
@@ -166,6 +167,9 @@ approx_order_value_quantiles = _on_sales(approx.approx_order_value_quantiles, "o
 approx_heavy_products = _on_sales(approx.approx_heavy_products, "product_id")
 product_abc_classes = _on_sales(reports.product_abc_classes, "product_id")
 monthly_sales_forecast = _on_sales(forecast.monthly_sales_forecast, "year_month")
+price_at_time = _on_sales(trends.price_at_time, "order_purchase_timestamp")
+sales_change_points = _on_sales(trends.sales_change_points, "order_purchase_timestamp")
+merchant_influence = _on_sales(influence.merchant_influence, "customer_unique_id")
 
 
 def seller_rank_in_state(spark: SparkSession, root: str) -> DataFrame:
@@ -365,3 +369,20 @@ def review_response_time(spark: SparkSession, root: str) -> DataFrame:
 def category_price_bands(spark: SparkSession, root: str) -> DataFrame:
     lake = RawLake(spark, root)
     return reports.category_price_bands(lake.lines(), lake.products())
+
+
+def time_to_next_purchase(spark: SparkSession, root: str) -> DataFrame:
+    return trends.time_to_next_purchase(RawLake(spark, root).order_customers())
+
+
+def nearest_merchants(spark: SparkSession, root: str) -> DataFrame:
+    lake = RawLake(spark, root)
+    return nearest.nearest_merchants(lake.buyers(), lake.merchants(), lake.geolocation())
+
+
+def people_in_any_period(spark: SparkSession, root: str) -> DataFrame:
+    """Store a summary of each day's buyers, then count people over periods from the summaries alone."""
+    path = scratch_path(spark, "daily-people")
+    sales = RawLake(spark, root).sales("customer_unique_id", "order_purchase_timestamp")
+    periods.store_days(spark, path, periods.daily_people(sales))
+    return periods.people_in_periods(spark.read.parquet(path))

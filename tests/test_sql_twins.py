@@ -7,7 +7,7 @@ import pytest
 
 from marketlake import jobs
 from marketlake.plans import (
-    audit, baskets, clean, customers, geo, model, orders, pipeline, profile, reports,
+    audit, baskets, clean, customers, geo, model, nearest, orders, pipeline, profile, reports, trends,
 )
 from marketlake.streaming import jobs as streaming
 from marketlake.sources.raw import RAW_TABLES
@@ -80,6 +80,9 @@ TWINS = {
     "person_address_history": customers.PERSON_ADDRESS_HISTORY_SQL,
     "product_abc_classes": reports.PRODUCT_ABC_CLASSES_SQL,
     "seller_delivery_performance": orders.SELLER_DELIVERY_PERFORMANCE_SQL,
+    "price_at_time": trends.PRICE_AT_TIME_SQL,
+    "time_to_next_purchase": trends.TIME_TO_NEXT_PURCHASE_SQL,
+    "nearest_merchants": nearest.NEAREST_MERCHANTS_SQL,
 }
 
 # Streaming jobs must end equal to these batch twins.
