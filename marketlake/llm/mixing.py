@@ -17,12 +17,14 @@ from collections import defaultdict
 from fractions import Fraction
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame, Window, functions as F
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from marketlake.session import materialize
 
-PART_SIZE = 32 << 20    # summed size of the documents that are ordered in one task
+PART_SIZE = 32 << 20    # summed size of the documents that are ordered in one task,
+PART_ROWS = 1 << 18     # and their number
+MOST_BLOCKS = 1 << 20   # in a schedule, unless there are more sources
 
 
 def schedule(blocks: dict, weights: dict) -> dict:
@@ -72,49 +74,54 @@ def tempered(sizes: dict, power: float = 0.5) -> dict:
 
 
 def mix(docs: DataFrame, weights: dict | None = None, id_column: str = "doc_id", source_column: str = "source",
-        size: Column | None = None, block_size: int = 1 << 18, seed: int = 7) -> DataFrame:
+        size: Column | None = None, block_size: int | None = None, seed: int = 7) -> DataFrame:
     """All rows and columns of docs, with ``mix_block`` and ``mix_slot`` added.
 
     Reading rows by mix_slot gives the mix.  Within a source, documents are
     shuffled by a hash and cut into blocks of block_size characters (or of the
-    given size); a document belongs to the block in which it starts.  weights
-    names a target for every source (null is a source too); by default it is the
-    square root of its size.  No row is dropped or repeated: once a source runs
-    out, the rest keep their proportions.  Null texts have size 0.
+    given size); a document belongs to the block in which it starts.  By default
+    blocks hold 2^18 characters, or more if there would be over MOST_BLOCKS of them,
+    so the schedule stays small.  weights names a target for every source (null is a source
+    too); by default it is the square root of its size.  No row is dropped or
+    repeated: once a source runs out, the rest keep their proportions.  Null texts
+    have size 0.  Columns of docs may have any names; only mix_block and mix_slot are replaced.
     """
+    docs = docs.drop("mix_block", "mix_slot")
     size = F.coalesce(F.length("text") if size is None else size, F.lit(0)).cast("long")
-    sized = docs.drop("mix_block", "mix_slot").withColumn("_size", size).withColumn(
-        "_order", F.xxhash64(F.lit(seed), *docs.columns))
-    total = docs.agg(F.sum(size)).first()[0] or 0
-    parts = 1 + total // PART_SIZE
-    sized = sized.withColumn("_part", F.floor((F.col("_order") / 2.0**64 + 0.5) * parts))
-    key = [F.coalesce(F.col(source_column).cast("string"), F.lit("")).alias("_source"),
-           F.col(source_column).isNull().alias("_none")]
-    sized = sized.select("*", *key)
-    of_part = ["_source", "_none", "_part"]
-    sums = materialize(sized.groupBy(*of_part).agg(F.sum("_size").alias("_sum")), "part-sizes")
-    earlier = Window.partitionBy("_source", "_none").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    starts = sums.withColumn("_start", F.coalesce(F.sum("_sum").over(earlier), F.lit(0))).drop("_sum")
-    sizes = {None if r._none else r._source: r.size for r in
-             sums.groupBy("_source", "_none").agg(F.sum("_sum").alias("size")).collect()}
+    # the input travels as one column, apart from those made here
+    sized = docs.select(
+        F.struct(*docs.columns).alias("row"), size.alias("size"), F.xxhash64(F.lit(seed), *docs.columns).alias("order"),
+        F.coalesce(F.col(source_column).cast("string"), F.lit("")).alias("source"), F.col(source_column).isNull().alias("none"))
+    totals = docs.agg(F.sum(size).alias("size"), F.count(F.lit(1)).alias("rows")).first()
+    total = totals["size"] or 0
+    parts = 1 + total // PART_SIZE + totals["rows"] // PART_ROWS
+    block_size = block_size or max(1 << 18, -(-total // MOST_BLOCKS))
+    of_source, of_part = ["source", "none"], ["source", "none", "part"]
+    sized = sized.withColumn("part", F.floor((F.col("order") / 2.0**64 + 0.5) * parts))
+    sums = materialize(sized.groupBy(*of_part).agg(F.sum("size").alias("sum")), "part-sizes")
+    every = Window.partitionBy(*of_source)
+    earlier = every.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = sums.select(*of_part, F.coalesce(F.sum("sum").over(earlier), F.lit(0)).alias("start"),
+                         F.greatest(F.lit(0), F.ceil(F.sum("sum").over(every) / block_size) - 1).alias("last"))
+    sizes = {None if r.none else r.source: r.size for r in
+             sums.groupBy(*of_source).agg(F.sum("sum").alias("size")).collect()}
     blocks = {s: max(1, -(-n // block_size)) for s, n in sizes.items()}
     targets = weights or tempered(sizes)
-    slots = schedule(blocks, {s: targets[s] for s in blocks})
-    last = {s: n - 1 for s, n in blocks.items()}
-
-    @F.pandas_udf("long")
-    def slot(source: pd.Series, none: pd.Series, block: pd.Series) -> pd.Series:
-        out = np.zeros(len(block), np.int64)
-        for (name, missing), rows in block.groupby([source, none]).indices.items():
-            out[rows] = slots[None if missing else name][block.to_numpy()[rows]]
-        return pd.Series(out)
-
-    within = Window.partitionBy(*of_part).orderBy("_order").rowsBetween(Window.unboundedPreceding, -1)
-    placed = sized.join(starts, of_part).withColumn(
-        "_at", F.col("_start") + F.coalesce(F.sum("_size").over(within), F.lit(0)))
-    limit = F.coalesce(*(F.when(F.col("_none") if s is None else (~F.col("_none") & (F.col("_source") == s)), F.lit(n))
-                         for s, n in last.items())) if last else F.lit(0)
-    block = F.least(F.floor(F.col("_at") / block_size), limit).cast("long")   # empty documents may follow the last block
-    return (placed.withColumn("mix_block", block)
-            .withColumn("mix_slot", slot("_source", "_none", "mix_block"))
-            .select(*(c for c in docs.columns if c not in ("mix_block", "mix_slot")), "mix_block", "mix_slot"))
+    slots = _stored_slots(docs.sparkSession, schedule(blocks, {s: targets[s] for s in blocks}))
+
+    within = Window.partitionBy(*of_part).orderBy("order").rowsBetween(Window.unboundedPreceding, -1)
+    placed = sized.join(starts, of_part).withColumn("at", F.col("start") + F.coalesce(F.sum("size").over(within), F.lit(0)))
+    block = F.least(F.floor(F.col("at") / block_size), "last").cast("long")   # empty documents may follow the last block
+    return (placed.withColumn("block", block).join(slots, [*of_source, "block"])
+            .select("row.*", F.col("block").alias("mix_block"), F.col("slot").alias("mix_slot")))
+
+
+def _stored_slots(spark: SparkSession, slots: dict) -> DataFrame:
+    """The schedule as a table: the slot of each source's blocks."""
+    counts = [len(own) for own in slots.values()]
+    repeated = lambda values, kind: pa.array(values, kind).take(pa.array(np.repeat(np.arange(len(counts)), counts)))
+    every = lambda parts: np.concatenate([np.zeros(0, np.int64), *parts])
+    return materialize(spark.createDataFrame(pa.table({
+        "source": repeated(["" if s is None else s for s in slots], pa.string()),
+        "none": repeated([s is None for s in slots], pa.bool_()),
+        "block": every(map(np.arange, counts)), "slot": every(slots.values())})), "mix-slots")

@@ -162,14 +162,14 @@ def keep_one_of_each(docs: DataFrame, id_column: str = "doc_id", text_column: st
     Rows with a null id only stay where their component has no other; of rows
     that are equal in every column one stays.
     """
-    row = F.xxhash64(*docs.columns)
+    # the input travels as one column, apart from those made here
+    rows = docs.select(F.struct(*docs.columns).alias("doc"), F.col(id_column).alias("id"), F.xxhash64(*docs.columns).alias("row"))
     stored = materialize(docs.select(
-        F.col(id_column).alias("id"), row.alias("row"),
+        F.col(id_column).alias("id"), F.xxhash64(*docs.columns).alias("row"),
         fingerprint(F.col(text_column), shingle_words).alias("fingerprint")), "fingerprints")
     kept = (stored.join(_named_components(stored, max_bits), "fingerprint").groupBy("root")
             .agg(F.min(F.struct(F.col("id").isNull(), "id", "row")).alias("kept"))
-            .select(F.col("kept.id").alias("_kept_id"), F.col("kept.row").alias("_kept_row")))
-    found = docs.withColumn("_row", row).join(
-        kept, (F.col("_row") == F.col("_kept_row")) & F.col(id_column).eqNullSafe(F.col("_kept_id")))
-    equal = Window.partitionBy("_row", id_column).orderBy("_row")
-    return found.withColumn("_copy", F.row_number().over(equal)).where("_copy = 1").select(*docs.columns)
+            .select(F.col("kept.id").alias("kept_id"), F.col("kept.row").alias("kept_row")))
+    found = rows.join(kept, (F.col("row") == F.col("kept_row")) & F.col("id").eqNullSafe(F.col("kept_id")))
+    equal = Window.partitionBy("row", "id").orderBy("row")
+    return found.withColumn("copy", F.row_number().over(equal)).where("copy = 1").select("doc.*")

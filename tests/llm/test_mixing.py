@@ -51,3 +51,13 @@ def test_mix_keeps_all_rows_in_proportion(spark, monkeypatch):
     again = mixing.mix(table.repartition(5), {"big": 1, "small": 1, None: 1, "": 1}, block_size=1000).collect()
     assert sorted(map(str, again)) == sorted(map(str, got))
     assert mixing.mix(table.limit(0)).count() == 0
+
+
+def test_columns_of_any_name_and_many_sources(spark):
+    """Columns named like helpers come back unchanged, and thousands of sources are mixed."""
+    names = ["row", "size", "order", "none", "part", "sum", "start", "last", "at", "block", "slot", "_size", "_source"]
+    table = spark.range(12_000).selectExpr(
+        "id AS doc_id", "'some words' AS text", "concat('host ', id % 10000) AS source", *(f"id + {i} AS {n}" for i, n in enumerate(names)))
+    got = mixing.mix(table).collect()
+    assert len(got) == 12_000 and sorted({r.mix_slot for r in got}) == list(range(10_000))
+    assert all(r[n] == r.doc_id + i for r in got for i, n in enumerate(names))

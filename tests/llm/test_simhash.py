@@ -77,3 +77,15 @@ def test_null_ids_repeats_and_empty_table(spark):
     got = sorted(((r.id, r.component_id) for r in simhash.near_duplicates(rows).collect()), key=str)
     assert got == sorted([(3, 3), (3, 3), (None, 3), (None, None)], key=str)
     assert simhash.near_duplicates(rows.limit(0)).count() == 0
+
+
+def test_one_of_each_keeps_columns_of_any_name(spark):
+    """Of equal texts the smallest id stays, with every column as it was."""
+    names = ["row", "doc", "id", "copy", "kept_id", "kept_row", "fingerprint", "_row", "_copy"]
+    texts = [(3, "same words here"), (1, "same words here"), (1, "same words here"), (2, "quite another text"),
+             (None, "quite another text"), (9, None), (8, "")]
+    table = spark.createDataFrame([(*row, *range(len(names))) for row in texts],
+                                  "doc_id long, text string, " + ", ".join(f"{n} int" for n in names))
+    got = simhash.keep_one_of_each(table).collect()
+    assert sorted(r.doc_id for r in got) == [1, 2, 8]
+    assert all([r[n] for n in names] == list(range(len(names))) for r in got)
