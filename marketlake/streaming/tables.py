@@ -50,13 +50,12 @@ class BatchTable:
 
 
 class FirstRowTable(BatchTable):
-    """Keeps the first row per key across a stream that arrives in load order.
+    """Keeps one row per key: the first in load order of the batch that brought the key.
 
-    Spark's streaming state holds the first valid raw row of every key
-    (``first_rows``), and each batch hands over the first rows of the keys
-    it met.  A key is new when its first row lies behind every position
-    stored by earlier batches, of which only the highest is kept, so no batch
-    reads the stored history.  ``clean`` turns the new raw rows into clean ones.
+    Spark's streaming state holds the first valid raw row of every key and when
+    the key was seen first and last.  Both times agree only in the batch that
+    brings a key, so new keys are known without reading what is stored, also
+    from files that arrive late.  ``clean`` turns their raw rows into clean ones.
     """
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], order: str,
@@ -65,23 +64,18 @@ class FirstRowTable(BatchTable):
         self.keys = list(keys)
         self.order = order
         self.clean = clean
-        self.reached = BatchTable(spark, f"{path}_reached")
 
     def first_rows(self, stream: DataFrame) -> DataFrame:
-        """The first row so far of each ``keys[0]`` among rows that hold every key."""
-        return (require_columns(stream, self.keys).groupBy(self.keys[0])
-                .agg(F.min_by(F.struct(*stream.columns), self.order).alias("_first"))
-                .select("_first.*"))
+        """The first row so far of each ``keys[0]`` among rows that hold every key, and whether the key is new."""
+        seen = require_columns(stream, self.keys).withColumn("_batch_time", F.current_timestamp())
+        return (seen.groupBy(self.keys[0])
+                .agg(F.min_by(F.struct(*stream.columns), self.order).alias("_first"),
+                     (F.min("_batch_time") == F.max("_batch_time")).alias("_new"))
+                .select("_first.*", "_new"))
 
     def merge(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """Store the clean rows of the batch's new keys and return them as stored."""
-        batch = batch.persist()
-        earlier = self.reached.before(batch_id)
-        highest = None if earlier is None else earlier.agg(F.max(self.order)).first()[0]
-        new = batch if highest is None else batch.where(F.col(self.order) > highest)
-        self.write_batch(self.clean(new), batch_id)
-        self.reached.write_batch(new.agg(F.max(self.order).alias(self.order)), batch_id)
-        batch.unpersist()
+        self.write_batch(self.clean(batch.where("_new").drop("_new")), batch_id)
         return self.spark.read.parquet(f"{self.path}/{BATCH}={batch_id}")
 
 

@@ -157,14 +157,26 @@ def test_hourly_counts_leave_out_repeats_and_late_rows_and_keep_the_last_hours(s
 def test_keep_first_batches_do_not_read_stored_rows(spark, tmp_path):
     # A key that comes back in a later batch keeps its first row, also when that batch is rerun.
     table = FirstRowTable(spark, str(tmp_path / "t"), ["id"], "load_seq", lambda df: df)
-    first = spark.createDataFrame([("a", 0), ("b", 1)], "id string, load_seq bigint")
-    again = spark.createDataFrame([("a", 0), ("c", 2)], "id string, load_seq bigint")
+    first = spark.createDataFrame([("a", 0, True), ("b", 1, True)], "id string, load_seq bigint, _new boolean")
+    again = spark.createDataFrame([("a", 0, False), ("c", 2, True)], "id string, load_seq bigint, _new boolean")
     table.merge(first, 0)
     for _ in range(2):
         assert [r.id for r in table.merge(again, 1).collect()] == ["c"]
     assert sorted(r.id for r in table.read().collect()) == ["a", "b", "c"]
 
 
+def test_late_files_bring_their_new_keys(spark, small, tmp_path):
+    """A file with earlier load positions than those stored adds its keys, each once."""
+    src, state = tmp_path / "src", str(tmp_path / "state")
+    writers = _write_batches(spark, small, "purchases", src, 3)
+    for write in (writers[2], writers[0], writers[1]):
+        write()
+        out = streaming.incremental_clean_purchases(spark, str(src), state)
+    ids = [r.order_id for r in out.select("order_id").collect()]
+    assert len(ids) == len(set(ids))
+    assert set(ids) == {r.order_id for r in jobs.clean_purchases(spark, small).select("order_id").collect()}
+
+
 def test_hourly_counts_do_not_depend_on_session_zone(spark, small, tmp_path):
     src = tmp_path / "src"
     for w in _write_batches(spark, small, "purchases", src, 2):
