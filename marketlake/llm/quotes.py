@@ -1,10 +1,12 @@
 """Conversations rebuilt from the quotations in their messages.
 
 Replies repeat earlier messages behind ``>`` marks, one more mark for each level.
-The lines of a level form a passage; its normalised text is hashed and joined to
-the latest earlier message whose own text is the same.  The nearest level that is
-found names the message replied to, and following these links leads to the
-conversation's first message.  Everything is DataFrame expressions.
+The lines of a level, and each of its unbroken paragraphs, are normalised, hashed
+and joined to the latest earlier message that holds the same text as a whole or as a
+paragraph, so replies that quote a part or answer in between find their original.
+The nearest level that is found names the message replied to, by its longest
+known text, and following these links leads to the conversation's first message.
+Everything is DataFrame expressions.
 """
 
 from __future__ import annotations
@@ -17,30 +19,39 @@ MARKS = r"^(?:[ \t]*>)+[ \t]?"
 SLICES = 512     # stretches of time that one passage's messages are searched in
 
 
-def _normalised(lines: Column) -> Column:
-    """Lower-case text of the lines with single spaces."""
-    return F.trim(F.regexp_replace(F.lower(F.array_join(lines, " ")), r"\s+", " "))
+def _normalised(text: Column) -> Column:
+    """Lower-case text with single spaces."""
+    return F.trim(F.regexp_replace(F.lower(text), r"\s+", " "))
+
+
+def _passages(text: Column) -> Column:
+    """Hash and size of a text and of its paragraphs, each once; those without words have none."""
+    parts = F.array_distinct(F.transform(F.concat(F.array(text), F.split(text, r"\n\s*\n")), lambda part: _normalised(part)))
+    return F.transform(F.filter(parts, lambda part: part != ""), lambda part: F.struct(
+        F.sha2(part, 256).alias("hash"), F.length(part).alias("size")))
 
 
 def parse(messages: DataFrame, id_column: str, text_column: str, sent_column: str) -> DataFrame:
-    """Columns id, sent, body (text without quotes), own (hash of the body) and quoted.
+    """Columns id, sent, body (text without quotes), own (hashes of the body and its paragraphs) and quoted.
 
-    quoted lists level and hash of each passage.  Empty passages have no hash.
+    quoted lists level, hash and size of each quoted passage and paragraph.  A paragraph
+    ends at an empty line, and where lines of another level stand between.
     """
     lines = F.transform(F.split(F.coalesce(text_column, F.lit("")), "\r?\n"), lambda line: F.struct(
         F.length(F.regexp_replace(F.regexp_extract(line, MARKS, 0), "[^>]", "")).alias("level"),
         F.regexp_replace(line, MARKS, "").alias("text")))
-    hashed = lambda text: F.when(text != "", F.sha2(text, 256))
-    of_level = lambda level: F.transform(F.filter("lines", lambda x: x["level"] == level), lambda x: x["text"])
+    # a line of another level counts as an empty one, which parts the paragraphs around it
+    of_level = lambda level: F.array_join(F.transform("lines", lambda x: F.when(x["level"] == level, x["text"]).otherwise("")), "\n")
     levels = F.array_sort(F.array_distinct(F.transform("lines", lambda x: x["level"])))
+    body = F.array_join(F.transform(F.filter("lines", lambda x: x["level"] == 0), lambda x: x["text"]), "\n")
     parsed = (messages.select(F.col(id_column).alias("id"), F.col(sent_column).cast("long").alias("sent"), lines.alias("lines"))
-              .select("id", "sent", "lines", levels.alias("levels"))
-              .select("id", "sent", of_level(F.lit(0)).alias("body"), F.transform(
-                  F.filter("levels", lambda level: level > 0),
-                  lambda level: F.struct(level.alias("level"), hashed(_normalised(of_level(level))).alias("hash"))).alias("quoted")))
-    return parsed.select("id", "sent", F.regexp_replace(F.array_join("body", "\n"), r"^\s+|\s+$", "").alias("body"),
-                         hashed(_normalised(F.col("body"))).alias("own"),
-                         F.filter("quoted", lambda q: q["hash"].isNotNull()).alias("quoted"))
+              .select("id", "sent", "lines", levels.alias("levels")))
+    return parsed.select(
+        "id", "sent", F.regexp_replace(body, r"^\s+|\s+$", "").alias("body"),
+        F.transform(_passages(of_level(F.lit(0))), lambda p: p["hash"]).alias("own"),
+        F.flatten(F.transform(F.filter("levels", lambda level: level > 0), lambda level: F.transform(
+            _passages(of_level(level)), lambda p: F.struct(level.alias("level"), p["hash"].alias("hash"), p["size"].alias("size")))))
+        .alias("quoted"))
 
 
 def latest_earlier(quotes: DataFrame, originals: DataFrame) -> DataFrame:
@@ -49,8 +60,9 @@ def latest_earlier(quotes: DataFrame, originals: DataFrame) -> DataFrame:
     A passage that very many messages hold is searched in slices of time, each in
     a task of its own; what a slice lacks, the last message of the slices before has.
     """
-    events = quotes.select("hash", "sent", "id", "level", F.lit(None).cast("long").alias("origin")).unionByName(
-        originals.select("hash", "sent", "id", F.lit(None).cast("int").alias("level"), F.col("id").alias("origin")))
+    events = quotes.select("hash", "sent", "id", "level", "size", F.lit(None).cast("long").alias("origin")).unionByName(
+        originals.select("hash", "sent", "id", F.lit(None).cast("int").alias("level"),
+                         F.lit(None).cast("int").alias("size"), F.col("id").alias("origin")))
     span = originals.agg(F.min("sent").alias("low"), F.max("sent").alias("high"))
     events = materialize(events.join(F.broadcast(span)).select(
         *events.columns, F.floor((F.col("sent") - F.col("low")) * SLICES / (F.col("high") - F.col("low") + 1)).alias("slice")),
@@ -62,7 +74,7 @@ def latest_earlier(quotes: DataFrame, originals: DataFrame) -> DataFrame:
     before = Window.partitionBy("hash").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
     carried = slices.select("hash", "slice", F.last("last", ignorenulls=True).over(before).alias("carried"))
     return (events.withColumn("near", found).where("level IS NOT NULL").join(carried, ["hash", "slice"])
-            .select("id", "level", F.coalesce("near", "carried").alias("origin")).where("origin IS NOT NULL"))
+            .select("id", "level", "size", F.coalesce("near", "carried").alias("origin")).where("origin IS NOT NULL"))
 
 
 def link_conversations(messages: DataFrame, id_column: str = "id", text_column: str = "text",
@@ -80,9 +92,11 @@ def link_conversations(messages: DataFrame, id_column: str = "id", text_column:
     parsed = materialize(parse(messages, id_column, text_column, sent_column), "messages")
     known = (parsed.where("id IS NOT NULL AND sent IS NOT NULL").groupBy("id")
              .agg(F.min(F.struct("sent", "own", "quoted")).alias("first")).select("id", "first.*"))
-    quotes = known.select("id", "sent", F.explode("quoted").alias("q")).select("id", "sent", "q.level", "q.hash")
-    originals = known.where("own IS NOT NULL").select("id", "sent", F.col("own").alias("hash"))
-    links = latest_earlier(quotes, originals).groupBy("id").agg(F.min_by("origin", "level").alias("reply_to"))
+    quotes = known.select("id", "sent", F.explode("quoted").alias("q")).select("id", "sent", "q.*")
+    originals = known.select("id", "sent", F.explode("own").alias("hash"))
+    # the nearest level first, then the longest text, then the latest message
+    links = latest_earlier(quotes, originals).groupBy("id").agg(
+        F.min_by("origin", F.struct("level", -F.col("size"), -F.col("origin"))).alias("reply_to"))
     up = materialize(known.select("id").join(links, "id", "left").select(
         "id", "reply_to", F.coalesce("reply_to", "id").alias("top"),
         F.col("reply_to").isNotNull().cast("long").alias("depth"), F.col("reply_to").isNotNull().alias("open")), "replies")

@@ -38,6 +38,7 @@ LOOKALIKES = dict(zip("авеікмнорстухѕјԁαβεηικνορτυχ"
 # Digits and signs written for letters.
 SUBSTITUTES = dict(zip("013457@$", "oieastas"))
 STEM_LENGTHS = range(4, 11)
+SKETCH_SEEDS = 2        # hashes that near copies share
 
 
 class _Fold(dict):
@@ -121,9 +122,14 @@ def _stems(text: str | None) -> set[tuple[str, int]]:
     return {(s, 1) for s in counts} | {(s, 2) for s, n in counts.items() if n > 1}
 
 
-def _sketch(text: str | None) -> int:
-    """Smallest word hash: near copies nearly always share it."""
-    return min((xxhash.xxh64_intdigest(w) for w in set(fold(text or "").split())), default=0) >> 1
+def _sketch(text: str | None) -> str:
+    """The smallest hashes of the text's three-word shingles, under a few seeds.
+
+    Near copies mostly share all of them, and texts that only share words do not.
+    """
+    words = fold(text or "").split()
+    shingles = {" ".join(words[i:i + 3]) for i in range(max(1, len(words) - 2))}
+    return " ".join(str(min(xxhash.xxh64_intdigest(s, seed) for s in shingles)) for seed in range(SKETCH_SEEDS))
 
 
 def learn(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text",
@@ -152,7 +158,7 @@ def learn(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_co
                                [(*s, 0, n) for s, n in counts[0].items() if s not in counts[1]],
                                columns=["stem", "times", "toxic", "clean"])
 
-    sketch = F.udf(lambda text: _sketch(text), "long")
+    sketch = F.udf(lambda text: _sketch(text), "string")
     once = materialize(rows.withColumn("sketch", sketch("text")).groupBy("sketch", "toxic")
                        .agg(F.min_by("text", "id").alias("text")), "labelled")
     totals = once.agg(F.sum((F.col("toxic") > 0).cast("long")), F.count("toxic")).first()

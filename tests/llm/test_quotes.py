@@ -31,3 +31,16 @@ def test_long_chain(spark):
     rows = [(i, i, f"mail {i}\n> mail {i - 1}") for i in range(1, 60)]
     got = quotes.link_conversations(spark.createDataFrame(rows, "id long, sent long, text string")).collect()
     assert {(r.conversation_id, r.depth - r.id) for r in got} == {(1, -1)}
+
+
+def test_replies_that_quote_parts(spark):
+    """Quoting one paragraph, or answering in between, finds the original; the longest text decides."""
+    first = "Dear all,\n\nthe meeting moves to Monday.\n\nPlease bring\nthe figures.\n\nThanks"
+    rows = [(1, 10, first), (2, 20, "Lunch anyone?\n\nThanks"),
+            (3, 30, "Fine.\n> the meeting moves\n> to Monday."),
+            (4, 40, "> the meeting moves to Monday.\nFine.\n> Please bring the figures.\nWhich ones?"),
+            (5, 50, "Done.\n> Please bring\n> the figures.\n>\n> Thanks"),       # the newer mail also ends in Thanks
+            (6, 60, "Yes\n> Which ones?"), (7, 70, "> the meeting\nstays")]
+    got = quotes.link_conversations(spark.createDataFrame(rows, "id long, sent long, text string")).collect()
+    assert {r.id: (r.conversation_id, r.reply_to) for r in got} == {
+        1: (1, None), 2: (2, None), 3: (1, 1), 4: (1, 1), 5: (1, 1), 6: (1, 4), 7: (7, None)}
