@@ -3,6 +3,9 @@
 Each stage takes the session, the documents that the stage before it kept, and
 the folder of the tables.  run() stores every stage's result as Parquet and hands
 it to the next, so a failed run can go on from the last stage that ended.
+
+Null texts count as empty everywhere and stay null.  They are never toxic, hold no
+repeats and have no tokens.  An empty table gives an empty table.
 """
 
 from __future__ import annotations
@@ -16,25 +19,34 @@ from marketlake.session import materialize
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose toxicity score stays below 0.7."""
+    """Documents whose toxicity score stays below 0.7; repeated rows are scored alike."""
     lexicon = queries.toxicity_lexicon(docs, queries.read(spark, sf_dir, "labels"))
     return docs.where(toxicity.score(F.col("text"), lexicon) < queries.TOXIC_FROM)
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group that SimHash links: three-word shingles, at most two differing bits."""
+    """One document of each group that SimHash links: three-word shingles, at most two differing bits.
+
+    The smallest doc_id stays.  Repeated rows are one group, and so are all texts without words.
+    """
     return simhash.keep_one_of_each(docs, shingle_words=3, max_bits=2)
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, without the 50-byte strings that documents with smaller ids hold."""
+    """All documents, without the 50-byte strings that documents with smaller ids hold.
+
+    Rows with equal or null ids don't cut each other.
+    """
     cut = repeats.remove_repeats(docs, length=50, as_text=True)
     return cut.withColumn("text", F.when(F.col("text").isNotNull(), F.col("kept"))).withColumn(
         "n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 
 def mixed_by_source(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents with their mix_slot: read in its order, sources keep to their target weights."""
+    """The documents with their mix_slot: read in its order, sources keep to their target weights.
+
+    A null source is one of its own; documents of one block share a slot.
+    """
     mixed = mixing.mix(docs)
     return mixed.repartitionByRange("mix_slot").sortWithinPartitions("mix_slot").select(
         *(c for c in docs.columns if c != "mix_slot"), "mix_slot")
