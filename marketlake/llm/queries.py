@@ -41,8 +41,7 @@ def sentencepiece_tokens(spark: SparkSession, folder: str, path: str | None = No
     The model is piece_bpe_32k.model in the folder that TOKENIZER_DIR names, unless a path is given.
     """
     model = sentencepiece_bpe.Model.read(path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
-    encoded = read(spark, folder, "documents").select(
-        "doc_id", sentencepiece_bpe.encode(F.col("text"), model).alias("pieces"))
+    encoded = sentencepiece_bpe.encode(read(spark, folder, "documents").select("doc_id", "text"), model)
     return encoded.select(
         "doc_id", F.size("pieces.ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join("pieces.ids", ","), 256).alias("ids_sha256"),

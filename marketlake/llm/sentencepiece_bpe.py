@@ -19,15 +19,15 @@ from itertools import islice
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 from sentencepiece import sentencepiece_model_pb2
 
 from marketlake.llm.arrays import slices, spans
 
 SPACE = "▁"          # stands for a space in pieces
-WORDS_KEPT = 400_000      # a worker forgets its encoded words beyond this many
-TEXT_AT_ONCE = 1 << 20    # characters or pieces handled together
+WORDS_KEPT = 200_000      # a worker forgets its encoded words beyond this many
+TEXT_AT_ONCE = 1 << 19    # characters or pieces handled together
 LONG = 48                 # longer words merge one by one
 NO_PAIR = np.iinfo(np.int64).max
 LETTER = r"[^\W\d_%s]"
@@ -315,28 +315,36 @@ class Encoder:
         return self.ids[at], source[end - width], source[end], pieces
 
 
-def encode(text: Column, model: Model) -> Column:
-    """Pieces of each whole text, without begin or end marks; a null or empty text has none.
-
-    The struct holds ``ids``, and ``starts`` and ``ends``: the bytes of the UTF-8
-    text that each piece stands for.  Of a character written as several byte
-    pieces, the last one covers it and the others are empty spans before it.
-    """
-    encoder = None
-
-    def run(texts: pa.Array) -> pa.Array:
-        nonlocal encoder
-        encoder = encoder or Encoder(model)
-        sizes = pc.binary_length(texts).fill_null(0).to_pylist()
-        parts = [encoder.encode([t or "" for t in texts[part].to_pylist()]) for part in slices(sizes, TEXT_AT_ONCE)]
-        if not parts:
-            return pa.array([], pa.struct([(name, pa.list_(pa.int32())) for name in PIECES.names]))
-        *columns, counts = map(np.concatenate, zip(*parts))
+def _pieces(encoder: Encoder, texts: pa.Array) -> Iterator[pa.StructArray]:
+    """Pieces of the texts, a bounded amount of text at a time."""
+    for part in slices(pc.binary_length(texts).fill_null(0).to_pylist(), TEXT_AT_ONCE):
+        *columns, counts = encoder.encode([t or "" for t in texts[part].to_pylist()])
         offsets = pa.array(np.r_[0, np.cumsum(counts)].astype(np.int32))
-        return pa.StructArray.from_arrays(
+        yield pa.StructArray.from_arrays(
             [pa.ListArray.from_arrays(offsets, pa.array(c.astype(np.int32))) for c in columns], PIECES.names)
 
-    return F.arrow_udf(run, PIECES)(text)
+
+def encode(docs: DataFrame, model: Model, text_column: str = "text", column: str = "pieces") -> DataFrame:
+    """All rows and columns of docs, with the pieces of each whole text in ``column``.
+
+    There are no begin or end marks, and a null or empty text has no pieces.  The struct
+    holds ``ids``, and ``starts`` and ``ends``: the bytes of the UTF-8 text that each piece
+    stands for.  Of a character written as several byte pieces, the last one
+    covers it and the others are empty spans before it.  A column of docs with the
+    new one's name is replaced.  Long texts leave a task in small batches.
+    """
+    texts = docs.select(F.col(text_column).alias("text"), F.struct(*(c for c in docs.columns if c != column)).alias("row"))
+    schema = StructType([texts.schema["row"], StructField(column, PIECES)])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = Encoder(model)
+        for batch in batches:
+            at = 0
+            for pieces in _pieces(encoder, batch.column("text")):
+                yield pa.RecordBatch.from_arrays([batch.column("row")[at:at + len(pieces)], pieces], ["row", column])
+                at += len(pieces)
+
+    return texts.mapInArrow(run, schema).select("row.*", column)
 
 
 def decode_ids(ids: list[int], model: Model) -> str:

@@ -75,14 +75,15 @@ def test_columns(spark):
     """Null and empty texts have no pieces; repeated rows and other columns stay."""
     library, model = SentencePieceProcessor(model_file=PATH), own.Model.read(PATH)
     some = [*texts(3, 50), None, ODD[4]]
-    rows = spark.createDataFrame([(t, i) for i, t in enumerate(some)], "text string, ids int").repartition(3)
-    got = rows.select("text", "ids", own.encode(F.col("text"), model).alias("pieces")).collect()
-    assert len(got) == len(some)
+    rows = spark.createDataFrame([(t, i, i) for i, t in enumerate(some)], "text string, row int, pieces int").repartition(3)
+    got = own.encode(rows, model).collect()
+    assert sorted(r.row for r in got) == list(range(len(some)))
     for row in got:
+        assert row.text == some[row.row]
         assert row.pieces.ids == library.encode(row.text or "")
         data = (row.text or "").encode()
         assert b"".join(data[a:b] for a, b in zip(row.pieces.starts, row.pieces.ends)) == data
-    assert rows.limit(0).select(own.encode(F.col("text"), model)).count() == 0
+    assert own.encode(rows.limit(0), model).count() == 0
 
 
 def test_forgetting_words_changes_nothing(monkeypatch):
