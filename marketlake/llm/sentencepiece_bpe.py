@@ -14,7 +14,7 @@ from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from heapq import heapify, heappop, heappush
-from itertools import islice
+from itertools import count, islice
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +26,7 @@ from sentencepiece import sentencepiece_model_pb2
 from marketlake.llm.arrays import slices, spans
 
 SPACE = "▁"          # stands for a space in pieces
-WORDS_KEPT = 200_000      # a worker forgets its encoded words beyond this many
+WORDS_KEPT = 400_000      # a worker forgets its encoded words beyond this many
 TEXT_AT_ONCE = 1 << 19    # characters or pieces handled together
 LONG = 48                 # longer words merge one by one
 NO_PAIR = np.iinfo(np.int64).max
@@ -113,7 +113,7 @@ def word_pattern(pieces: list[str]) -> str:
     while touching := {c for pair in joined if mixed & set(pair) for c in pair} - mixed:
         mixed |= touching      # letters that pieces join to other characters count as such
     odd = re.escape("".join(sorted(c for c in mixed if letter.match(c))))
-    return f"{SPACE}*(?:{LETTER % odd}+|(?:(?!{LETTER % odd})[^{SPACE}])+)|{SPACE}+"
+    return rf"{SPACE}*(?:{LETTER % odd}+|(?:[^\w{SPACE}]+|[\d_{odd}]+)+)|{SPACE}+"
 
 
 def merge(word: str, scores: dict[str, tuple[float, int]]) -> list[str]:
@@ -212,7 +212,7 @@ class Encoder:
         self._forget()
 
     def _forget(self) -> None:
-        self.slots = defaultdict(lambda: len(self.slots))
+        self.slots = defaultdict(count().__next__)    # a new word takes the next slot
         self.ids, self.widths = np.zeros(0, np.int32), np.zeros(0, np.int32)
         self.counts, self.starts = np.zeros(0, np.int64), np.zeros(0, np.int64)
 
@@ -407,8 +407,13 @@ def decode(ids: Column, model: Model) -> Column:
 
     def run(lists: pa.Array) -> pa.Array:
         texts = []
-        for part in slices(lists.value_lengths().fill_null(0).to_pylist(), TEXT_AT_ONCE):
-            texts += [text_of(some or []) for some in lists[part].to_pylist()]
+        sizes = lists.value_lengths().fill_null(0).to_pylist()
+        flat, at = lists.flatten(), 0
+        for part in slices(sizes, TEXT_AT_ONCE):
+            ends = np.cumsum([0, *sizes[part]]).tolist()
+            some = flat[at:at + ends[-1]].to_numpy(zero_copy_only=False).tolist()
+            texts += [text_of(some[a:b]) for a, b in zip(ends, ends[1:])]
+            at += ends[-1]
         return pa.array(texts, pa.string())
 
     return F.arrow_udf(run, StringType())(ids)
