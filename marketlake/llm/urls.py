@@ -28,6 +28,8 @@ UNWANTED = ("casino", "bet", "bets", "betting", "poker", "slots", "jackpot", "ga
 EVERYDAY = ("www", "blog", "shop", "news", "free", "win", "cheap", "track", "farm", "online", "store", "best", "my",
             "the", "web", "info", "home", "forum", "wiki", "mail", "cdn", "img", "app", "example", "com", "net", "org")
 LONGEST_WORD = 20
+# Letters of any script, and short numbers right after letters, as in bet365.  Other numbers tell pages apart, not topics.
+NAME = r"[\p{L}\p{M}]{2,}|(?<=[\p{L}\p{M}])\p{Nd}{2,4}(?!\p{Nd})"
 
 
 @dataclass(frozen=True)
@@ -86,9 +88,9 @@ def segment(name: str, counts: dict[str, int], total: int) -> list[str]:
 
 
 def word_counts(pages: DataFrame, html_column: str) -> DataFrame:
-    """How often each word of Latin letters occurs in the text of all pages."""
+    """How often each word occurs in the text of all pages."""
     text = F.regexp_replace(F.lower(F.col(html_column)), r"(?s)<(script|style)\b.*?</\1>|<[^>]*>", " ")
-    return (pages.select(F.explode(F.regexp_extract_all(text, F.lit("[a-z]{2,20}"), 0)).alias("word"))
+    return (pages.select(F.explode(F.regexp_extract_all(text, F.lit(rf"[\p{{L}}\p{{M}}]{{2,{LONGEST_WORD}}}"), 0)).alias("word"))
                .groupBy("word").agg(F.count(F.lit(1)).alias("n")))
 
 
@@ -139,7 +141,8 @@ def judge(pages: DataFrame, rules: Sequence[Rule], id_column: str = "page_id", u
     """
     pages = pages.select(F.col(id_column).alias("id"), host_of(F.col(url_column)).alias("host"),
                          path_of(F.col(url_column)).alias("path"), F.col(html_column).alias("html"))
-    names = F.regexp_extract_all("text", F.lit("[a-z]{2,}"), 0)
+    readable = F.lower(F.coalesce(F.try_url_decode("text"), "text"))     # paths spell most scripts as %C3%A9
+    names = F.regexp_extract_all(readable, F.lit(NAME), 0)
     hosts = pages.select(F.col("host").alias("text")).distinct().withColumn("names", F.array_distinct(names))
     paths = pages.select(F.lower("path").alias("text")).where("text != ''").distinct().withColumn("names", names)
     texts = segment_texts(hosts.unionByName(paths), word_counts(pages, "html"))

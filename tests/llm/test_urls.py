@@ -57,3 +57,18 @@ def test_each_word_has_its_own_counts(spark):
                                  "page_id long, url string, html string")
     got = {r.host: r.verdict for r in urls.judge(rows, ()).collect()}
     assert got == {"baba-casino.org": "block", "baba.org": "block", "rafe.org": "allow", "garden.org": "allow"}
+
+
+def test_names_in_any_script_and_with_numbers(spark):
+    """Words beside an unwanted topic count in every script, in capitals, percent-encoded or followed by a number."""
+    hosts = ["casino-удача", "casino-glück", "casino-win365"] * 10 + ["сад", "café", "garden24"] * 40
+    urls_ = [f"http://{h}.org/{i}" for i, h in enumerate(hosts)]
+    urls_ += ["http://site.org/%D0%A3%D0%94%D0%90%D1%87%D0%B0", "http://GLÜCK.org", "http://365.org", "http://site.org/%zz/caf%C3%A9"]
+    rows = spark.createDataFrame([(i, u, "<p>garden café сад</p>") for i, u in enumerate(urls_)],
+                                 "page_id long, url string, html string")
+    got = {r.id: r for r in urls.judge(rows, ()).collect()}
+    encoded, capital, number, broken = (got[len(hosts) + i] for i in range(4))
+    assert encoded.words == ["site", "org", "/удача"] and capital.words == ["glück", "org"]
+    assert capital.verdict == "block" and capital.host == "glÜck.org"
+    assert got[2].words == ["casino", "win", "365", "org"] and number.words == ["org"]
+    assert broken.words[:2] == ["site", "org"] and got[len(hosts) - 1].verdict == "allow"
