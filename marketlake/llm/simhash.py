@@ -3,15 +3,16 @@
 A fingerprint has 64 bits.  Two fingerprints that differ in at most b bits
 agree on all but b of any set of blocks, so each distinct fingerprint is filed
 once under every choice of agreeing blocks; no linked pair can miss each other.
-The free bits bound how many fingerprints one file can hold.  Inside a file, a
-table keeps each fingerprint's Hamming distances to a set of pivots: by the
-triangle inequality linked fingerprints differ by at most b in every column, so
-pairs that differ more are discarded and only the survivors' bits are compared.
+The free bits bound how many fingerprints one file can hold, and large files
+are divided once more by the bits left free.  Inside a file, a table keeps each
+fingerprint's Hamming distances to a set of pivots: by the triangle inequality
+linked fingerprints differ by at most b in every column, so pairs that differ
+more are discarded and only the survivors' bits are compared.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from itertools import combinations
 
 import numpy as np
@@ -25,6 +26,7 @@ from marketlake.session import materialize
 
 SEED = 42
 SPARE_BLOCKS = 4    # blocks that linked fingerprints agree on
+LARGE_FILE = 1 << 12  # fingerprints in a file that is compared without dividing it
 PIVOTS = np.random.default_rng(64).integers(0, 2**64, 16, np.uint64)
 
 
@@ -95,23 +97,42 @@ def _forest(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
             return nodes[others], nodes[root[others]]
 
 
-def link_fingerprints(prints: DataFrame, column: str, max_bits: int) -> DataFrame:
+def _masks(places: Sequence[int], parts: int, agreeing: int) -> list[int]:
+    """Masks for every choice of agreeing parts, with the bit places cut into even parts."""
+    edges = [len(places) * i // parts for i in range(parts + 1)]
+    return [sum(1 << b for i in chosen for b in places[edges[i]:edges[i + 1]])
+            for chosen in combinations(range(parts), agreeing)]
+
+
+def _literals(masks: list[int]) -> Column:
+    return F.array(*(F.lit(m - (m >> 63 << 64)).cast("long") for m in masks))
+
+
+def _files(prints: DataFrame) -> DataFrame:
+    """Fingerprints that agree on the bits of a mask, in lists of two or more."""
+    return (prints.groupBy("choice", "mask", F.col("print").bitwiseAND(F.col("mask")).alias("agreed"))
+            .agg(F.collect_list("print").alias("prints")).where(F.size("prints") > 1))
+
+
+def link_fingerprints(prints: DataFrame, column: str, max_bits: int, large_file: int = LARGE_FILE) -> DataFrame:
     """Links (a, b) that connect all distinct fingerprints at most max_bits bits apart.
 
-    Not every close pair is returned, but every close pair is connected.
+    Not every close pair is returned, but every close pair is connected.  Files
+    of more than large_file fingerprints are filed again: of their free bits, cut
+    into max_bits + 2 parts, close fingerprints agree on two parts at least.
     """
-    blocks = max_bits + SPARE_BLOCKS
-    edges = [64 * i // blocks for i in range(blocks + 1)]
-    masks = []
-    for agreeing in combinations(range(blocks), SPARE_BLOCKS):
-        mask = sum((1 << edges[i + 1]) - (1 << edges[i]) for i in agreeing)
-        masks.append(mask - (1 << 64) if mask >> 63 else mask)
-    print_ = F.col(column)
-    files = (prints.select(print_.alias("print")).distinct()
-             .select("print", F.posexplode(F.array(*map(F.lit, masks))).alias("choice", "mask"))
-             .groupBy("choice", F.col("print").bitwiseAND(F.col("mask")).alias("agreed"))
-             .agg(F.collect_list("print").alias("prints"))
-             .where(F.size("prints") > 1).select("prints"))
+    masks = _masks(range(64), max_bits + SPARE_BLOCKS, SPARE_BLOCKS)
+    finer = [[mask | more for more in _masks([b for b in range(64) if not mask >> b & 1], max_bits + 2, 2)]
+             for mask in masks]
+    tasks = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # each fingerprint grows to a row for each mask, so even few of them are spread over all tasks
+    distinct = prints.select(F.col(column).alias("print")).distinct().repartition(tasks, "print")
+    files = _files(distinct.select("print", F.posexplode(_literals(masks)).alias("choice", "mask")))
+    split = _files(files.where(F.size("prints") > large_file)
+                   .select("choice", F.explode("prints").alias("print"))
+                   .select("choice", "print", F.explode(F.element_at(
+                       F.array(*map(_literals, finer)), F.col("choice") + 1)).alias("mask")))
+    files = files.where(F.size("prints") <= large_file).select("prints").unionByName(split.select("prints"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -59,6 +59,24 @@ def test_every_close_pair_is_connected(spark):
         assert [reached[p] for p in prints] == want
 
 
+def test_large_files_are_divided_without_losing_links(spark):
+    """Fingerprints in one dense ball share files; limits below their size give the same components."""
+    rng = random.Random(11)
+    prints = sorted({(0xA5 << 56) ^ sum(1 << b for b in rng.sample(range(22), 4)) for _ in range(150)})
+    rows = spark.createDataFrame([(p - (p >> 63 << 64),) for p in prints], "p long")
+    for bits in (1, 2):
+        want = components(prints, bits)
+        for limit in (1, 20):
+            links = [(r.a % 2**64, r.b % 2**64)
+                     for r in simhash.link_fingerprints(rows, "p", bits, large_file=limit).collect()]
+            reached = {p: i for i, p in enumerate(prints)}
+            for _ in prints:
+                for a, b in links:
+                    reached[a] = reached[b] = min(reached[a], reached[b])
+            assert all((a ^ b).bit_count() > 0 for a, b in links)
+            assert [reached[p] for p in prints] == want
+
+
 def test_pivot_table_keeps_exactly_the_close_pairs():
     rng = np.random.default_rng(3)
     prints = rng.integers(0, 2**64, 40, np.uint64)
