@@ -126,7 +126,7 @@ def link_fingerprints(prints: DataFrame, column: str, max_bits: int, large_file:
              for mask in masks]
     tasks = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # each fingerprint grows to a row for each mask, so even few of them are spread over all tasks
-    distinct = prints.select(F.col(column).alias("print")).distinct().repartition(tasks, "print")
+    distinct = prints.select(F.col(column).alias("print")).distinct().repartition(tasks)
     files = _files(distinct.select("print", F.posexplode(_literals(masks)).alias("choice", "mask")))
     split = _files(files.where(F.size("prints") > large_file)
                    .select("choice", F.explode("prints").alias("print"))
