@@ -138,7 +138,7 @@ def test_recommendations_exclude_owned(spark, small):
     recs = jobs.product_recommendations(spark, small)
     owned = RawLake(spark, small).sales().select("customer_unique_id", "product_id")
     assert recs.join(owned, ["customer_unique_id", "product_id"]).count() == 0
-    assert recs.groupBy("customer_unique_id").count().where("count > 5").count() == 0
+    assert recs.groupBy("customer_unique_id").count().where("count != 5").count() == 0
     people = owned.where("customer_unique_id IS NOT NULL").select("customer_unique_id").distinct()
     assert people.join(recs, "customer_unique_id", "left_anti").count() == 0
 
@@ -150,7 +150,8 @@ def test_recommendations_use_links_of_one_purchase(spark):
         "order_id string, product_id string, customer_unique_id string")
     got = {(r.customer_unique_id, r["rank"]): (r.product_id, r.score)
            for r in baskets.product_recommendations(sales, k=2).collect()}
-    assert got["bob", 1] == ("y", 1)
+    assert [got["bob", i] for i in (1, 2)] == [("y", 1), ("z", 0)]
+    assert got["ann", 1] == ("z", 0) and ("ann", 2) not in got
     assert [got["cy", i] for i in (1, 2)] == [("x", 0), ("y", 0)]
 
 
