@@ -2,7 +2,8 @@
 
 import datetime as dt
 import math
-from collections import defaultdict
+import random
+from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
@@ -155,6 +156,35 @@ def test_recommendations_use_links_of_one_purchase(spark):
     assert [got["cy", i] for i in (1, 2)] == [("x", 0), ("y", 0)]
 
 
+def test_recommendations_add_up_all_links_but_read_few(spark):
+    """Made-up purchases in which a few best sellers stand beside most other products."""
+    draw = random.Random(7)
+    rows = [(f"o{o}", f"p{int(300 ** draw.random()):03d}", f"b{int(200 ** draw.random())}")
+            for o in range(1500) for _ in range(draw.choice((1, 2, 3)))]
+    rows = sorted({(order, product, "b" + order[-2:] if order[-1] in "05" else person) for order, product, person in rows})
+    sales = spark.createDataFrame(rows, "order_id string, product_id string, customer_unique_id string")
+    orders, owned, links = defaultdict(set), defaultdict(set), defaultdict(Counter)
+    for order, product, person in rows:
+        orders[order].add(product)
+        owned[person].add(product)
+    for products in orders.values():
+        for product in products:
+            links[product].update(products - {product})
+    got = defaultdict(list)
+    for r in baskets.product_recommendations(sales, k=3).orderBy("rank").collect():
+        if r.score:
+            got[r.customer_unique_id].append((r.product_id, r.score))
+    for person, products in owned.items():
+        scores = sum((links[p] for p in products), Counter())
+        best = sorted(((c, n) for c, n in scores.items() if c not in products), key=lambda x: (-x[1], x[0]))
+        assert got[person] == best[:3]
+
+    listed = spark.range(1, 1001).selectExpr("'hub' AS product_id", "id AS place", "int(floor(log2(id))) AS level")
+    held = spark.createDataFrame([("hub", 1), ("hub", 6)], "product_id string, size int")
+    read = baskets._first_links(held, listed, F.col("size"))
+    assert sorted(r.place for r in read.collect()) == [1, 1, 2, 3, 4, 5, 6]
+
+
 def _within_rank(values, q, got, n_tol):
     values = sorted(values)
     target = math.ceil(q * len(values))
