@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from marketlake import jobs
 from marketlake.plans import approx, baskets, customers, forecast
 from marketlake.plans.lake import RawLake
+from marketlake.session import materialize
 from marketlake.streaming.late import late_arrivals
 
 
@@ -270,3 +271,15 @@ def test_components_after_an_observed_write(spark, sales, tmp_path):
     assert Lake(spark, str(tmp_path)).write("model", "sales", sales) == sales.count()
     assert baskets.copurchase_components(sales).count() == \
         sales.select("product_id").distinct().count()
+
+
+def test_component_rounds_leave_out_single_products(spark, monkeypatch):
+    """Made-up purchases: only o1 links two products."""
+    stored = {}
+    monkeypatch.setattr(baskets, "materialize", lambda df, name: stored.setdefault(name, []).append(materialize(df, name))
+                        or stored[name][-1])
+    sales = spark.createDataFrame([("o1", "x"), ("o1", "y"), ("o2", "y"), ("o3", "z"), ("o3", "z")],
+                                  "order_id string, product_id string")
+    got = {tuple(r) for r in baskets.copurchase_components(sales).collect()}
+    assert got == {("x", "x"), ("y", "x"), ("z", "z")}
+    assert {tuple(r) for r in stored["copurchase-edges"][0].collect()} == {("o1", "x"), ("o1", "y")}
