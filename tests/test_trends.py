@@ -10,6 +10,7 @@ import pytest
 
 from marketlake.operators.earlier import last_before
 from marketlake.plans import influence, nearest, periods, trends
+from marketlake.session import materialize
 
 SALES = "order_id string, seller_id string, customer_unique_id string, order_purchase_timestamp timestamp_ntz"
 
@@ -116,3 +117,15 @@ def test_nearest_merchants_across_the_meridian(spark):
     expected = {(name, rank, shop) for name, here in at.items() for rank, (_, shop) in enumerate(sorted(
         (round(distance(here, at[p]), 3), s) for s, p in shops if p in at)[:4], 1)}
     assert {(r.customer_zip_code_prefix, r.merchant_rank, r.seller_id) for r in got.collect()} == expected
+
+
+def test_influence_rounds_send_numbers_for_ids(spark, monkeypatch):
+    """Made-up purchases of two people from two merchants."""
+    stored = {}
+    monkeypatch.setattr(influence, "materialize", lambda df, name: stored.setdefault(name, materialize(df, name))
+                        if name != "influence" else materialize(df, name))
+    sales = [("o1", "s1", "ann", None), ("o2", "s2", "ann", None), ("o3", "s2", "bob", None)]
+    got = {r.seller_id: r.influence for r in influence.merchant_influence(spark.createDataFrame(sales, SALES)).collect()}
+    assert set(got) == {"s1", "s2"} and got["s1"] < got["s2"]
+    assert stored["shared-links"].count() == 2
+    assert "string" not in dict(stored["shared-links"].dtypes).values()
