@@ -27,7 +27,7 @@ from pyspark.sql.utils import AnalysisException
 from marketlake.functions import DEFAULT_YEARS, trim_ws
 from marketlake.plans import clean, model
 from marketlake.plans.pipeline import CLEAN_ORDER, run_concurrently
-from marketlake.session import materialize
+from marketlake.session import materialize, write_table
 from marketlake.sources.raw import apply_null_tokens
 
 # The column by which rows of a clean table belong together.  The few category names are cleaned whole.
@@ -83,7 +83,7 @@ class DeliveredLake:
 
     def add_segment(self, layer: str, table: str, rows: DataFrame) -> str:
         segment = f"{layer}/{table}/{uuid.uuid4().hex}"
-        rows.write.parquet(self.segment_path(segment))
+        write_table(rows, self.segment_path(segment))
         self.entry(layer, table).segments.append(segment)
         return segment
 

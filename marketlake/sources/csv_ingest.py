@@ -69,7 +69,7 @@ def read_source_csv(spark: SparkSession, path: str, multiline: bool | None = Non
     earlier = Window.orderBy("_file", "_block").rowsBetween(Window.unboundedPreceding, -1)   # one row per split
     splits = (located.groupBy("_file", "_block").agg(F.min("_row").alias("_first"), F.count(F.lit(1)).alias("_rows"))
               .select("_file", "_block", "_first", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_before")))
-    placed = located.join(splits, ["_file", "_block"]).withColumn(
+    placed = located.join(F.broadcast(splits), ["_file", "_block"]).withColumn(
         ORDER, F.col("_before") + F.col("_row") - F.col("_first"))
     return apply_null_tokens(placed.select(*df.columns, ORDER))
 

@@ -12,6 +12,8 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from marketlake.session import write_table
+
 LAYERS = ("raw", "clean", "model", "reports")
 
 
@@ -30,7 +32,7 @@ class Lake:
 
     def write(self, layer: str, table: str, df: DataFrame) -> int:
         """Replace a table and return the rows written (0 leaves an empty table)."""
-        df.write.mode("overwrite").parquet(self.path(layer, table))
+        write_table(df, self.path(layer, table), "overwrite")
         return self.read(layer, table).count()
 
     def read(self, layer: str, table: str) -> DataFrame:

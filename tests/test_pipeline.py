@@ -162,3 +162,25 @@ def test_large_sources_are_split_and_give_the_same_rows(spark, odd, tmp_path, mo
         monkeypatch.setattr(csv_ingest, "ONE_TASK_BYTES", 0)
         assert sorted(map(str, read_source_csv(spark, source).collect())) == whole
         monkeypatch.undo()
+
+
+def test_stored_tables_are_compressed_for_ids(spark, tmp_path):
+    lake = Lake(spark, str(tmp_path))
+    assert lake.write("raw", "ids", spark.range(3)) == 3
+    assert all(name.endswith(".zstd.parquet") for name in lake.read("raw", "ids").inputFiles())
+
+
+def test_rows_of_several_files_stay_in_their_tasks(spark, tmp_path):
+    """Positions are added to the rows where they are, however large a source is."""
+    for name, rows in (("a", "1\n2\n"), ("b", "3\n")):
+        (tmp_path / f"{name}.csv").write_text(f"id\n{rows}")
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "-1")
+    try:
+        rows = read_source_csv(spark, str(tmp_path))
+        assert [(r.id, r.load_seq) for r in rows.orderBy("load_seq").collect()] == [("1", 0), ("2", 1), ("3", 2)]
+        plan = rows._jdf.queryExecution().toString()
+    finally:
+        spark.conf.set(setting, before)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
