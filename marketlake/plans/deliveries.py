@@ -105,28 +105,28 @@ def _any_of(*keys: DataFrame) -> DataFrame:
     return reduce(DataFrame.union, keys).distinct()
 
 
-def _replace(lake: DeliveredLake, layer: str, table: str, key: str, touched: DataFrame, fresh: DataFrame) -> DataFrame:
-    """Put ``fresh`` in place of the stored rows of the touched keys; the keys whose rows really changed."""
-    entry = lake.entry(layer, table)
-    fresh = materialize(fresh, f"fresh-{table}")
-    entry.rows_written = fresh.count()
-    if not entry.segments:
-        lake.add_segment(layer, table, fresh)
-        return fresh.select(key).distinct()
-    stored = lake.read(layer, table).select("*", F.col("_metadata.file_path").alias("_file"))
-    old = materialize(_having(stored, touched, key), f"old-{table}")
-    before = old.select(*fresh.columns)
-    changed = materialize(_any_of(fresh.exceptAll(before).select(key), before.exceptAll(fresh).select(key)), "changed-keys")
-    files = _having(old, changed).select(F.regexp_extract("_file", r"([0-9a-f]{32})/[^/]+$", 1).alias("id")).distinct()
-    ids = {row.id for row in files.collect()}
-    rewritten = [s for s in entry.segments if s.rsplit("/", 1)[1] in ids]
-    rows = _having(fresh, changed)
+def _replace(lake: DeliveredLake, layer: str, table: str, key: str, touched: DataFrame, fresh: DataFrame) -> int:
+    """Put ``fresh`` in place of the stored rows of the touched keys; how many rows it has.
+
+    Only segments that hold a touched key are written again.
+    """
+    entry, rewritten = lake.entry(layer, table), []
+    if entry.segments:
+        stored = lake.read(layer, table).select(key, F.col("_metadata.file_path").alias("_file"))
+        files = _having(stored, touched, key).select(F.regexp_extract("_file", r"([0-9a-f]{32})/[^/]+$", 1).alias("id")).distinct()
+        ids = {row.id for row in files.collect()}
+        rewritten = [s for s in entry.segments if s.rsplit("/", 1)[1] in ids]
+    entry.segments = [s for s in entry.segments if s not in rewritten]
+    added = lake.add_segment(layer, table, fresh)
     if rewritten:
-        others = lake.read_segments(rewritten).join(changed, key, "left_anti")
-        rows = rows.unionByName(others)
-        entry.segments = [s for s in entry.segments if s not in rewritten]
-    lake.add_segment(layer, table, rows)
-    return changed
+        lake.add_segment(layer, table, lake.read_segments(rewritten).join(touched, key, "left_anti"))
+    return lake.read_segments([added]).count()
+
+
+def _differing(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """Keys whose rows are not the same on both sides, repeats included."""
+    sides = left.withColumn("_side", F.lit(1)).unionByName(right.withColumn("_side", F.lit(-1)))
+    return sides.groupBy(*left.columns).agg(F.sum("_side").alias("_more")).where("_more <> 0").select(key).distinct()
 
 
 def _raw_key(table: str) -> Column:
@@ -143,7 +143,12 @@ def _dropped(cleaner: Callable, rows: DataFrame) -> int:
 
 def _clean(lake: DeliveredLake, table: str, delivered: str | None, years: tuple[int, int],
            also: DataFrame | None = None) -> DataFrame:
-    """Clean a table's delivered keys again, and those in ``also``; the keys that changed."""
+    """Clean a table's delivered keys, and again those in ``also``; the keys that changed.
+
+    Most delivered keys are new.  Their rows are cleaned on their own and stored at
+    once; only keys that earlier deliveries brought too are looked up in the raw
+    layer and compared with what is stored.
+    """
     key, cleaners = CLEAN_KEYS[table], {
         "buyers": clean.clean_buyers, "merchants": clean.clean_merchants, "geo_points": clean.clean_geolocation,
         "purchases": lambda rows: clean.clean_purchases(rows, years),
@@ -151,17 +156,43 @@ def _clean(lake: DeliveredLake, table: str, delivered: str | None, years: tuple[
         "purchase_lines": lambda rows, seen=None: clean.clean_purchase_lines(rows, years, seen),
         "payments": clean.clean_payments,
         "products": lambda rows: clean.clean_products(rows, lake.read("clean", "category_names"))}
-    raw = lake.read("raw", table).withColumn("_key", _raw_key(table))
+    cleaner, entry, counted = cleaners[table], lake.entry("clean", table), table in ("purchase_lines", "payments")
+
+    def raw(segments: list[str]) -> DataFrame:
+        return lake.read_segments(segments).withColumn("_key", _raw_key(table))
+
+    earlier = [s for s in lake.entry("raw", table).segments if s != delivered]
     named = [] if also is None else [also]
     if delivered:
-        named.append(lake.read_segments([delivered]).select(_raw_key(table).alias(key)))
-    touched = materialize(_any_of(*named).na.drop(), f"touched-{table}")
-    rows = _having(raw, touched, "_key").drop("_key")
-    if table in ("purchase_lines", "payments"):
-        earlier = [s for s in lake.entry("raw", table).segments if s != delivered]
-        before = _dropped(cleaners[table], _having(lake.read_segments(earlier), touched)) if earlier else 0
-        lake.entry("clean", table).rows_dropped = _dropped(cleaners[table], rows) - before
-    return _replace(lake, "clean", table, key, touched, cleaners[table](rows))
+        named.append(raw([delivered]).select(F.col("_key").alias(key)))
+    written = dropped = 0
+
+    def store(rows: DataFrame, write: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Clean and write rows; the written ones."""
+        nonlocal written, dropped
+        seen = [Observation()] if counted else []
+        stored = write(cleaner(rows.drop("_key"), *seen))
+        written += stored.count()
+        dropped += sum(one.get["dropped"] for one in seen)
+        return stored
+
+    changed, new = [], raw([delivered]) if delivered else None
+    if earlier:
+        before = raw(earlier).select(F.col("_key").alias(key))
+        known = materialize(_having(before, reduce(DataFrame.union, named)).distinct(), f"known-{table}")
+        fresh = store(_having(raw(lake.entry("raw", table).segments), known, "_key"), lambda rows: materialize(rows, f"fresh-{table}"))
+        if counted:
+            dropped -= _dropped(cleaner, _having(raw(earlier), known, "_key").drop("_key"))
+        differing = materialize(_differing(fresh, _having(lake.read("clean", table), known), key), f"changed-{table}")
+        _replace(lake, "clean", table, key, differing, _having(fresh, differing))
+        changed.append(differing)
+        if delivered:
+            new = new.join(known.withColumnRenamed(key, "_key"), "_key", "left_anti")
+    if delivered:
+        added = store(new, lambda rows: lake.read_segments([lake.add_segment("clean", table, rows)]))
+        changed.append(added.select(key))
+    entry.rows_written, entry.rows_dropped = written, dropped if counted else None
+    return reduce(DataFrame.union, changed)
 
 
 def _clean_category_names(lake: DeliveredLake) -> DataFrame:
@@ -179,42 +210,34 @@ def _clean_category_names(lake: DeliveredLake) -> DataFrame:
 def _model(lake: DeliveredLake, changed: Mapping[str, DataFrame]) -> None:
     """Build the model rows of every purchase that a change reaches."""
     stored = {t: lake.read("clean", t) for t in ("buyers", "merchants", "purchases", "purchase_lines", "products")}
-
-    def reached(*parts: tuple[str, DataFrame | None, str | None]) -> DataFrame | None:
-        """Order ids of changed purchases, and of rows that hold another changed key."""
-        found = [changed[name].select("order_id") if rows is None else _having(rows, changed[name], column).select("order_id")
-                 for name, rows, column in parts if name in changed]
-        return materialize(_any_of(*found), "touched-purchases") if found else None
-
-    def some(table: str, of: DataFrame, key: str) -> DataFrame:
-        return _having(stored[table], of.select(key).distinct())
-
-    def order_customers() -> DataFrame | None:
-        orders = reached(("purchases", None, None), ("buyers", stored["purchases"], "customer_id"))
-        if orders is None:
-            return None
-        purchases = _having(stored["purchases"], orders)
-        return _replace(lake, "model", "order_customers", "order_id", orders,
-                        model.order_customers(purchases, some("buyers", purchases, "customer_id")))
-
-    def order_products() -> DataFrame | None:
-        orders = reached(("purchase_lines", None, None), ("products", stored["purchase_lines"], "product_id"))
-        if orders is None:
-            return None
-        lines = _having(stored["purchase_lines"], orders)
-        return _replace(lake, "model", "order_products", "order_id", orders,
-                        model.order_products(lines, some("products", lines, "product_id")))
-
-    built = {}
-    run_concurrently({"order_customers": lambda: built.update(order_customers=order_customers()),
-                      "order_products": lambda: built.update(order_products=order_products())})
-    changed = {**changed, **{t: keys for t, keys in built.items() if keys is not None}}
+    touched: dict[str, DataFrame] = {}
+
+    def build(table: str, rows: DataFrame, make: Callable[[DataFrame], DataFrame],
+              *reasons: tuple[str, DataFrame | None, str | None]) -> None:
+        """Make a table's rows again from those ``rows`` whose purchase changed, or holds another changed key."""
+        found = [keys.select("order_id") if other is None else _having(other, keys, column).select("order_id")
+                 for name, other, column in reasons if (keys := {**changed, **touched}.get(name)) is not None]
+        if not found:
+            return
+        entry = lake.entry("model", table)
+        if entry.segments:
+            orders = materialize(_any_of(*found), "touched-purchases")
+            rows = _having(rows, orders)
+        else:       # the first delivery reaches all
+            orders = rows.select("order_id")
+        entry.rows_written = _replace(lake, "model", table, "order_id", orders, make(rows))
+        touched[table] = orders
+
+    run_concurrently({
+        "order_customers": lambda: build(
+            "order_customers", stored["purchases"], lambda rows: model.order_customers(rows, stored["buyers"]),
+            ("purchases", None, None), ("buyers", stored["purchases"], "customer_id")),
+        "order_products": lambda: build(
+            "order_products", stored["purchase_lines"], lambda rows: model.order_products(rows, stored["products"]),
+            ("purchase_lines", None, None), ("products", stored["purchase_lines"], "product_id"))})
     lines = lake.read("model", "order_products")
-    orders = reached(("order_products", None, None), ("order_customers", None, None), ("merchants", lines, "seller_id"))
-    if orders is not None:
-        lines = _having(lines, orders)
-        _replace(lake, "model", "sales", "order_id", orders, model.sales_fact(
-            lines, _having(lake.read("model", "order_customers"), orders), some("merchants", lines, "seller_id")))
+    build("sales", lines, lambda rows: model.sales_fact(rows, lake.read("model", "order_customers"), stored["merchants"]),
+          ("order_products", None, None), ("order_customers", None, None), ("merchants", lines, "seller_id"))
 
 
 def apply_delivery(spark: SparkSession, root: str, delivery: str, tables: Mapping[str, DataFrame],

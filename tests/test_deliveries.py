@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from marketlake.plans import deliveries
 from marketlake.plans.deliveries import DeliveredLake, apply_delivery
 from marketlake.plans.lake import RawLake
-from marketlake.sources.raw import ORDERED_TABLES, RAW_TABLES, read_raw
+from marketlake.sources.raw import ORDERED_TABLES, RAW_TABLES, raw_schema, read_raw
 
 
 def rows_of(df):
@@ -56,3 +56,23 @@ def test_deliveries_end_like_a_full_refresh(spark, small, tmp_path, monkeypatch)
                                 read_raw(spark, small, "purchase_lines"))
     assert counts["purchase_lines"].dropped == whole > 0
     assert counts["geo_points"].read == read_raw(spark, small, "geo_points").count()
+
+
+def test_rows_of_new_keys_are_written_once(spark, tmp_path, monkeypatch):
+    """Made-up payments: a delivery with only new keys copies none of its clean rows before storing them."""
+    root = str(tmp_path / "lake")
+    payment = lambda order: spark.createDataFrame([(order, "1", "boleto", "1", "10.0")], raw_schema("payments"))
+    nothing = {t: spark.createDataFrame([], raw_schema(t)) for t in RAW_TABLES}
+    apply_delivery(spark, root, "first", {**nothing, "payments": payment("a")})
+    copied, materialize = [], deliveries.materialize
+
+    def watched(df, name):
+        stored = materialize(df, name)
+        if len(stored.columns) > 1:     # more than keys
+            copied.extend(stored.collect())
+        return stored
+
+    monkeypatch.setattr(deliveries, "materialize", watched)
+    apply_delivery(spark, root, "second", {"payments": payment("b")})
+    assert copied == []
+    assert {row.order_id for row in DeliveredLake(spark, root).read("clean", "payments").collect()} == {"a", "b"}
