@@ -38,9 +38,13 @@ class MissedDeadlines:
             return self.spark.createDataFrame([], WAITING)
         return self.spark.read.schema(WAITING).parquet(f"{self.waiting.path}/{BATCH}={batch_id}")
 
+    def _known(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """A batch and what waited before it, dealt by purchase: a batch may be one file, which few tasks read."""
+        return self._after(batch_id - 1).unionByName(batch.select(*StructType.fromDDL(WAITING).names)).repartition("order_id")
+
     def add(self, batch: DataFrame, batch_id: int) -> None:
         """Take in a batch of rows (WAITING): purchases and answers with their time and source."""
-        known = self._after(batch_id - 1).unionByName(batch.select(*StructType.fromDDL(WAITING).names)).persist()
+        known = self._known(batch, batch_id).persist()
         clocks = known.groupBy("source").agg(F.max("at").alias("at")).collect()    # one row per source
         # stream time: how far every source has come
         now = min(row.at for row in clocks) if len(clocks) == self.sources else None

@@ -4,6 +4,7 @@ import random
 from datetime import datetime, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from marketlake.streaming import deadlines
 
@@ -78,3 +79,25 @@ def test_unpaid_purchases(spark, tmp_path, ahead):
     final = run(ended=True)
     assert set(early) <= set(final)
     assert sorted(final) == sorted(e for e in expected if e[3] < end)
+
+
+@pytest.mark.parametrize("kinds", ["'placed'"])
+def test_a_batch_of_one_file_is_dealt_to_many_tasks(spark, tmp_path, monkeypatch, kinds):
+    """Made-up events."""
+    time = "timestamp_ntz '2024-01-01'"
+    batch = spark.range(1000).coalesce(1).selectExpr(
+        f"explode(array({kinds})) AS kind", "'purchases' AS source", "string(id) AS order_id", "'c' AS customer_id",
+        f"{time} AS at", f"{time} AS placed_at", f"{time} AS deadline")
+    tasks, persist = [], type(batch).persist
+
+    def watched(df):
+        tasks.append(df.select(F.spark_partition_id()).distinct().count())
+        return persist(df)
+
+    monkeypatch.setattr(type(batch), "persist", watched)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")    # so few rows would be put together again
+    try:
+        deadlines.MissedDeadlines(spark, str(tmp_path), sources=1).add(batch, 0)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert min(tasks) > 1
