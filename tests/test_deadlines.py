@@ -81,7 +81,7 @@ def test_unpaid_purchases(spark, tmp_path, ahead):
     assert sorted(final) == sorted(e for e in expected if e[3] < end)
 
 
-@pytest.mark.parametrize("kinds", ["'placed'"])
+@pytest.mark.parametrize("kinds", ["'placed'", "'placed', 'answered'"])
 def test_a_batch_of_one_file_is_dealt_to_many_tasks(spark, tmp_path, monkeypatch, kinds):
     """Made-up events."""
     time = "timestamp_ntz '2024-01-01'"
