@@ -87,7 +87,7 @@ def test_a_batch_of_one_file_is_dealt_to_many_tasks(spark, tmp_path, monkeypatch
     time = "timestamp_ntz '2024-01-01'"
     batch = spark.range(1000).coalesce(1).selectExpr(
         f"explode(array({kinds})) AS kind", "'purchases' AS source", "string(id) AS order_id", "'c' AS customer_id",
-        f"{time} AS at", f"{time} AS placed_at", f"{time} AS deadline")
+        f"{time} AS at", f"{time} AS placed_at", "timestamp_ntz '2023-12-31' AS deadline")     # answers come too late
     tasks, persist = [], type(batch).persist
 
     def watched(df):
