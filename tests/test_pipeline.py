@@ -164,6 +164,28 @@ def test_large_sources_are_split_and_give_the_same_rows(spark, odd, tmp_path, mo
         monkeypatch.undo()
 
 
+def test_quoted_line_breaks_are_read_in_splits(spark, tmp_path, monkeypatch):
+    """Made-up reviews of up to many lines, cut into splits anywhere, also inside fields."""
+    texts = ["plain", '"one\nline, more"', '"says ""no""\n\n""\r\n"', '"""\n"', '""', '"a,\n\nb\n"', '"' + "long\n" * 300 + '"', "NA"]
+    for name, count in (("a", 7), ("b", 900)):
+        rows = [f"{name}{i},{texts[i * i % 11 % 8]},{texts[i % 8]}\n" + "\n" * (i % 50 == 3) for i in range(count)]
+        (tmp_path / f"{name}.csv").write_bytes(f"id,title,text\n{''.join(rows)}".encode())
+    whole = read_source_csv(spark, str(tmp_path)).orderBy("load_seq").collect()
+    tasks = []
+    store = csv_ingest.materialize
+    monkeypatch.setattr(csv_ingest, "materialize", lambda df, name: tasks.append(df.rdd.getNumPartitions()) or store(df, name))
+    monkeypatch.setattr(csv_ingest, "ONE_TASK_BYTES", 0)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        assert read_source_csv(spark, str(tmp_path)).orderBy("load_seq").collect() == whole
+        assert len(whole) == 907 and [r.load_seq for r in whole] == list(range(907)) and tasks[0] > 10
+        # a quotation mark inside an unquoted field leaves open where fields end
+        (tmp_path / "c.csv").write_text('id,title,text\n1,5" pipe,"two\nlines"\n2,b,c\n')
+        assert read_source_csv(spark, str(tmp_path / "c.csv")).count() == 2
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
 def test_stored_tables_are_compressed_for_ids(spark, tmp_path):
     lake = Lake(spark, str(tmp_path))
     assert lake.write("raw", "ids", spark.range(3)) == 3
