@@ -10,10 +10,7 @@ intermediate tables in the checkpoint folder, are for their owners to remove.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from functools import reduce
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.utils import AnalysisException
 
 from marketlake.functions import DEFAULT_YEARS
@@ -29,30 +26,50 @@ PERSONAL = ("buyers", "purchases", "purchase_lines", "payments", "reviews")
 CLEANED = (*PERSONAL, "geo_points")     # geo points only because the cleaners' counts are stored together
 STORED = {"raw": RAW_TABLES, "clean": CLEAN_ORDER, "model": ("order_customers", "order_products", "sales"),
           "reports": tuple(reports.STORED_REPORTS)}
-STAGE, REQUEST, STARTED = "erasure", "people", "started"
+STAGE, STARTED = "erasure", "started"
+LISTS = {"people": PERSON, "accounts": "customer_id", "orders": "order_id"}     # stored ids to erase, and their column
 COUNTS = "layer string, table_name string, rows_before bigint"
 
 
-def remaining_rows(read: Callable[[str], DataFrame], people: DataFrame) -> dict[str, DataFrame]:
+class StoredIds:
+    """Distinct ids, stored with a list of their short hashes.
+
+    The list takes four bytes an id, so Spark can send it to all tasks even for
+    a million ids.  Only rows whose hash is listed are then shuffled, to compare the ids.
+    """
+
+    def __init__(self, lake: Lake, name: str, rows: DataFrame):
+        self.column = LISTS[name]
+        lake.write(STAGE, name, rows.select(F.col(self.column).cast("string")).na.drop().distinct())
+        self.ids = lake.read(STAGE, name)
+        lake.write(STAGE, f"{name}_hashes", self.ids.select(F.hash(self.column).alias("_hash")).distinct())
+        self.hashes = lake.read(STAGE, f"{name}_hashes")
+
+    def _look_up(self, rows: DataFrame, how: str) -> DataFrame:
+        return rows.join(self.hashes, F.hash(self.column) == F.col("_hash"), how)
+
+    def rows_with(self, rows: DataFrame) -> DataFrame:
+        return self._look_up(rows, "left_semi").join(self.ids, self.column, "left_semi").select(*rows.columns)
+
+    def rows_without(self, rows: DataFrame) -> DataFrame:
+        """All other rows, also those without an id."""
+        same_hash = self._look_up(rows, "left_semi").join(self.ids, self.column, "left_anti")
+        return self._look_up(rows, "left_anti").unionByName(same_hash)
+
+
+def remaining_rows(lake: Lake, people: StoredIds) -> dict[str, DataFrame]:
     """The raw rows that stay of each table with rows of people, given the people to erase.
 
     A buyer account goes with all its rows if any of them names such a person,
     and a purchase with all its rows, lines, payments and reviews if any of its
     rows names such an account.  Rows without the id in question stay.
     """
-    def ids(rows: DataFrame, column: str) -> DataFrame:
-        return rows.select(column).na.drop().distinct()
-
-    people = ids(people, PERSON)
-    accounts = ids(read("buyers").join(people, PERSON, "left_semi"), "customer_id")
-    orders = ids(read("purchases").join(accounts, "customer_id", "left_semi"), "order_id")
-
-    def without(table: str, *gone: DataFrame) -> DataFrame:
-        rows = read(table)
-        return reduce(lambda left, keys: left.join(keys, keys.columns[0], "left_anti"), gone, rows).select(*rows.columns)
-
-    return {"buyers": without("buyers", people, accounts), "purchases": without("purchases", accounts, orders),
-            **{table: without(table, orders) for table in ("purchase_lines", "payments", "reviews")}}
+    raw = {t: lake.read("raw", t) for t in PERSONAL}
+    accounts = StoredIds(lake, "accounts", people.rows_with(raw["buyers"].select(PERSON, "customer_id")))
+    orders = StoredIds(lake, "orders", accounts.rows_with(raw["purchases"].select("customer_id", "order_id")))
+    return {"buyers": accounts.rows_without(people.rows_without(raw["buyers"])),
+            "purchases": orders.rows_without(accounts.rows_without(raw["purchases"])),
+            **{t: orders.rows_without(raw[t]) for t in ("purchase_lines", "payments", "reviews")}}
 
 
 def _row_counts(lake: Lake) -> list[tuple[str, str, int]]:
@@ -91,17 +108,18 @@ def erase_people(spark: SparkSession, root: str, people: DataFrame,
     same people again changes nothing.  Nothing else may write to the lake meanwhile.
     """
     lake = Lake(spark, root)
-    lake.write(STAGE, REQUEST, people.select(PERSON).na.drop().distinct())    # people may be read from the lake itself
+    asked = StoredIds(lake, "people", people)       # stored, as people may be read from the lake itself
     before = _started(lake)
     if before:
         _complete(lake, years)
     before = before or _row_counts(lake)
-    asked = lake.read(STAGE, REQUEST)
-    if not lake.read("raw", "buyers").join(asked, PERSON, "left_semi").isEmpty():
-        remaining = remaining_rows(lambda table: lake.read("raw", table), asked)
+    if not asked.rows_with(lake.read("raw", "buyers").select(PERSON)).isEmpty():
+        remaining = remaining_rows(lake, asked)
         run_concurrently({t: (lambda t=t: lake.write(STAGE, t, remaining[t])) for t in PERSONAL})
         lake.write(STAGE, STARTED, spark.createDataFrame(before, COUNTS).coalesce(1))
         _complete(lake, years)
-    lake.write(STAGE, REQUEST, spark.createDataFrame([], asked.schema))
+    for name, column in LISTS.items():
+        lake.write(STAGE, name, spark.createDataFrame([], f"{column} string"))
+        lake.write(STAGE, f"{name}_hashes", spark.createDataFrame([], "_hash int"))
     after = [rows for *_, rows in _row_counts(lake)]
     return counts_frame(spark, [(*row, rows) for row, rows in zip(before, after)], f"{COUNTS}, rows_after bigint")

@@ -17,6 +17,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, Observation, SparkSession, functions as F
 
 from marketlake.functions import DEFAULT_YEARS
+from marketlake.functions.ids import pack_ids, unpack_ids
 from marketlake.plans import clean, model, reports
 from marketlake.plans.lake import RawLake
 from marketlake.sources.csv_ingest import ingest_raw_layer
@@ -67,7 +68,7 @@ def clean_tables_from(spark: SparkSession, raw_root: str, lake: Lake,
     read = {t: Observation(f"{t}_read") for t in COUNTED}
 
     def raw(t: str) -> DataFrame:
-        df = read_raw(spark, raw_root, t)
+        df = pack_ids(read_raw(spark, raw_root, t))
         return df.observe(read[t], F.count(F.lit(1)).alias("rows")) if t in read else df
 
     cleaners = {
@@ -83,10 +84,13 @@ def clean_tables_from(spark: SparkSession, raw_root: str, lake: Lake,
                                                  lake.read("clean", "category_names")),
         "geo_points": lambda: clean.clean_geolocation(raw("geo_points")),
     }
+    def store(t: str) -> int:
+        return lake.write("clean", t, unpack_ids(cleaners[t]()))
+
     done = {}
     if "category_names" in tables:    # first, as products read the stored copy
-        done["category_names"] = lake.write("clean", "category_names", cleaners["category_names"]())
-    rest = {t: (lambda t=t: lake.write("clean", t, cleaners[t]()))
+        done["category_names"] = store("category_names")
+    rest = {t: (lambda t=t: store(t))
             for t in tables if t != "category_names"}
     done.update(run_concurrently(rest))
     counts = [(t, read[t].get["rows"], dropped[t].get["dropped"] if t in dropped else None, done[t])
@@ -111,16 +115,22 @@ def clean_layer(spark: SparkSession, lake_root: str,
 def build_model_layer(spark: SparkSession, lake_root: str) -> DataFrame:
     """Store order_customers, order_products and sales from the clean layer."""
     lake = Lake(spark, lake_root)
+
+    def read(layer: str, table: str) -> DataFrame:
+        return pack_ids(lake.read(layer, table))
+
+    def store(table: str, df: DataFrame) -> int:
+        return lake.write("model", table, unpack_ids(df))
+
     rows = run_concurrently({
-        "order_customers": lambda: lake.write("model", "order_customers", model.order_customers(
-            lake.read("clean", "purchases"), lake.read("clean", "buyers"))),
-        "order_products": lambda: lake.write("model", "order_products", model.order_products(
-            lake.read("clean", "purchase_lines"), lake.read("clean", "products"))),
+        "order_customers": lambda: store("order_customers", model.order_customers(
+            read("clean", "purchases"), read("clean", "buyers"))),
+        "order_products": lambda: store("order_products", model.order_products(
+            read("clean", "purchase_lines"), read("clean", "products"))),
     })
-    sales = model.sales_fact(lake.read("model", "order_products"),
-                             lake.read("model", "order_customers"),
-                             lake.read("clean", "merchants"))
-    rows.append(("sales", lake.write("model", "sales", sales)))
+    sales = model.sales_fact(read("model", "order_products"), read("model", "order_customers"),
+                             read("clean", "merchants"))
+    rows.append(("sales", store("sales", sales)))
     return counts_frame(spark, rows, "table_name string, row_count bigint")
 
 
@@ -144,7 +154,7 @@ def read_model_sales(spark: SparkSession, raw_root: str, lake: Lake,
 def build_reports_layer(spark: SparkSession, lake_root: str) -> DataFrame:
     """Compute the eight stored reports from the stored sales table."""
     lake = Lake(spark, lake_root)
-    sales = lake.read("model", "sales")
+    sales = pack_ids(lake.read("model", "sales"), ["order_id"])     # only counted; other ids also break ties
     rows = run_concurrently({
         name: (lambda name=name, report=report: lake.write("reports", name, report(sales)))
         for name, report in reports.STORED_REPORTS.items()})

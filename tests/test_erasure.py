@@ -74,3 +74,32 @@ def test_erased_lake_equals_a_refresh_without_the_people(spark, odd, tmp_path, m
             assert not erased & set(table[column].to_pylist()), path
     again = erasure.erase_people(spark, lake.root, asked).collect()
     assert [r.rows_after for r in again] == [r.rows_before for r in again] == [r.rows_after for r in report]
+
+
+def test_rows_whose_ids_only_share_a_hash_stay(spark, tmp_path):
+    ids = spark.range(300_000).select(F.concat(F.lit("order-"), "id").alias("order_id"))
+    same_hash = ids.groupBy(F.hash("order_id")).agg(F.sort_array(F.collect_list("order_id")).alias("ids")).where("size(ids) > 1")
+    erased, other = same_hash.first().ids[:2]
+    orders = erasure.StoredIds(Lake(spark, str(tmp_path)), "orders", spark.createDataFrame([(erased,), (None,)], "order_id string"))
+    rows = spark.createDataFrame([(erased, 1), (other, 2), (None, 3), ("else", 4), (erased, 5)], "order_id string, n int")
+    assert sorted(r.n for r in orders.rows_without(rows).collect()) == [2, 3, 4]
+    assert sorted(r.n for r in orders.rows_with(rows).collect()) == [1, 5]
+
+
+def test_rows_that_stay_are_not_shuffled_for_many_ids(spark, tmp_path):
+    """The ids are too many to send to all tasks; the list of their hashes isn't."""
+    lake, setting = Lake(spark, str(tmp_path)), "spark.sql.autoBroadcastJoinThreshold"
+    gone = spark.range(20_000).select(F.md5(F.col("id").cast("string")).alias("customer_unique_id"))
+    accounts = gone.select("customer_unique_id", F.md5("customer_unique_id").alias("customer_id"))
+    purchases = accounts.select("customer_id", F.md5("customer_id").alias("order_id"))
+    for table in erasure.PERSONAL:
+        lake.write("raw", table, {"buyers": accounts, "purchases": purchases}.get(table, purchases.select("order_id")))
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "200k")
+    try:
+        lines = erasure.remaining_rows(lake, erasure.StoredIds(lake, "people", gone))["purchase_lines"]
+        plan = lines._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(setting, before)
+    assert "SortMergeJoin [order_id" in plan
+    assert "BroadcastHashJoin [hash(order_id" in plan and "SortMergeJoin [hash(order_id" not in plan
